@@ -1,0 +1,116 @@
+"""The file formats of the archive: how batches of rows become bytes, and parts become one file."""
+
+import gzip
+import shutil
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
+_GZIP_LEVEL = 6
+
+
+@dataclass(frozen=True)
+class Csv:
+    """The published dialect: UTF-8, CRLF, text quoted, numbers bare, null and NaN as ``""``."""
+
+    extension: str
+    compressed: bool
+
+    def prepare(self, batch: pa.RecordBatch) -> pa.Array:
+        """Render a batch, which may span many files, as one line per row."""
+        fields = pc.binary_join_element_wise(*map(_csv_field, batch.columns), _text(","))
+        return pc.binary_join_element_wise(fields, _text("\r\n"), _text(""))
+
+    def write(self, out, schema: pa.Schema, pieces: Iterable[pa.Array], whole: bool) -> None:
+        """Write slices of prepared batches as a ``whole`` file, or as a part without a header."""
+        if self.compressed:
+            out = gzip.GzipFile("", "wb", _GZIP_LEVEL, out, mtime=0)
+        if whole:
+            out.write((",".join(f'"{name}"' for name in schema.names) + "\r\n").encode())
+        for lines in pieces:
+            out.write(_joined_bytes(lines))
+        if self.compressed:
+            out.close()
+
+    def join(self, out, schema: pa.Schema, parts: Iterable[pa.NativeFile]) -> None:
+        """Append the parts' bytes to a header. Gzip members may follow each other."""
+        self.write(out, schema, [], whole=True)
+        for part in parts:
+            shutil.copyfileobj(part, out, 4 * 1024 * 1024)
+
+
+@dataclass(frozen=True)
+class Parquet:
+    """Snappy-compressed Parquet."""
+
+    extension: str = "parquet"
+
+    def prepare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Parquet is written from the columns as they are."""
+        return batch
+
+    def write(self, out, schema: pa.Schema, pieces: Iterable[pa.RecordBatch], whole: bool) -> None:
+        """Write slices of batches, gathered into row groups. A part is a Parquet file too."""
+        with pq.ParquetWriter(out, schema, store_schema=False) as writer:
+            group, rows = [], 0
+            for piece in pieces:
+                group.append(piece)
+                rows += len(piece)
+                if rows >= 500_000:
+                    writer.write_table(pa.Table.from_batches(group))
+                    group, rows = [], 0
+            if group:
+                writer.write_table(pa.Table.from_batches(group))
+
+    def join(self, out, schema: pa.Schema, parts: Iterable[pa.NativeFile]) -> None:
+        """Stream the parts' row groups into one file."""
+        batches = (batch for part in parts for batch in pq.ParquetFile(part).iter_batches())
+        self.write(out, schema, batches, whole=True)
+
+
+FileFormat = Csv | Parquet
+
+FORMATS = {"csv": Csv("csv", False), "csv.gz": Csv("csv.gz", True), "parquet": Parquet()}
+
+
+def file_format(extension: str) -> FileFormat:
+    """Look a format up by its extension. JSON and unknown formats raise ``ValueError``."""
+    if extension not in FORMATS:
+        raise ValueError(f"unsupported format {extension!r}; choose one of {', '.join(FORMATS)}")
+    return FORMATS[extension]
+
+
+def _text(value: str) -> pa.Scalar:
+    return pa.scalar(value, pa.large_string())
+
+
+def _csv_field(values: pa.Array) -> pa.Array:
+    if pa.types.is_integer(values.type):
+        text = values.cast(pa.large_string())
+    elif pa.types.is_floating(values.type):
+        text = _shortest_digits(values)
+    else:
+        doubled = pc.replace_substring(values.cast(pa.large_string()), '"', '""')
+        text = pc.binary_join_element_wise(_text('"'), doubled, _text('"'), _text(""))
+    return text.fill_null('""')
+
+
+def _shortest_digits(values: pa.Array) -> pa.Array:
+    """Numbers as Python prints them, such as ``12.0`` and ``1e-05``; NaN becomes null.
+
+    Readings repeat a lot, so each distinct number of the batch is printed once.
+    """
+    distinct = values.dictionary_encode()
+    numbers = distinct.dictionary.to_numpy().tolist()
+    printed = [None if number != number else repr(number) for number in numbers]
+    return pa.array(printed, pa.large_string()).take(distinct.indices)
+
+
+def _joined_bytes(lines: pa.LargeStringArray) -> pa.Buffer:
+    """The lines back to back, which is how Arrow already holds them."""
+    _, offsets, data = lines.buffers()
+    bounds = memoryview(offsets).cast("q")
+    return data[bounds[lines.offset] : bounds[lines.offset + len(lines)]]
