@@ -34,6 +34,10 @@ class Folder:
         entries = self._filesystem.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes stored here, at any depth."""
+        return self._filesystem.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._filesystem.mkdirs(self._path)

@@ -1,15 +1,21 @@
-"""The file formats of the archive: how batches of rows become bytes, and parts become one file."""
+"""The file formats of the archive, as tasks write, join and read them batch by batch."""
 
 import gzip
 import shutil
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
 
+from airledger.tasks import merge_small_batches
+
 _GZIP_LEVEL = 6
+_MAX_GZIP_RATIO = 1032
+_MAX_RECORD_BYTES = 8 * 1024 * 1024
+_ROW_GROUP_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -18,6 +24,7 @@ class Csv:
 
     extension: str
     compressed: bool
+    splittable = False
 
     def prepare(self, batch: pa.RecordBatch) -> pa.Array:
         """Render a batch, which may span many files, as one line per row."""
@@ -41,12 +48,30 @@ class Csv:
         for part in parts:
             shutil.copyfileobj(part, out, 4 * 1024 * 1024)
 
+    def read(
+        self, source: pa.NativeFile, schema: pa.Schema, share: int = 0, shares: int = 1
+    ) -> Iterator[pa.RecordBatch]:
+        """Stream the columns in ``schema``. The file is always one share."""
+        longest_record = min(source.size() * _MAX_GZIP_RATIO, _MAX_RECORD_BYTES)
+        return arrow_csv.open_csv(
+            pa.CompressedInputStream(source, "gzip") if self.compressed else source,
+            arrow_csv.ReadOptions(use_threads=False, block_size=longest_record),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(
+                column_types=schema,
+                include_columns=schema.names,
+                null_values=[""],
+                strings_can_be_null=True,
+            ),
+        )
+
 
 @dataclass(frozen=True)
 class Parquet:
     """Snappy-compressed Parquet."""
 
     extension: str = "parquet"
+    splittable = True
 
     def prepare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Parquet is written from the columns as they are."""
@@ -55,21 +80,23 @@ class Parquet:
     def write(self, out, schema: pa.Schema, pieces: Iterable[pa.RecordBatch], whole: bool) -> None:
         """Write slices of batches, gathered into row groups. A part is a Parquet file too."""
         with pq.ParquetWriter(out, schema, store_schema=False) as writer:
-            group, rows = [], 0
-            for piece in pieces:
-                group.append(piece)
-                rows += len(piece)
-                if rows >= 500_000:
-                    writer.write_table(pa.Table.from_batches(group))
-                    group, rows = [], 0
-            if group:
-                writer.write_table(pa.Table.from_batches(group))
+            for row_group in merge_small_batches(pieces, _ROW_GROUP_ROWS):
+                writer.write_batch(row_group)
 
     def join(self, out, schema: pa.Schema, parts: Iterable[pa.NativeFile]) -> None:
         """Stream the parts' row groups into one file."""
         batches = (batch for part in parts for batch in pq.ParquetFile(part).iter_batches())
         self.write(out, schema, batches, whole=True)
 
+    def read(
+        self, source: pa.NativeFile, schema: pa.Schema, share: int = 0, shares: int = 1
+    ) -> Iterator[pa.RecordBatch]:
+        """Stream the columns in ``schema`` from one share of the row groups."""
+        file = pq.ParquetFile(source)
+        for row_group in range(share, file.num_row_groups, shares):
+            rows = file.read_row_group(row_group, schema.names, use_threads=False)
+            yield from (rows if rows.schema == schema else rows.cast(schema)).to_batches(10_000)
+
 
 FileFormat = Csv | Parquet
 

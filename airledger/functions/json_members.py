@@ -1,67 +1,66 @@
-"""SQL snippets that read JSON members more strictly than a ``from_json`` struct schema can.
+"""SQL snippets that read JSON members more strictly than a nested ``from_json`` schema can.
 
-With a struct schema Spark matches names by exact case, accepts junk after the object and coerces
-members of the wrong type. Parsing into a map avoids the first problem, but then ``"12"`` and
-``12`` look alike. So every string is given the prefix ``s`` before parsing. Afterwards a member's
-first character tells its type: ``s`` text, ``{`` object, ``[`` array, else number or boolean.
+Left to itself, Spark matches names by exact case, accepts junk after the object, and lets one
+wrongly typed member spoil its neighbours. So each level is parsed into text members, which never
+fails. That makes ``"12"`` and ``12`` look alike, so any string that starts like another type first
+gets the prefix ``~``. A member's first character then tells its type.
 
 These return SQL rather than columns so that catalog views can be defined with them too.
 """
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STARTS_LIKE_ANOTHER_TYPE = r'"(?<!\\")(?=[-0-9{\[~]|\\u00(?i:2d|3[0-9]|5b|7b|7e))'
+_STARTS_NAME_WITH_CAPITALS = r'"(?=[a-z]*+[A-Z][A-Za-z]*+"\s*+:)'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def document(text: str) -> str:
-    """The members of ``text`` as a map; null unless it is exactly one JSON object.
+def with_lower_case_names(text: str) -> str:
+    """The JSON text with its alphabetic member names in lower case, at any depth."""
+    pieces = f"split({text}, r'{_STARTS_NAME_WITH_CAPITALS}')"
+    lowered = """lower(substring_index(piece, '"', 1)) || substr(piece, instr(piece, '"'))"""
+    return f"""array_join(transform({pieces}, (piece, n) -> if(n = 0, piece, {lowered})), '"')"""
 
-    The text is parsed as the first element of an array that closes with an unprefixed marker,
-    which the text itself cannot forge. Anything after the object displaces the marker.
-    """
-    prefixed = f"""regexp_replace({text}, r'{_STRING_LITERAL}', '"s$1"')"""
-    wrapped = f"""concat('[', {prefixed}, ',{{"end":1}}]')"""
-    elements = f"from_json({wrapped}, 'array<map<string, string>>', {_STRICT})"
-    only = "if(map_contains_key(get(elements, 1), 'end'), get(elements, 0), NULL)"
-    return f"transform(array({elements}), elements -> {only})[0]"
-
-
-def lookup(members: str, any_case: bool = False) -> str:
-    """Arrange a map of members for ``member``. Of two equal names the last one wins."""
-    names = f"map_keys({members})"
-    if any_case:
-        names = f"transform({names}, name -> lower(name))"
-    return f"named_struct('names', reverse({names}), 'values', reverse(map_values({members})))"
 
+def document(text: str, *names: str) -> str:
+    """The named members of ``text`` as a struct; null unless it is exactly one JSON object.
 
-def member(arranged: str, name: str) -> str:
-    """One member of a ``lookup``; null if it is absent or JSON null."""
-    return f"get({arranged}.values, int(array_position({arranged}.names, 's{name}')) - 1)"
+    Of two equal names the last one wins. The text is parsed as the first of two array elements.
+    The second is a marker that the text cannot forge, and anything after the object displaces it.
+    """
+    prefixed = f"""regexp_replace({text}, r'{_STARTS_LIKE_ANOTHER_TYPE}', '"~')"""
+    wrapped = f"""concat('[', {prefixed}, ',{{"~end":1}}]')"""
+    elements = f"from_json({wrapped}, 'array<{_text_struct(*names, '~end')}>', {_STRICT})"
+    complete = f"get(pair, 1).`~end` = '1' AND json_array_length(concat('[', {text}, ']')) = 1"
+    return f"transform(array({elements}), pair -> if({complete}, get(pair, 0), NULL))[0]"
 
 
-def as_text(value: str) -> str:
+def as_text(member: str) -> str:
     """A string's content, or the JSON text of a number or boolean; null for anything else."""
     return (
-        f"CASE left({value}, 1) WHEN 's' THEN substr({value}, 2) "
-        f"WHEN '{{' THEN NULL WHEN '[' THEN NULL ELSE {value} END"
+        f"CASE WHEN startswith({member}, '~') THEN substr({member}, 2) "
+        f"WHEN left({member}, 1) NOT IN ('{{', '[') THEN {member} END"
     )
 
 
-def as_json(value: str) -> str:
+def as_json(member: str) -> str:
     """Like ``as_text``, but objects and arrays come back as compact JSON."""
-    unprefixed = f"""regexp_replace({value}, r'"s{_STRING_LITERAL[1:]}', '"$1"')"""
-    return f"if(left({value}, 1) = 's', substr({value}, 2), {unprefixed})"
+    return rf"""coalesce({as_text(member)}, regexp_replace({member}, r'(?<!\\)"~', '"'))"""
 
 
-def as_number(value: str, sql_type: str) -> str:
+def as_number(member: str, sql_type: str) -> str:
     """A JSON number as ``sql_type``; null for anything else, numeric strings included."""
-    return f"if({value} < ':', try_cast({value} AS {sql_type}), NULL)"
+    is_number = f"contains('-0123456789', left({member}, 1))"
+    return f"if({is_number}, try_cast({member} AS {sql_type}), NULL)"
 
 
-def as_object(value: str) -> str:
-    """The members of a nested object as a map; null for anything else."""
-    return f"from_json(if(left({value}, 1) = '{{', {value}, NULL), 'map<string, string>')"
+def as_object(member: str, *names: str) -> str:
+    """The named members of a nested object as a struct; null for anything else."""
+    return f"from_json(if(startswith({member}, '{{'), {member}, NULL), '{_text_struct(*names)}')"
 
 
-def as_array(value: str) -> str:
+def as_array(member: str) -> str:
     """The elements of a nested array; null for anything else."""
-    return f"from_json(if(left({value}, 1) = '[', {value}, NULL), 'array<string>')"
+    return f"from_json(if(startswith({member}, '['), {member}, NULL), 'array<string>')"
+
+
+def _text_struct(*names: str) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"

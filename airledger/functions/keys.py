@@ -42,6 +42,12 @@ def archive_key(node: Column, day: Column, extension: str) -> Column:
     return F.format_string(DAILY_KEY, suffix, *month, *month, F.dayofmonth(day), suffix)
 
 
+def daily_key_parts(key: Column) -> tuple[Column, Column]:
+    """The ``sensor_nodes_id`` and ``day`` that ``daily_key`` was given."""
+    node, digits = (F.regexp_extract(key, r"/location-(-?[0-9]+)-([0-9]{8})\.", n) for n in (1, 2))
+    return node.try_cast("bigint").alias("sensor_nodes_id"), parse_compact_date(digits).alias("day")
+
+
 def object_uri(bucket: str, key: Column) -> Column:
     """How the export log names an object, wherever the bucket is really kept."""
     return F.concat(F.lit(f"s3://{bucket}/"), key)
@@ -78,12 +84,9 @@ def layout_prefix(key: Column) -> Column:
     return F.regexp_extract(key, r"\A(?:[^=]*+=|[^/]*+/)", 0)
 
 
-def dump_name(day: Column) -> Column:
+def dump_name(day: dt.date) -> str:
     """The name of a UTC day's backup, like ``measurements_v0_20231105000000_20231106000000``."""
-    start, end = (
-        F.replace(date.cast("string"), F.lit("-"), F.lit("")) for date in (day, F.date_add(day, 1))
-    )
-    return F.concat(F.lit("measurements_v0_"), start, F.lit("000000_"), end, F.lit("000000"))
+    return f"measurements_v0_{day:%Y%m%d}000000_{day + dt.timedelta(days=1):%Y%m%d}000000"
 
 
 def dump_day(key: Column) -> Column:

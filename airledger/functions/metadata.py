@@ -11,34 +11,35 @@ from airledger.functions import json_members
 from airledger.functions.times import utc_text
 
 
-def member_text(column_name: str, name: str) -> Column:
-    """A top-level member as text: a string's content, anything else as compact JSON."""
-    value = json_members.member("members", name)
-    members = json_members.lookup("parsed")
+def members(column_name: str, *names: str) -> Column:
+    """Top-level members as a struct of text: a string's content, anything else as compact JSON.
+
+    The struct is null if the column holds no JSON object.
+    """
+    parsed = json_members.document(column_name, *names)
+    texts = ", ".join(f"'{name}', {json_members.as_json(f'found.`{name}`')}" for name in names)
     return F.expr(
-        f"transform(transform(array({json_members.document(column_name)}), parsed -> {members}), "
-        f"members -> {json_members.as_json(value)})[0]"
+        f"transform(array({parsed}), found -> if(found IS NULL, NULL, named_struct({texts})))[0]"
     )
 
 
-def member_names(column_name: str) -> Column:
-    """The distinct top-level names in code point order."""
-    names = f"transform(map_keys({json_members.document(column_name)}), name -> substr(name, 2))"
-    return F.expr(f"coalesce(sort_array(array_distinct({names})), array())")
+def member_text(column_name: str, name: str) -> Column:
+    """One of ``members``."""
+    return members(column_name, name)[name]
 
 
-def build(**members: Column) -> Column:
+def build(**values: Column) -> Column:
     """A JSON object of the given members. Null members are written, not left out."""
-    fields = [value.alias(name) for name, value in members.items()]
+    fields = [value.alias(name) for name, value in values.items()]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def merge(column_name: str, **members: Column) -> Column:
+def merge(column_name: str, **values: Column) -> Column:
     """Set the given members and keep the others, with their JSON types and nesting."""
-    is_object = F.expr(f"{json_members.document(column_name)} IS NOT NULL")
+    is_object = F.expr(json_members.document(column_name)).isNotNull()
     old = F.from_json(F.when(is_object, F.col(column_name)), "map<string, variant>")
-    kept = F.map_filter(old, lambda name, _: ~name.isin(*members))
-    new = build(**members)
+    kept = F.map_filter(old, lambda name, _: ~name.isin(*values))
+    new = build(**values)
     return F.coalesce(F.to_json(F.map_concat(kept, F.from_json(new, "map<string, variant>"))), new)
 
 

@@ -3,6 +3,9 @@
 A reading is stamped with the end of the period it measures, so one taken at midnight belongs to
 the day that just ended. Everything here is arithmetic on epoch values, because casts between
 dates and timestamps would depend on the session's zone.
+
+Where a function takes ``steady``, a known offset in seconds from ``functions.offsets``, it converts
+only the rows for which that is null.
 """
 
 import datetime as dt
@@ -20,6 +23,7 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_DAY_SECONDS = DAY // SECOND
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 
@@ -70,47 +74,60 @@ def seconds_between(start: Column, end: Column) -> Column:
     return floor_div(micros_between(start, end), SECOND)
 
 
-def local_day(moment: Column, zone: Column) -> Column:
+def utc_offset(moment: Column, zone: Column, steady: Column | None = None) -> Column:
+    """Local time minus UTC at ``moment``, in seconds."""
+    local = F.from_utc_timestamp(moment, zone)
+    converted = (F.unix_seconds(local) - F.unix_seconds(moment)).cast("int")
+    return converted if steady is None else F.coalesce(steady, converted)
+
+
+def local_day(moment: Column, zone: Column, steady: Column | None = None) -> Column:
     """The local date one microsecond before ``moment``."""
     just_before = F.timestamp_micros(F.unix_micros(moment) - 1)
-    return utc_date(F.from_utc_timestamp(just_before, zone))
+    return _epoch_date(F.unix_seconds(just_before) + utc_offset(just_before, zone, steady))
 
 
-def day_start(day: Column, zone: Column) -> Column:
+def day_start(day: Column, zone: Column, steady: Column | None = None) -> Column:
     """The first instant of a local day.
 
     A repeated midnight counts at its first occurrence, and a skipped one at the clock change.
     """
-    return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(day) * DAY), zone)
+    seconds = F.unix_date(day).cast("bigint") * _DAY_SECONDS
+    converted = F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
+    if steady is None:
+        return converted
+    return F.coalesce(F.timestamp_seconds(seconds - steady), converted)
 
 
-def day_end(day: Column, zone: Column) -> Column:
+def day_end(day: Column, zone: Column, steady: Column | None = None) -> Column:
     """The first instant with a later local date."""
-    return day_start(F.date_add(day, 1), zone)
+    return day_start(F.date_add(day, 1), zone, steady)
 
 
-def utc_offset(moment: Column, zone: Column) -> Column:
-    """Local time minus UTC at ``moment``, in seconds."""
-    local = F.from_utc_timestamp(moment, zone)
-    return (F.unix_seconds(local) - F.unix_seconds(moment)).cast("int")
+def local_text(moment: Column, offset: Column) -> Column:
+    """Local time at a ``utc_offset``, like ``2023-10-01T03:30:00+03:30``. Fractions are cut."""
+    seconds = F.unix_seconds(moment) + offset
+    clock, distance = F.pmod(seconds, F.lit(_DAY_SECONDS)), F.abs(offset)
+    # Looking the digits up is three times as fast as a date formatter.
+    numerals = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
+    colon = F.lit(":")
 
+    def digits(total: Column, unit: int) -> Column:
+        return numerals[(total / unit).cast("int") % 60]
 
-def local_text(moment: Column, zone: Column) -> Column:
-    """Local time with its offset, like ``2023-10-01T03:30:00+03:30``. Fractions are cut."""
-    offset = utc_offset(moment, zone)
-    minutes = floor_div(F.abs(offset), 60)
     return F.concat(
-        _wall_clock((F.unix_seconds(moment) + offset) * SECOND),
+        _epoch_date(seconds).cast("string"),
+        *(F.lit("T"), digits(clock, 3600), colon, digits(clock, 60), colon, digits(clock, 1)),
         F.when(offset < 0, "-").otherwise("+"),
-        F.lpad(floor_div(minutes, 60).cast("string"), 2, "0"),
-        F.lit(":"),
-        F.lpad((minutes % 60).cast("string"), 2, "0"),
+        *(digits(distance, 3600), colon, digits(distance, 60)),
     )
 
 
 def utc_text(moment: Column) -> Column:
     """An instant to the microsecond, like ``2023-10-01T03:30:00.25+00:00``."""
-    return F.concat(_wall_clock(F.unix_micros(moment)), F.lit("+00:00"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch).cast("string")
+    return F.concat(F.replace(wall_clock, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def parse_zulu(text: Column) -> Column:
@@ -135,18 +152,16 @@ def is_iana_zone(column_name: str) -> Column:
     Spark alone also accepts offsets and abbreviations, and fails a job on any name it lacks.
     """
     spark_knows = f"try_make_timestamp(2000, 1, 1, 0, 0, 0, `{column_name}`) IS NOT NULL"
-    return F.expr(f"`{column_name}` IN ({_quoted_zone_names()}) AND {spark_knows}")
+    return F.expr(f"find_in_set(`{column_name}`, '{_zone_names()}') > 0 AND {spark_knows}")
 
 
 @functools.cache
-def _quoted_zone_names() -> str:
-    return ", ".join(f"'{name}'" for name in sorted(zoneinfo.available_timezones()))
+def _zone_names() -> str:
+    return ",".join(sorted(zoneinfo.available_timezones()))
 
 
-def _wall_clock(micros: Column) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    text = F.timestamp_add("MICROSECOND", micros, epoch).cast("string")
-    return F.replace(text, F.lit(" "), F.lit("T"))
+def _epoch_date(seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(seconds / _DAY_SECONDS).cast("int"))
 
 
 def _parse_instant(text: Column, shape: str) -> Column:

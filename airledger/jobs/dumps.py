@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.folders import Folder, marked_writer
 from airledger.functions import keys, times
-from airledger.session import no_rows
+from airledger.session import cores, no_rows, rows_per_task
 from airledger.sinks.reports import CSV_OPTIONS
 
 _SUFFIX = ".csv.gz"
@@ -25,19 +25,26 @@ def dump_readings(readings: DataFrame, root: str, day: dt.date | None = None) ->
     """Dump every UTC day with readings, or just ``day``, and return the dumps' names."""
     if day is not None:
         readings = readings.where(times.in_utc_day(F.col("datetime"), day))
-    top = Folder(readings.sparkSession, root)
+    spark = readings.sparkSession
+    top = Folder(spark, root)
     run = f"{len((top / _FINISHED_RUNS).names()) + 1:08d}-{uuid.uuid4().hex[:8]}"
     unfinished = top / f"_unfinished/{run}"
 
-    # Rebalancing gives a small day one file and splits a large day over many tasks.
-    by_day = readings.withColumn("day", times.period_day(F.col("datetime"))).hint("rebalance", "day")
-    named = by_day.withColumn("name", keys.dump_name(F.col("day"))).drop("day")
-    writer = marked_writer(named).options(**CSV_OPTIONS, compression="gzip")
-    writer.partitionBy("name").csv(unfinished.uri)
+    # Ranges of time give a quiet day one file and split a busy day over many tasks. The input
+    # partition spreads even identical rows.
+    tasks = max(cores(spark), readings.count() // rows_per_task(spark))
+    ranged = readings.withColumn("origin", F.spark_partition_id()).repartitionByRange(
+        tasks, "datetime", "origin"
+    )
+    by_day = ranged.withColumn("day", times.period_day(F.col("datetime"))).drop("origin")
+    writer = marked_writer(by_day).options(**CSV_OPTIONS, compression="gzip")
+    writer.partitionBy("day").csv(unfinished.uri)
 
-    names = [entry.partition("=")[2] for entry in unfinished.names() if entry.startswith("name=")]
-    for name in names:
-        (unfinished / f"name={name}").rename(top / f"{name}{_SUFFIX}/{run}")
+    names = []
+    for entry in unfinished.names():
+        if entry.startswith("day="):
+            names.append(keys.dump_name(dt.date.fromisoformat(entry.removeprefix("day="))))
+            (unfinished / entry).rename(top / f"{names[-1]}{_SUFFIX}/{run}")
     unfinished.rename(top / f"{_FINISHED_RUNS}/{run}")
     return names
 

@@ -1,7 +1,8 @@
 """Migrate files to the current layout and audit them: plan, act, then record.
 
-What to do is decided by joining the log to the listing, so that the store is asked only for the
-objects that need a change.
+The plan comes from joining the log to the listing, which spares the store a request for every
+file that is fine. A listing is always a little behind, so for all other files the store has the
+last word, unless the workspace is ``listing_only``.
 """
 
 import datetime as dt
@@ -14,6 +15,7 @@ from airledger.jobs import objects
 from airledger.jobs.objects import SOURCE, TARGET
 from airledger.jobs.workspace import Workspace
 from airledger.operators import inventory, ledger
+from airledger.operators.columns import update_where
 from airledger.schemas import LOCATION_DAY, OBJECT
 from airledger.session import checkpoint
 from airledger.tasks import NO_SUCH_KEY
@@ -41,8 +43,8 @@ def migrate_listed(workspace: Workspace) -> DataFrame:
     Returns per such object its ``key``, the location-day it names, and an ``outcome``: ``moved``,
     ``missing``, ``failed``, ``skipped`` if the log has nothing to move, or ``unparsed``.
     """
-    archive = workspace.archive
-    old = inventory.under(workspace.listing.read(), archive.bucket, f"{archive.daily_prefix}country=")
+    archive, listing = workspace.archive, workspace.listing.read()
+    old = inventory.under(listing, archive.bucket, f"{archive.daily_prefix}country=")
     found = inventory.with_named_day(old.select("key"))
     candidates = ledger.move_candidates(workspace.log.read(), workspace.tables["sensor_nodes"])
     named_days = found.select(LOCATION_DAY).distinct()
@@ -71,7 +73,7 @@ def audit(
     ``checked_on`` afterwards, and an ``outcome``: ``ok``, ``repaired``, ``missing`` or ``failed``.
     """
     due = ledger.check_candidates(workspace.log.read(), workspace.now, day, node)
-    listed = workspace.listing.read().withColumnsRenamed(dict(zip(OBJECT, SOURCE)))
+    listed = _as_sources(workspace.listing.read())
     outcome = (
         F.when(F.col("size").isNull(), "missing")
         .when(grants.is_public(F.col("grants")), "ok")
@@ -83,9 +85,7 @@ def audit(
         located.join(listed, SOURCE, "left").withColumn("outcome", outcome).drop("grants")
     )
 
-    private = checks.where(F.col("outcome") == "repaired").select(*SOURCE, "size", "last_modified")
-    failures = make_public(workspace, private.toDF(*OBJECT, "size", "last_modified").distinct())
-    settled = _with_failures(checks, failures.toDF(*SOURCE, "error"), SOURCE)
+    settled = _repair(workspace, checks)
     checked = ledger.mark_checked(settled, times.instant(workspace.now), F.col("error"))
     workspace.log.upsert(checked)
     return checked.select(
@@ -109,26 +109,27 @@ def audit_grants(
     if key is not None:
         found = found.where(F.col("key") == key)
     if repair:
-        make_public(workspace, found.where(~grants.is_public(F.col("grants"))))
+        private = _as_sources(found.where(~grants.is_public(F.col("grants"))))
+        _repair(workspace, private.withColumn("outcome", F.lit("repaired")))
     return inventory.grant_report(found)
 
 
-def make_public(workspace: Workspace, listed: DataFrame) -> DataFrame:
-    """Make listed objects public. Returns ``bucket``, ``key`` and ``error`` of those that failed."""
-    if workspace.listing_only:
-        failures = listed.select(*OBJECT, F.lit("").alias("error")).limit(0)
-    else:
-        receipts = objects.make_public(listed, workspace.archive.store)
-        failures = receipts.where(F.col("error").isNotNull())
-    repaired = listed.join(failures, OBJECT, "left_anti")
-    workspace.listing.upsert(repaired.withColumn("grants", grants.public_grants()))
-    return failures
+def _repair(workspace: Workspace, plan: DataFrame) -> DataFrame:
+    """Act on each source whose planned ``outcome`` is not ``ok``, and update the listing."""
+    receipts = None
+    if not workspace.listing_only:
+        doubtful = plan.where(F.col("outcome") != "ok").select(SOURCE).toDF(*OBJECT)
+        receipts = _as_sources(objects.make_public(doubtful, workspace.archive.store))
+    settled = _settle(plan, receipts, SOURCE)
+    repaired = settled.where(F.col("outcome") == "repaired")
+    _list_as_public(workspace, repaired.select(*SOURCE, "size", "last_modified").distinct())
+    return settled
 
 
 def _move(workspace: Workspace, candidates: DataFrame) -> DataFrame:
     archive, now = workspace.archive, times.instant(workspace.now)
     listing = workspace.listing.read()
-    sources = listing.select(*OBJECT, "size").toDF(*SOURCE, "size")
+    sources = _as_sources(listing.select(*OBJECT, "size"))
     targets = listing.select(*OBJECT, F.lit(True)).toDF(*TARGET, "target_exists")
     outcome = (
         F.when(F.col("size").isNotNull(), "copied")
@@ -142,28 +143,36 @@ def _move(workspace: Workspace, candidates: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
     )
 
-    is_copy = F.col("outcome") == "copied"
-    if workspace.listing_only:
-        failures = plan.select(*TARGET, F.lit("").alias("error")).limit(0)
-    else:
-        receipts = objects.copy_objects(plan.where(is_copy), archive.store)
-        failures = receipts.where(F.col("error").isNotNull()).select(*TARGET, "error")
-    settled = _with_failures(plan, failures, TARGET)
-
-    copies = settled.where(is_copy).select(*TARGET, "size", now, grants.public_grants())
-    workspace.listing.upsert(copies.toDF(*listing.columns))
+    receipts = None if workspace.listing_only else objects.copy_objects(plan, archive.store)
+    settled = _settle(plan, receipts, TARGET)
+    copies = settled.where(F.col("outcome") == "copied")
+    _list_as_public(workspace, copies.select(*TARGET, "size", now))
     uri = keys.object_uri(archive.bucket, F.col("to_key"))
     moved = ledger.mark_moved(settled, now, uri, F.col("error"))
     workspace.log.upsert(moved)
     return moved.select(*LOCATION_DAY, *SOURCE, "to_key", "outcome", "key")
 
 
-def _with_failures(plan: DataFrame, failures: DataFrame, on: list[str]) -> DataFrame:
-    """Add the ``error`` of each missing object and each action that the store refused."""
-    error, outcome = F.col("error"), F.col("outcome")
-    return plan.join(failures, on, "left").withColumns(
-        {
-            "outcome": F.when(error.isNotNull(), "failed").otherwise(outcome),
-            "error": F.when(outcome == "missing", NO_SUCH_KEY).otherwise(error),
-        }
+def _settle(plan: DataFrame, receipts: DataFrame | None, on: list[str]) -> DataFrame:
+    """Let the store's receipts, if any, overrule the planned ``outcome``, and add the ``error``."""
+    planned = plan.withColumn("error", F.when(F.col("outcome") == "missing", NO_SUCH_KEY))
+    if receipts is None:
+        return planned
+    answers = receipts.select(*on, F.struct("outcome", "error").alias("answer"))
+    answer = F.col("answer")
+    return update_where(
+        planned.join(answers, on, "left"),
+        answer.isNotNull(),
+        outcome=answer["outcome"],
+        error=answer["error"],
     )
+
+
+def _list_as_public(workspace: Workspace, changed: DataFrame) -> None:
+    """Upsert rows of bucket, key, size and time. Those of unknown size await the next listing."""
+    listed = changed.toDF(*OBJECT, "size", "last_modified").where(F.col("size").isNotNull())
+    workspace.listing.upsert(listed.withColumn("grants", grants.public_grants()))
+
+
+def _as_sources(listed: DataFrame) -> DataFrame:
+    return listed.withColumnsRenamed(dict(zip(OBJECT, SOURCE)))

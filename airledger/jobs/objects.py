@@ -62,9 +62,12 @@ def spent_sources(receipts: DataFrame) -> DataFrame:
 
 
 def make_public(objects: DataFrame, store: Store) -> DataFrame:
-    """Let everyone read the objects. Returns each ``bucket`` and ``key`` with any ``error``."""
-    work = spread(objects.select(OBJECT), OBJECT)
-    receipt = "bucket string, key string, error string"
+    """Let everyone read the objects, and return a receipt per ``bucket`` and ``key``.
+
+    ``outcome`` is ``ok``, ``repaired``, ``missing`` or ``failed``; the last two have an ``error``.
+    """
+    work = spread(objects.select(OBJECT).distinct(), OBJECT)
+    receipt = "bucket string, key string, outcome string, error string"
     return checkpoint(map_rows(work, functools.partial(_publicise, store), receipt))
 
 
@@ -106,9 +109,10 @@ def _copy_one(origin: Bucket, from_key: str, target: Bucket, to_key: str) -> tup
 def _publicise(store: Store, objects: Iterator[tuple]) -> Iterator[tuple]:
     bucket = store.buckets()
     for name, key in objects:
-        error = None
+        outcome, error = "missing", NO_SUCH_KEY
         try:
-            bucket(name).make_public(key)
+            if bucket(name).exists(key):
+                outcome, error = "repaired" if bucket(name).make_public(key) else "ok", None
         except (OSError, ValueError) as failure:
-            error = describe(failure)
-        yield name, key, error
+            outcome, error = "failed", describe(failure)
+        yield name, key, outcome, error

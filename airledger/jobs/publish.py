@@ -13,7 +13,6 @@ from airledger.sinks.named_files import write_named_files
 from airledger.sinks.reports import CSV_OPTIONS, read_csv_report, write_table
 
 LOCATION_MONTH = ["sensor_nodes_id", "year", "month"]
-MONTHLY_RECORD = f"day date, {schemas.RECORD}"
 
 # Each sensor's series in time order compresses best.
 _FILE_ORDER = ["sensors_id", "datetime"]

@@ -32,12 +32,13 @@ class Workspace:
     @functools.cached_property
     def log(self) -> KeyedTable:
         """The stored export log. It starts as the ``export_logs`` table, or empty without one."""
-        return self._stored("export_logs", schemas.LOCATION_DAY)
+        return self._stored("export_logs", "export_logs", schemas.LOCATION_DAY)
 
     @functools.cached_property
     def listing(self) -> KeyedTable:
-        """The stored listing of objects. It starts as the ``object_listing`` table."""
-        return self._stored("object_listing", schemas.OBJECT)
+        """The store's latest inventory, ``object_listing``, with the changes of this run."""
+        folder = f"listings/{self.now:%Y%m%dT%H%M%S}"
+        return self._stored("object_listing", folder, schemas.OBJECT)
 
     @functools.cached_property
     def sensors(self) -> DataFrame:
@@ -49,8 +50,7 @@ class Workspace:
         """The zone of each node that has a usable one."""
         return sensors.node_zones(self.tables)
 
-    def _stored(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self.state_folder}/{name}", schemas.TABLES[name], keys)
-        if not table.exists() and name in self.tables:
-            table.replace(self.tables[name])
-        return table
+    def _stored(self, name: str, folder: str, keys: Sequence[str]) -> KeyedTable:
+        origin = self.tables[name] if name in self.tables else None
+        path = f"{self.state_folder}/{folder}"
+        return KeyedTable(self.spark, path, schemas.TABLES[name], keys, origin)

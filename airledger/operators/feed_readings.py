@@ -126,8 +126,9 @@ def attribution_counts(realtime: DataFrame) -> DataFrame:
 def legacy_location_stats(legacy: DataFrame) -> DataFrame:
     """Per location, the range of values both as text, where 10 is below 9, and as numbers."""
     number = F.expr(finite_number_sql("value"))
-    # Counting equal values first keeps the bulk of the rows out of the sort that text extremes need.
-    return legacy.groupBy("location", "value").count().groupBy("location").agg(
+    # Extremes of text need a sort. Counting equal values first keeps most rows out of it.
+    per_value = legacy.groupBy("location", "value").count()
+    return per_value.groupBy("location").agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.sum(F.when(F.col("value").isNull(), 0).otherwise(F.col("count"))).alias("count_value"),
@@ -138,7 +139,8 @@ def legacy_location_stats(legacy: DataFrame) -> DataFrame:
 
 def station_stats(old_archive: DataFrame, month: int) -> DataFrame:
     """Per station and measurand, statistics of one calendar month of every year."""
-    return old_archive.where(F.col("month") == month).groupBy("station", "measurand").agg(
+    in_month = old_archive.where(F.col("month") == month)
+    return in_month.groupBy("station", "measurand").agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("avg_value"),

@@ -103,7 +103,7 @@ def dump_coverage(readings: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def unlogged_objects(listing: DataFrame, log: DataFrame, bucket: str, extension: str) -> DataFrame:
-    """The objects below ``records/`` that no log row points to, and what ``kind`` of stray each is."""
+    """The objects below ``records/`` that no log row points to, each with its ``kind``."""
     effective = with_columns_once(log, logged_key=ledger.effective_key())
     logged = effective.select(*keys.locate(F.col("logged_key"), bucket, extension)).toDF(*OBJECT)
     stored = listing.where(F.col("key").startswith("records/")).select(*OBJECT, "size")

@@ -14,15 +14,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare a derived table of flat columns for a join with a much larger one.
 
     Spark cannot estimate the size of a join or aggregate, so it would shuffle the large side
-    before finding out. Here the rows are computed once and measured. They are broadcast only if
-    they fit ``spark.airledger.broadcastBytes``. Otherwise both sides are shuffled, and adaptive
-    execution splits the partitions of hot keys.
+    before finding out. Here the rows are computed once, and then ``measured``.
+    """
+    return measured(checkpoint(rows))
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcasting only if they fit ``spark.airledger.broadcastBytes``.
+
+    Otherwise a join shuffles both sides, and adaptive execution splits the partitions of hot keys.
     """
-    stored = checkpoint(rows)
     width = F.lit(8 * (len(rows.columns) + 1))
     for name, data_type in rows.dtypes:
         if data_type == "string":
             width += F.zeroifnull(F.octet_length(name))
-    size = stored.agg(F.zeroifnull(F.sum(width))).first()[0]
+    size = rows.agg(F.zeroifnull(F.sum(width))).first()[0]
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(rows) if size <= limit else rows

@@ -33,7 +33,8 @@ def is_outdated() -> Column:
 def is_abandoned(now: dt.datetime) -> Column:
     """A run claimed the day, and its lease ran out before it logged an export."""
     queued_on = F.col("queued_on")
-    return (queued_on < times.instant(now - CLAIM_LEASE)) & _null_or_before("exported_on", queued_on)
+    expired = queued_on < times.instant(now - CLAIM_LEASE)
+    return expired & _null_or_before("exported_on", queued_on)
 
 
 def has_unclaimed_change() -> Column:
@@ -87,7 +88,7 @@ def pending_or_abandoned(log: DataFrame, zones: DataFrame, now: dt.datetime) ->
 
 
 def move_backlog(log: DataFrame, key: Column) -> DataFrame:
-    """The published rows whose ``key`` is in the country layout and whose last move did not fail."""
+    """The published rows whose ``key`` is in the country layout and that note no error."""
     no_error = metadata.member_text("metadata", "error").isNull()
     return log.where(is_published() & keys.in_country_layout(key) & no_error)
 
@@ -149,21 +150,21 @@ def backlog_plan(backlog: DataFrame, days: int = 10, min_files: int = 1) -> Data
 
 
 def progress(log: DataFrame) -> DataFrame:
-    """One row: the ``total`` of logged days and how many are ``exported``; null if none are logged."""
+    """One row: the ``total`` of logged days, and those ``exported``; null for an empty log."""
     exported = F.col("exported_on").isNotNull().cast("int")
     return log.agg(F.count("*").alias("total"), F.sum(exported).alias("exported"))
 
 
 def decode_metadata(log: DataFrame) -> DataFrame:
     """The members of ``metadata`` as typed columns, parsing each row's JSON once."""
-    parsed = with_columns_once(log, parsed=F.expr(json_members.document("metadata")))
-    arranged = with_columns_once(parsed, members=F.expr(json_members.lookup("parsed")))
+    names = ("msec", "error", "message", "at", "moved_on", "moved_from", "Key")
+    parsed = with_columns_once(log, members=F.expr(json_members.document("metadata", *names)))
 
     def text(name: str) -> Column:
-        return F.expr(json_members.as_json(json_members.member("members", name)))
+        return F.expr(json_members.as_json(f"members.`{name}`"))
 
-    msec = F.expr(json_members.as_number(json_members.member("members", "msec"), "decimal(38,18)"))
-    return arranged.select(
+    msec = F.expr(json_members.as_number("members.msec", "decimal(38,18)"))
+    return parsed.select(
         *LOCATION_DAY,
         F.when(msec % 1 == 0, msec.try_cast("bigint")).alias("msec"),
         text("error").alias("error"),

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions import times
+from airledger.functions import offsets, times
+from airledger.operators.columns import with_columns_once
 from airledger.operators.joins import broadcast_if_small
 from airledger.schemas import LOCATION_DAY
 
@@ -21,19 +22,27 @@ RECORD_DETAILS = ("location", "measurand", "units", "ismobile", "lat", "lon")
 WIDEST_OFFSET = dt.timedelta(hours=16)
 
 
-def sensor_lookup(sensors: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """The sensors' node, zone and ``details``, computed once and ready for ``place``."""
-    narrow = sensors.select("sensors_id", "sensor_nodes_id", "tz", *details)
-    return broadcast_if_small(narrow.withColumnsRenamed({"lat": "node_lat", "lon": "node_lon"}))
-
-
-def place(readings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add the columns of a ``sensor_lookup`` and the local ``day`` to a table or stream.
+def place(readings: DataFrame, sensors: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Add each reading's ``sensor_nodes_id``, ``tz``, ``steady_offset``, ``day`` and ``details``.
 
     Deriving the day from the reading turns "between two local midnights" into an equi-join.
     """
-    day = times.local_day(F.col("datetime"), F.col("tz"))
-    return readings.join(lookup, "sensors_id").withColumn("day", day)
+    narrow = sensors.select("sensors_id", "sensor_nodes_id", "tz", *details)
+    lookup = broadcast_if_small(narrow.withColumnsRenamed({"lat": "node_lat", "lon": "node_lon"}))
+    moment, zone, today = F.col("datetime"), F.col("tz"), dt.date.today()
+    # There are about 600 IANA names, and each one's samples take 4 KiB.
+    samples = offsets.sampled_offsets(zone, today)
+    zones = lookup.select("tz").distinct().withColumn("samples", samples)
+    joined = readings.join(lookup, "sensors_id").join(F.broadcast(zones), "tz")
+    steady = offsets.steady_offset(F.col("samples"), today, moment)
+    located = with_columns_once(joined, steady_offset=steady).drop("samples")
+    return with_columns_once(located, day=times.local_day(moment, zone, F.col("steady_offset")))
+
+
+def day_bounds() -> tuple[Column, Column]:
+    """The start and end of a placed reading's local day."""
+    arguments = F.col("day"), F.col("tz"), F.col("steady_offset")
+    return times.day_start(*arguments), times.day_end(*arguments)
 
 
 def record_columns() -> list[Column]:
@@ -43,11 +52,12 @@ def record_columns() -> list[Column]:
         # A mobile node's registered position says nothing about where a reading was taken.
         return F.when(F.col("ismobile"), F.col(axis)).otherwise(F.col(f"node_{axis}")).alias(axis)
 
+    offset = times.utc_offset(F.col("datetime"), F.col("tz"), F.col("steady_offset"))
     return [
         F.col("sensor_nodes_id").alias("location_id"),
         F.col("sensors_id"),
         F.col("location"),
-        times.local_text(F.col("datetime"), F.col("tz")).alias("datetime"),
+        times.local_text(F.col("datetime"), offset).alias("datetime"),
         position("lat"),
         position("lon"),
         F.col("measurand").alias("parameter"),
@@ -58,7 +68,7 @@ def record_columns() -> list[Column]:
 
 def all_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Every exportable reading, ready for ``record_columns``."""
-    return place(readings, sensor_lookup(sensors, RECORD_DETAILS))
+    return place(readings, sensors, RECORD_DETAILS)
 
 
 def readings_of_days(readings: DataFrame, sensors: DataFrame, days: DataFrame) -> DataFrame:
@@ -80,15 +90,15 @@ def export_view(
     extras = ("measurands_id", "sensor", "country", "ismobile", "provider")
     if node is not None:
         sensors = sensors.where(F.col("sensor_nodes_id") == node)
-    lookup = sensor_lookup(sensors, RECORD_DETAILS + extras)
-    placed = place(readings.where(_may_fall_in(day, day)), lookup)
+    details = sorted({*RECORD_DETAILS, *extras})
+    placed = place(readings.where(_may_fall_in(day, day)), sensors, details)
     return placed.where(F.col("day") == day).select(*record_columns(), *extras)
 
 
-def day_activity(readings: DataFrame, lookup: DataFrame) -> DataFrame:
+def day_activity(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per location-day: ``modified_on``, when its last reading arrived, and its ``readings``."""
     return (
-        place(readings, lookup)
+        place(readings, sensors)
         .groupBy(LOCATION_DAY)
         .agg(F.max("added_on").alias("modified_on"), F.count("*").alias("readings"))
     )

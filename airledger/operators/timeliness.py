@@ -63,10 +63,10 @@ def rewrite_counts(
     def next_run(moment: Column) -> Column:
         return ceil_div(F.unix_micros(moment), interval // dt.timedelta(microseconds=1))
 
-    placed = records.place(readings, records.sensor_lookup(sensors))
     added_on, day_end = F.col("added_on"), F.col("day_end")
     per_run = (
-        placed.withColumn("day_end", times.day_end(F.col("day"), F.col("tz")))
+        records.place(readings, sensors)
+        .withColumn("day_end", records.day_bounds()[1])
         .groupBy(*LOCATION_DAY, "day_end", next_run(added_on).alias("run"))
         .agg(F.count("*").alias("readings"), F.count_if(added_on > day_end).alias("late"))
     )

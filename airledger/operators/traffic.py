@@ -109,7 +109,8 @@ def unread_storage(requests: DataFrame, objects: DataFrame) -> DataFrame:
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """Requests, errors and bytes per UTC hour and method, of a table or a stream."""
     hour = times.hour_start(F.col("time")).alias("hour_start")
-    return _dated(requests).groupBy(hour, "method").agg(
+    groups = _dated(requests).groupBy(hour, "method")
+    return groups.agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("status").between(400, 599)).alias("errors"),
         F.sum("bytes_sent").alias("bytes_sent"),

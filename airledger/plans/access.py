@@ -14,15 +14,15 @@ from airledger.sources.tables import Tables
 
 def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all access logs into requests and store them as CSV."""
-    requests = _requests(spark, data_dir).select(REQUEST_COLUMNS)
+    requests = checkpoint(_requests(spark, data_dir).select(REQUEST_COLUMNS))
     write_csv_report(requests, new_folder(spark, "requests"), quote_all=True)
     return requests
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and show the log lines that cannot be parsed."""
-    rejected = access_logs.rejected_lines(_lines(spark, data_dir))
-    return write_table(rejected, new_folder(spark, "quarantine"))
+    lines = Tables(spark, data_dir).for_parsing("access_log_lines")
+    return write_table(access_logs.rejected_lines(lines), new_folder(spark, "quarantine"))
 
 
 def access_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access_logs.parse_requests(_lines(spark, data_dir))
+    return access_logs.parse_requests(Tables(spark, data_dir).for_parsing("access_log_lines"))

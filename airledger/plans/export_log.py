@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions import metadata, times
+from airledger.functions import keys, metadata, times
 from airledger.jobs import export
 from airledger.operators import attempts, ledger, quality, records, sensors, timeliness
+from airledger.operators.columns import with_columns_once
 from airledger.plans.sandbox import AS_OF, sandbox
 from airledger.schemas import LOCATION_DAY
 from airledger.session import checkpoint
-from airledger.settings import DEFAULT_BATCH_LIMIT
+from airledger.settings import DEFAULT_BATCH_LIMIT, DEFAULT_BUCKET, DEFAULT_FORMAT
 from airledger.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -79,6 +80,27 @@ def abandoned_location_days(
     )
 
 
+def outdated_location_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location-days that a re-export would take on: those of an older format version."""
+    outdated = Tables(spark, data_dir)["export_logs"].where(ledger.is_outdated())
+    return outdated.select(*LOCATION_DAY, "version", "records", "exported_on")
+
+
+def move_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies that a migration would try, from the log alone."""
+    tables = Tables(spark, data_dir)
+    candidates = ledger.move_candidates(tables["export_logs"], tables["sensor_nodes"])
+    moves = ledger.planned_moves(candidates, DEFAULT_BUCKET, DEFAULT_FORMAT)
+    return moves.select(*LOCATION_DAY, "from_bucket", "from_key", "to_key")
+
+
+def check_candidates(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """The objects that an audit would look at, and when each was last checked."""
+    due = ledger.check_candidates(Tables(spark, data_dir)["export_logs"], now)
+    bucket, key = keys.locate(F.col("key"), DEFAULT_BUCKET, DEFAULT_FORMAT)
+    return due.select(*LOCATION_DAY, bucket.alias("bucket"), key.alias("object_key"), "checked_on")
+
+
 def local_day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged location-day's start and end as instants, across clock changes."""
     tables = Tables(spark, data_dir)
@@ -114,8 +136,7 @@ def check_backlog_plan(
 def reconcile_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location-days that are unlogged, or were published with another count."""
     tables = Tables(spark, data_dir)
-    lookup = records.sensor_lookup(sensors.exportable_sensors(tables))
-    activity = records.day_activity(tables["measurements"], lookup)
+    activity = records.day_activity(tables["measurements"], sensors.exportable_sensors(tables))
     return quality.count_mismatches(tables["export_logs"], activity)
 
 
@@ -133,16 +154,13 @@ def export_lag_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_apply_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after merging in the workers' successes and failures, in order."""
     workspace = sandbox(spark, data_dir)
-    return export.record_attempts(workspace, workspace.tables["export_attempts"]).select(
+    log = export.record_attempts(workspace, workspace.tables["export_attempts"])
+    names = F.sort_array(F.array_distinct(F.json_object_keys("metadata")))
+    listed = F.when(F.col("noted").isNull(), "").otherwise(F.array_join(names, ","))
+    return with_columns_once(log, noted=metadata.members("metadata", "msec", "message")).select(
         *LOCATION_DAY,
-        "exported_on",
-        "records",
-        "key",
-        "version",
-        "has_error",
-        metadata.member_text("metadata", "msec").alias("msec"),
-        metadata.member_text("metadata", "message").alias("message"),
-        F.array_join(metadata.member_names("metadata"), ",").alias("metadata_names"),
+        *("exported_on", "records", "key", "version", "has_error", "noted.*"),
+        listed.alias("metadata_names"),
     )
 
 

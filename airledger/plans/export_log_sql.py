@@ -5,12 +5,16 @@ from airledger.plans.shared_sql import (
     DAY_END,
     IS_ABANDONED,
     IS_CHECK_CANDIDATE,
+    IS_MOVE_CANDIDATE,
+    IS_OUTDATED,
     IS_PENDING,
     NOW,
     PLACED,
     TRIES,
     ZONES,
+    daily_key,
     day_start,
+    located,
     member,
     seconds_between,
 )
@@ -53,6 +57,20 @@ SELECT sensor_nodes_id, day, queued_on, exported_on,
 FROM export_logs WHERE {IS_ABANDONED}
 """
 
+OUTDATED_LOCATION_DAYS = f"""
+SELECT sensor_nodes_id, day, version, records, exported_on FROM export_logs WHERE {IS_OUTDATED}
+"""
+
+MOVE_CANDIDATES = f"""
+SELECT sensor_nodes_id, day, {located("key")}, {daily_key()} AS to_key
+FROM export_logs WHERE {IS_MOVE_CANDIDATE}
+"""
+
+CHECK_CANDIDATES = f"""
+SELECT sensor_nodes_id, day, from_bucket AS bucket, from_key AS object_key, checked_on
+FROM (SELECT *, {located("key")} FROM export_logs WHERE {IS_CHECK_CANDIDATE})
+"""
+
 LOCAL_DAY_BOUNDS = f"""
 WITH {ZONES}
 SELECT sensor_nodes_id, day, tz, {day_start("day")} AS day_start, {DAY_END} AS day_end,
@@ -64,7 +82,7 @@ FROM export_logs JOIN zones USING (sensor_nodes_id)
 def _instant(name: str) -> str:
     shape = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?[+-]\d\d(:\d\d)?"
     text = member(name)
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS TIMESTAMPTZ), NULL)"
 
 
 LOG_METADATA_DECODE = f"""

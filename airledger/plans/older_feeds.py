@@ -13,19 +13,19 @@ from airledger.sources.tables import Tables
 def feeds_to_common_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the JSON and legacy feeds into one typed table without repeated readings."""
     folder = new_folder(spark, "feeds")
-    lines = Tables(spark, data_dir)["feed_lines"]
+    lines = _lines(spark, data_dir)
     return feed_loads.load_common_table(lines, f"{folder}/readings", f"{folder}/quarantine")
 
 
 def realtime_attribution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, locations and countries per source that the JSON feeds credit."""
-    lines = feeds.lines_of(Tables(spark, data_dir)["feed_lines"], *feed_readings.JSON_FEEDS)
+    lines = feeds.lines_of(_lines(spark, data_dir), *feed_readings.JSON_FEEDS)
     return feed_readings.attribution_counts(feeds.records(lines, feeds.REALTIME))
 
 
 def lcs_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid lines of the low-cost sensor feed and roll the rest up by hour."""
-    checked = checkpoint(feed_readings.check_low_cost(Tables(spark, data_dir)["feed_lines"]))
+    checked = checkpoint(feed_readings.check_low_cost(_lines(spark, data_dir)))
     write_table(feed_readings.invalid(checked), new_folder(spark, "quarantine"))
     return feed_readings.hourly_by_location(feed_readings.valid(checked))
 
@@ -40,8 +40,12 @@ def legacy_preview(spark: SparkSession, data_dir: str, rows: int = 100) -> DataF
     return _reported(_legacy(spark, data_dir).drop("path").limit(rows))
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).for_parsing("feed_lines")
+
+
 def _legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = feeds.lines_of(Tables(spark, data_dir)["feed_lines"], feeds.LEGACY)
+    lines = feeds.lines_of(_lines(spark, data_dir), feeds.LEGACY)
     return feeds.records(lines, feeds.LEGACY)
 
 

@@ -70,7 +70,9 @@ realtime AS (
 )"""
 
 _FIELD = r'("([^"\\]|\\.)*"|[^",]*)'
-_LEGACY_NAMES = "location city country utc local parameter value unit latitude longitude attribution"
+_LEGACY_NAMES = (
+    "location city country utc local parameter value unit latitude longitude attribution"
+)
 _LEGACY_COLUMNS = ", ".join(
     f"""nullif(fields[{number}], '') AS "{name}" """
     for number, name in enumerate(_LEGACY_NAMES.split(), 1)

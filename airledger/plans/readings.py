@@ -84,7 +84,7 @@ def local_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_data_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each file is written on the schedule, with and without waiting for the day's end."""
+    """How often the schedule writes each file, with and without waiting for the day's end."""
     tables = Tables(spark, data_dir)
     return timeliness.rewrite_counts(tables["measurements"], sensors.exportable_sensors(tables))
 

@@ -98,7 +98,9 @@ FROM measurements GROUP BY ALL HAVING readings > readings_before
 
 LOCAL_DAY_ROLLUP = f"""
 WITH {PLACED},
-bounded AS (SELECT *, epoch_us({day_start("day")}) AS opens, epoch_us({DAY_END}) AS closes FROM placed)
+bounded AS (
+    SELECT *, epoch_us({day_start("day")}) AS opens, epoch_us({DAY_END}) AS closes FROM placed
+)
 SELECT sensors_id, day, sensor_nodes_id AS location_id, {VALUE_STATS},
     (count(DISTINCT ceil((epoch_us(datetime) - opens) / 36e8)) FILTER (isfinite(value)))::INTEGER
         AS hours_with_value,

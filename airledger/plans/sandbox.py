@@ -20,7 +20,7 @@ FOCUS_DAY = dt.date(2023, 11, 5)
 def sandbox(
     spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF, file_format: str = DEFAULT_FORMAT
 ) -> Workspace:
-    """A workspace with an empty store and its own state, in which the listing stands for the store."""
+    """A workspace with its own state and an empty store. Maintenance acts on the listing only."""
     folder = new_folder(spark, "sandbox")
     archive = Archive(Store(f"{folder}/store"), file_format=file_format)
     tables = Tables(spark, data_dir)

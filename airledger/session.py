@@ -1,7 +1,9 @@
 """Spark session defaults, and the shared folder that holds intermediate results."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+ROWS_PER_TASK_SETTING = "spark.airledger.rowsPerWriteTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
 
 def build_session(
     name: str = "airledger", master: str | None = None, settings: dict[str, str] | None = None
@@ -47,11 +52,27 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextlib.contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows one task should format and compress."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, as a URI with its scheme.
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from airledger.sinks.formats import file_format
+from airledger.formats import file_format
 from airledger.store import Bucket, Store
 
 DEFAULT_BUCKET = "air-archive"

@@ -35,36 +35,48 @@ class KeyedTable:
     only ever added, and count once they are complete, so a writer that stops leaves the table as
     it was and a DataFrame from ``read`` never changes. One job writes at a time. Key columns are
     never null. Folders before the last snapshot can be expired by the storage's own rules.
+
+    Until its first write the table holds the rows of ``origin``, or none.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        origin: DataFrame | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.origin = origin
 
     def exists(self) -> bool:
         """Whether anything has been written."""
         return bool(self._live_versions())
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changes are few, the snapshot is not shuffled."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that match ``only``, a table of some key columns.
+
+        While the changes are few, the snapshot is not shuffled.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
         live = self._live_versions()
-        snapshot = self._scan(live.pop(0)) if live and live[0].kind == "snapshot" else None
         if not live:
-            return no_rows(self.spark, self.schema) if snapshot is None else self._kept(snapshot)
+            return narrow(self.origin or no_rows(self.spark, self.schema)).select(self.schema.names)
+        snapshot = narrow(self._scan(live.pop(0))) if live[0].kind == "snapshot" else None
+        if not live:
+            return self._kept(snapshot)
 
-        changes = self._scan(*live)
+        changes = narrow(self._scan(*live))
         if len(live) > 1:
-            number = F.substring_index("_metadata.file_path", "/", -2).substr(1, 10).cast("bigint")
-            newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_number"))
-            changes = (
-                changes.withColumn("_number", number)
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") == 1)
-            )
+            age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_number")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
         if snapshot is None:
             return self._kept(changes)
         untouched = snapshot.join(self._scan(*live), self.keys, "left_anti")
@@ -85,7 +97,8 @@ class KeyedTable:
         """
         if label is not None and (stored := self.labelled(label)) is not None:
             return stored
-        if len(self._live_versions()) > MAX_CHANGE_SETS:
+        live = self._live_versions()
+        if len(live) > MAX_CHANGE_SETS or (self.origin is not None and not live):
             self.replace(self.read())
         changes = rows.select(self.schema.names)
         if removed is not None:
@@ -124,7 +137,9 @@ class KeyedTable:
 
     def _scan(self, *versions: _Version) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.schema]).add("_removed", "boolean"))
-        return reader.parquet(*(f"{self.folder.uri}/{version.name}" for version in versions))
+        rows = reader.parquet(*(f"{self.folder.uri}/{version.name}" for version in versions))
+        number = "bigint(left(substring_index(_metadata.file_path, '/', -2), 10)) AS _number"
+        return rows.selectExpr("*", number) if len(versions) > 1 else rows
 
     def _kept(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("_removed").isNull()).select(self.schema.names)
+        return rows.where("_removed IS NULL").select(self.schema.names)

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airledger.formats import FileFormat, file_format
 from airledger.functions.numbers import ceil_div
 from airledger.operators.joins import broadcast_if_small
-from airledger.session import checkpoint, cores
+from airledger.session import checkpoint, cores, rows_per_task
 from airledger.settings import Archive
-from airledger.sinks.formats import FileFormat, file_format
 from airledger.store import INCOMING, Bucket
 from airledger.tasks import describe, map_rows, to_batches
 
-ROWS_PER_TASK_SETTING = "spark.airledger.rowsPerWriteTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+# Parts are kept well below a task's load, so that it matters little if a task gets several.
+_PARTS_PER_TASK = 8
 
 # Creating a file costs about as much as writing this many rows.
 _ROWS_PER_FILE = 100
@@ -46,18 +46,18 @@ def write_named_files(
     and ``error``. A file that cannot be written gets an error and does not stop the others.
 
     The rows are counted, then shuffled once and streamed to the files, so no group has to fit
-    in memory. A group with more than ``spark.airledger.rowsPerWriteTask`` rows is sorted,
-    formatted and compressed in parts by many tasks, and the parts are joined afterwards.
+    in memory. A large group is sorted, formatted and compressed in parts by many tasks, and the
+    finished parts are joined afterwards.
     """
     spark = rows.sparkSession
-    task_rows = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     sizes = checkpoint(rows.groupBy(*group_by).count())
     work, largest = sizes.agg(F.sum(F.col("count") + _ROWS_PER_FILE), F.max("count")).first()
-    tasks = max(cores(spark), (work or 0) // task_rows)
-    has_large_groups = (largest or 0) > task_rows
+    tasks = max(cores(spark), (work or 0) // rows_per_task(spark))
+    part_rows = max(1, rows_per_task(spark) // _PARTS_PER_TASK)
+    has_large_groups = (largest or 0) > part_rows
 
     if has_large_groups:
-        parted = _spread_large_groups(rows, sizes, task_rows, group_by, order_by)
+        parted = _spread_large_groups(rows, sizes, part_rows, group_by, order_by)
     else:
         parted = rows.withColumn("part", F.lit(0))
     group_columns = [F.col(name).alias(f"group_{name}") for name in (*group_by, "part")]
@@ -101,13 +101,13 @@ def write_named_files(
 def _spread_large_groups(
     rows: DataFrame,
     sizes: DataFrame,
-    task_rows: int,
+    part_rows: int,
     group_by: Sequence[str],
     order_by: Sequence[str],
 ) -> DataFrame:
     """Add ``part``: 0 in a group that one task writes whole, else a number from 1."""
-    large = sizes.where(F.col("count") > task_rows).select(
-        *group_by, ceil_div(F.col("count"), task_rows).alias("parts")
+    large = sizes.where(F.col("count") > part_rows).select(
+        *group_by, ceil_div(F.col("count"), part_rows).alias("parts")
     )
     # The input partition spreads even identical rows, and is the same when a task runs again.
     salt = F.xxhash64(F.spark_partition_id(), *order_by)
@@ -197,4 +197,4 @@ class _Writer:
 
 
 def _msec_since(started: float) -> int:
-    return round((time.monotonic() - started) * 1000)
+    return int((time.monotonic() - started) * 1000)

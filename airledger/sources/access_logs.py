@@ -1,10 +1,12 @@
 """Read and parse the object store's access logs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.folders import Folder
 from airledger.operators.columns import with_columns_once
+from airledger.sources.text_files import read_lines
 
 # A request from an IPv4 client without a referrer. Its groups are listed in REQUEST_GROUPS.
 REQUEST_PATTERN = (
@@ -24,9 +26,8 @@ _REQUEST = "(?d)" + REQUEST_PATTERN.replace(r"\w", r"[\w\p{L}\p{N}]").replace(r"
 
 def read_access_logs(spark: SparkSession, folder: str) -> DataFrame:
     """``log_key`` and ``line`` of a folder of text logs; ``log_key`` is the file's name."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    name = F.substring_index(Folder(spark, folder).scanned_file(), "/", -1)
-    return lines.select(name.alias("log_key"), F.col("value").alias("line"))
+    name = F.substring_index("path", "/", -1).alias("log_key")
+    return read_lines(spark, folder).select(name, "line")
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
@@ -36,7 +37,9 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     lines of their own, where ``regexp_extract`` would match the line again for each group.
     """
     layout = "\n".join(f"${number}" for number in range(1, len(REQUEST_GROUPS) + 1))
-    laid_out = F.regexp_replace("line", rf"\A(?:(?s:.*?){_REQUEST})?(?s:.*)", layout)
+    laid_out = _by_pattern(
+        lambda request: F.regexp_replace("line", rf"\A(?:(?s:.*?){request})?(?s:.*)", layout)
+    )
     matched = with_columns_once(lines, groups=F.split(laid_out, "\n"))
     requests = matched.where(F.col("groups")[0] != "").select(
         *(F.col("groups")[index].alias(name) for index, name in enumerate(REQUEST_GROUPS)),
@@ -52,7 +55,7 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither empty nor a request."""
-    return lines.where((F.col("line") != "") & ~F.col("line").rlike(_REQUEST))
+    return lines.where((F.col("line") != "") & ~_by_pattern(F.col("line").rlike))
 
 
 def request_time(date: Column) -> Column:
@@ -78,5 +81,16 @@ def delivery_hour(log_key: Column) -> Column:
     return F.nullif(hour, F.lit(""))
 
 
+def _by_pattern(match: Callable[[str], Column]) -> Column:
+    """Apply the request pattern, sparing most lines its search backwards from their end.
+
+    If only one place can close the date, the shortest and the longest match are the same.
+    """
+    line = F.col("line")
+    ambiguous = F.substring_index(line, "] ", 2) != line
+    shortest_date = _REQUEST.replace(r"\[(.+)\]", r"\[(.+?)\]")
+    return F.when(ambiguous, match(_REQUEST)).otherwise(match(shortest_date))
+
+
 def _digits(word: Column) -> Column:
     return F.when(word.rlike(r"\A[0-9]+\z"), word.try_cast("bigint"))

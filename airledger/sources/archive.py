@@ -1,52 +1,64 @@
-"""Read the published files back as one table."""
+"""Read the published files back as one table.
+
+The archive is made of very many small files. Spark's readers would list them all in one process
+and then spend longer opening each than reading it, so here the executors both list and read them.
+To query the archive with SQL and partition pruning, register it through ``sources.catalog``.
+"""
 
 import io
 import itertools
 from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airledger import schemas
-from airledger.folders import Folder
+from airledger.formats import file_format
 from airledger.functions import keys
-from airledger.session import no_rows
+from airledger.functions.numbers import MIB, floor_div
 from airledger.settings import Archive
 from airledger.sources.listing import list_objects
-from airledger.tasks import map_rows, spread
-
-# How Spark reads the published CSV dialect. A name may hold line breaks of either kind. They come
-# back unchanged only if the separator is left as LF, and the CR that then trails the last field is
-# harmless because that field is a number.
-CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "positiveInf": "inf", "negativeInf": "-inf"}
+from airledger.tasks import map_rows, merge_small_batches, spread
 
-
-def source_format(archive: Archive) -> tuple[str, dict[str, str]]:
-    """The Spark data source and options that read this archive's files."""
-    return ("parquet", {}) if archive.file_format == "parquet" else ("csv", CSV_DIALECT)
+# A larger file is shared among several tasks, if its format allows that.
+BYTES_PER_SHARE = 64 * MIB
 
 
 def read_archive(
-    spark: SparkSession, archive: Archive, prefix: str | None = None, schema: str = schemas.RECORD
+    spark: SparkSession,
+    archive: Archive,
+    prefix: str | None = None,
+    schema: str = schemas.RECORD,
+    bytes_per_share: int = BYTES_PER_SHARE,
 ) -> DataFrame:
-    """Every record below a key prefix, by default all daily files, with its ``file_key``.
+    """Every record below a key prefix, by default of all daily files, with its ``file_key``.
 
-    CSV cannot tell empty text or NaN from null, so all three come back as null.
+    ``schema`` may name just some of the files' columns. CSV cannot tell empty text or NaN from
+    null, so all three come back as null.
     """
-    bucket = Folder(spark, archive.store.uri(archive.bucket))
-    folder = bucket / (prefix or archive.daily_prefix)
-    if not folder.exists():
-        return no_rows(spark, f"file_key string, {schema}")
-    source, options = source_format(archive)
-    rows = spark.read.load(folder.uri, source, schema, recursiveFileLookup=True, **options)
-    return rows.select(bucket.scanned_file().alias("file_key"), *rows.columns)
+    decoder = file_format(archive.file_format)
+    columns = to_arrow_schema(StructType.fromDDL(schema))
 
+    def read(work: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = archive.open()
+        for file in itertools.chain.from_iterable(batch.to_pylist() for batch in work):
+            with bucket.open(file["key"]) as source:
+                for batch in decoder.read(source, columns, file["share"], file["shares"]):
+                    yield batch.add_column(0, "file_key", pa.repeat(file["key"], len(batch)))
+
+    shares = floor_div(F.col("size"), bytes_per_share) + 1 if decoder.splittable else F.lit(1)
+    share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
+    work = _data_files(spark, archive, prefix).select("key", shares.alias("shares"), share)
+    return spread(work, ["key", "share"]).mapInArrow(
+        lambda batches: merge_small_batches(read(batches)), f"file_key string, {schema}"
+    )
 
-def read_record_texts(spark: SparkSession, archive: Archive) -> DataFrame:
-    """``file_key`` and the exact text of each ``record`` in the plain CSV files, without its CRLF.
 
-    Spark's text source would cut a record at a line break inside a quoted name.
-    """
+def read_record_texts(spark: SparkSession, archive: Archive) -> DataFrame:
+    """``file_key`` and the exact text of each ``record`` of the plain CSV files, without CRLF."""
 
     def read(files: Iterator[tuple]) -> Iterator[tuple]:
         bucket = archive.open()
@@ -54,23 +66,35 @@ def read_record_texts(spark: SparkSession, archive: Archive) -> DataFrame:
             with io.BufferedReader(bucket.open(key)) as lines:
                 yield from ((key, text) for text in itertools.islice(_records(lines), 1, None))
 
-    listed = list_objects(spark, archive.store, archive.bucket, archive.daily_prefix).select("key")
-    return map_rows(spread(listed, ["key"]), read, "file_key string, record string")
+    files = spread(_data_files(spark, archive).select("key"), ["key"])
+    return map_rows(files, read, "file_key string, record string")
 
 
 def count_published(spark: SparkSession, archive: Archive) -> DataFrame:
     """Per location-day, the ``files`` found in the archive and the ``file_records`` in them."""
-    per_file = read_archive(spark, archive).groupBy("file_key").count()
-    named = per_file.withColumn("named", keys.named_location_day(F.col("file_key")))
-    return (
-        named.select("named.*", "count")
-        .groupBy(schemas.LOCATION_DAY)
-        .agg(F.sum("count").alias("file_records"), F.count("*").alias("files"))
+    decoder = file_format(archive.file_format)
+    one_column = pa.schema({"location_id": pa.int64()})
+
+    def count(files: Iterator[tuple]) -> Iterator[tuple]:
+        bucket = archive.open()
+        for (key,) in files:
+            with bucket.open(key) as source:
+                yield key, sum(map(len, decoder.read(source, one_column)))
+
+    files = spread(_data_files(spark, archive).select("key"), ["key"])
+    counts = map_rows(files, count, "key string, records bigint")
+    return counts.groupBy(*keys.daily_key_parts(F.col("key"))).agg(
+        F.sum("records").alias("file_records"), F.count("*").alias("files")
     )
 
 
+def _data_files(spark: SparkSession, archive: Archive, prefix: str | None = None) -> DataFrame:
+    listed = list_objects(spark, archive.store, archive.bucket, prefix or archive.daily_prefix)
+    return listed.where(F.col("key").endswith(f".{archive.file_format}") & (F.col("size") > 0))
+
+
 def _records(lines: Iterable[bytes]) -> Iterator[bytes]:
-    """Join lines until their quotes are balanced."""
+    """Join lines until their quotes are balanced, as a quoted name may hold line breaks."""
     record = b""
     for line in lines:
         record += line

@@ -2,18 +2,18 @@
 
 Spark's JSON and CSV readers match names by exact case and guess their way through broken quotes,
 so these feeds are read as lines and parsed by SQL expressions. The same expressions serve a folder
-of files, a table or stream of ``path`` and ``line``, and the views of ``airledger.sources.catalog``.
+of files, a table or stream of ``path`` and ``line``, and the views of ``sources.catalog``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.folders import Folder
 from airledger.functions import json_members as json
-from airledger.session import no_rows
 from airledger.sinks.reports import write_table
+from airledger.sources.text_files import read_lines
 
 NOT_BLANK = r"line RLIKE r'(?U)\S'"
 
@@ -33,22 +33,13 @@ class Feed:
     defect: str = ""
 
 
-def _text(parent: str, name: str) -> str:
-    return json.as_text(json.member(parent, name))
+def _float(member: str) -> str:
+    return json.as_number(member, "float")
 
 
-def _float(parent: str, name: str) -> str:
-    return json.as_number(json.member(parent, name), "float")
-
-
-def _nested(value: str) -> str:
-    arranged = json.lookup("members", any_case=True)
-    return f"transform(array({json.as_object(value)}), members -> {arranged})[0]"
-
-
-def _struct(parent: str, **readers) -> str:
-    fields = ", ".join(f"'{name}', {read(parent, name)}" for name, read in readers.items())
-    return f"if({parent}.names IS NULL, NULL, named_struct({fields}))"
+def _struct(parent: str, **readers: Callable[[str], str]) -> str:
+    fields = ", ".join(f"'{name}', {read(f'{parent}.{name}')}" for name, read in readers.items())
+    return f"if({parent} IS NULL, NULL, named_struct({fields}))"
 
 
 def _field(index: int) -> str:
@@ -61,35 +52,38 @@ def _unquoted_field(index: int) -> str:
     return f"""nullif(if(startswith({field}, '"'), {inside}, {field}), '')"""
 
 
+_REALTIME_COLUMNS = {
+    "date": _struct("dates", utc=json.as_text, local=json.as_text),
+    "parameter": json.as_text("top.parameter"),
+    "location": json.as_text("top.location"),
+    "value": _float("top.value"),
+    "unit": json.as_text("top.unit"),
+    "city": json.as_text("top.city"),
+    "attribution": f"transform(credits, c -> {_struct('c', name=json.as_text, url=json.as_text)})",
+    "averagingperiod": _struct("period", unit=json.as_text, value=_float),
+    "coordinates": _struct("place", latitude=_float, longitude=_float),
+    "country": json.as_text("top.country"),
+    "sourcename": json.as_text("top.sourcename"),
+    "sourcetype": json.as_text("top.sourcetype"),
+    "mobile": json.as_text("top.mobile"),
+}
+
+# Exploding an array of one element keeps Catalyst from copying the parsing into later filters.
 REALTIME = Feed(
     folder="realtime",
     steps=(
-        (f"explode(array({json.document('line')})) AS document",),
-        (f"explode(array({json.lookup('document', any_case=True)})) AS top",),
+        (f"{json.with_lower_case_names('line')} AS lowered",),
+        (f"explode(array({json.document('lowered', *_REALTIME_COLUMNS)})) AS top",),
         (
-            f"{_nested(json.member('top', 'date'))} AS dates",
-            f"{_nested(json.member('top', 'averagingperiod'))} AS period",
-            f"{_nested(json.member('top', 'coordinates'))} AS place",
-            f"transform({json.as_array(json.member('top', 'attribution'))}, "
-            f"element -> {_nested('element')}) AS credits",
+            f"{json.as_object('top.date', 'utc', 'local')} AS dates",
+            f"{json.as_object('top.averagingperiod', 'unit', 'value')} AS period",
+            f"{json.as_object('top.coordinates', 'latitude', 'longitude')} AS place",
+            f"transform({json.as_array('top.attribution')}, "
+            f"element -> {json.as_object('element', 'name', 'url')}) AS credits",
         ),
     ),
-    columns={
-        "date": _struct("dates", utc=_text, local=_text),
-        "parameter": _text("top", "parameter"),
-        "location": _text("top", "location"),
-        "value": _float("top", "value"),
-        "unit": _text("top", "unit"),
-        "city": _text("top", "city"),
-        "attribution": f"transform(credits, credit -> {_struct('credit', name=_text, url=_text)})",
-        "averagingperiod": _struct("period", unit=_text, value=_float),
-        "coordinates": _struct("place", latitude=_float, longitude=_float),
-        "country": _text("top", "country"),
-        "sourcename": _text("top", "sourcename"),
-        "sourcetype": _text("top", "sourcetype"),
-        "mobile": _text("top", "mobile"),
-    },
-    readable="document IS NOT NULL",
+    columns=_REALTIME_COLUMNS,
+    readable="top IS NOT NULL",
     defect="not_a_json_object",
 )
 
@@ -97,8 +91,7 @@ REALTIME_GZIPPED = replace(REALTIME, folder="realtime-gzipped")
 
 # The declared value is a 32-bit float. Merging with other feeds needs all of its digits.
 REALTIME_PRECISE = replace(
-    REALTIME,
-    columns=REALTIME.columns | {"value": json.as_number(json.member("top", "value"), "double")},
+    REALTIME, columns=REALTIME.columns | {"value": json.as_number("top.value", "double")}
 )
 
 LOW_COST = Feed(
@@ -107,7 +100,9 @@ LOW_COST = Feed(
     columns={name: _field(index) for index, name in enumerate(("location", "value", "epoch"))},
 )
 
-_LEGACY_NAMES = "location city country utc local parameter value unit latitude longitude attribution"
+_LEGACY_NAMES = (
+    "location city country utc local parameter value unit latitude longitude attribution"
+)
 _LEGACY_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"|[^",]*+)'
 
 LEGACY = Feed(
@@ -130,16 +125,6 @@ def lines_of(lines: DataFrame, *feeds: Feed) -> DataFrame:
     return lines.where(" OR ".join(f"startswith(path, '{feed.folder}/')" for feed in feeds))
 
 
-def read_lines(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """``path`` and ``line`` of a feed's files below ``root``, at any depth, gzipped or not."""
-    top = Folder(spark, root)
-    folder = top / feed.folder
-    if not folder.exists():
-        return no_rows(spark, "path string, line string")
-    lines = spark.read.text(folder.uri, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(top.scanned_file().alias("path"), F.col("value").alias("line"))
-
-
 def parse(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every non-blank line with ``path``, ``line``, ``readable`` and the feed's columns."""
     rows = lines.select("path", "line").where(NOT_BLANK)
@@ -160,9 +145,11 @@ def rejects(lines: DataFrame, feed: Feed) -> DataFrame:
     return unreadable.select("path", "line", F.lit(feed.defect).alias("reason"))
 
 
-def read_feed(spark: SparkSession, root: str, feed: Feed, quarantine: str | None = None) -> DataFrame:
-    """The ``records`` of a feed's files. Its ``rejects``, if it can have any, go to ``quarantine``."""
-    lines = read_lines(spark, root, feed)
+def read_feed(
+    spark: SparkSession, root: str, feed: Feed, quarantine: str | None = None
+) -> DataFrame:
+    """The ``records`` of a feed's files. Any ``rejects`` go to the new folder ``quarantine``."""
+    lines = read_lines(spark, root, feed.folder)
     if quarantine and feed.defect:
         write_table(rejects(lines, feed), quarantine)
     return records(lines, feed)

@@ -11,13 +11,13 @@ import posixpath
 import shutil
 import stat
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 
-# Unfinished files wait here, beside the buckets, so that no listing of a bucket shows them.
+# Unfinished files wait in folders of this name, away from all published keys.
 INCOMING = "_incoming"
 
 _COPY_BUFFER = 4 * 1024 * 1024
@@ -53,7 +53,7 @@ class Store:
             return Bucket(arrow_fs.LocalFileSystem(), os.path.abspath(path))
         return Bucket(*arrow_fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1)))
 
-    def buckets(self):
+    def buckets(self) -> Callable[[str], "Bucket"]:
         """Like ``bucket``, but the returned function connects only once to each."""
         return functools.cache(self.bucket)
 
@@ -123,12 +123,18 @@ class Bucket:
             with self.create(key, public) as copy:
                 shutil.copyfileobj(original, copy, _COPY_BUFFER)
 
-    def make_public(self, key: str) -> None:
-        """Let everyone read an object. PyArrow can set an ACL only by writing the object again."""
-        if self._is_mounted:
-            os.chmod(self.path(key), os.stat(self.path(key)).st_mode | stat.S_IRGRP | stat.S_IROTH)
-        else:
+    def make_public(self, key: str) -> bool:
+        """Let everyone read an object, and tell whether that took a change.
+
+        PyArrow cannot read an ACL, and sets one only by writing the object again.
+        """
+        if not self._is_mounted:
             self.copy_from(self, key, key, public=True)
+            return True
+        mode = os.stat(self.path(key)).st_mode
+        if not mode & stat.S_IROTH:
+            os.chmod(self.path(key), mode | stat.S_IRGRP | stat.S_IROTH)
+        return not mode & stat.S_IROTH
 
     @property
     def _is_mounted(self) -> bool:

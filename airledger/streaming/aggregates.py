@@ -9,7 +9,7 @@ from airledger import schemas
 from airledger.operators import attempts, feed_readings, records, rollups, traffic
 from airledger.operators.joins import broadcast_if_small
 from airledger.schemas import LOCATION_DAY
-from airledger.session import checkpoint
+from airledger.session import checkpoint, setting
 from airledger.sinks.keyed_table import KeyedTable
 from airledger.sources import access_logs
 from airledger.streaming import batches
@@ -37,7 +37,7 @@ def changed_days(
     """Each location-day's time of last change and number of readings."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return records.day_activity(batch, records.sensor_lookup(sensors))
+        return records.day_activity(batch, sensors)
 
     def combine(partials: DataFrame) -> DataFrame:
         return partials.groupBy(LOCATION_DAY).agg(
@@ -53,11 +53,14 @@ def access_traffic(lines: DataFrame, folder: str, interval: str | None = None) -
     """Requests, errors and bytes per hour and method.
 
     That is a few rows per hour whatever the traffic, so here Spark's own state store holds the
-    totals, and each batch upserts the ones that changed.
+    totals, and each batch upserts the ones that changed. A replayed batch is not skipped: Spark
+    must compute it to rebuild the state, and it yields the same totals.
     """
     totals = traffic.hourly_traffic(access_logs.parse_requests(lines))
     table = KeyedTable(lines.sparkSession, folder, totals.schema, ["hour_start", "method"])
-    return batches.start(totals, table, table.upsert, interval)
+    # Each state partition writes files in every batch, and their number is fixed at the start.
+    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", "2"):
+        return batches.start(totals, table, lambda changed, _: table.upsert(changed), interval)
 
 
 def latest_realtime(lines: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -93,12 +96,12 @@ def attempt_status(reports: DataFrame, folder: str, interval: str | None = None)
     """
     spark = reports.sparkSession
     table = KeyedTable(spark, folder, _DAY_STATUS, LOCATION_DAY)
-    history = KeyedTable(spark, f"{folder}/reports", schemas.EXPORT_ATTEMPTS, ["attempt_id"])
+    report_key = [*LOCATION_DAY, "attempt_id"]
+    history = KeyedTable(spark, f"{folder}/reports", schemas.EXPORT_ATTEMPTS, report_key)
 
     def apply(batch: DataFrame, label: str) -> None:
         arrived = history.upsert(batch.distinct(), label)
-        touched = broadcast_if_small(arrived.select(LOCATION_DAY).distinct())
-        relevant = history.read().join(touched, LOCATION_DAY, "left_semi")
+        relevant = history.read(only=broadcast_if_small(arrived.select(LOCATION_DAY).distinct()))
         table.upsert(attempts.day_status(checkpoint(relevant)), label)
 
     return batches.start(reports, table, apply, interval)

@@ -51,6 +51,21 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch(columns, schema=schema)
 
 
+def merge_small_batches(
+    batches: Iterable[pa.RecordBatch], min_rows: int = _BATCH_ROWS
+) -> Iterator[pa.RecordBatch]:
+    """Concatenate consecutive batches until they reach ``min_rows``."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= min_rows:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def describe(failure: Exception) -> str:
     """The message to log for a failed file operation."""
     if isinstance(failure, FileNotFoundError):
