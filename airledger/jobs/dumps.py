@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airledger import schemas
 from airledger.folders import Folder, marked_writer
 from airledger.functions import keys, times
-from airledger.session import cores, no_rows, rows_per_task
+from airledger.session import no_rows, rows_per_task, tasks_for
 from airledger.sinks.reports import CSV_OPTIONS
 
 _SUFFIX = ".csv.gz"
@@ -32,7 +32,7 @@ def dump_readings(readings: DataFrame, root: str, day: dt.date | None = None) ->
 
     # Ranges of time give a quiet day one file and split a busy day over many tasks. The input
     # partition spreads even identical rows.
-    tasks = max(cores(spark), readings.count() // rows_per_task(spark))
+    tasks = tasks_for(spark, readings.count(), rows_per_task(spark))
     ranged = readings.withColumn("origin", F.spark_partition_id()).repartitionByRange(
         tasks, "datetime", "origin"
     )

@@ -1,11 +1,12 @@
-"""Load the older feeds into one typed table."""
+"""Load the older feeds into one typed table, and report on the old archive."""
 
 from pyspark.sql import DataFrame
 
 from airledger.operators import feed_readings
 from airledger.session import checkpoint
 from airledger.sinks.keyed_table import KeyedTable
-from airledger.sinks.reports import write_table
+from airledger.sinks.reports import write_csv_report, write_table
+from airledger.sources.catalog import PARTITIONED_ARCHIVE, Catalog
 
 
 def load_common_table(lines: DataFrame, folder: str, quarantine: str) -> DataFrame:
@@ -19,3 +20,11 @@ def load_common_table(lines: DataFrame, folder: str, quarantine: str) -> DataFra
     merged = feed_readings.merge_repeats(feed_readings.valid(checked))
     keys = [*feed_readings.SERIES, "datetime"]
     return KeyedTable(lines.sparkSession, folder, merged.schema, keys).replace(merged)
+
+
+def report_station_stats(catalog: Catalog, root: str, month: int, folder: str) -> DataFrame:
+    """Register the old archive below ``root``, and store one month's statistics in ``folder``."""
+    catalog.register_partitioned_archive(root)
+    stats = checkpoint(feed_readings.station_stats(catalog.table(PARTITIONED_ARCHIVE), month))
+    write_csv_report(stats, folder)
+    return stats

@@ -5,7 +5,6 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger import schemas
 from airledger.functions import keys
 from airledger.operators import records
 from airledger.settings import Archive
@@ -25,13 +24,9 @@ def publish_days(
 
     Returns the receipts of ``write_named_files``.
     """
-    if days is None:
-        placed = records.all_readings(readings, sensors)
-    else:
-        placed = records.readings_of_days(readings, sensors, days)
-    return write_named_files(
-        placed, archive, schemas.LOCATION_DAY, keys.daily_key, records.record_columns(), _FILE_ORDER
-    )
+    placed, sizes = records.select_days(readings, sensors, days)
+    columns = records.record_columns()
+    return write_named_files(placed, sizes, archive, keys.daily_key, columns, _FILE_ORDER)
 
 
 def publish_months(
@@ -41,15 +36,17 @@ def publish_months(
 
     Daily files are far below a good size for queries. These hold the local ``day`` as well.
     """
-    if months is None:
-        placed = records.all_readings(readings, sensors)
-    else:
+    days = None
+    if months is not None:
         first = F.make_date("year", "month", F.lit(1))
-        each_day = F.explode(F.sequence(first, F.last_day(first))).alias("day")
-        placed = records.readings_of_days(readings, sensors, months.select("*", each_day))
-    dated = placed.withColumns({"year": F.year("day"), "month": F.month("day")})
+        days = months.withColumn("day", F.explode(F.sequence(first, F.last_day(first))))
+    placed, day_sizes = (
+        rows.withColumns({"year": F.year("day"), "month": F.month("day")})
+        for rows in records.select_days(readings, sensors, days)
+    )
+    sizes = day_sizes.groupBy(LOCATION_MONTH).agg(F.sum("count").alias("count"))
     columns = [F.col("day"), *records.record_columns()]
-    return write_named_files(dated, archive, LOCATION_MONTH, keys.monthly_key, columns, _FILE_ORDER)
+    return write_named_files(placed, sizes, archive, keys.monthly_key, columns, _FILE_ORDER)
 
 
 def require_all_written(receipts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from airledger.functions import grants, keys, times
 from airledger.functions.numbers import KIB, MIB, ceil_div
 from airledger.operators import ledger
 from airledger.operators.columns import with_columns_once
+from airledger.operators.joins import broadcast_if_small
 from airledger.operators.ranking import running_sums
 from airledger.schemas import LOCATION_DAY, OBJECT
 
@@ -78,15 +79,13 @@ def dump_manifest(listing: DataFrame, bucket: str) -> DataFrame:
 
 def dump_coverage(readings: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per UTC day, whether a backup exists and how many readings arrived after it was taken."""
-    dumps = manifest.groupBy("day").agg(
-        F.count("*").alias("dumps"), F.max("added").alias("dumped_on")
+    dumps = broadcast_if_small(
+        manifest.groupBy("day").agg(F.count("*").alias("dumps"), F.max("added").alias("dumped_on"))
     )
-    # One row per calendar day, however many readings and objects there are.
-    dumped_on = F.broadcast(dumps.select("day", "dumped_on"))
     unsaved = F.col("dumped_on").isNull() | (F.col("added_on") > F.col("dumped_on"))
     counts = (
         readings.select(times.period_day(F.col("datetime")).alias("day"), "added_on")
-        .join(dumped_on, "day", "left")
+        .join(dumps, "day", "left")
         .groupBy("day")
         .agg(F.count("*").alias("readings"), F.count_if(unsaved).alias("unsaved_readings"))
     )
@@ -96,10 +95,10 @@ def dump_coverage(readings: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(F.col("unsaved_readings") > 0, "stale")
         .otherwise("ok")
     )
-    days = counts.join(dumps, "day", "full").fillna(0)
-    return days.select(
-        "day", "readings", "dumps", "dumped_on", "unsaved_readings", status.alias("status")
-    )
+    figures = ("readings", "dumps", "dumped_on", "unsaved_readings")
+    both = counts.unionByName(dumps, allowMissingColumns=True)
+    days = both.groupBy("day").agg(*(F.max(name).alias(name) for name in figures))
+    return days.fillna(0).withColumn("status", status)
 
 
 def unlogged_objects(listing: DataFrame, log: DataFrame, bucket: str, extension: str) -> DataFrame:

@@ -1,33 +1,42 @@
-"""Choose a join strategy from measured sizes."""
+"""Choose a join strategy from measured sizes.
+
+Spark cannot estimate the size of a join or aggregate, so it would shuffle a huge table before
+finding out that the other side is small. These helpers measure that side and broadcast it only if
+it fits ``spark.airledger.broadcastBytes``. Beyond that, both sides are shuffled, and adaptive
+execution splits the partitions of hot keys.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, MapType, NumericType, StringType, StructField
 
 from airledger.functions.numbers import MIB
 from airledger.session import checkpoint
 
 BROADCAST_SETTING = "spark.airledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * MIB
+DEFAULT_BROADCAST_BYTES = 32 * MIB
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Prepare a derived table of flat columns for a join with a much larger one.
-
-    Spark cannot estimate the size of a join or aggregate, so it would shuffle the large side
-    before finding out. Here the rows are computed once, and then ``measured``.
-    """
+    """Compute a derived table once, and prepare it for joins like ``measured``."""
     return measured(checkpoint(rows))
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcasting only if they fit ``spark.airledger.broadcastBytes``.
-
-    Otherwise a join shuffles both sides, and adaptive execution splits the partitions of hot keys.
-    """
-    width = F.lit(8 * (len(rows.columns) + 1))
-    for name, data_type in rows.dtypes:
-        if data_type == "string":
-            width += F.zeroifnull(F.octet_length(name))
-    size = rows.agg(F.zeroifnull(F.sum(width))).first()[0]
+    """Measure rows that are already stored, and mark them for broadcasting if they fit."""
+    width = " + ".join(["8", *map(_bytes_of, rows.schema)])
+    size = rows.agg(F.expr(f"nvl(sum({width}), 0)")).first()[0]
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(rows) if size <= limit else rows
+
+
+def _bytes_of(field: StructField) -> str:
+    """SQL for the memory that one value takes."""
+    match field.dataType:
+        case StringType() | BinaryType():
+            return f"8 + nvl(octet_length(`{field.name}`), 0)"
+        case MapType(keyType=NumericType(), valueType=NumericType()):
+            return f"48 + 16 * nvl(size(`{field.name}`), 0)"
+        case AtomicType():
+            return "8"
+    raise TypeError(f"cannot measure {field.name}, a {field.dataType.simpleString()}")

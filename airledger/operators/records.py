@@ -1,11 +1,12 @@
 """Place readings in their node's local day and shape them into published records.
 
-``sensors`` is always a table like ``airledger.operators.sensors.exportable_sensors``. Readings of
-other sensors give no row. Repeats and null values are kept.
+``sensors`` is always a table like ``operators.sensors.exportable_sensors``. Readings of other
+sensors give no row. Repeats and null values are kept.
 """
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +22,24 @@ RECORD_DETAILS = ("location", "measurand", "units", "ismobile", "lat", "lon")
 # No zone has ever been this far from UTC.
 WIDEST_OFFSET = dt.timedelta(hours=16)
 
+# A set of days as a map from each block of 64 days to one bit per day.
+_DAY_BLOCK = "shiftright(unix_date(day), 6)"
+_DAY_BIT = "shiftleft(1L, unix_date(day) & 63)"
+
+
+class Selection(NamedTuple):
+    """Readings that are ready for ``record_columns``, and a rough ``count`` per location-day."""
+
+    placed: DataFrame
+    day_sizes: DataFrame
+
 
 def place(readings: DataFrame, sensors: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """Add each reading's ``sensor_nodes_id``, ``tz``, ``steady_offset``, ``day`` and ``details``.
 
     Deriving the day from the reading turns "between two local midnights" into an equi-join.
     """
-    narrow = sensors.select("sensors_id", "sensor_nodes_id", "tz", *details)
-    lookup = broadcast_if_small(narrow.withColumnsRenamed({"lat": "node_lat", "lon": "node_lon"}))
-    moment, zone, today = F.col("datetime"), F.col("tz"), dt.date.today()
-    # There are about 600 IANA names, and each one's samples take 4 KiB.
-    samples = offsets.sampled_offsets(zone, today)
-    zones = lookup.select("tz").distinct().withColumn("samples", samples)
-    joined = readings.join(lookup, "sensors_id").join(F.broadcast(zones), "tz")
-    steady = offsets.steady_offset(F.col("samples"), today, moment)
-    located = with_columns_once(joined, steady_offset=steady).drop("samples")
-    return with_columns_once(located, day=times.local_day(moment, zone, F.col("steady_offset")))
+    return _place(readings, _lookup(sensors, details))
 
 
 def day_bounds() -> tuple[Column, Column]:
@@ -66,21 +69,30 @@ def record_columns() -> list[Column]:
     ]
 
 
-def all_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Every exportable reading, ready for ``record_columns``."""
-    return place(readings, sensors, RECORD_DETAILS)
+def published(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Every exportable reading's local ``day`` and nine published columns."""
+    return place(readings, sensors, RECORD_DETAILS).select("day", *record_columns())
 
 
-def readings_of_days(readings: DataFrame, sensors: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings of the listed location-days, ready for ``record_columns``.
+def select_days(
+    readings: DataFrame, sensors: DataFrame, days: DataFrame | None = None
+) -> Selection:
+    """The readings of the location-days listed in ``days``, or of all.
 
-    Only the listed nodes' sensors are joined, and only the listed span of time is scanned.
+    Only the listed span of time is scanned. The list travels with the sensors, as a bit per day, so
+    that the readings are joined just once however long it is.
     """
-    wanted = broadcast_if_small(days.select(LOCATION_DAY))
-    first, last = wanted.agg(F.min("day"), F.max("day")).first()
-    scanned = readings.where(_may_fall_in(first, last)) if first else readings.limit(0)
-    listed_sensors = sensors.join(wanted, "sensor_nodes_id", "left_semi")
-    return all_readings(scanned, listed_sensors).join(wanted, LOCATION_DAY, "left_semi")
+    details, is_listed = RECORD_DETAILS, F.lit(True)
+    if days is not None:
+        first, last = days.agg(F.min("day"), F.max("day")).first()
+        readings = readings.where(_may_fall_in(first, last)) if first else readings.limit(0)
+        sensors = sensors.join(_listed_days_per_node(days), "sensor_nodes_id")
+        details = (*details, "listed_days")
+        is_listed = F.expr(f"listed_days[{_DAY_BLOCK}] & {_DAY_BIT} <> 0")
+    lookup = _lookup(sensors, details)
+    return Selection(
+        _place(readings, lookup).where(is_listed), _rough_day_sizes(readings, lookup, is_listed)
+    )
 
 
 def export_view(
@@ -104,6 +116,47 @@ def day_activity(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+def _listed_days_per_node(days: DataFrame) -> DataFrame:
+    """The calendar bounds each node's map: it has six entries per year."""
+    blocks = days.groupBy("sensor_nodes_id", F.expr(_DAY_BLOCK).alias("block"))
+    bits = blocks.agg(F.bit_or(F.expr(_DAY_BIT)).alias("bits"))
+    listed = F.map_from_entries(F.collect_list(F.struct("block", "bits")))
+    return bits.groupBy("sensor_nodes_id").agg(listed.alias("listed_days"))
+
+
+def _lookup(sensors: DataFrame, details: Sequence[str]) -> DataFrame:
+    narrow = sensors.select("sensors_id", "sensor_nodes_id", "tz", *details)
+    return broadcast_if_small(narrow.withColumnsRenamed({"lat": "node_lat", "lon": "node_lon"}))
+
+
+def _place(readings: DataFrame, lookup: DataFrame) -> DataFrame:
+    moment, zone, today = F.col("datetime"), F.col("tz"), dt.date.today()
+    zones = lookup.select("tz").distinct()
+    # There are about 600 IANA names, and each one's samples take 4 KiB.
+    samples = F.broadcast(zones.withColumn("samples", offsets.sampled_offsets(zone, today)))
+    joined = readings.join(lookup, "sensors_id").join(samples, "tz")
+    steady = offsets.steady_offset(F.col("samples"), today, moment)
+    located = with_columns_once(joined, steady_offset=steady).drop("samples")
+    return with_columns_once(located, day=times.local_day(moment, zone, F.col("steady_offset")))
+
+
+def _rough_day_sizes(readings: DataFrame, lookup: DataFrame, is_listed: Column) -> DataFrame:
+    """The mean count of the three UTC days that a local day can overlap.
+
+    Unlike exact counts, these are taken before the join, so no reading is shuffled or converted.
+    """
+    per_sensor = readings.groupBy("sensors_id", times.utc_date(F.col("datetime")).alias("utc_day"))
+    overlapped = F.explode(F.array(*(F.date_add("utc_day", shift) for shift in (-1, 0, 1))))
+    return (
+        per_sensor.count()
+        .join(lookup, "sensors_id")
+        .withColumn("day", overlapped)
+        .where(is_listed)
+        .groupBy(LOCATION_DAY)
+        .agg(F.ceil(F.sum("count") / 3).alias("count"))
+    )
+
+
 def _may_fall_in(first: dt.date, last: dt.date) -> Column:
     """Literal bounds around a span of local days; a derived day cannot reach the scan."""
     start = times.midnight(first) - WIDEST_OFFSET

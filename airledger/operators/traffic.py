@@ -22,6 +22,8 @@ LOGS_PER_HOUR = 5
 # 2^14 buckets give distinct counts a standard error of about 0.8 percent.
 _HLL_BITS = 14
 
+_MERGING_TASKS = 100
+
 
 def request_counts(requests: DataFrame) -> DataFrame:
     """Requests per ``dimension`` and ``value``, for all of ``DIMENSIONS`` in one scan."""
@@ -143,12 +145,19 @@ def frequent_downloads(requests: DataFrame, share: float = 0.002) -> DataFrame:
     """The keys with at least ``share`` of all download requests, found without shuffling keys.
 
     A frequent-items sketch is sized to be off by at most a quarter of ``share``. So every such
-    key is reported, and none below half of it.
+    key is reported, and none below half of it. The tasks' sketches are merged in two steps, so
+    that no single task has to take them all.
     """
     tracked = math.ceil(16 / share)
-    top = F.expr(f"approx_top_k(key, {math.ceil(2 / share)}, {tracked})")
-    summary = requests.where(_is_download()).agg(
-        top.alias("top"), F.count("*").alias("total_requests")
+    sketches = (
+        requests.where(_is_download())
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.count("*").alias("n"))
+    )
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    summary = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / share)}) AS top"),
+        F.sum("n").alias("total_requests"),
     )
     estimates = summary.select(F.inline("top").alias("key", "requests"), "total_requests")
     return estimates.where(F.col("requests") >= 0.75 * share * F.col("total_requests"))

@@ -19,8 +19,7 @@ LAST_REFRESH = dt.datetime(2023, 11, 6, tzinfo=dt.UTC)
 def published_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exportable reading as its published record, with its local day."""
     tables = Tables(spark, data_dir)
-    placed = records.all_readings(tables["measurements"], sensors.exportable_sensors(tables))
-    return placed.select("day", *records.record_columns())
+    return records.published(tables["measurements"], sensors.exportable_sensors(tables))
 
 
 def export_view_day(

@@ -13,9 +13,12 @@ from airledger.sinks.reports import write_csv_report
 from airledger.sources.tables import Tables
 
 
-def migrate_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the logged files of the country layout to the current one and point the log at them."""
-    return maintenance.migrate(sandbox(spark, data_dir))
+def migrate_layout(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
+    """Copy the logged files of the country layout to the current one and point the log at them.
+
+    The ``selection`` is an optional ``day``, ``node`` and ``limit``.
+    """
+    return maintenance.migrate(sandbox(spark, data_dir), **selection)
 
 
 def migrate_from_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +26,14 @@ def migrate_from_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.migrate_listed(sandbox(spark, data_dir))
 
 
-def audit_archive(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
-    """Check that each logged file exists and is public, repairing and flagging as needed."""
-    return maintenance.audit(sandbox(spark, data_dir, now))
+def audit_archive(
+    spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF, **selection
+) -> DataFrame:
+    """Check that each logged file exists and is public, repairing and flagging as needed.
+
+    The ``selection`` is an optional ``day``, ``node`` and ``limit``.
+    """
+    return maintenance.audit(sandbox(spark, data_dir, now), **selection)
 
 
 def audit_prefix_grants(

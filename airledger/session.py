@@ -1,6 +1,7 @@
 """Spark session defaults, and the shared folder that holds intermediate results."""
 
 import contextlib
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Without this a long-running stream would keep every checkpoint that it ever made.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
@@ -73,6 +76,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def tasks_for(spark: SparkSession, units: int, units_per_task: int) -> int:
+    """Enough tasks for the work, in whole waves, so that no last task runs alone."""
+    return cores(spark) * max(1, math.ceil(units / units_per_task / cores(spark)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, as a URI with its scheme.
 

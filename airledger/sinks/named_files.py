@@ -17,10 +17,10 @@ from pyspark.sql.types import StructType
 from airledger.formats import FileFormat, file_format
 from airledger.functions.numbers import ceil_div
 from airledger.operators.joins import broadcast_if_small
-from airledger.session import checkpoint, cores, rows_per_task
+from airledger.session import checkpoint, rows_per_task, tasks_for
 from airledger.settings import Archive
 from airledger.store import INCOMING, Bucket
-from airledger.tasks import describe, map_rows, to_batches
+from airledger.tasks import describe, map_rows, spread, to_batches
 
 # Parts are kept well below a task's load, so that it matters little if a task gets several.
 _PARTS_PER_TASK = 8
@@ -33,26 +33,27 @@ _RECEIPT = "key string, records bigint, msec bigint, error string"
 
 def write_named_files(
     rows: DataFrame,
+    sizes: DataFrame,
     archive: Archive,
-    group_by: Sequence[str],
     key_of: Callable[..., str],
     columns: Sequence[Column],
     order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write each group's ``columns`` to the key ``key_of(extension, *group)``, right away.
 
-    Older files of the same name are replaced and no other file is touched. Returns one receipt
-    per group: the ``group_by`` columns, which must not be null, ``key``, ``records``, ``msec``
-    and ``error``. A file that cannot be written gets an error and does not stop the others.
+    ``sizes`` has the columns that make a group, which must not be null, and a rough ``count`` of
+    its rows. It only guides how the work is split: the rows are shuffled once and streamed to the
+    files, and a large group is sorted, formatted and compressed in parts by many tasks, which are
+    joined afterwards. No group has to fit in memory.
 
-    The rows are counted, then shuffled once and streamed to the files, so no group has to fit
-    in memory. A large group is sorted, formatted and compressed in parts by many tasks, and the
-    finished parts are joined afterwards.
+    Older files of the same name are replaced and no other file is touched. Returns one receipt
+    per group, with its ``key``, ``records``, ``msec`` and ``error``. A file that cannot be
+    written gets an error and does not stop the others.
     """
     spark = rows.sparkSession
-    sizes = checkpoint(rows.groupBy(*group_by).count())
+    sizes, group_by = checkpoint(sizes), sizes.drop("count").columns
     work, largest = sizes.agg(F.sum(F.col("count") + _ROWS_PER_FILE), F.max("count")).first()
-    tasks = max(cores(spark), (work or 0) // rows_per_task(spark))
+    tasks = tasks_for(spark, work or 0, rows_per_task(spark))
     part_rows = max(1, rows_per_task(spark) // _PARTS_PER_TASK)
     has_large_groups = (largest or 0) > part_rows
 
@@ -75,27 +76,30 @@ def write_named_files(
         parts_folder=f"{INCOMING}/{uuid.uuid4().hex}",
     )
     receipt = StructType([*rows.select(*group_by).schema, *StructType.fromDDL(_RECEIPT)])
-    part_receipt = StructType([*receipt]).add("part_key", "string")
-    arrow_receipt = to_arrow_schema(part_receipt)
-    written = checkpoint(
-        arranged.mapInArrow(
-            lambda batches: to_batches(writer.write_groups(batches), arrow_receipt), part_receipt
-        )
-    )
+    written = _write_groups(arranged, writer, receipt)
     finished = written.where(F.col("part_key").isNull()).drop("part_key")
-    if not has_large_groups:
-        return finished
-
-    part = F.struct("part_key", "records", "msec", "error")
-    part_lists = (
-        written.where(F.col("part_key").isNotNull())
-        .groupBy(*group_by, "key")
-        .agg(F.sort_array(F.collect_list(part)))
-        .repartition(tasks)
-    )
-    joined = checkpoint(map_rows(part_lists, writer.join_parts, receipt))
+    return finished.union(_join_parts(written, writer, receipt)) if has_large_groups else finished
+
+
+def _write_groups(arranged: DataFrame, writer: "_Writer", receipt: StructType) -> DataFrame:
+    """A receipt per file or part; that of a part also has its ``part_key``."""
+    schema = StructType([*receipt]).add("part_key", "string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_batches(writer.write_groups(batches), arrow_schema)
+
+    return checkpoint(arranged.mapInArrow(write, schema))
+
+
+def _join_parts(written: DataFrame, writer: "_Writer", receipt: StructType) -> DataFrame:
+    """Join each large group's parts into its file. Only their names are gathered here."""
+    part = ["part_key", "records", "msec", "error"]
+    files = written.where(F.col("part_key").isNotNull()).groupBy(written.drop(*part).columns)
+    part_lists = files.agg(F.sort_array(F.collect_list(F.struct(*part))).alias("parts"))
+    joined = checkpoint(map_rows(spread(part_lists, ["key"], 1), writer.join_parts, receipt))
     writer.remove_parts()
-    return finished.unionByName(joined)
+    return joined
 
 
 def _spread_large_groups(

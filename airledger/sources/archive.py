@@ -27,17 +27,26 @@ from airledger.tasks import map_rows, merge_small_batches, spread
 BYTES_PER_SHARE = 64 * MIB
 
 
-def read_archive(
-    spark: SparkSession,
+def list_files(spark: SparkSession, archive: Archive, prefix: str | None = None) -> DataFrame:
+    """The listing of the data files below a key prefix, by default of all daily files."""
+    listed = list_objects(spark, archive.store, archive.bucket, prefix or archive.daily_prefix)
+    return listed.where(F.col("key").endswith(f".{archive.file_format}") & (F.col("size") > 0))
+
+
+def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
+    """Every record of the daily files, with its ``file_key``."""
+    return read_files(list_files(spark, archive), archive)
+
+
+def read_files(
+    files: DataFrame,
     archive: Archive,
-    prefix: str | None = None,
     schema: str = schemas.RECORD,
     bytes_per_share: int = BYTES_PER_SHARE,
 ) -> DataFrame:
-    """Every record below a key prefix, by default of all daily files, with its ``file_key``.
+    """``file_key`` and some or all columns of the files in any listing of ``key`` and ``size``.
 
-    ``schema`` may name just some of the files' columns. CSV cannot tell empty text or NaN from
-    null, so all three come back as null.
+    CSV cannot tell empty text or NaN from null, so all three come back as null.
     """
     decoder = file_format(archive.file_format)
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -45,13 +54,14 @@ def read_archive(
     def read(work: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = archive.open()
         for file in itertools.chain.from_iterable(batch.to_pylist() for batch in work):
+            key = pa.scalar(file["key"], pa.string())
             with bucket.open(file["key"]) as source:
                 for batch in decoder.read(source, columns, file["share"], file["shares"]):
-                    yield batch.add_column(0, "file_key", pa.repeat(file["key"], len(batch)))
+                    yield batch.add_column(0, "file_key", pa.repeat(key, len(batch)))
 
     shares = floor_div(F.col("size"), bytes_per_share) + 1 if decoder.splittable else F.lit(1)
     share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
-    work = _data_files(spark, archive, prefix).select("key", shares.alias("shares"), share)
+    work = files.select("key", shares.alias("shares"), share)
     return spread(work, ["key", "share"]).mapInArrow(
         lambda batches: merge_small_batches(read(batches)), f"file_key string, {schema}"
     )
@@ -66,7 +76,7 @@ def read_record_texts(spark: SparkSession, archive: Archive) -> DataFrame:
             with io.BufferedReader(bucket.open(key)) as lines:
                 yield from ((key, text) for text in itertools.islice(_records(lines), 1, None))
 
-    files = spread(_data_files(spark, archive).select("key"), ["key"])
+    files = spread(list_files(spark, archive).select("key"), ["key"])
     return map_rows(files, read, "file_key string, record string")
 
 
@@ -81,18 +91,13 @@ def count_published(spark: SparkSession, archive: Archive) -> DataFrame:
             with bucket.open(key) as source:
                 yield key, sum(map(len, decoder.read(source, one_column)))
 
-    files = spread(_data_files(spark, archive).select("key"), ["key"])
+    files = spread(list_files(spark, archive).select("key"), ["key"])
     counts = map_rows(files, count, "key string, records bigint")
     return counts.groupBy(*keys.daily_key_parts(F.col("key"))).agg(
         F.sum("records").alias("file_records"), F.count("*").alias("files")
     )
 
 
-def _data_files(spark: SparkSession, archive: Archive, prefix: str | None = None) -> DataFrame:
-    listed = list_objects(spark, archive.store, archive.bucket, prefix or archive.daily_prefix)
-    return listed.where(F.col("key").endswith(f".{archive.file_format}") & (F.col("size") > 0))
-
-
 def _records(lines: Iterable[bytes]) -> Iterator[bytes]:
     """Join lines until their quotes are balanced, as a quoted name may hold line breaks."""
     record = b""

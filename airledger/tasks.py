@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airledger.session import cores
+from airledger.session import tasks_for
 
 # What object stores call a missing object.
 NO_SUCH_KEY = "NoSuchKey"
 
 _BATCH_ROWS = 10_000
-_FILES_PER_TASK = 10_000
 
 
-def spread(work: DataFrame, by: Sequence[str]) -> DataFrame:
+def spread(work: DataFrame, by: Sequence[str], files_per_task: int = 10_000) -> DataFrame:
     """Size tasks by their number of files; Spark would go by the few bytes that name them."""
-    return work.repartition(max(cores(work.sparkSession), work.count() // _FILES_PER_TASK), *by)
+    return work.repartition(tasks_for(work.sparkSession, work.count(), files_per_task), *by)
 
 
 def map_rows(

@@ -10,7 +10,7 @@ from airledger.formats import FORMATS
 from airledger.session import ROWS_PER_TASK_SETTING
 from airledger.settings import Archive
 from airledger.sinks.named_files import write_named_files
-from airledger.sources.archive import read_archive
+from airledger.sources.archive import list_files, read_files
 from airledger.store import Store
 from tests.builders import lines_of, rows_of, stored_files
 
@@ -23,9 +23,11 @@ def skewed(spark):
 
 
 def write(rows, folder, extension="csv.gz", key_of=None):
+    """Write one file per ``g``. The sizes are only a guide, so they may lack a group."""
     archive = Archive(Store(str(folder / "store")), file_format=extension)
     key_of = key_of or (lambda suffix, group: f"groups/{group}.{suffix}")
-    return archive, write_named_files(rows, archive, ["g"], key_of, [F.col("n")], ["n"])
+    sizes = rows.where("g <> 9").groupBy("g").count()
+    return archive, write_named_files(rows, sizes, archive, key_of, [F.col("n")], ["n"])
 
 
 @pytest.mark.parametrize("extension", FORMATS)
@@ -37,7 +39,8 @@ def test_a_hot_group_is_written_in_parts_but_ends_as_one_file(
     assert list(stored_files(tmp_path)) == [f"{group}.{extension}" for group in range(10)]
     assert rows_of(receipts, "g", "records") == rows_of(skewed.groupBy("g").count())
     key = F.format_string(f"groups/%d.{extension}", "g")
-    stored = read_archive(spark, archive, "groups/", "n bigint", bytes_per_share=500)
+    files = list_files(spark, archive, "groups/")
+    stored = read_files(files, archive, "n bigint", bytes_per_share=500)
     assert rows_of(stored) == rows_of(skewed.select(key.alias("key"), "n"))
 
 

@@ -52,9 +52,8 @@ def test_readings_are_not_shuffled_to_meet_their_sensors(spark, data_dir, plan_o
 def test_an_export_scans_only_the_span_of_its_days(spark, data_dir, plan_of):
     tables = Tables(spark, data_dir)
     days = frame(spark, "sensor_nodes_id bigint, day date", [(1, day("2023-11-05"))])
-    placed = records.readings_of_days(
-        tables["measurements"], sensors.exportable_sensors(tables), days
-    )
+    exportable = sensors.exportable_sensors(tables)
+    placed = records.select_days(tables["measurements"], exportable, days).placed
     plan = plan_of(placed.select("day"))
     assert "GreaterThanOrEqual(datetime" in plan and "LessThanOrEqual(datetime" in plan
     assert "ReadSchema: struct<sensors_id:bigint,datetime:timestamp>" in plan
