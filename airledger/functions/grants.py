@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # The grantee that stands for everyone. Stores differ in the host but agree on the path.
 EVERYONE_PATH = "/groups/global/AllUsers"
-EVERYONE_URI = f"http://acs.amazonaws.com{EVERYONE_PATH}"
+EVERYONE_URI = "http://acs.amazonaws.com/groups/global/AllUsers"
 
 
 def is_public(grants: Column) -> Column:

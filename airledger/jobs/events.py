@@ -14,7 +14,7 @@ from airledger.settings import DEFAULT_BACKUP_BUCKET, DEFAULT_BATCH_LIMIT
 
 logger = logging.getLogger(__name__)
 
-ARGUMENTS = {"day", "node", "limit"}
+ARGUMENTS = {"day", "node", "limit", "with_abandoned", "run_id"}
 
 
 def handle(
@@ -26,9 +26,12 @@ def handle(
     """Run an event like ``{"method": "check", "args": {"day": "2023-11-05", "limit": 100}}``.
 
     Without a method it exports, and an unknown one does nothing. The arguments are ``day``,
-    ``node`` and ``limit``; a null or negative limit means none, and a missing one means
-    ``batch_limit``. Returns the number of rows that the job took on.
+    ``node`` and ``limit``, and for exports those of ``export.export_pending``. A null or negative
+    limit means none, and a missing one means ``batch_limit``. Returns the number of rows that the
+    job took on.
     """
+    if not isinstance(event, Mapping):
+        raise ValueError(f"an event is a JSON object, unlike {event!r}")
     arguments = event.get("args") or {}
     if unknown := arguments.keys() - ARGUMENTS:
         raise ValueError(f"unknown arguments: {', '.join(sorted(unknown))}")
@@ -51,7 +54,10 @@ def handle(
         case "export" if node is not None:
             return _export_one(workspace, _required(day, "export with a node"), node)
         case "export":
-            return export.export_pending(workspace, limit, day=day).tried
+            with_abandoned, run_id = arguments.get("with_abandoned", False), arguments.get("run_id")
+            return export.export_pending(workspace, limit, with_abandoned, run_id, day).tried
+        case "note_arrivals":
+            return _note_arrivals(workspace, day)
         case "export_outdated":
             return export.export_outdated(workspace, limit).tried
         case "export_all":
@@ -79,6 +85,13 @@ def _dump(workspace: Workspace, day: dt.date, bucket: str) -> int:
     return readings.where(times.in_utc_day(F.col("datetime"), day)).count()
 
 
+def _note_arrivals(workspace: Workspace, since: dt.date | None) -> int:
+    readings = workspace.tables["measurements"]
+    if since is not None:
+        readings = readings.where(F.col("added_on") >= times.instant(times.midnight(since)))
+    return export.note_arrivals(workspace, readings).count()
+
+
 def _export_one(workspace: Workspace, day: dt.date, node: int) -> int:
     wanted = workspace.spark.range(1).select(
         F.lit(node).cast("bigint").alias("sensor_nodes_id"), F.lit(day).alias("day")

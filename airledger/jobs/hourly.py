@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import times
@@ -14,7 +14,7 @@ from airledger.sinks.keyed_table import KeyedTable
 
 def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The hourly table kept in ``folder``."""
-    return KeyedTable(spark, folder, rollups.HOURLY_SCHEMA, SENSOR_HOUR)
+    return KeyedTable(spark, folder, rollups.HOURLY_SCHEMA, SENSOR_HOUR, time_key="hour_end")
 
 
 def rebuild(table: KeyedTable, readings: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def rebuild(table: KeyedTable, readings: DataFrame) -> DataFrame:
 def rebuild_hour(table: KeyedTable, readings: DataFrame, hour_end: dt.datetime) -> DataFrame:
     """Replace the one hour that ``hour_end`` closes or lies in, and return its rows."""
     end = times.hour_end(times.instant(hour_end))
-    start = F.timestamp_micros(F.unix_micros(end) - times.HOUR)
+    start = _an_hour_before(end)
     rows = rollups.hourly(readings.where((F.col("datetime") > start) & (F.col("datetime") <= end)))
     emptied = table.read().where(F.col("hour_end") == end).join(rows, SENSOR_HOUR, "left_anti")
     return table.upsert(rows, removed=emptied)
@@ -39,4 +39,10 @@ def refresh(table: KeyedTable, readings: DataFrame, added_after: dt.datetime) ->
     """
     arrivals = readings.where(F.col("added_on") > times.instant(added_after))
     touched = broadcast_if_small(rollups.hourly(arrivals).select(SENSOR_HOUR))
-    return table.upsert(rollups.hourly(readings).join(touched, SENSOR_HOUR, "left_semi"))
+    earliest = touched.agg(_an_hour_before(F.min("hour_end")))
+    recent = readings.where(F.col("datetime") > earliest.scalar())
+    return table.upsert(rollups.hourly(recent).join(touched, SENSOR_HOUR, "left_semi"))
+
+
+def _an_hour_before(moment: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(moment) - times.HOUR)

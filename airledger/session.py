@@ -5,6 +5,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,11 +88,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named is not None:
+        if in_use is None or urlparse(named).path.rstrip("/") not in in_use:
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="airledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="airledger-"))
     return context.getCheckpointDir()
 
 

@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 from airledger.folders import Folder, marked_writer
 from airledger.session import no_rows
 
-# Past this many change sets the next update first folds them into a new snapshot.
+# Past this many change sets, the next update first folds them into one. Once they reach this
+# share of the snapshot's size, they are folded into a new snapshot instead.
 MAX_CHANGE_SETS = 16
+MAX_CHANGED_SHARE = 0.25
 
-_VERSION_NAME = re.compile(r"(\d{10})-(snapshot|changes)-([\w.-]+)")
+_VERSION_NAME = re.compile(r"(\d{10})-(snapshot|folded|changes)-([\w.-]+)")
 
 
 class _Version(NamedTuple):
@@ -33,10 +35,12 @@ class KeyedTable:
 
     An update therefore costs as much as it changes, not as much as the table holds. Folders are
     only ever added, and count once they are complete, so a writer that stops leaves the table as
-    it was and a DataFrame from ``read`` never changes. One job writes at a time. Key columns are
-    never null. Folders before the last snapshot can be expired by the storage's own rules.
+    it was and a DataFrame from ``read`` never changes. Key columns are never null.
 
-    Until its first write the table holds the rows of ``origin``, or none.
+    Until its first write the table holds the rows of ``origin``, or none. Snapshots are sorted by
+    the key column ``time_key``, if given, so that a filter on it skips the older pages.
+
+    One job writes at a time. A write fails if another one has finished since the last ``read``.
     """
 
     def __init__(
@@ -46,12 +50,15 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         origin: DataFrame | None = None,
+        time_key: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.origin = origin
+        self.time_key = time_key
+        self._last_seen: list[_Version] | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -62,29 +69,22 @@ class KeyedTable:
 
         While the changes are few, the snapshot is not shuffled.
         """
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
         live = self._live_versions()
+        self._last_seen = live[-1:]
         if not live:
-            return narrow(self.origin or no_rows(self.spark, self.schema)).select(self.schema.names)
-        snapshot = narrow(self._scan(live.pop(0))) if live[0].kind == "snapshot" else None
-        if not live:
-            return self._kept(snapshot)
-
-        changes = narrow(self._scan(*live))
-        if len(live) > 1:
-            age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_number")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        if snapshot is None:
-            return self._kept(changes)
-        untouched = snapshot.join(self._scan(*live), self.keys, "left_anti")
-        return self._kept(untouched).union(self._kept(changes))
+            initial = no_rows(self.spark, self.schema) if self.origin is None else self.origin
+            return _matching(initial, only).select(self.schema.names)
+        if len(live) == 1 or live[0].kind != "snapshot":
+            return self._kept(self._newest(live, only))
+        snapshot, *changes = live
+        untouched = self._newest([snapshot], only).join(self._scan(changes), self.keys, "left_anti")
+        return self._kept(untouched).union(self._kept(self._newest(changes, only)))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows.select(self.schema.names), "snapshot", label)
+        rows = rows.select(self.schema.names)
+        in_order = rows.sortWithinPartitions(self.time_key) if self.time_key else rows
+        return self._write(in_order, "snapshot", label)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
@@ -97,9 +97,7 @@ class KeyedTable:
         """
         if label is not None and (stored := self.labelled(label)) is not None:
             return stored
-        live = self._live_versions()
-        if len(live) > MAX_CHANGE_SETS or (self.origin is not None and not live):
-            self.replace(self.read())
+        self._make_room()
         changes = rows.select(self.schema.names)
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
@@ -110,36 +108,70 @@ class KeyedTable:
         """The rows that the update with this label stored, or ``None`` if it never finished."""
         for version in self._versions():
             if version.label == label and (self.folder / version.name).is_complete():
-                return self._kept(self._scan(version))
+                return self._kept(self._scan([version]))
         return None
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _make_room(self) -> None:
+        """Before another change set, store the origin or fold the earlier ones if need be."""
+        live = self._unchanged_versions()
+        if not live and self.origin is not None:
+            self.replace(self.origin)
+        if len(live) <= MAX_CHANGE_SETS:
+            return
+        oldest, *later = ((self.folder / version.name).size() for version in live)
+        if live[0].kind == "snapshot" and sum(later) < MAX_CHANGED_SHARE * oldest:
+            self._write(self._newest(live[1:]), "folded")
+        else:
+            self.replace(self.read())
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> DataFrame:
+        self._unchanged_versions()
         number = max((version.number for version in self._versions()), default=0) + 1
         version = _Version(number, kind, label or uuid.uuid4().hex)
         if not _VERSION_NAME.fullmatch(version.name):
             raise ValueError(f"a label holds only letters, digits and '_.-', unlike {label!r}")
         marked_writer(rows).parquet(f"{self.folder.uri}/{version.name}")
-        return self._kept(self._scan(version))
+        self._last_seen = [version]
+        return self._kept(self._scan([version]))
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
         return [_Version(int(match[1]), match[2], match[3]) for match in matches]
 
     def _live_versions(self) -> list[_Version]:
-        """The last complete snapshot, if any, and the complete change sets after it."""
+        """The last complete snapshot, if any, and the complete change sets that still matter."""
         live = []
         for version in reversed(self._versions()):
-            if (self.folder / version.name).is_complete():
+            is_folded_in = live and live[0].kind == "folded" and version.kind != "snapshot"
+            if not is_folded_in and (self.folder / version.name).is_complete():
                 live.insert(0, version)
                 if version.kind == "snapshot":
                     break
         return live
 
-    def _scan(self, *versions: _Version) -> DataFrame:
+    def _unchanged_versions(self) -> list[_Version]:
+        live = self._live_versions()
+        if self._last_seen not in (None, live[-1:]):
+            raise RuntimeError(f"another job has written {self.folder.uri} in the meantime")
+        return live
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.schema]).add("_removed", "boolean"))
-        rows = reader.parquet(*(f"{self.folder.uri}/{version.name}" for version in versions))
-        number = "bigint(left(substring_index(_metadata.file_path, '/', -2), 10)) AS _number"
-        return rows.selectExpr("*", number) if len(versions) > 1 else rows
+        return reader.parquet(*(f"{self.folder.uri}/{version.name}" for version in versions))
+
+    def _newest(self, versions: Sequence[_Version], only: DataFrame | None = None) -> DataFrame:
+        """Each key's row, or its removal, from the last of the versions that has it."""
+        rows = self._scan(versions)
+        if len(versions) == 1:
+            return _matching(rows, only)
+        number = F.expr("bigint(left(substring_index(_metadata.file_path, '/', -2), 10))")
+        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_number")))
+        numbered = _matching(rows.withColumn("_number", number), only)
+        return numbered.withColumn("_age", age).where("_age = 1").drop("_number", "_age")
 
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.where("_removed IS NULL").select(self.schema.names)
+
+
+def _matching(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else rows.join(only, only.columns, "left_semi")

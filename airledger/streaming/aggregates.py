@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger import schemas
+from airledger.jobs.hourly import hourly_table
 from airledger.operators import attempts, feed_readings, records, rollups, traffic
 from airledger.operators.joins import broadcast_if_small
 from airledger.schemas import LOCATION_DAY
@@ -27,7 +28,7 @@ _DAY_STATUS = (
 
 def hourly_rollup(readings: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Hourly statistics per sensor. A late reading corrects its hour, however old that is."""
-    table = KeyedTable(readings.sparkSession, folder, rollups.HOURLY_SCHEMA, rollups.SENSOR_HOUR)
+    table = hourly_table(readings.sparkSession, folder)
     return _keep(readings, table, rollups.hourly, rollups.combine_hourly, interval)
 
 
@@ -45,7 +46,7 @@ def changed_days(
         )
 
     schema = "sensor_nodes_id bigint, day date, modified_on timestamp, readings bigint"
-    table = KeyedTable(readings.sparkSession, folder, schema, LOCATION_DAY)
+    table = KeyedTable(readings.sparkSession, folder, schema, LOCATION_DAY, time_key="day")
     return _keep(readings, table, summarise, combine, interval)
 
 

@@ -11,9 +11,9 @@ from tests.builders import log_row, reading, small_network, stored_files
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Run a command on a few stored tables and return what it prints."""
+    """Run a command on four days of readings, three of them logged, and return what it prints."""
     dates = ["2023-11-01", "2023-11-02", "2023-11-03"]
-    readings = [reading(11, f"{date} 12:00") for date in dates]
+    readings = [reading(11, f"{date} 12:00") for date in [*dates, "2023-11-04"]]
     log = [log_row(1, date) for date in dates]
     for name, table in small_network(spark, measurements=readings, export_logs=log).items():
         table.coalesce(1).write.parquet(f"{tmp_path}/tables/{name}.parquet")
@@ -44,6 +44,14 @@ def test_without_an_event_a_batch_is_exported_and_the_log_is_kept(run, tmp_path)
     assert run("event", event("ping")) == '{"rows_taken": 3}'
 
 
+def test_a_new_day_is_due_once_its_readings_are_noted(run, tmp_path):
+    assert run("event", event("note_arrivals", day="2023-11-05")) == '{"rows_taken": 0}'
+    assert run("event", event("note_arrivals", day="2023-11-04")) == '{"rows_taken": 1}'
+    new_day = event("export", day="2023-11-04", with_abandoned=True, run_id="noon")
+    assert run("event", new_day) == '{"rows_taken": 1}'
+    assert list(stored_files(tmp_path)) == ["location-1-20231104.csv.gz"]
+
+
 def test_one_location_day_can_be_exported_and_queried(spark, run, tmp_path):
     assert run("event", event("export", node=1, day="2023-11-02")) == '{"rows_taken": 1}'
     assert list(stored_files(tmp_path)) == ["location-1-20231102.csv.gz"]
@@ -58,7 +66,7 @@ def test_a_dump_goes_to_the_backup_bucket(spark, run, tmp_path):
 
 def test_the_stream_command_catches_up_and_ends(run, tmp_path):
     run("stream")
-    assert len(stored_files(tmp_path)) == 3
+    assert len(stored_files(tmp_path)) == 4
 
 
 def test_queries_and_unusable_events_change_nothing(run, tmp_path):

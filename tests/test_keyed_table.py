@@ -43,13 +43,26 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, table, rows):
     assert rows_of(table.read()) == [(1, "retried"), (2, "b")]
 
 
-def test_a_label_is_applied_once_even_after_compaction(table, rows, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("share", "snapshots"), [(0, 3), (100, 1)], ids=["large", "small"])
+def test_folding_changes_keeps_rows_removals_and_labels(
+    table, rows, tmp_path, monkeypatch, share, snapshots
+):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(keyed_table, "MAX_CHANGED_SHARE", share)
+    table.upsert(rows((3, "first")), "first", removed=rows((2, None)))
     for number in range(4):
-        table.upsert(rows((1, str(number))), f"batch-{number}")
-    assert rows_of(table.upsert(rows((1, "replayed")), "batch-0")) == [(1, "0")]
-    assert rows_of(table.read()) == [(1, "3"), (2, "b")]
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+        table.upsert(rows((3, str(number))))
+    assert rows_of(table.upsert(rows((3, "replayed")), "first")) == [(3, "first")]
+    assert rows_of(table.read()) == [(1, "a"), (3, "3")]
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == snapshots
+
+
+def test_an_update_based_on_stale_rows_is_refused(spark, table, rows, tmp_path):
+    stale = table.read()
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]).upsert(rows((1, "theirs")))
+    with pytest.raises(RuntimeError, match="another job"):
+        table.upsert(stale)
+    assert rows_of(table.read()) == [(1, "theirs")]
 
 
 def test_a_label_cannot_name_another_folder(table, rows):
