@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run_event(spark: SparkSession, arguments: argparse.Namespace) -> None:
     workspace = _workspace(spark, arguments, arguments.now)
     taken = events.handle(workspace, arguments.event, arguments.limit, arguments.backup_bucket)
-    print(json.dumps({"rows_taken": taken}))
+    print(json.dumps({"rows_taken": taken.count()}))
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:

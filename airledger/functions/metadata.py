@@ -4,6 +4,8 @@ Text that is not exactly one JSON object counts as having no members. Functions
 column take its name.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def merge(column_name: str, **values: Column) -> Column:
     """Set the given members and keep the others, with their JSON types and nesting."""
     is_object = F.expr(json_members.document(column_name)).isNotNull()
     old = F.from_json(F.when(is_object, F.col(column_name)), "map<string, variant>")
-    kept = F.map_filter(old, lambda name, _: ~name.isin(*values))
+    kept = F.transform(F.array(F.map_entries(old)), lambda entries: _without(entries, values))[0]
     new = build(**values)
     return F.coalesce(F.to_json(F.map_concat(kept, F.from_json(new, "map<string, variant>"))), new)
 
@@ -46,3 +48,13 @@ def merge(column_name: str, **values: Column) -> Column:
 def with_error(column_name: str, message: Column, at: Column) -> Column:
     """Note a failure: ``error`` is true, ``message`` says what went wrong and ``at`` when."""
     return merge(column_name, error=F.lit(True), message=message, at=utc_text(at))
+
+
+def _without(entries: Column, names: Iterable[str]) -> Column:
+    """A map of the entries that have none of the names. Of two equal names the last one stays."""
+
+    def stays(entry: Column, index: Column) -> Column:
+        later_names = F.slice(entries["key"], index + 2, F.size(entries))
+        return ~entry["key"].isin(*names) & ~F.array_contains(later_names, entry["key"])
+
+    return F.map_from_entries(F.filter(entries, stays))

@@ -157,7 +157,9 @@ def is_iana_zone(column_name: str) -> Column:
 
 @functools.cache
 def _zone_names() -> str:
-    return ",".join(sorted(zoneinfo.available_timezones()))
+    if not (names := zoneinfo.available_timezones()):
+        raise RuntimeError("Python finds no time zone database; install the tzdata package")
+    return ",".join(sorted(names))
 
 
 def _epoch_date(seconds: Column) -> Column:

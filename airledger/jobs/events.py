@@ -4,12 +4,15 @@ import datetime as dt
 import logging
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger import schemas
 from airledger.functions import times
 from airledger.jobs import dumps, export, maintenance
 from airledger.jobs.workspace import Workspace
 from airledger.operators import ledger
+from airledger.session import no_rows
 from airledger.settings import DEFAULT_BACKUP_BUCKET, DEFAULT_BATCH_LIMIT
 
 logger = logging.getLogger(__name__)
@@ -22,13 +25,13 @@ def handle(
     event: Mapping,
     batch_limit: int | None = DEFAULT_BATCH_LIMIT,
     backup_bucket: str = DEFAULT_BACKUP_BUCKET,
-) -> int:
+) -> DataFrame:
     """Run an event like ``{"method": "check", "args": {"day": "2023-11-05", "limit": 100}}``.
 
     Without a method it exports, and an unknown one does nothing. The arguments are ``day``,
     ``node`` and ``limit``, and for exports those of ``export.export_pending``. A null or negative
-    limit means none, and a missing one means ``batch_limit``. Returns the number of rows that the
-    job took on.
+    limit means none, and a missing one means ``batch_limit``. Returns the rows that the job took
+    on: readings for a dump, else location-days.
     """
     if not isinstance(event, Mapping):
         raise ValueError(f"an event is a JSON object, unlike {event!r}")
@@ -48,23 +51,23 @@ def handle(
         case "dump":
             return _dump(workspace, _required(day, "dump"), backup_bucket)
         case "move":
-            return maintenance.migrate(workspace, day, node, limit).count()
+            return maintenance.migrate(workspace, day, node, limit)
         case "check":
-            return maintenance.audit(workspace, day, node, limit).count()
+            return maintenance.audit(workspace, day, node, limit)
         case "export" if node is not None:
             return _export_one(workspace, _required(day, "export with a node"), node)
         case "export":
             with_abandoned, run_id = arguments.get("with_abandoned", False), arguments.get("run_id")
-            return export.export_pending(workspace, limit, with_abandoned, run_id, day).tried
+            return export.export_pending(workspace, limit, with_abandoned, run_id, day).rows
         case "note_arrivals":
             return _note_arrivals(workspace, day)
         case "export_outdated":
-            return export.export_outdated(workspace, limit).tried
+            return export.export_outdated(workspace, limit).rows
         case "export_all":
-            return export.export_all(workspace).tried
+            return export.export_all(workspace).rows
         case method:
             logger.warning("Ignoring an event with the unknown method %r", method)
-            return 0
+            return no_rows(workspace.spark, schemas.EXPORT_LOG)
 
 
 def _required(day: dt.date | None, job: str) -> dt.date:
@@ -73,27 +76,29 @@ def _required(day: dt.date | None, job: str) -> dt.date:
     return day
 
 
-def _ping(workspace: Workspace) -> int:
-    total, exported = ledger.progress(workspace.log.read()).first()
+def _ping(workspace: Workspace) -> DataFrame:
+    log = workspace.log.read()
+    total, exported = ledger.progress(log).first()
     logger.info("%d of %d location-days are exported as of %s", exported or 0, total, workspace.now)
-    return total
+    return log
 
 
-def _dump(workspace: Workspace, day: dt.date, bucket: str) -> int:
+def _dump(workspace: Workspace, day: dt.date, bucket: str) -> DataFrame:
     readings = workspace.tables["measurements"]
     dumps.dump_readings(readings, workspace.archive.store.uri(bucket, "measurements"), day)
-    return readings.where(times.in_utc_day(F.col("datetime"), day)).count()
+    return readings.where(times.in_utc_day(F.col("datetime"), day))
 
 
-def _note_arrivals(workspace: Workspace, since: dt.date | None) -> int:
+def _note_arrivals(workspace: Workspace, since: dt.date | None) -> DataFrame:
     readings = workspace.tables["measurements"]
     if since is not None:
         readings = readings.where(F.col("added_on") >= times.instant(times.midnight(since)))
-    return export.note_arrivals(workspace, readings).count()
+    return export.note_arrivals(workspace, readings)
 
 
-def _export_one(workspace: Workspace, day: dt.date, node: int) -> int:
+def _export_one(workspace: Workspace, day: dt.date, node: int) -> DataFrame:
     wanted = workspace.spark.range(1).select(
         F.lit(node).cast("bigint").alias("sensor_nodes_id"), F.lit(day).alias("day")
     )
-    return export.export_days(workspace, wanted).tried
+    export.export_days(workspace, wanted)
+    return wanted

@@ -125,18 +125,19 @@ def _listed_days_per_node(days: DataFrame) -> DataFrame:
 
 
 def _lookup(sensors: DataFrame, details: Sequence[str]) -> DataFrame:
-    narrow = sensors.select("sensors_id", "sensor_nodes_id", "tz", *details)
+    zone_key = F.xxhash64("tz").alias("zone_key")
+    narrow = sensors.select("sensors_id", "sensor_nodes_id", "tz", zone_key, *details)
     return broadcast_if_small(narrow.withColumnsRenamed({"lat": "node_lat", "lon": "node_lon"}))
 
 
 def _place(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     moment, zone, today = F.col("datetime"), F.col("tz"), dt.date.today()
-    zones = lookup.select("tz").distinct()
+    samples = offsets.sampled_offsets(zone, today).alias("samples")
+    zones = lookup.select("zone_key", "tz").distinct().select("zone_key", samples)
     # There are about 600 IANA names, and each one's samples take 4 KiB.
-    samples = F.broadcast(zones.withColumn("samples", offsets.sampled_offsets(zone, today)))
-    joined = readings.join(lookup, "sensors_id").join(samples, "tz")
+    joined = readings.join(lookup, "sensors_id").join(F.broadcast(zones), "zone_key")
     steady = offsets.steady_offset(F.col("samples"), today, moment)
-    located = with_columns_once(joined, steady_offset=steady).drop("samples")
+    located = joined.withColumn("steady_offset", steady).drop("zone_key", "samples")
     return with_columns_once(located, day=times.local_day(moment, zone, F.col("steady_offset")))
 
 

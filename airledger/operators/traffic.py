@@ -37,13 +37,15 @@ def ranked_request_counts(requests: DataFrame) -> DataFrame:
     return ranked.drop("position_total")
 
 
-def sample_hours(lines: DataFrame, hours: int, logs_per_hour: int = LOGS_PER_HOUR) -> DataFrame:
-    """The lines of the first log objects of some hours, drawn by digest so the draw repeats."""
+def sample_hours(
+    lines: DataFrame, hours: int, logs_per_hour: int = LOGS_PER_HOUR, seed: str = ""
+) -> DataFrame:
+    """The lines of the first log objects of some hours. The same ``seed`` draws the same hours."""
     objects = lines.select("log_key").distinct()
     firsts = _first_of_each_hour(objects, logs_per_hour)
     # Each list holds at most ``logs_per_hour`` keys, and ``hours`` lists are kept.
     per_hour = firsts.groupBy("hour").agg(F.collect_list("log_key").alias("log_keys"))
-    drawn = per_hour.orderBy(F.md5("hour")).limit(hours)
+    drawn = per_hour.orderBy(F.md5(F.concat(F.lit(seed), "hour"))).limit(hours)
     chosen = broadcast_if_small(drawn.select(F.explode("log_keys").alias("log_key")))
     return lines.join(chosen, "log_key", "left_semi")
 

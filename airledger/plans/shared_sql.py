@@ -124,12 +124,14 @@ _REQUEST = (
     r"\[(.+)\] (\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}) ([\w:/.@=-]+) [\w]+ ([\w.]+) ([\w/.%-]+) "
     r'"[\w/. &%=?-]+" ([\w -]+) "-" "(.+)"'
 ).replace(r"\w", r"\pL\pN_").replace(r"\d", r"\p{Nd}")
+_REQUEST_DATE = r"^\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}$"
 
 IS_REQUEST = f"regexp_matches(line, '{_REQUEST}')"
 
 REQUESTS = f"""requests AS (
     SELECT *,
-        try_strptime(date, '%d/%b/%Y:%H:%M:%S %z') AS requested_on,
+        try_strptime(regexp_extract(date, '{_REQUEST_DATE}'), '%d/%b/%Y:%H:%M:%S %z')
+            AS requested_on,
         try_cast(regexp_extract(response, '^ *([0-9]+)( |$)', 1) AS BIGINT) AS status,
         coalesce(
             try_cast(regexp_extract(response, '^ *[^ ]+ +[^ ]+ +([0-9]+)( |$)', 1) AS BIGINT), 0

@@ -62,11 +62,7 @@ def write_named_files(
     else:
         parted = rows.withColumn("part", F.lit(0))
     group_columns = [F.col(name).alias(f"group_{name}") for name in (*group_by, "part")]
-    arranged = (
-        parted.repartition(tasks, *group_by, "part")
-        .sortWithinPartitions(*group_by, "part", *order_by)
-        .select(*group_columns, *columns)
-    )
+    arranged = _arrange(parted, tasks, group_by, order_by).select(*group_columns, *columns)
 
     writer = _Writer(
         archive=archive,
@@ -81,6 +77,24 @@ def write_named_files(
     return finished.union(_join_parts(written, writer, receipt)) if has_large_groups else finished
 
 
+def _arrange(
+    parted: DataFrame, tasks: int, group_by: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Give each task whole files or parts, in order, followed by one row of nulls.
+
+    When a task is killed, its Python worker just sees the input end. Without that closing row it
+    would take its last file for complete, and could publish it over another attempt's good one.
+    """
+    piece = [*group_by, "part"]
+    closing_rows = parted.sparkSession.range(tasks, numPartitions=1).toDF("task")
+    return (
+        parted.withColumn("task", F.pmod(F.xxhash64(*piece), F.lit(tasks)))
+        .unionByName(closing_rows, allowMissingColumns=True)
+        .repartitionById(tasks, F.col("task").cast("int"))
+        .sortWithinPartitions(*map(F.asc_nulls_last, piece), *order_by)
+    )
+
+
 def _write_groups(arranged: DataFrame, writer: "_Writer", receipt: StructType) -> DataFrame:
     """A receipt per file or part; that of a part also has its ``part_key``."""
     schema = StructType([*receipt]).add("part_key", "string")
@@ -166,7 +180,7 @@ class _Writer:
 
     def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         """Cut each prepared batch where the group changes. A group may go on in the next one."""
-        for batch in filter(len, batches):
+        for batch in filter(len, _until_closing_row(batches)):
             width = batch.num_columns - len(self.schema)
             groups, content = batch.columns[:width], batch.columns[width:]
             prepared = self.encoder.prepare(pa.record_batch(content, schema=self.schema))
@@ -178,7 +192,10 @@ class _Writer:
                 yield label, prepared.slice(start, end - start)
 
     def _write(self, bucket: Bucket, key: str, part_key: str | None, pieces: Iterator) -> int:
-        """Write a whole file, or one part of it, and return the number of rows."""
+        """Write a whole file, or one part of it, and return the number of rows.
+
+        What lies within two batches is small enough to be sent in one piece.
+        """
         whole = part_key is None
         target, public = part_key or key, self.archive.public and whole
         first_pieces = list(itertools.islice(pieces, 3))
@@ -200,5 +217,14 @@ class _Writer:
         return records
 
 
+def _until_closing_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    closing_rows = 0
+    for batch in batches:
+        closing_rows = batch["group_part"].null_count
+        yield batch.slice(0, len(batch) - closing_rows)
+    if not closing_rows:
+        raise EOFError("the task's input was cut short")
+
+
 def _msec_since(started: float) -> int:
     return int((time.monotonic() - started) * 1000)

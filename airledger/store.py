@@ -13,6 +13,7 @@ import stat
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -36,6 +37,13 @@ class Store:
     root: str
     filesystem: arrow_fs.FileSystem | None = None
 
+    def __post_init__(self):
+        if self.filesystem is None and not urlparse(self.root).scheme:
+            if not self.root:
+                raise ValueError("a store needs a folder or a URI")
+            # Executors have working directories of their own.
+            object.__setattr__(self, "root", f"file:{os.path.abspath(self.root)}")
+
     def uri(self, bucket: str, key: str = "") -> str:
         """An object or prefix as Spark's readers and writers name it."""
         root = self.root.replace("s3://", "s3a://", 1)
@@ -48,9 +56,9 @@ class Store:
         address = posixpath.join(self.root, name)
         if self.filesystem is not None:
             return Bucket(self.filesystem, address)
-        if address.startswith("file:") or "://" not in address:
+        if address.startswith("file:"):
             path = address.removeprefix("file://").removeprefix("file:")
-            return Bucket(arrow_fs.LocalFileSystem(), os.path.abspath(path))
+            return Bucket(arrow_fs.LocalFileSystem(), path)
         return Bucket(*arrow_fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1)))
 
     def buckets(self) -> Callable[[str], "Bucket"]:
@@ -64,6 +72,7 @@ class Bucket:
     def __init__(self, filesystem: arrow_fs.FileSystem, folder: str):
         self.filesystem = filesystem
         self.folder = folder
+        # Several scratch folders keep concurrent tasks from queueing for one folder's lock.
         self._scratch = posixpath.join(posixpath.dirname(folder), INCOMING, uuid.uuid4().hex[:2])
         self._known_folders: set[str] = set()
 
@@ -79,8 +88,8 @@ class Bucket:
 
     def children(self, prefix: str) -> Iterator[tuple[str, arrow_fs.FileInfo]]:
         """The keys and details of the objects and folders directly inside a folder."""
-        folder = posixpath.join(self.folder, prefix)
-        for info in self.filesystem.get_file_info(arrow_fs.FileSelector(folder, True)):
+        folder = arrow_fs.FileSelector(posixpath.join(self.folder, prefix), allow_not_found=True)
+        for info in self.filesystem.get_file_info(folder):
             yield posixpath.join(prefix, info.base_name), info
 
     def open(self, key: str) -> pa.NativeFile:

@@ -72,3 +72,8 @@ def test_merging_keeps_other_members_with_their_types(spark):
     texts = [json.dumps(kept | {"message": "old"}), None, "[1]", '{"n": 1} junk']
     noted = {"error": True, "message": None}
     assert list(map(json.loads, evaluate(spark, merged, texts))) == [kept | noted, *[noted] * 3]
+
+
+def test_merging_survives_a_repeated_name(spark):
+    merged = metadata.merge("text", error=F.lit(True))
+    assert evaluate(spark, merged, ['{"n": 1, "n": 2}']) == ['{"n":2,"error":true}']

@@ -1,5 +1,6 @@
 """One named file per group, whatever the group's size and whatever goes wrong."""
 
+import itertools
 import os
 
 import pytest
@@ -76,6 +77,21 @@ def test_a_lost_worker_costs_no_row_and_doubles_none(skewed, tmp_path):
     ]
 
 
+def test_input_that_is_cut_short_publishes_no_partial_file(
+    skewed, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+    map_in_arrow = type(skewed).mapInArrow
+
+    def as_if_killed(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(itertools.islice(batches, 4)), schema)
+
+    monkeypatch.setattr(type(skewed), "mapInArrow", as_if_killed)
+    with pytest.raises(Exception, match="cut short"):
+        write(skewed, tmp_path)
+    assert not list(tmp_path.rglob("*.csv.gz"))
+
+
 def test_using_the_receipts_does_not_write_again(skewed, tmp_path):
     _, receipts = write(skewed, tmp_path)
     written = {path: path.stat().st_mtime_ns for path in stored_files(tmp_path).values()}
