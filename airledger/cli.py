@@ -82,6 +82,11 @@ def _workspace(
     return Workspace(spark, tables, _archive(arguments), arguments.state, now)
 
 
+def _list_of_queries() -> str:
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name}\n      {text}" for name, text in summaries.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -101,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '10 minutes'; by default catch up and end")
 
     query = command("query", _run_query, "run a ready-made query in a sandbox")
-    query.add_argument("name", choices=sorted(named_queries()))
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _list_of_queries()
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--output", help="a new folder for the result; by default show some rows")
 
     sql = command("sql", _run_sql, "run SQL on the feeds and archives and store the result as CSV")

@@ -27,7 +27,8 @@ def dump_readings(readings: DataFrame, root: str, day: dt.date | None = None) ->
         readings = readings.where(times.in_utc_day(F.col("datetime"), day))
     spark = readings.sparkSession
     top = Folder(spark, root)
-    run = f"{len((top / _FINISHED_RUNS).names()) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    last_number = max((int(name[:8]) for name in (top / _FINISHED_RUNS).names()), default=0)
+    run = f"{last_number + 1:08d}-{uuid.uuid4().hex[:8]}"
     unfinished = top / f"_unfinished/{run}"
 
     # Ranges of time give a quiet day one file and split a busy day over many tasks. The input
@@ -39,6 +40,9 @@ def dump_readings(readings: DataFrame, root: str, day: dt.date | None = None) ->
     by_day = ranged.withColumn("day", times.period_day(F.col("datetime"))).drop("origin")
     writer = marked_writer(by_day).options(**CSV_OPTIONS, compression="gzip")
     writer.partitionBy("day").csv(unfinished.uri)
+    if day is not None:
+        # A day that was asked for gets its dump even if it has no readings.
+        (unfinished / f"day={day}").create()
 
     names = []
     for entry in unfinished.names():

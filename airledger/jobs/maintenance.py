@@ -117,7 +117,7 @@ def audit_grants(
 def _repair(workspace: Workspace, plan: DataFrame) -> DataFrame:
     """Act on each source whose planned ``outcome`` is not ``ok``, and update the listing."""
     receipts = None
-    if not workspace.listing_only:
+    if _may_touch_store(workspace):
         doubtful = plan.where(F.col("outcome") != "ok").select(SOURCE).toDF(*OBJECT)
         receipts = _as_sources(objects.make_public(doubtful, workspace.archive.store))
     settled = _settle(plan, receipts, SOURCE)
@@ -143,7 +143,7 @@ def _move(workspace: Workspace, candidates: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
     )
 
-    receipts = None if workspace.listing_only else objects.copy_objects(plan, archive.store)
+    receipts = objects.copy_objects(plan, archive.store) if _may_touch_store(workspace) else None
     settled = _settle(plan, receipts, TARGET)
     copies = settled.where(F.col("outcome") == "copied")
     _list_as_public(workspace, copies.select(*TARGET, "size", now))
@@ -153,6 +153,12 @@ def _move(workspace: Workspace, candidates: DataFrame) -> DataFrame:
     return moved.select(*LOCATION_DAY, *SOURCE, "to_key", "outcome", "key")
 
 
+def _may_touch_store(workspace: Workspace) -> bool:
+    if not workspace.archive.public:
+        raise ValueError("migrations and repairs make files public, but this archive is private")
+    return not workspace.listing_only
+
+
 def _settle(plan: DataFrame, receipts: DataFrame | None, on: list[str]) -> DataFrame:
     """Let the store's receipts, if any, overrule the planned ``outcome``, and add the ``error``."""
     planned = plan.withColumn("error", F.when(F.col("outcome") == "missing", NO_SUCH_KEY))

@@ -38,6 +38,9 @@ def test_dumping_a_day_again_replaces_that_day_alone(spark, readings, tmp_path):
     manifest = inventory.dump_manifest(listing, "backups").select("day").distinct()
     assert rows_of(manifest) == [(day("2023-11-01"),), (day("2023-11-02"),)]
 
+    dumps.dump_readings(readings([]), root, day("2023-11-02"))
+    assert rows_of(dumps.read_dumps(spark, root), "value") == [(9.0,)]
+
 
 def test_a_dump_that_stops_leaves_the_older_backup_in_force(spark, readings, tmp_path, monkeypatch):
     dumps.dump_readings(readings(READINGS), str(tmp_path))

@@ -127,3 +127,10 @@ def test_grants_are_repaired_only_on_request(workspace, tmp_path):
     assert rows_of(report, "key", "position", "is_public") == [(key, 0, False)]
     assert is_world_readable(stored_files(tmp_path)["listed.csv.gz"])
     assert public_keys(workspace) == [key]
+
+
+@pytest.mark.parametrize("job", [maintenance.audit, maintenance.migrate])
+def test_a_private_archive_is_never_made_public(workspace, tmp_path, job):
+    with pytest.raises(ValueError, match="private"):
+        job(replace(workspace, archive=replace(workspace.archive, public=False)))
+    assert not any(map(is_world_readable, stored_files(tmp_path).values()))
