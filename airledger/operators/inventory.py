@@ -7,9 +7,10 @@ from airledger.functions import grants, keys, times
 from airledger.functions.numbers import KIB, MIB, ceil_div
 from airledger.operators import ledger
 from airledger.operators.columns import with_columns_once
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import measured
 from airledger.operators.ranking import running_sums
 from airledger.schemas import LOCATION_DAY, OBJECT
+from airledger.session import checkpoint
 
 
 def under(listing: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
@@ -79,13 +80,13 @@ def dump_manifest(listing: DataFrame, bucket: str) -> DataFrame:
 
 def dump_coverage(readings: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per UTC day, whether a backup exists and how many readings arrived after it was taken."""
-    dumps = broadcast_if_small(
+    dumps = checkpoint(
         manifest.groupBy("day").agg(F.count("*").alias("dumps"), F.max("added").alias("dumped_on"))
     )
     unsaved = F.col("dumped_on").isNull() | (F.col("added_on") > F.col("dumped_on"))
     counts = (
         readings.select(times.period_day(F.col("datetime")).alias("day"), "added_on")
-        .join(dumps, "day", "left")
+        .join(measured(dumps), "day", "left")
         .groupBy("day")
         .agg(F.count("*").alias("readings"), F.count_if(unsaved).alias("unsaved_readings"))
     )

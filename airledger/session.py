@@ -49,6 +49,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split a hot join key even when the next step has to shuffle again because of it.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Do not sort the readings for a join whose other side fits in memory per partition.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     }
     for name, value in suggestions.items():
         if spark.conf.get(name, None) is None:

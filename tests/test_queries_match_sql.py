@@ -1,6 +1,7 @@
 """Every query that SQL can state returns exactly what DuckDB computes."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -29,11 +30,24 @@ def sql_of(name: str) -> str:
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, data_dir, name):
+def compare(spark, data_dir: str, name: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Run the selected comparisons side by side, as each is mostly planning on a single core."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(6) as threads:
+        return {name: threads.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -54,4 +68,4 @@ def test_the_paths_for_large_data_give_the_same_result(spark, data_dir, configur
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+    compare(spark, data_dir, name)
