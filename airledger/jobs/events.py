@@ -12,7 +12,7 @@ from airledger.functions import times
 from airledger.jobs import dumps, export, maintenance
 from airledger.jobs.workspace import Workspace
 from airledger.operators import ledger
-from airledger.session import no_rows
+from airledger.session import checkpoint, no_rows
 from airledger.settings import DEFAULT_BACKUP_BUCKET, DEFAULT_BATCH_LIMIT
 
 logger = logging.getLogger(__name__)
@@ -51,9 +51,11 @@ def handle(
         case "dump":
             return _dump(workspace, _required(day, "dump"), backup_bucket)
         case "move":
-            return maintenance.migrate(workspace, day, node, limit)
+            return _tallied(maintenance.migrate(workspace, day, node, limit), "outcome")
         case "check":
-            return maintenance.audit(workspace, day, node, limit)
+            return _tallied(maintenance.audit(workspace, day, node, limit), "outcome")
+        case "verify":
+            return _tallied(checkpoint(maintenance.verify_contents(workspace)), "verdict")
         case "export" if node is not None:
             return _export_one(workspace, _required(day, "export with a node"), node)
         case "export":
@@ -76,6 +78,12 @@ def _required(day: dt.date | None, job: str) -> dt.date:
     return day
 
 
+def _tallied(files: DataFrame, result: str) -> DataFrame:
+    counts = files.groupBy(result).count().orderBy(result).collect()
+    logger.info("Files: %s", ", ".join(f"{count} {name}" for name, count in counts) or "none")
+    return files
+
+
 def _ping(workspace: Workspace) -> DataFrame:
     log = workspace.log.read()
     total, exported = ledger.progress(log).first()

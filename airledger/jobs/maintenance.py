@@ -14,10 +14,11 @@ from airledger.functions import grants, keys, times
 from airledger.jobs import objects
 from airledger.jobs.objects import SOURCE, TARGET
 from airledger.jobs.workspace import Workspace
-from airledger.operators import inventory, ledger
+from airledger.operators import inventory, ledger, quality, records
 from airledger.operators.columns import update_where
 from airledger.schemas import LOCATION_DAY, OBJECT
 from airledger.session import checkpoint
+from airledger.sources.archive import read_archive
 from airledger.tasks import NO_SUCH_KEY
 
 
@@ -114,6 +115,26 @@ def audit_grants(
     return inventory.grant_report(found)
 
 
+def verify_contents(workspace: Workspace) -> DataFrame:
+    """Compare every daily file with what exporting its day would write now. Changes nothing.
+
+    This finds what the log cannot know of, such as a renamed site or a corrected value. Returns
+    ``quality.file_differences`` with each file's location-day, ready for ``export.export_days``.
+    A day that has not ended is not missing yet.
+    """
+    archive = workspace.archive
+    key = keys.archive_key(F.col("location_id"), F.col("day"), archive.file_format)
+    published = records.published(workspace.tables["measurements"], workspace.sensors)
+    expected = quality.fingerprints(published, "location_id", "day").withColumn("file_key", key)
+    stored = quality.fingerprints(read_archive(workspace.spark, archive), "file_key")
+    compared = quality.file_differences(expected, stored)
+    days = compared.select(*keys.daily_key_parts(F.col("file_key")), "*")
+    is_open = times.day_end(F.col("day"), F.col("tz")) > times.instant(workspace.now)
+    awaited = (F.col("verdict") == "missing") & is_open
+    zoned = days.join(workspace.zones, "sensor_nodes_id", "left")
+    return zoned.where(~awaited).select(days.columns)
+
+
 def _repair(workspace: Workspace, plan: DataFrame) -> DataFrame:
     """Act on each source whose planned ``outcome`` is not ``ok``, and update the listing."""
     receipts = None

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.functions import grants, keys
-from airledger.jobs import maintenance, objects
+from airledger.jobs import export, maintenance, objects
 from airledger.store import Store
-from tests.builders import NOW, day, frame, log_row, rows_of, stored_files, workspace_in
+from tests.builders import NOW, day, frame, log_row, reading, rows_of, stored_files, workspace_in
 
 PLAN = "from_bucket string, from_key string, to_bucket string, to_key string"
 
@@ -134,3 +134,20 @@ def test_a_private_archive_is_never_made_public(workspace, tmp_path, job):
     with pytest.raises(ValueError, match="private"):
         job(replace(workspace, archive=replace(workspace.archive, public=False)))
     assert not any(map(is_world_readable, stored_files(tmp_path).values()))
+
+
+def test_verification_finds_what_the_log_cannot_and_an_export_mends_it(spark, tmp_path):
+    same = [reading(11, "2023-11-01 12:00", float("nan")), reading(11, "2023-11-01 13:00", None)]
+    before = [*same, reading(11, "2023-11-02 12:00", 1.0), reading(11, "2023-11-03 12:00")]
+    export.export_all(workspace_in(spark, tmp_path, measurements=before))
+
+    corrected, still_open = reading(11, "2023-11-02 12:00", 2.0), reading(11, "2023-11-13 05:00")
+    after = [*same, corrected, reading(11, "2023-11-04 12:00"), still_open]
+    workspace = workspace_in(spark, tmp_path, measurements=after)
+    findings = maintenance.verify_contents(workspace)
+    verdicts = [verdict for _, verdict in rows_of(findings, "day", "verdict")]
+    assert verdicts == ["ok", "differs", "unexpected", "missing"]
+
+    export.export_days(workspace, findings.where("verdict <> 'ok'"))
+    remaining = maintenance.verify_contents(workspace).where("verdict <> 'ok'")
+    assert rows_of(remaining, "day", "verdict") == [(day("2023-11-03"), "unexpected")]
