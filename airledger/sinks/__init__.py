@@ -1 +1 @@
-"""Writers: named archive files, keyed tables, reports and backup dumps."""
+"""Writers: named archive files, keyed tables and reports."""

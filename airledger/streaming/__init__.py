@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each ends up equal to its batch counterpart, however late data is.
 
 Readings can be weeks late and must still count, so no watermark may drop them, and without one
-Spark's state store would grow with the whole history. These jobs therefore keep their state in
-stored tables, and use the batch number to apply each batch exactly once.
+Spark's state store would grow with the whole history. So wherever the state is large, these jobs
+keep it in stored tables, and use the batch number to apply each batch exactly once.
 """

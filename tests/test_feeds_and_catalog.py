@@ -117,6 +117,9 @@ def test_registering_twice_and_dropping_leave_the_files(spark, root):
         ("realtime", 3, 0),
         ("realtime_compressed", 1, 0),
     ]
+    assert rows_of(catalog.table("realtime"), "sourcename") == [(None,), (None,), ("S",)]
+    assert rows_of(catalog.table("legacy_data"), "location") == [(None,), ('a,"b"',)]
+    assert rows_of(catalog.table("lcs_measurements")) == [('"x"', "NaN", None)]
     catalog.drop_tables()
     assert catalog.sql("SHOW TABLES").isEmpty()
     assert all((root / name).exists() for name in FILES)
