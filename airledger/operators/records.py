@@ -20,7 +20,7 @@ from airledger.schemas import LOCATION_DAY
 RECORD_DETAILS = ("location", "measurand", "units", "ismobile", "lat", "lon")
 
 # No zone has ever been this far from UTC.
-WIDEST_OFFSET = dt.timedelta(hours=16)
+WIDEST_OFFSET = 16 * times.HOUR
 
 # A set of days as a map from each block of 64 days to one bit per day.
 _DAY_BLOCK = "shiftright(unix_date(day), 6)"
@@ -160,6 +160,7 @@ def _rough_day_sizes(readings: DataFrame, lookup: DataFrame, is_listed: Column)
 
 def _may_fall_in(first: dt.date, last: dt.date) -> Column:
     """Literal bounds around a span of local days; a derived day cannot reach the scan."""
-    start = times.midnight(first) - WIDEST_OFFSET
-    end = times.midnight(last) + dt.timedelta(days=1) + WIDEST_OFFSET
-    return F.col("datetime").between(times.instant(start), times.instant(end))
+    epoch = dt.date(1970, 1, 1)
+    start = (first - epoch).days * times.DAY - WIDEST_OFFSET
+    end = ((last - epoch).days + 1) * times.DAY + WIDEST_OFFSET
+    return F.col("datetime").between(*(F.timestamp_micros(F.lit(edge)) for edge in (start, end)))

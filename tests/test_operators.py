@@ -28,7 +28,8 @@ def test_listed_days_far_apart_select_exactly_their_readings(spark):
     dates = [day("1969-10-01") + dt.timedelta(days=n) for n in range(200)]
     tables = small_network(spark, measurements=[reading(11, f"{date} 12:00") for date in dates])
     wanted = [(1, date) for date in dates[::7]]
-    listed = frame(spark, "sensor_nodes_id bigint, day date", [*wanted, *wanted, (2, dates[1])])
+    without_readings = [(2, dates[1]), (1, dt.date.min), (1, dt.date.max)]
+    listed = frame(spark, "sensor_nodes_id bigint, day date", wanted * 2 + without_readings)
     exportable = sensors.exportable_sensors(tables)
     selection = records.select_days(tables["measurements"], exportable, listed)
     assert rows_of(selection.placed, "sensor_nodes_id", "day") == wanted
