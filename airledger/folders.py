@@ -42,6 +42,10 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._filesystem.mkdirs(self._path)
 
+    def discard_at_exit(self) -> None:
+        """Remove a working folder that this application has just made, when it ends."""
+        self._filesystem.deleteOnExit(self._path)
+
     def rename(self, target: "Folder") -> None:
         """Give the folder a name that is not in use yet."""
         self._filesystem.mkdirs(target._path.getParent())
