@@ -33,20 +33,25 @@ class Grammar:
     def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``, expanding only the symbols that reach into it."""
         length = np.concatenate([np.ones(self.terminals, np.int64), self.lengths])
-        bounds = arrays.bounds_of(length[self.sequence])
-        start, stop = max(start, 0), bounds[-1] if stop is None else min(stop, bounds[-1])
-        ids = np.empty(max(stop - start, 0), ID_TYPE)
-
-        symbols, places = self.sequence, bounds[:-1] - start
-        while len(symbols):
-            inside = (places < len(ids)) & (places + length[symbols] > 0)
-            is_id = symbols < self.terminals
-            done, pending = np.flatnonzero(inside & is_id), np.flatnonzero(inside & ~is_id)
-            ids[places[done]] = symbols[done]
-            left, right = self.rules.take(symbols[pending] - self.terminals, axis=0).T
-            symbols = np.concatenate([left, right])
-            places = np.concatenate([places[pending], places[pending] + length[left]])
-        return ids
+        bounds = arrays.bounds_of(length.take(self.sequence))
+        start, stop = np.clip([start, bounds[-1] if stop is None else stop], 0, bounds[-1])
+        if start >= stop:
+            return np.empty(0, ID_TYPE)
+        first, last = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, stop)
+        symbols = self.sequence[first:last]
+
+        # Each different symbol is expanded once, and then copied to wherever it stands.
+        is_used = np.bincount(symbols, minlength=len(length)) > 0
+        places = arrays.bounds_of(length * is_used)
+        expansions = np.empty(places[-1], ID_TYPE)
+        pending, at = np.flatnonzero(is_used), places[:-1][is_used]
+        while len(pending):
+            is_id = pending < self.terminals
+            expansions[at[is_id]] = pending[is_id]
+            (left, right), at = self.rules[pending[~is_id] - self.terminals].T, at[~is_id]
+            pending, at = np.concatenate([left, right]), np.concatenate([at, at + length[left]])
+        ids = expansions.take(arrays.ranges(places.take(symbols), length.take(symbols)))
+        return ids[start - bounds[first] : stop - bounds[first]]
 
     def to_fields(self) -> dict:
         """The stored form, in which every array takes only the bits that it needs."""
@@ -129,15 +134,20 @@ def _replaceable(rank: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, and last each remaining bit."""
     width = int(values.max(initial=1)).bit_length()
-    bits = np.unpackbits(values.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)
-    packed = np.packbits(bits[:, :width], bitorder="little")
-    return struct.pack(_HEADER, len(values), width) + packed.tobytes()
+    whole = [(values >> shift).astype(np.uint8) for shift in range(0, width - 7, 8)]
+    bits = [np.packbits(values & (1 << bit) > 0) for bit in range(8 * len(whole), width)]
+    return struct.pack(_HEADER, len(values), width) + np.concatenate([*whole, *bits]).tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
     count, width = struct.unpack_from(_HEADER, data)
     packed = np.frombuffer(data, np.uint8)[struct.calcsize(_HEADER) :]
-    bits = np.zeros((count, 32), np.uint8)
-    bits[:, :width] = np.unpackbits(packed, bitorder="little")[: count * width].reshape(-1, width)
-    return np.packbits(bits, bitorder="little").view("<u4")
+    whole, bits = np.split(packed, [width // 8 * count])
+    values = np.zeros(count, np.uint32)
+    for plane in bits.reshape(width % 8, -(-count // 8))[::-1]:
+        values = values << 1 | np.unpackbits(plane, count=count)
+    for plane in whole.reshape(width // 8, count)[::-1]:
+        values = values << 8 | plane
+    return values

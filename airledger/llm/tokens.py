@@ -7,16 +7,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from airledger.llm import arrays
 
 # Binary columns of ids hold them as little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
+_MEMORY_SLOTS = 1 << 22
+_REMEMBERED_IDS = 1 << 23
+_WORDS_PER_CALL = 512
+# Separates words that are tokenized in one call. Texts are cut inside it, so no word holds it.
+_SEPARATOR = "q,"
 
 # Every kind of place at which texts are cut, to see whether a tokenizer looks across it.
 _PROBE = "It's a test, e.g.  of 12 words.\n\n  Déjà vu, été  (x) , y...\nEnd. \n's,a\t b "
@@ -35,12 +39,12 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._forget()
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        self._tokenizer, self._memory, probe = _load(definition), _Memory(), pa.array([_PROBE])
+        expected, _ = self._encode_whole(probe)
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self.by_word = np.array_equal(self._encode_words(probe)[0], expected)
+        if not self.by_word:
+            self._tokenizer = _load(definition)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' bounds in them."""
@@ -48,40 +52,51 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        lists = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        ids = np.fromiter(itertools.chain.from_iterable(lists), ID_TYPE)
-        return ids, arrays.bounds_of(np.array([len(each) for each in lists]))
+        lists = [self._ids(text) for text in texts.to_pylist()]
+        return np.concatenate(lists), arrays.bounds_of(np.array([len(ids) for ids in lists]))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = arrays.from_binary(texts, np.uint8)
         cuts = _word_bounds(data, text_bounds)
         words = arrays.to_binary(data, cuts).dictionary_encode()
-        entries = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        codes, starts = words.indices.to_numpy(), self._bounds[entries]
-        lengths = (self._bounds[entries + 1] - starts)[codes]
-        ids = self._ids[arrays.ranges(starts[codes], lengths)]
+        distinct, codes = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
+        starts, lengths = self._memory.spans(distinct, self._tokenize).take(codes, axis=0).T
+        ids = self._memory.ids.take(arrays.ranges(starts, lengths))
         return ids, arrays.bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        """Each word's entry in the memory, which first learns those that it lacks."""
-        if len(self._entries) > _REMEMBERED_WORDS:
-            self._forget()
-        entries = np.fromiter(map(self._entries.get, words, itertools.repeat(-1)), np.int64)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._entries) + np.arange(len(new))
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for some in itertools.batched(map(bytes.decode, words[new]), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._bounds = np.concatenate(ids), arrays.bounds_of(np.concatenate(lengths))
-        self._entries.update(zip(words[new], entries[new].tolist()))
-        return entries
-
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+    def _tokenize(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        separator, lots = _SEPARATOR.encode(), itertools.batched(words, _WORDS_PER_CALL)
+        ids = np.concatenate([self._ids(separator.join([*lot, b""]).decode()) for lot in lots])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(words)))
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
+
+
+class _Memory:
+    """The ``ids`` of recent words. A word's 128-bit hash picks its one slot, and identifies it."""
+
+    def __init__(self):
+        self.ids = np.empty(0, ID_TYPE)
+        self._hashes = np.zeros((_MEMORY_SLOTS, 2), np.int64)
+        self._spans = np.zeros((_MEMORY_SLOTS, 2), np.int32)
+
+    def spans(self, words: np.ndarray, tokenize: Callable) -> np.ndarray:
+        """Each word's start and length in ``ids``, after tokenizing those that are not there."""
+        if len(self.ids) > _REMEMBERED_IDS:
+            self.ids, self._hashes[:] = self.ids[:0], 0
+        digests = b"".join(map(xxhash.xxh3_128_digest, words))
+        hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        slots = hashes[:, 0] & (_MEMORY_SLOTS - 1)
+        spans, differs = self._spans.take(slots, axis=0), self._hashes.take(slots, axis=0) != hashes
+        if len(new := np.flatnonzero(differs[:, 0] | differs[:, 1])):
+            ids, bounds = tokenize(words[new])
+            spans[new] = np.column_stack([len(self.ids) + bounds[:-1], np.diff(bounds)])
+            self.ids = np.concatenate([self.ids, ids])
+            self._hashes[slots[new]], self._spans[slots[new]] = hashes[new], spans[new]
+        return spans
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
@@ -99,6 +114,15 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return encoder
 
 
+def _load(definition: str) -> Tokenizer:
+    # Spark runs one task per core, so the tokenizer needs no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut UTF-8 where white space starts, and between an ASCII letter and a stop or comma."""
     is_visible = (data > 0x20) & (data < 0x7F)
