@@ -3,20 +3,28 @@
 Left to itself, Spark matches names by exact case, accepts junk after the object, and lets one
 wrongly typed member spoil its neighbours. So each level is parsed into text members, which never
 fails. That makes ``"12"`` and ``12`` look alike, so any string that starts like another type first
-gets the prefix ``~``. A member's first character then tells its type.
+gets the prefix ``~``. A member's first character then tells its type. Numbers are put in quotes
+next, or the parser would respell them.
 
 These return SQL rather than columns so that catalog views can be defined with them too.
 """
 
 _STARTS_LIKE_ANOTHER_TYPE = r'"(?<!\\")(?=[-0-9{\[~]|\\u00(?i:2d|3[0-9]|5b|7b|7e))'
-_STARTS_NAME_WITH_CAPITALS = r'"(?=[a-z]*+[A-Z][A-Za-z]*+"\s*+:)'
+_STARTS_NAME_WITH_CAPITALS = (
+    r'"(?=(?:[a-z]|\\u00[67].)*+(?:[A-Z]|\\u00[45].)(?:[A-Za-z]|\\u00[4-7].)*+"\s*+:)'
+)
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_NEXT_NUMBER = rf'\G((?:{STRING}|[^"0-9-]++)*+)({_NUMBER})'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def with_lower_case_names(text: str) -> str:
     """The JSON text with its alphabetic member names in lower case, at any depth."""
     pieces = f"split({text}, r'{_STARTS_NAME_WITH_CAPITALS}')"
-    lowered = """lower(substring_index(piece, '"', 1)) || substr(piece, instr(piece, '"'))"""
+    name = """lower(substring_index(piece, '"', 1))"""
+    name = f"replace(replace({name}, 'u004', 'u006'), 'u005', 'u007')"
+    lowered = f"""{name} || substr(piece, instr(piece, '"'))"""
     return f"""array_join(transform({pieces}, (piece, n) -> if(n = 0, piece, {lowered})), '"')"""
 
 
@@ -27,7 +35,8 @@ def document(text: str, *names: str) -> str:
     The second is a marker that the text cannot forge, and anything after the object displaces it.
     """
     prefixed = f"""regexp_replace({text}, r'{_STARTS_LIKE_ANOTHER_TYPE}', '"~')"""
-    wrapped = f"""concat('[', {prefixed}, ',{{"~end":1}}]')"""
+    quoted = f"""regexp_replace({prefixed}, r'{_NEXT_NUMBER}', '$1"$2"')"""
+    wrapped = f"""concat('[', {quoted}, ',{{"~end":1}}]')"""
     elements = f"from_json({wrapped}, 'array<{_text_struct(*names, '~end')}>', {_STRICT})"
     complete = f"get(pair, 1).`~end` = '1' AND json_array_length(concat('[', {text}, ']')) = 1"
     return f"transform(array({elements}), pair -> if({complete}, get(pair, 0), NULL))[0]"
@@ -43,7 +52,8 @@ def as_text(member: str) -> str:
 
 def as_json(member: str) -> str:
     """Like ``as_text``, but objects and arrays come back as compact JSON."""
-    return rf"""coalesce({as_text(member)}, regexp_replace({member}, r'(?<!\\)"~', '"'))"""
+    unquoted = rf"""regexp_replace({member}, r'(?<=[:,\[])"({_NUMBER})"', '$1')"""
+    return rf"""coalesce({as_text(member)}, regexp_replace({unquoted}, r'(?<!\\)"~', '"'))"""
 
 
 def as_number(member: str, sql_type: str) -> str:

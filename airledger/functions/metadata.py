@@ -37,12 +37,12 @@ def build(**values: Column) -> Column:
 
 
 def merge(column_name: str, **values: Column) -> Column:
-    """Set the given members and keep the others, with their JSON types and nesting."""
+    """Set the given members and keep the others' text. Of two equal names the last one stays."""
     is_object = F.expr(json_members.document(column_name)).isNotNull()
-    old = F.from_json(F.when(is_object, F.col(column_name)), "map<string, variant>")
-    kept = F.transform(F.array(F.map_entries(old)), lambda entries: _without(entries, values))[0]
-    new = build(**values)
-    return F.coalesce(F.to_json(F.map_concat(kept, F.from_json(new, "map<string, variant>"))), new)
+    entries = F.transform(_member_texts(F.when(is_object, F.col(column_name))), _named)
+    kept = F.transform(F.array(entries), lambda each: _without(each, values))[0]
+    new = F.substr(build(**values), F.lit(2))
+    return F.concat(F.lit("{"), F.concat_ws(",", kept, new))
 
 
 def with_error(column_name: str, message: Column, at: Column) -> Column:
@@ -50,11 +50,32 @@ def with_error(column_name: str, message: Column, at: Column) -> Column:
     return merge(column_name, error=F.lit(True), message=message, at=utc_text(at))
 
 
+def _member_texts(document: Column) -> Column:
+    """The text of each member of a valid JSON object, cut at the commas outside brackets."""
+    inside = F.regexp_extract(document, r"(?s)\{(.*)\}", 1)
+    tokens = F.regexp_extract_all(inside, F.lit(rf'(?s){json_members.STRING}|[^"{{}}\[\],]++|.'), 0)
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        # JSON text cannot hold a raw NUL, so that marks the cuts.
+        marked = F.when((token == ",") & (depth == 0), "\0").otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(state["text"], marked).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    pieces = F.split(F.aggregate(tokens, start, advance)["text"], r"\x00")
+    return F.array_remove(F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t\r\n"))), "")
+
+
+def _named(text: Column) -> Column:
+    name = F.concat(F.lit("{"), F.regexp_extract(text, json_members.STRING, 0), F.lit(":0}"))
+    return F.struct(F.get(F.json_object_keys(name), 0).alias("key"), text.alias("text"))
+
+
 def _without(entries: Column, names: Iterable[str]) -> Column:
-    """A map of the entries that have none of the names. Of two equal names the last one stays."""
+    """The texts of the entries that have none of the names, and that no later entry repeats."""
 
     def stays(entry: Column, index: Column) -> Column:
         later_names = F.slice(entries["key"], index + 2, F.size(entries))
         return ~entry["key"].isin(*names) & ~F.array_contains(later_names, entry["key"])
 
-    return F.map_from_entries(F.filter(entries, stays))
+    return F.filter(entries, stays)["text"]
