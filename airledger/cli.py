@@ -5,6 +5,7 @@ import datetime as dt
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,10 @@ from airledger import schemas, settings
 from airledger.formats import FORMATS
 from airledger.jobs import events
 from airledger.jobs.workspace import Workspace
-from airledger.plans import access, drills, export_log, exports, older_feeds, readings, storage
+from airledger.plans import access, export_log, exports, older_feeds, readings, storage
 from airledger.session import build_session
 from airledger.sinks.reports import write_table
-from airledger.sources.catalog import Catalog
+from airledger.sources.catalog import CURRENT_ARCHIVE, OLDER_TABLES, Catalog
 from airledger.sources.tables import Tables
 from airledger.store import Store
 from airledger.streaming import batches, publishing
@@ -26,7 +27,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules in ``airledger.plans``."""
     return {
         name: function
-        for module in (readings, exports, export_log, storage, access, older_feeds, drills)
+        for module in (readings, exports, export_log, storage, access, older_feeds)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -54,7 +55,12 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = named_queries()[arguments.name](spark, arguments.tables)
+    query, clock = named_queries()[arguments.name], {}
+    if "now" in inspect.signature(query).parameters:
+        clock["now"] = arguments.now or dt.datetime.now(dt.UTC)
+    elif arguments.now:
+        raise ValueError(f"{arguments.name} does not depend on the time")
+    result = query(spark, arguments.tables, **clock)
     if arguments.output:
         write_table(result, arguments.output)
     else:
@@ -63,9 +69,12 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     catalog = Catalog(spark, arguments.database)
+    # Registering a table walks its folders, so only those that the statement may name are.
+    words = set(re.findall(r"\w+", arguments.query.lower()))
+    named = words & {*OLDER_TABLES, CURRENT_ARCHIVE} or {*OLDER_TABLES, CURRENT_ARCHIVE}
     if arguments.feeds:
-        catalog.register_older_tables(arguments.feeds)
-    if arguments.destination:
+        catalog.register_older_tables(arguments.feeds, named)
+    if arguments.destination and CURRENT_ARCHIVE in named:
         catalog.register_current_archive(_archive(arguments))
     print(catalog.sql_to_csv(arguments.query, arguments.results))
 
@@ -100,7 +109,6 @@ def _parser() -> argparse.ArgumentParser:
     event.add_argument("event", nargs="?", type=json.loads, default={})
     event.add_argument("--limit", type=int, default=settings.DEFAULT_BATCH_LIMIT, help="-1 for all")
     event.add_argument("--backup-bucket", default=settings.DEFAULT_BACKUP_BUCKET)
-    event.add_argument("--now", type=dt.datetime.fromisoformat, help="act as of this instant")
 
     stream = command("stream", _run_stream, "export continuously as files of readings arrive")
     stream.add_argument("--every", help="such as '10 minutes'; by default catch up and end")
@@ -118,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for reads_tables in (event, stream, query):
         reads_tables.add_argument("--tables", required=True, help="the folder of input tables")
+    for has_clock in (event, query):
+        has_clock.add_argument("--now", type=dt.datetime.fromisoformat, help="act as of this time")
     for keeps_log in (event, stream):
         keeps_log.add_argument("--state", required=True, help="the folder of the export log")
     for uses_archive in (event, stream, sql):

@@ -10,7 +10,7 @@ class Folder:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(self.uri)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -1,34 +1,35 @@
-"""The file formats of the archive, as tasks write, join and read them batch by batch."""
+"""The file formats of the archive, as tasks write and join them batch by batch."""
 
 import gzip
-import shutil
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
 
+from airledger.parquet_join import join_files
 from airledger.tasks import merge_small_batches
 
 _GZIP_LEVEL = 6
-_MAX_GZIP_RATIO = 1032
-_MAX_RECORD_BYTES = 8 * 1024 * 1024
 _ROW_GROUP_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class Csv:
-    """The published dialect: UTF-8, CRLF, text quoted, numbers bare, null and NaN as ``""``."""
+    """The published dialect: UTF-8, CRLF, text quoted, numbers bare, and null as ``""``.
+
+    NaN is written like null, unless ``nan`` gives its text.
+    """
 
     extension: str
     compressed: bool
-    splittable = False
+    nan: str | None = None
 
     def prepare(self, batch: pa.RecordBatch) -> pa.Array:
         """Render a batch, which may span many files, as one line per row."""
-        fields = pc.binary_join_element_wise(*map(_csv_field, batch.columns), _text(","))
+        columns = (_csv_field(column, self.nan) for column in batch.columns)
+        fields = pc.binary_join_element_wise(*columns, _text(","))
         return pc.binary_join_element_wise(fields, _text("\r\n"), _text(""))
 
     def write(self, out, schema: pa.Schema, pieces: Iterable[pa.Array], whole: bool) -> None:
@@ -42,28 +43,11 @@ class Csv:
         if self.compressed:
             out.close()
 
-    def join(self, out, schema: pa.Schema, parts: Iterable[pa.NativeFile]) -> None:
+    def join(self, out, schema: pa.Schema, parts: Iterable[bytes]) -> None:
         """Append the parts' bytes to a header. Gzip members may follow each other."""
         self.write(out, schema, [], whole=True)
         for part in parts:
-            shutil.copyfileobj(part, out, 4 * 1024 * 1024)
-
-    def read(
-        self, source: pa.NativeFile, schema: pa.Schema, share: int = 0, shares: int = 1
-    ) -> Iterator[pa.RecordBatch]:
-        """Stream the columns in ``schema``. The file is always one share."""
-        longest_record = min(source.size() * _MAX_GZIP_RATIO, _MAX_RECORD_BYTES)
-        return arrow_csv.open_csv(
-            pa.CompressedInputStream(source, "gzip") if self.compressed else source,
-            arrow_csv.ReadOptions(use_threads=False, block_size=longest_record),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(
-                column_types=schema,
-                include_columns=schema.names,
-                null_values=[""],
-                strings_can_be_null=True,
-            ),
-        )
+            out.write(part)
 
 
 @dataclass(frozen=True)
@@ -71,7 +55,6 @@ class Parquet:
     """Snappy-compressed Parquet."""
 
     extension: str = "parquet"
-    splittable = True
 
     def prepare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Parquet is written from the columns as they are."""
@@ -83,19 +66,9 @@ class Parquet:
             for row_group in merge_small_batches(pieces, _ROW_GROUP_ROWS):
                 writer.write_batch(row_group)
 
-    def join(self, out, schema: pa.Schema, parts: Iterable[pa.NativeFile]) -> None:
-        """Stream the parts' row groups into one file."""
-        batches = (batch for part in parts for batch in pq.ParquetFile(part).iter_batches())
-        self.write(out, schema, batches, whole=True)
-
-    def read(
-        self, source: pa.NativeFile, schema: pa.Schema, share: int = 0, shares: int = 1
-    ) -> Iterator[pa.RecordBatch]:
-        """Stream the columns in ``schema`` from one share of the row groups."""
-        file = pq.ParquetFile(source)
-        for row_group in range(share, file.num_row_groups, shares):
-            rows = file.read_row_group(row_group, schema.names, use_threads=False)
-            yield from (rows if rows.schema == schema else rows.cast(schema)).to_batches(10_000)
+    def join(self, out, schema: pa.Schema, parts: Iterable[bytes]) -> None:
+        """Append the parts' row groups as they are."""
+        join_files(out, parts)
 
 
 FileFormat = Csv | Parquet
@@ -114,25 +87,25 @@ def _text(value: str) -> pa.Scalar:
     return pa.scalar(value, pa.large_string())
 
 
-def _csv_field(values: pa.Array) -> pa.Array:
+def _csv_field(values: pa.Array, nan: str | None) -> pa.Array:
     if pa.types.is_integer(values.type):
         text = values.cast(pa.large_string())
     elif pa.types.is_floating(values.type):
-        text = _shortest_digits(values)
+        text = _shortest_digits(values, nan)
     else:
         doubled = pc.replace_substring(values.cast(pa.large_string()), '"', '""')
         text = pc.binary_join_element_wise(_text('"'), doubled, _text('"'), _text(""))
     return text.fill_null('""')
 
 
-def _shortest_digits(values: pa.Array) -> pa.Array:
-    """Numbers as Python prints them, such as ``12.0`` and ``1e-05``; NaN becomes null.
+def _shortest_digits(values: pa.Array, nan: str | None) -> pa.Array:
+    """Numbers as Python prints them, such as ``12.0`` and ``1e-05``.
 
     Readings repeat a lot, so each distinct number of the batch is printed once.
     """
     distinct = values.dictionary_encode()
     numbers = distinct.dictionary.to_numpy().tolist()
-    printed = [None if number != number else repr(number) for number in numbers]
+    printed = [nan if number != number else repr(number) for number in numbers]
     return pa.array(printed, pa.large_string()).take(distinct.indices)
 
 

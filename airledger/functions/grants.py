@@ -1,5 +1,7 @@
 """Read and change the access grants of a listed object."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,24 @@ EVERYONE_PATH = "/groups/global/AllUsers"
 EVERYONE_URI = "http://acs.amazonaws.com/groups/global/AllUsers"
 
 
+class Grant(NamedTuple):
+    """What one grantee may do with an object."""
+
+    type: str | None
+    uri: str | None
+    permission: str | None
+
+
+OWNER_CONTROLS = Grant("CanonicalUser", None, "FULL_CONTROL")
+EVERYONE_READS = Grant("Group", EVERYONE_URI, "READ")
+
+
+def lets_everyone_read(grants: list[Grant]) -> bool:
+    """``is_public`` for the grants of a single object."""
+    to_everyone = (each.permission for each in grants if (each.uri or "").endswith(EVERYONE_PATH))
+    return next(to_everyone, None) == "READ"
+
+
 def is_public(grants: Column) -> Column:
     """Whether the first grant to everyone is exactly ``READ``. Never null."""
     return F.get(F.filter(grants, _to_everyone), 0)["permission"].eqNullSafe("READ")
@@ -15,9 +35,7 @@ def is_public(grants: Column) -> Column:
 
 def public_grants() -> Column:
     """The grants of an object written or repaired as public: the owner's, and read for all."""
-    return F.array(
-        _grant("CanonicalUser", None, "FULL_CONTROL"), _grant("Group", EVERYONE_URI, "READ")
-    )
+    return F.array(_grant(*OWNER_CONTROLS), _grant(*EVERYONE_READS))
 
 
 def _to_everyone(grant: Column) -> Column:

@@ -21,6 +21,9 @@ DUMP_PATTERNS = (
     r"/measurements_v0_([0-9]{8})000000_[0-9]{8}000000\.csv",
 )
 
+# The numbered files of a folder that holds one table: as a template, a pattern and a glob.
+SHARE_NAME, SHARE_PATTERN, SHARE_GLOB = "share-%05d.%s", r"/share-([0-9]+)\.[a-z.]+$", "share-*"
+
 _URI_START = r"\As3://([^/]+)/"
 
 

@@ -6,39 +6,31 @@ samples the offset is steady and is simply read from an array. Near a clock chan
 the sampled years, the lookup gives null and the caller converts that row in the ordinary way.
 """
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import floor_div
+from airledger.functions.times import utc_offset
 
 # Since 1970 no zone has changed its clocks and changed them back within four days.
 _STEP_SECONDS = 4 * 86_400
-_STEPS = 1024
+# The sampled steps since 1970, which reach from 2010 to 2040.
+_FIRST_STEP, _LAST_STEP = 3652, 6392
 
 
-def sampled_offsets(zone: Column, until: dt.date) -> Column:
-    """The zone's offset at every step of the eleven years before ``until``."""
-    first = _first_step(until)
+def sampled_offsets(zone: Column) -> Column:
+    """The zone's offset at every sampled step."""
 
     def offset_at(step: Column) -> Column:
-        seconds = step.cast("bigint") * _STEP_SECONDS
-        local = F.from_utc_timestamp(F.timestamp_seconds(seconds), zone)
-        return (F.unix_seconds(local) - seconds).cast("int")
+        return utc_offset(F.timestamp_seconds(step.cast("bigint") * _STEP_SECONDS), zone)
 
-    return F.transform(F.sequence(F.lit(first), F.lit(first + _STEPS)), offset_at)
+    return F.transform(F.sequence(F.lit(_FIRST_STEP), F.lit(_LAST_STEP)), offset_at)
 
 
-def steady_offset(samples: Column, until: dt.date, moment: Column) -> Column:
+def steady_offset(samples: Column, moment: Column) -> Column:
     """The offset in seconds if it holds for two days either side of ``moment``; else null."""
-    start = _first_step(until) * _STEP_SECONDS - _STEP_SECONDS // 2
+    start = _FIRST_STEP * _STEP_SECONDS - _STEP_SECONDS // 2
     nearest = floor_div(F.unix_seconds(moment) - start, _STEP_SECONDS).cast("int")
     offset = F.get(samples, nearest)
     steady = (F.get(samples, nearest - 1) == offset) & (F.get(samples, nearest + 1) == offset)
     return F.when(steady, offset)
-
-
-def _first_step(until: dt.date) -> int:
-    seconds = int((until - dt.date(1970, 1, 1)).total_seconds())
-    return seconds // _STEP_SECONDS + 3 - _STEPS

@@ -23,6 +23,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The IANA names that the JVM lacks, with zones that have the same rules.
+_ZONE_SYNONYMS = {"ROC": "Asia/Taipei", "Factory": "UTC"}
+
 _DAY_SECONDS = DAY // SECOND
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
@@ -76,7 +79,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def utc_offset(moment: Column, zone: Column, steady: Column | None = None) -> Column:
     """Local time minus UTC at ``moment``, in seconds."""
-    local = F.from_utc_timestamp(moment, zone)
+    local = F.from_utc_timestamp(moment, _as_the_jvm_names_it(zone))
     converted = (F.unix_seconds(local) - F.unix_seconds(moment)).cast("int")
     return converted if steady is None else F.coalesce(steady, converted)
 
@@ -93,7 +96,7 @@ def day_start(day: Column, zone: Column, steady: Column | None = None) -> Column
     A repeated midnight counts at its first occurrence, and a skipped one at the clock change.
     """
     seconds = F.unix_date(day).cast("bigint") * _DAY_SECONDS
-    converted = F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
+    converted = F.to_utc_timestamp(F.timestamp_seconds(seconds), _as_the_jvm_names_it(zone))
     if steady is None:
         return converted
     return F.coalesce(F.timestamp_seconds(seconds - steady), converted)
@@ -151,15 +154,23 @@ def is_iana_zone(column_name: str) -> Column:
 
     Spark alone also accepts offsets and abbreviations, and fails a job on any name it lacks.
     """
-    spark_knows = f"try_make_timestamp(2000, 1, 1, 0, 0, 0, `{column_name}`) IS NOT NULL"
-    return F.expr(f"find_in_set(`{column_name}`, '{_zone_names()}') > 0 AND {spark_knows}")
+    zone, any_time = F.col(column_name), map(F.lit, (2000, 1, 1, 0, 0, 0))
+    spark_knows = F.try_make_timestamp(*any_time, _as_the_jvm_names_it(zone)).isNotNull()
+    return (F.find_in_set(zone, F.lit(_zone_names())) > 0) & spark_knows
+
+
+def _as_the_jvm_names_it(zone: Column) -> Column:
+    known = zone
+    for name, synonym in _ZONE_SYNONYMS.items():
+        known = F.when(zone == name, synonym).otherwise(known)
+    return known
 
 
 @functools.cache
 def _zone_names() -> str:
     if not (names := zoneinfo.available_timezones()):
         raise RuntimeError("Python finds no time zone database; install the tzdata package")
-    return ",".join(sorted(names))
+    return ",".join(sorted(names | _ZONE_SYNONYMS.keys()))
 
 
 def _epoch_date(seconds: Column) -> Column:

@@ -1,69 +1,65 @@
 """Back up the raw readings as one gzip CSV dump per UTC day.
 
-A dump is the folder ``<name>.csv.gz/<run>/``, with as many files as the day needs. Dumping a day
-again adds a newer run, which takes the older one's place once it is complete. So a failed dump
-never destroys a good backup, and other days are not touched.
+A dump is the folder ``measurements/<name>.csv.gz/``, with as many files as the day needs. Dumping a
+day again replaces each of those files whole, and touches no other day.
 """
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from airledger import schemas
-from airledger.folders import Folder, marked_writer
+from airledger.folders import Folder
+from airledger.formats import Csv
 from airledger.functions import keys, times
-from airledger.session import no_rows, rows_per_task, tasks_for
-from airledger.sinks.reports import CSV_OPTIONS
+from airledger.session import no_rows
+from airledger.settings import DEFAULT_BACKUP_BUCKET, Archive
+from airledger.sinks.file_sets import write_file_sets
+from airledger.store import Store
 
-_SUFFIX = ".csv.gz"
-_FINISHED_RUNS = "_finished"
+_FOLDER = "measurements"
+# Unlike a published file, a backup has to tell NaN from null.
+_FORMAT = Csv("csv.gz", compressed=True, nan="NaN")
 
 
-def dump_readings(readings: DataFrame, root: str, day: dt.date | None = None) -> list[str]:
-    """Dump every UTC day with readings, or just ``day``, and return the dumps' names."""
-    if day is not None:
-        readings = readings.where(times.in_utc_day(F.col("datetime"), day))
-    spark = readings.sparkSession
-    top = Folder(spark, root)
-    last_number = max((int(name[:8]) for name in (top / _FINISHED_RUNS).names()), default=0)
-    run = f"{last_number + 1:08d}-{uuid.uuid4().hex[:8]}"
-    unfinished = top / f"_unfinished/{run}"
-
-    # Ranges of time give a quiet day one file and split a busy day over many tasks. The input
-    # partition spreads even identical rows.
-    tasks = tasks_for(spark, readings.count(), rows_per_task(spark))
-    ranged = readings.withColumn("origin", F.spark_partition_id()).repartitionByRange(
-        tasks, "datetime", "origin"
-    )
-    by_day = ranged.withColumn("day", times.period_day(F.col("datetime"))).drop("origin")
-    writer = marked_writer(by_day).options(**CSV_OPTIONS, compression="gzip")
-    writer.partitionBy("day").csv(unfinished.uri)
-    if day is not None:
-        # A day that was asked for gets its dump even if it has no readings.
-        (unfinished / f"day={day}").create()
-
-    names = []
-    for entry in unfinished.names():
-        if entry.startswith("day="):
-            names.append(keys.dump_name(dt.date.fromisoformat(entry.removeprefix("day="))))
-            (unfinished / entry).rename(top / f"{names[-1]}{_SUFFIX}/{run}")
-    unfinished.rename(top / f"{_FINISHED_RUNS}/{run}")
-    return names
+def dump_readings(
+    readings: DataFrame,
+    store: Store,
+    bucket: str = DEFAULT_BACKUP_BUCKET,
+    day: dt.date | None = None,
+) -> None:
+    """Privately dump every UTC day with readings, or just ``day`` even if it has none."""
+    dated = readings.withColumn("day", times.period_day(F.col("datetime")))
+    if day is None:
+        sizes = dated.groupBy("day").count()
+    else:
+        dated = dated.where(times.in_utc_day(F.col("datetime"), day))
+        sizes = dated.agg(F.lit(day).alias("day"), F.count("*").alias("count"))
+    fields = StructType.fromDDL(schemas.MEASUREMENTS)
+    columns = [
+        times.utc_text(F.col(field.name)).alias(field.name)
+        if field.dataType == TimestampType()
+        else F.col(field.name)
+        for field in fields
+    ]
+    backups = Archive(store, bucket, public=False)
+    write_file_sets(dated, sizes, backups, _folder_of, columns, fields.names, _FORMAT)
 
 
-def read_dumps(spark: SparkSession, root: str) -> DataFrame:
-    """The readings of each day's newest complete dump, with its ``dump_name``."""
-    top = Folder(spark, root)
-    finished = set((top / _FINISHED_RUNS).names())
-    newest = [
-        f"{top.uri}/{dump}/{max(runs)}"
-        for dump in top.names()
-        if dump.endswith(_SUFFIX) and (runs := finished.intersection((top / dump).names()))
-    ]
-    if not newest:
+def read_dumps(spark: SparkSession, store: Store, bucket: str = DEFAULT_BACKUP_BUCKET) -> DataFrame:
+    """The readings of every dump, with its ``dump_name``."""
+    top = Folder(spark, store.uri(bucket, _FOLDER))
+    if not top.exists():
         return no_rows(spark, f"dump_name string, {schemas.MEASUREMENTS}")
-    rows = spark.read.csv(newest, schemas.MEASUREMENTS, header=True)
-    name = F.substring_index(top.scanned_file(), _SUFFIX, 1)
+    reader = spark.read.options(header=True, positiveInf="inf", negativeInf="-inf")
+    rows = reader.csv(
+        top.uri, schemas.MEASUREMENTS, recursiveFileLookup=True, pathGlobFilter=keys.SHARE_GLOB
+    )
+    name = F.substring_index(top.scanned_file(), f".{_FORMAT.extension}", 1)
     return rows.select(name.alias("dump_name"), *rows.columns)
+
+
+def _folder_of(day: dt.date) -> str:
+    return f"{_FOLDER}/{keys.dump_name(day)}.{_FORMAT.extension}"

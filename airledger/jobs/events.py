@@ -9,15 +9,31 @@ from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.functions import times
-from airledger.jobs import dumps, export, maintenance
+from airledger.jobs import dumps, export, ingest, locations, maintenance
 from airledger.jobs.workspace import Workspace
-from airledger.operators import ledger
+from airledger.operators import attempts, ledger
 from airledger.session import checkpoint, no_rows
 from airledger.settings import DEFAULT_BACKUP_BUCKET, DEFAULT_BATCH_LIMIT
 
 logger = logging.getLogger(__name__)
 
-ARGUMENTS = {"day", "node", "limit", "with_abandoned", "run_id"}
+# Each method, with the arguments that it takes.
+METHODS = {
+    "export": {"day", "node", "limit", "with_abandoned", "run_id"},
+    "export_outdated": {"day", "node", "limit"},
+    "export_all": set(),
+    "note_arrivals": {"day"},
+    "ingest": set(),
+    "publish_locations": set(),
+    "move": {"day", "node", "limit"},
+    "check": {"day", "node", "limit", "recheck"},
+    "verify": set(),
+    "dump": {"day"},
+    "runs": set(),
+    "ping": set(),
+}
+
+_RUNS_SHOWN = 10
 
 
 def handle(
@@ -28,24 +44,27 @@ def handle(
 ) -> DataFrame:
     """Run an event like ``{"method": "check", "args": {"day": "2023-11-05", "limit": 100}}``.
 
-    Without a method it exports, and an unknown one does nothing. The arguments are ``day``,
-    ``node`` and ``limit``, and for exports those of ``export.export_pending``. A null or negative
-    limit means none, and a missing one means ``batch_limit``. Returns the rows that the job took
-    on: readings for a dump, else location-days.
+    Without a method it exports, and an unknown one does nothing. An argument that the method
+    would not use is refused. A null or negative limit means none, and a missing one means
+    ``batch_limit``. Returns the rows that the job took on, mostly location-days.
     """
     if not isinstance(event, Mapping):
         raise ValueError(f"an event is a JSON object, unlike {event!r}")
-    arguments = event.get("args") or {}
-    if unknown := arguments.keys() - ARGUMENTS:
-        raise ValueError(f"unknown arguments: {', '.join(sorted(unknown))}")
+    method, arguments = event.get("method", "export"), event.get("args") or {}
+    if not isinstance(method, str) or method not in METHODS:
+        logger.warning("Ignoring an event with the unknown method %r", method)
+        return no_rows(workspace.spark, schemas.EXPORT_LOG)
     day, node = arguments.get("day"), arguments.get("node")
+    exports_one = method == "export" and node is not None
+    if unused := arguments.keys() - ({"day", "node"} if exports_one else METHODS[method]):
+        raise ValueError(f"{method} cannot use these arguments: {', '.join(sorted(unused))}")
     if isinstance(day, str):
         day = dt.datetime.fromisoformat(day).date()
     limit = arguments.get("limit", batch_limit)
     if limit is not None and limit < 0:
         limit = None
 
-    match event.get("method", "export"):
+    match method:
         case "ping":
             return _ping(workspace)
         case "dump":
@@ -53,10 +72,11 @@ def handle(
         case "move":
             return _tallied(maintenance.migrate(workspace, day, node, limit), "outcome")
         case "check":
-            return _tallied(maintenance.audit(workspace, day, node, limit), "outcome")
+            recheck = arguments.get("recheck", False)
+            return _tallied(maintenance.audit(workspace, day, node, limit, recheck), "outcome")
         case "verify":
             return _tallied(checkpoint(maintenance.verify_contents(workspace)), "verdict")
-        case "export" if node is not None:
+        case "export" if exports_one:
             return _export_one(workspace, _required(day, "export with a node"), node)
         case "export":
             with_abandoned, run_id = arguments.get("with_abandoned", False), arguments.get("run_id")
@@ -64,12 +84,16 @@ def handle(
         case "note_arrivals":
             return _note_arrivals(workspace, day)
         case "export_outdated":
-            return export.export_outdated(workspace, limit).rows
+            return export.export_outdated(workspace, limit, day, node).rows
         case "export_all":
             return export.export_all(workspace).rows
-        case method:
-            logger.warning("Ignoring an event with the unknown method %r", method)
-            return no_rows(workspace.spark, schemas.EXPORT_LOG)
+        case "ingest":
+            return ingest.ingest_low_cost(workspace, workspace.tables["feed_lines"])
+        case "publish_locations":
+            locations.publish_locations(workspace)
+            return workspace.tables["sensor_nodes"]
+        case "runs":
+            return _runs(workspace)
 
 
 def _required(day: dt.date | None, job: str) -> dt.date:
@@ -91,14 +115,21 @@ def _ping(workspace: Workspace) -> DataFrame:
     return log
 
 
+def _runs(workspace: Workspace) -> DataFrame:
+    runs = attempts.run_summary(workspace.attempts.read())
+    for run in runs.orderBy(F.desc("run_id")).take(_RUNS_SHOWN):
+        logger.info("%s", run.asDict())
+    return runs
+
+
 def _dump(workspace: Workspace, day: dt.date, bucket: str) -> DataFrame:
-    readings = workspace.tables["measurements"]
-    dumps.dump_readings(readings, workspace.archive.store.uri(bucket, "measurements"), day)
+    readings = workspace.readings
+    dumps.dump_readings(readings, workspace.archive.store, bucket, day)
     return readings.where(times.in_utc_day(F.col("datetime"), day))
 
 
 def _note_arrivals(workspace: Workspace, since: dt.date | None) -> DataFrame:
-    readings = workspace.tables["measurements"]
+    readings = workspace.readings
     if since is not None:
         readings = readings.where(F.col("added_on") >= times.instant(times.midnight(since)))
     return export.note_arrivals(workspace, readings)

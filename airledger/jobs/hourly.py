@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import times
-from airledger.operators import rollups
+from airledger.operators import pruning, rollups
 from airledger.operators.joins import broadcast_if_small
 from airledger.operators.rollups import SENSOR_HOUR
 from airledger.sinks.keyed_table import KeyedTable
@@ -39,9 +39,9 @@ def refresh(table: KeyedTable, readings: DataFrame, added_after: dt.datetime) ->
     """
     arrivals = readings.where(F.col("added_on") > times.instant(added_after))
     touched = broadcast_if_small(rollups.hourly(arrivals).select(SENSOR_HOUR))
-    earliest = touched.agg(_an_hour_before(F.min("hour_end")))
-    recent = readings.where(F.col("datetime") > earliest.scalar())
-    return table.upsert(rollups.hourly(recent).join(touched, SENSOR_HOUR, "left_semi"))
+    spans = pruning.day_spans(touched, times.period_day(F.col("hour_end")))
+    near = pruning.during(F.col("datetime"), spans) & pruning.among("sensors_id", touched)
+    return table.upsert(rollups.hourly(readings.where(near)).join(touched, SENSOR_HOUR, "semi"))
 
 
 def _an_hour_before(moment: Column) -> Column:

@@ -1,8 +1,7 @@
 """Migrate files to the current layout and audit them: plan, act, then record.
 
-The plan comes from joining the log to the listing, which spares the store a request for every
-file that is fine. A listing is always a little behind, so for all other files the store has the
-last word, unless the workspace is ``listing_only``.
+A listing is always a little behind, so the store itself has the last word on every file, and the
+jobs work without any listing. Only a ``listing_only`` workspace goes by the listing alone.
 """
 
 import datetime as dt
@@ -18,7 +17,7 @@ from airledger.operators import inventory, ledger, quality, records
 from airledger.operators.columns import update_where
 from airledger.schemas import LOCATION_DAY, OBJECT
 from airledger.session import checkpoint
-from airledger.sources.archive import read_archive
+from airledger.sources.archive import read_files
 from airledger.tasks import NO_SUCH_KEY
 
 
@@ -44,7 +43,7 @@ def migrate_listed(workspace: Workspace) -> DataFrame:
     Returns per such object its ``key``, the location-day it names, and an ``outcome``: ``moved``,
     ``missing``, ``failed``, ``skipped`` if the log has nothing to move, or ``unparsed``.
     """
-    archive, listing = workspace.archive, workspace.listing.read()
+    archive, listing = workspace.archive, workspace.listing
     old = inventory.under(listing, archive.bucket, f"{archive.daily_prefix}country=")
     found = inventory.with_named_day(old.select("key"))
     candidates = ledger.move_candidates(workspace.log.read(), workspace.tables["sensor_nodes"])
@@ -67,35 +66,26 @@ def audit(
     day: dt.date | None = None,
     node: int | None = None,
     limit: int | None = None,
+    recheck: bool = False,
 ) -> DataFrame:
     """Check that logged files exist and are public; repair private ones and flag missing ones.
 
-    Returns per location-day its ``bucket`` and ``object_key``, the log's ``has_error`` and
-    ``checked_on`` afterwards, and an ``outcome``: ``ok``, ``repaired``, ``missing`` or ``failed``.
+    Failed and recently checked files are left out, unless a ``node`` or ``recheck`` is given.
+    Returns per location-day its ``bucket`` and ``object_key``, an ``outcome`` of ``ok``,
+    ``repaired``, ``missing`` or ``failed``, and the log's ``has_error`` and ``checked_on``
+    afterwards. ``listed_public`` is what the listing says, if it has the object. From the store
+    come the number of ``grants_found``, and whether the object ``is_public`` afterwards.
     """
-    due = ledger.check_candidates(workspace.log.read(), workspace.now, day, node)
-    listed = _as_sources(workspace.listing.read())
-    outcome = (
-        F.when(F.col("size").isNull(), "missing")
-        .when(grants.is_public(F.col("grants")), "ok")
-        .otherwise("repaired")
-    )
-    batch = ledger.oldest_first(due, limit)
-    located = ledger.with_source(batch, workspace.archive.bucket, workspace.archive.file_format)
-    checks = checkpoint(
-        located.join(listed, SOURCE, "left").withColumn("outcome", outcome).drop("grants")
-    )
+    archive, now = workspace.archive, workspace.now
+    due = ledger.check_candidates(workspace.log.read(), now, day, node, recheck)
+    batch = ledger.with_source(ledger.oldest_first(due, limit), archive.bucket, archive.file_format)
+    checks = checkpoint(batch.join(_as_sources(_judged(workspace.listing)), SOURCE, "left"))
 
-    settled = _repair(workspace, checks)
-    checked = ledger.mark_checked(settled, times.instant(workspace.now), F.col("error"))
+    checked = ledger.mark_checked(_repair(workspace, checks), times.instant(now), F.col("error"))
     workspace.log.upsert(checked)
-    return checked.select(
-        *LOCATION_DAY,
-        F.col("from_bucket").alias("bucket"),
-        F.col("from_key").alias("object_key"),
-        "outcome",
-        "has_error",
-        "checked_on",
+    return checked.selectExpr(
+        *(*LOCATION_DAY, "from_bucket AS bucket", "from_key AS object_key", "outcome"),
+        *("has_error", "checked_on", "grants_found", "listed_public", "is_public"),
     )
 
 
@@ -106,12 +96,11 @@ def audit_grants(
 
     Only with ``repair`` are the private ones then made public.
     """
-    found = inventory.under(workspace.listing.read(), workspace.archive.bucket, prefix)
+    found = inventory.under(workspace.listing, workspace.archive.bucket, prefix)
     if key is not None:
         found = found.where(F.col("key") == key)
     if repair:
-        private = _as_sources(found.where(~grants.is_public(F.col("grants"))))
-        _repair(workspace, private.withColumn("outcome", F.lit("repaired")))
+        _repair(workspace, _as_sources(_judged(found)).where("NOT listed_public"))
     return inventory.grant_report(found)
 
 
@@ -124,9 +113,9 @@ def verify_contents(workspace: Workspace) -> DataFrame:
     """
     archive = workspace.archive
     key = keys.archive_key(F.col("location_id"), F.col("day"), archive.file_format)
-    published = records.published(workspace.tables["measurements"], workspace.sensors)
+    published = records.published(workspace.readings, workspace.sensors)
     expected = quality.fingerprints(published, "location_id", "day").withColumn("file_key", key)
-    stored = quality.fingerprints(read_archive(workspace.spark, archive), "file_key")
+    stored = quality.fingerprints(read_files(workspace.spark, archive), "file_key")
     compared = quality.file_differences(expected, stored)
     days = compared.select(*keys.daily_key_parts(F.col("file_key")), "*")
     is_open = times.day_end(F.col("day"), F.col("tz")) > times.instant(workspace.now)
@@ -135,13 +124,20 @@ def verify_contents(workspace: Workspace) -> DataFrame:
     return zoned.where(~awaited).select(days.columns)
 
 
-def _repair(workspace: Workspace, plan: DataFrame) -> DataFrame:
-    """Act on each source whose planned ``outcome`` is not ``ok``, and update the listing."""
-    receipts = None
+def _judged(listed: DataFrame) -> DataFrame:
+    return listed.withColumn("listed_public", grants.is_public(F.col("grants"))).drop("grants")
+
+
+def _repair(workspace: Workspace, checks: DataFrame) -> DataFrame:
+    """Make each source public, add the columns of ``objects.make_public``, and note the repairs."""
     if _may_touch_store(workspace):
-        doubtful = plan.where(F.col("outcome") != "ok").select(SOURCE).toDF(*OBJECT)
-        receipts = _as_sources(objects.make_public(doubtful, workspace.archive.store))
-    settled = _settle(plan, receipts, SOURCE)
+        receipts = objects.make_public(checks.select(SOURCE).toDF(*OBJECT), workspace.archive.store)
+        settled = checks.join(_as_sources(receipts), SOURCE)
+    else:
+        public = F.col("listed_public")
+        outcome = F.when(public, "ok").when(~public, "repaired").otherwise("missing")
+        unasked = {"grants_found": F.expr("int(NULL)"), "is_public": F.expr("boolean(NULL)")}
+        settled = _settle(checks.withColumns({"outcome": outcome} | unasked), None)
     repaired = settled.where(F.col("outcome") == "repaired")
     _list_as_public(workspace, repaired.select(*SOURCE, "size", "last_modified").distinct())
     return settled
@@ -149,7 +145,7 @@ def _repair(workspace: Workspace, plan: DataFrame) -> DataFrame:
 
 def _move(workspace: Workspace, candidates: DataFrame) -> DataFrame:
     archive, now = workspace.archive, times.instant(workspace.now)
-    listing = workspace.listing.read()
+    listing = workspace.listing
     sources = _as_sources(listing.select(*OBJECT, "size"))
     targets = listing.select(*OBJECT, F.lit(True)).toDF(*TARGET, "target_exists")
     outcome = (
@@ -165,7 +161,7 @@ def _move(workspace: Workspace, candidates: DataFrame) -> DataFrame:
     )
 
     receipts = objects.copy_objects(plan, archive.store) if _may_touch_store(workspace) else None
-    settled = _settle(plan, receipts, TARGET)
+    settled = _settle(plan, receipts)
     copies = settled.where(F.col("outcome") == "copied")
     _list_as_public(workspace, copies.select(*TARGET, "size", now))
     uri = keys.object_uri(archive.bucket, F.col("to_key"))
@@ -180,15 +176,15 @@ def _may_touch_store(workspace: Workspace) -> bool:
     return not workspace.listing_only
 
 
-def _settle(plan: DataFrame, receipts: DataFrame | None, on: list[str]) -> DataFrame:
+def _settle(plan: DataFrame, receipts: DataFrame | None) -> DataFrame:
     """Let the store's receipts, if any, overrule the planned ``outcome``, and add the ``error``."""
     planned = plan.withColumn("error", F.when(F.col("outcome") == "missing", NO_SUCH_KEY))
     if receipts is None:
         return planned
-    answers = receipts.select(*on, F.struct("outcome", "error").alias("answer"))
+    answers = receipts.select(*TARGET, F.struct("outcome", "error").alias("answer"))
     answer = F.col("answer")
     return update_where(
-        planned.join(answers, on, "left"),
+        planned.join(answers, TARGET, "left"),
         answer.isNotNull(),
         outcome=answer["outcome"],
         error=answer["error"],
@@ -198,7 +194,8 @@ def _settle(plan: DataFrame, receipts: DataFrame | None, on: list[str]) -> DataF
 def _list_as_public(workspace: Workspace, changed: DataFrame) -> None:
     """Upsert rows of bucket, key, size and time. Those of unknown size await the next listing."""
     listed = changed.toDF(*OBJECT, "size", "last_modified").where(F.col("size").isNotNull())
-    workspace.listing.upsert(listed.withColumn("grants", grants.public_grants()))
+    noted = {"grants": grants.public_grants(), "noted_on": times.instant(workspace.now)}
+    workspace.listing_changes.upsert(listed.withColumns(noted))
 
 
 def _as_sources(listed: DataFrame) -> DataFrame:

@@ -11,17 +11,17 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.grants import lets_everyone_read
 from airledger.schemas import OBJECT
 from airledger.session import checkpoint, new_folder
 from airledger.sinks.keyed_table import KeyedTable
-from airledger.store import Bucket, Store
+from airledger.store import INCOMING, Bucket, Store
 from airledger.tasks import NO_SUCH_KEY, describe, map_rows, spread
 
 SOURCE = ["from_bucket", "from_key"]
 TARGET = ["to_bucket", "to_key"]
 
-_ORIGINALS = "originals"
-
+_ANSWER = "bucket string, key string, grants_found int, is_public boolean, error string"
 _SAVED = "from_bucket string, from_key string, saved_as string, save_error string"
 _RECEIPT = (
     "from_bucket string, from_key string, to_bucket string, to_key string, "
@@ -37,7 +37,8 @@ def copy_objects(plan: DataFrame, store: Store, journal: str | None = None) -> D
     does; or ``failed``. The last two have an ``error`` and do not stop the other rows.
 
     Every copy sees the store as it was at the start: a source that another row overwrites is
-    saved first. Restarting with the same ``journal`` folder uses those saved sources again.
+    saved first, as a private copy in its own bucket. Restarting with the same ``journal`` folder
+    uses those saved sources again.
     """
     spark = plan.sparkSession
     journal = journal or new_folder(spark, "copies")
@@ -46,11 +47,10 @@ def copy_objects(plan: DataFrame, store: Store, journal: str | None = None) -> D
     overwritten = real_moves.select(TARGET).toDF(*SOURCE)
     endangered = real_moves.select(SOURCE).intersect(overwritten)
 
-    safe = Store(journal)
-    saving = map_rows(endangered, functools.partial(_save, store, safe), _SAVED)
+    saving = map_rows(endangered, functools.partial(_save, store), _SAVED)
     saved = KeyedTable(spark, f"{journal}/saved", _SAVED, SOURCE).upsert(saving, label="once")
     work = spread(moves.join(saved, SOURCE, "left"), TARGET)
-    copying = map_rows(work, functools.partial(_copy, store, safe), _RECEIPT)
+    copying = map_rows(work, functools.partial(_copy, store), _RECEIPT)
     return KeyedTable(spark, f"{journal}/copied", _RECEIPT, TARGET).upsert(copying, label="once")
 
 
@@ -61,35 +61,70 @@ def spent_sources(receipts: DataFrame) -> DataFrame:
     return sources.subtract(receipts.select(TARGET)).toDF(*OBJECT)
 
 
+def inspect(objects: DataFrame, store: Store) -> DataFrame:
+    """Ask the store for each ``bucket`` and ``key``: its ``grants_found``, and if it ``is_public``.
+
+    Both are null where there is an ``error``, which for a missing object is ``NoSuchKey``.
+    """
+    return _ask(objects, store, repair=False)
+
+
 def make_public(objects: DataFrame, store: Store) -> DataFrame:
-    """Let everyone read the objects, and return a receipt per ``bucket`` and ``key``.
+    """Let everyone read the objects, changing only the grants of those that are private.
 
-    ``outcome`` is ``ok``, ``repaired``, ``missing`` or ``failed``; the last two have an ``error``.
+    Returns what ``inspect`` found before, but with ``is_public`` as the store says afterwards, and
+    an ``outcome``: ``ok``, ``repaired``, ``missing`` or ``failed``. The last two have an ``error``.
     """
-    work = spread(objects.select(OBJECT).distinct(), OBJECT)
-    receipt = "bucket string, key string, outcome string, error string"
-    return checkpoint(map_rows(work, functools.partial(_publicise, store), receipt))
+    # All are inspected first, so that a task that runs again does not find its own repairs.
+    before = inspect(objects, store)
+    after = _ask(before.where(~F.col("is_public")), store, repair=True)
+    answers = after.select(*OBJECT, F.struct("is_public", "error").alias("after"))
+    error = F.coalesce("error", "after.error", F.when(~F.col("after.is_public"), "StillPrivate"))
+    outcome = (
+        F.when(error == NO_SUCH_KEY, "missing")
+        .when(error.isNotNull(), "failed")
+        .otherwise(F.when(F.col("is_public"), "ok").otherwise("repaired"))
+    )
+    is_public = F.coalesce("after.is_public", "is_public")
+    found = {"outcome": outcome, "error": error, "is_public": is_public}
+    return before.join(answers, OBJECT, "left").withColumns(found).drop("after")
+
+
+def _ask(objects: DataFrame, store: Store, repair: bool) -> DataFrame:
+    def ask(rows: Iterator[tuple]) -> Iterator[tuple]:
+        bucket = store.buckets()
+        for name, key in rows:
+            try:
+                if repair:
+                    bucket(name).grant_public_read(key)
+                grants = bucket(name).grants(key)
+                yield name, key, len(grants), lets_everyone_read(grants), None
+            except (OSError, ValueError) as failure:
+                yield name, key, None, None, describe(failure)
 
+    work = spread(objects.select(OBJECT), OBJECT).distinct()
+    return checkpoint(map_rows(work, ask, _ANSWER))
 
-def _save(store: Store, safe: Store, sources: Iterator[tuple]) -> Iterator[tuple]:
-    bucket, originals = store.buckets(), safe.bucket(_ORIGINALS)
-    for from_bucket, from_key in sources:
-        saved_as, error = uuid.uuid4().hex, None
+
+def _save(store: Store, sources: Iterator[tuple]) -> Iterator[tuple]:
+    bucket = store.buckets()
+    for name, key in sources:
+        saved_as, error = f"{INCOMING}/originals/{uuid.uuid4().hex}", None
         try:
-            if bucket(from_bucket).exists(from_key):
-                originals.copy_from(bucket(from_bucket), from_key, saved_as, public=False)
+            if bucket(name).exists(key):
+                bucket(name).copy_from(bucket(name), key, saved_as, public=False)
         except (OSError, ValueError) as failure:
             error = describe(failure)
-        yield from_bucket, from_key, saved_as, error
+        yield name, key, saved_as, error
 
 
-def _copy(store: Store, safe: Store, moves: Iterator[tuple]) -> Iterator[tuple]:
-    bucket, originals = store.buckets(), safe.bucket(_ORIGINALS)
+def _copy(store: Store, moves: Iterator[tuple]) -> Iterator[tuple]:
+    bucket = store.buckets()
     for from_bucket, from_key, to_bucket, to_key, saved_as, save_error in moves:
         outcome, error = "failed", save_error
         if save_error is None:
             try:
-                source = (originals, saved_as) if saved_as else (bucket(from_bucket), from_key)
+                source = bucket(from_bucket), saved_as or from_key
                 outcome, error = _copy_one(*source, bucket(to_bucket), to_key)
             except (OSError, ValueError) as failure:
                 error = describe(failure)
@@ -100,19 +135,7 @@ def _copy_one(origin: Bucket, from_key: str, target: Bucket, to_key: str) -> tup
     if not origin.exists(from_key):
         return ("present", None) if target.exists(to_key) else ("missing", NO_SUCH_KEY)
     if origin is target and from_key == to_key:
-        target.make_public(to_key)
+        target.grant_public_read(to_key)
         return "same_path", None
     target.copy_from(origin, from_key, to_key, public=True)
     return "copied", None
-
-
-def _publicise(store: Store, objects: Iterator[tuple]) -> Iterator[tuple]:
-    bucket = store.buckets()
-    for name, key in objects:
-        outcome, error = "missing", NO_SUCH_KEY
-        try:
-            if bucket(name).exists(key):
-                outcome, error = "repaired" if bucket(name).make_public(key) else "ok", None
-        except (OSError, ValueError) as failure:
-            outcome, error = "failed", describe(failure)
-        yield name, key, outcome, error

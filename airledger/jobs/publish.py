@@ -13,8 +13,9 @@ from airledger.sinks.reports import CSV_OPTIONS, read_csv_report, write_table
 
 LOCATION_MONTH = ["sensor_nodes_id", "year", "month"]
 
-# Each sensor's series in time order compresses best.
-_FILE_ORDER = ["sensors_id", "datetime"]
+# Each sensor's series in time order compresses best. The rest settles ties, so that the same
+# readings always give the same file.
+_FILE_ORDER = ["sensors_id", "datetime", "value", "lat", "lon"]
 
 
 def publish_days(
@@ -24,9 +25,13 @@ def publish_days(
 
     Returns the receipts of ``write_named_files``.
     """
-    placed, sizes = records.select_days(readings, sensors, days)
+    return write_days(records.select_days(readings, sensors, days), archive)
+
+
+def write_days(selection: records.Selection, archive: Archive) -> DataFrame:
+    """The second half of ``publish_days``, for readings that are already selected."""
     columns = records.record_columns()
-    return write_named_files(placed, sizes, archive, keys.daily_key, columns, _FILE_ORDER)
+    return write_named_files(*selection, archive, keys.daily_key, columns, _FILE_ORDER)
 
 
 def publish_months(
@@ -49,14 +54,6 @@ def publish_months(
     return write_named_files(placed, sizes, archive, keys.monthly_key, columns, _FILE_ORDER)
 
 
-def require_all_written(receipts: DataFrame) -> DataFrame:
-    """Raise if any file failed. For callers that have no log to note failures in."""
-    failed = receipts.where(F.col("error").isNotNull()).first()
-    if failed:
-        raise OSError(f"could not write {failed['key']}: {failed['error']}")
-    return receipts
-
-
 def measure_formats(published: DataFrame, folder: str) -> DataFrame:
     """Write the same records as CSV, gzip CSV and Parquet, and report the room each takes."""
     spark = published.sparkSession

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger import schemas
+from airledger.functions import times
 from airledger.operators import sensors
 from airledger.settings import Archive
 from airledger.sinks.keyed_table import KeyedTable
@@ -32,13 +34,45 @@ class Workspace:
     @functools.cached_property
     def log(self) -> KeyedTable:
         """The stored export log. It starts as the ``export_logs`` table, or empty without one."""
-        return self._stored("export_logs", "export_logs", schemas.LOCATION_DAY)
+        origin = self.tables["export_logs"] if "export_logs" in self.tables else None
+        return self._stored("export_logs", schemas.EXPORT_LOG, schemas.LOCATION_DAY, origin, "day")
 
     @functools.cached_property
-    def listing(self) -> KeyedTable:
-        """The store's latest inventory, ``object_listing``, with the changes of this run."""
-        folder = f"listings/{self.now:%Y%m%dT%H%M%S}"
-        return self._stored("object_listing", folder, schemas.OBJECT)
+    def attempts(self) -> KeyedTable:
+        """Every try at a location-day that this exporter's own runs have made."""
+        return self._stored("export_attempts", schemas.EXPORT_ATTEMPTS, ["attempt_id"])
+
+    @functools.cached_property
+    def ingested(self) -> KeyedTable:
+        """The readings that were loaded from feeds, and are not in ``measurements``."""
+        keys = schemas.SENSOR_INSTANT
+        return self._stored("ingested_readings", schemas.MEASUREMENTS, keys, None, "datetime")
+
+    @property
+    def readings(self) -> DataFrame:
+        """All readings that are stored by now."""
+        given = self.tables["measurements"]
+        return given.unionByName(self.ingested.read()) if self.ingested.exists() else given
+
+    @functools.cached_property
+    def listing_changes(self) -> KeyedTable:
+        """The objects that were copied or repaired, as listed rows with the time ``noted_on``."""
+        schema = f"{schemas.OBJECT_LISTING}, noted_on timestamp"
+        return self._stored("listing_changes", schema, schemas.OBJECT)
+
+    @property
+    def listing(self) -> DataFrame:
+        """The store's latest inventory, ``object_listing`` if any, with the changes made since."""
+        if "object_listing" not in self.tables:
+            return self.listing_changes.read().drop("noted_on")
+        inventory = self.tables["object_listing"]
+        if not self.listing_changes.exists():
+            return inventory
+        # An inventory was taken after its newest object was written.
+        written = inventory.where(F.col("last_modified") <= times.instant(self.now))
+        is_stale = F.col("noted_on") < written.agg(F.max("last_modified")).scalar()
+        changes = self.listing_changes.read().where(~is_stale.eqNullSafe(True)).drop("noted_on")
+        return inventory.join(changes, schemas.OBJECT, "anti").unionByName(changes)
 
     @functools.cached_property
     def sensors(self) -> DataFrame:
@@ -50,7 +84,5 @@ class Workspace:
         """The zone of each node that has a usable one."""
         return sensors.node_zones(self.tables)
 
-    def _stored(self, name: str, folder: str, keys: Sequence[str]) -> KeyedTable:
-        origin = self.tables[name] if name in self.tables else None
-        path = f"{self.state_folder}/{folder}"
-        return KeyedTable(self.spark, path, schemas.TABLES[name], keys, origin)
+    def _stored(self, name: str, *definition) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.state_folder}/{name}", *definition)

@@ -45,15 +45,18 @@ def check_all_readings(lines: DataFrame) -> DataFrame:
     return _check_readings(both.withColumns(strict | {"value": finite(F.col("value"))}))
 
 
-def check_low_cost(lines: DataFrame) -> DataFrame:
-    """The lines of the low-cost feed as readings. An epoch in milliseconds is invalid."""
-    parsed = feeds.parse(feeds.lines_of(lines, feeds.LOW_COST), feeds.LOW_COST)
+def check_low_cost(lines: DataFrame, *kept: str) -> DataFrame:
+    """The lines of the low-cost feed as readings, with the columns named in ``kept``.
+
+    An epoch in milliseconds is invalid.
+    """
+    parsed = feeds.parse(feeds.lines_of(lines, feeds.LOW_COST), feeds.LOW_COST, *kept)
     epoch = F.col("epoch")
     seconds = F.when(epoch.rlike(r"\A[0-9]{1,10}\z"), epoch.try_cast("bigint"))
     typed = with_columns_once(
         parsed, number=F.expr(finite_number_sql("value")), datetime=F.timestamp_seconds(seconds)
     ).withColumn("value", F.col("number"))
-    return _checked(typed, ["location", "value", "datetime"], F.lit(None))
+    return _checked(typed, ["location", "value", "datetime"], F.lit(None), *kept)
 
 
 def merge_repeats(readings: DataFrame) -> DataFrame:
@@ -168,9 +171,9 @@ def _check_readings(candidates: DataFrame) -> DataFrame:
     return _checked(candidates, [*SERIES, "value", "datetime"], F.col("defect"))
 
 
-def _checked(rows: DataFrame, required: list[str], defect: Column) -> DataFrame:
+def _checked(rows: DataFrame, required: list[str], defect: Column, *kept: str) -> DataFrame:
     missing = (F.when(F.col(name).isNull(), f"bad_{name}") for name in required)
     judged = rows.withColumn("reason", F.coalesce(defect, *missing))
     failed = F.col("reason").isNotNull()
     evidence = (F.when(failed, F.col(name)).alias(name) for name in ("path", "line"))
-    return judged.select(*required, "reason", *evidence)
+    return judged.select(*required, "reason", *evidence, *kept)

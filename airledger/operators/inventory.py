@@ -65,15 +65,15 @@ def grant_report(objects: DataFrame) -> DataFrame:
 
 
 def dump_manifest(listing: DataFrame, bucket: str) -> DataFrame:
-    """The backup dumps in a bucket: ``path``, ``day``, when ``added`` and ``size`` in KiB."""
+    """The backup dumps in a bucket: ``path``, ``day``, when ``added`` and ``size`` in KiB.
+
+    A dump is a single object, or a folder of the numbered files that ``jobs.dumps`` writes.
+    """
+    dump = F.regexp_replace("key", keys.SHARE_PATTERN, "/")
     return (
         under(listing, bucket, keys.DUMP_PREFIX)
-        .select(
-            keys.object_uri(bucket, F.col("key")).alias("path"),
-            keys.dump_day(F.col("key")).alias("day"),
-            F.col("last_modified").alias("added"),
-            (F.col("size") / KIB).alias("size"),
-        )
+        .groupBy(keys.object_uri(bucket, dump).alias("path"), keys.dump_day(dump).alias("day"))
+        .agg(F.max("last_modified").alias("added"), (F.sum("size") / KIB).alias("size"))
         .where(F.col("day").isNotNull())
     )
 

@@ -116,14 +116,18 @@ def planned_moves(rows: DataFrame, bucket: str, extension: str) -> DataFrame:
 
 
 def check_candidates(
-    log: DataFrame, now: dt.datetime, day: dt.date | None = None, node: int | None = None
+    log: DataFrame,
+    now: dt.datetime,
+    day: dt.date | None = None,
+    node: int | None = None,
+    recheck: bool = False,
 ) -> DataFrame:
     """The published rows that have not failed nor been checked since yesterday's UTC midnight.
 
-    Naming a node includes its failed and recently checked rows too.
+    Naming a node, or asking to ``recheck``, includes the failed and recently checked rows too.
     """
     rows = narrowed(log, day, node).where(is_published() & F.col("key").isNotNull())
-    if node is not None:
+    if recheck or node is not None:
         return rows
     yesterday = F.date_sub(times.utc_date(times.instant(now)), 1)
     due = _null_or_before("checked_on", times.day_start(yesterday, F.lit("UTC")))

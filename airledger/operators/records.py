@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import offsets, times
+from airledger.operators import pruning
 from airledger.operators.columns import with_columns_once
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import broadcast_if_small, measured
 from airledger.schemas import LOCATION_DAY
+from airledger.session import checkpoint
 
-# What ``record_columns`` needs of a sensor, beyond its node and zone.
+# What it takes to place a sensor's readings, and what ``record_columns`` needs beyond that.
+_PLACEMENT = ("sensors_id", "sensor_nodes_id", "tz", "zone_key")
 RECORD_DETAILS = ("location", "measurand", "units", "ismobile", "lat", "lon")
 
 # No zone has ever been this far from UTC.
@@ -79,20 +82,35 @@ def select_days(
 ) -> Selection:
     """The readings of the location-days listed in ``days``, or of all.
 
-    Only the listed span of time is scanned. The list travels with the sensors, as a bit per day, so
-    that the readings are joined just once however long it is.
+    A list may bring each day's rough ``count``. If not, its readings are fetched right away, so
+    that counting and using them takes one scan.
     """
-    details, is_listed = RECORD_DETAILS, F.lit(True)
-    if days is not None:
-        first, last = days.agg(F.min("day"), F.max("day")).first()
-        readings = readings.where(_may_fall_in(first, last)) if first else readings.limit(0)
-        sensors = sensors.join(_listed_days_per_node(days), "sensor_nodes_id")
-        details = (*details, "listed_days")
-        is_listed = F.expr(f"listed_days[{_DAY_BLOCK}] & {_DAY_BIT} <> 0")
-    lookup = _lookup(sensors, details)
-    return Selection(
-        _place(readings, lookup).where(is_listed), _rough_day_sizes(readings, lookup, is_listed)
-    )
+    if days is None:
+        lookup = _lookup(sensors, RECORD_DETAILS)
+        return Selection(_place(readings, lookup), _rough_day_sizes(readings, lookup))
+    listed = sensors.join(_listed_days_per_node(days), "sensor_nodes_id")
+    lookup = checkpoint(_lookup_columns(listed, [*RECORD_DETAILS, "listed_days"]))
+    placed = _listed_readings(readings, lookup, days)
+    if "count" in days.columns:
+        sizes = days.select(*LOCATION_DAY, "count")
+    else:
+        placed = checkpoint(placed)
+        sizes = placed.groupBy(LOCATION_DAY).count()
+    details = measured(lookup.drop(*_PLACEMENT[1:], "listed_days"))
+    return Selection(placed.join(details, "sensors_id"), sizes)
+
+
+def _listed_readings(readings: DataFrame, lookup: DataFrame, days: DataFrame) -> DataFrame:
+    """The placed readings of ``days``. The scan skips other times and other sensors.
+
+    The list travels in the sensors' ``lookup`` as a bit per day, so that the readings are joined
+    just once however long it is. That join needs none of the sensors' texts, so its side is small.
+    """
+    spans = pruning.day_spans(days, F.col("day"))
+    in_time = pruning.during(F.col("datetime"), spans, WIDEST_OFFSET)
+    scanned = readings.where(in_time & pruning.among("sensors_id", lookup))
+    placed = _place(scanned, measured(lookup.select(*_PLACEMENT, "listed_days")))
+    return placed.where(f"listed_days[{_DAY_BLOCK}] & {_DAY_BIT} <> 0").drop("listed_days")
 
 
 def export_view(
@@ -103,7 +121,9 @@ def export_view(
     if node is not None:
         sensors = sensors.where(F.col("sensor_nodes_id") == node)
     details = sorted({*RECORD_DETAILS, *extras})
-    placed = place(readings.where(_may_fall_in(day, day)), sensors, details)
+    number = (day - dt.date(1970, 1, 1)).days
+    in_time = pruning.during(F.col("datetime"), [(number, number)], WIDEST_OFFSET)
+    placed = place(readings.where(in_time), sensors, details)
     return placed.where(F.col("day") == day).select(*record_columns(), *extras)
 
 
@@ -125,23 +145,26 @@ def _listed_days_per_node(days: DataFrame) -> DataFrame:
 
 
 def _lookup(sensors: DataFrame, details: Sequence[str]) -> DataFrame:
-    zone_key = F.xxhash64("tz").alias("zone_key")
-    narrow = sensors.select("sensors_id", "sensor_nodes_id", "tz", zone_key, *details)
-    return broadcast_if_small(narrow.withColumnsRenamed({"lat": "node_lat", "lon": "node_lon"}))
+    return broadcast_if_small(_lookup_columns(sensors, details))
+
+
+def _lookup_columns(sensors: DataFrame, details: Sequence[str]) -> DataFrame:
+    narrow = sensors.withColumn("zone_key", F.xxhash64("tz")).select(*_PLACEMENT, *details)
+    return narrow.withColumnsRenamed({"lat": "node_lat", "lon": "node_lon"})
 
 
 def _place(readings: DataFrame, lookup: DataFrame) -> DataFrame:
-    moment, zone, today = F.col("datetime"), F.col("tz"), dt.date.today()
-    samples = offsets.sampled_offsets(zone, today).alias("samples")
+    moment, zone = F.col("datetime"), F.col("tz")
+    samples = offsets.sampled_offsets(zone).alias("samples")
     zones = lookup.select("zone_key", "tz").distinct().select("zone_key", samples)
-    # There are about 600 IANA names, and each one's samples take 4 KiB.
+    # There are about 600 IANA names, and each one's samples take 11 KiB.
     joined = readings.join(lookup, "sensors_id").join(F.broadcast(zones), "zone_key")
-    steady = offsets.steady_offset(F.col("samples"), today, moment)
+    steady = offsets.steady_offset(F.col("samples"), moment)
     located = joined.withColumn("steady_offset", steady).drop("zone_key", "samples")
     return with_columns_once(located, day=times.local_day(moment, zone, F.col("steady_offset")))
 
 
-def _rough_day_sizes(readings: DataFrame, lookup: DataFrame, is_listed: Column) -> DataFrame:
+def _rough_day_sizes(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     """The mean count of the three UTC days that a local day can overlap.
 
     Unlike exact counts, these are taken before the join, so no reading is shuffled or converted.
@@ -152,15 +175,6 @@ def _rough_day_sizes(readings: DataFrame, lookup: DataFrame, is_listed: Column)
         per_sensor.count()
         .join(lookup, "sensors_id")
         .withColumn("day", overlapped)
-        .where(is_listed)
         .groupBy(LOCATION_DAY)
         .agg(F.ceil(F.sum("count") / 3).alias("count"))
     )
-
-
-def _may_fall_in(first: dt.date, last: dt.date) -> Column:
-    """Literal bounds around a span of local days; a derived day cannot reach the scan."""
-    epoch = dt.date(1970, 1, 1)
-    start = (first - epoch).days * times.DAY - WIDEST_OFFSET
-    end = ((last - epoch).days + 1) * times.DAY + WIDEST_OFFSET
-    return F.col("datetime").between(*(F.timestamp_micros(F.lit(edge)) for edge in (start, end)))

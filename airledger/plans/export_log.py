@@ -154,7 +154,8 @@ def export_lag_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_apply_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after merging in the workers' successes and failures, in order."""
     workspace = sandbox(spark, data_dir)
-    log = export.record_attempts(workspace, workspace.tables["export_attempts"])
+    export.record_attempts(workspace, workspace.tables["export_attempts"])
+    log = workspace.log.read()
     names = F.sort_array(F.array_distinct(F.json_object_keys("metadata")))
     listed = F.when(F.col("noted").isNull(), "").otherwise(F.array_join(names, ","))
     return with_columns_once(log, noted=metadata.members("metadata", "msec", "message")).select(

@@ -100,3 +100,22 @@ SELECT sensor_nodes_id AS location_id, year(day)::INTEGER AS year, month(day)::I
     {VALUE_STATS}
 FROM placed GROUP BY ALL
 """
+
+DUMP_LOCATION_METADATA = """
+WITH equipment AS (
+    SELECT sensor_nodes_id,
+        list({sensors_id: sensors_id, parameter: measurand, units: units} ORDER BY sensors_id)
+            AS sensors
+    FROM sensors JOIN measurands USING (measurands_id) JOIN sensor_systems USING (sensor_systems_id)
+    GROUP BY ALL
+),
+published AS (
+    SELECT sensor_nodes_id, count(*) AS total, min(day) AS first_day, max(day) AS last_day
+    FROM export_logs WHERE exported_on IS NOT NULL AND records > 0 GROUP BY ALL
+)
+SELECT sensor_nodes_id AS location_id, site_name, country, provider, ismobile, geom.y AS lat,
+    geom.x AS lon, tzid AS tz, coalesce(sensors, []) AS sensors,
+    coalesce(total, 0) AS published_days, first_day, last_day
+FROM sensor_nodes LEFT JOIN timezones ON gid = timezones_id
+LEFT JOIN equipment USING (sensor_nodes_id) LEFT JOIN published USING (sensor_nodes_id)
+"""

@@ -1,9 +1,13 @@
 """Queries on the lines of the older feeds."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.jobs import feed_loads
-from airledger.operators import feed_readings
+from airledger.jobs import feed_loads, ingest
+from airledger.operators import feed_readings, records
+from airledger.plans.sandbox import AS_OF, sandbox
+from airledger.schemas import LOCATION_DAY, SENSOR_INSTANT
 from airledger.session import checkpoint, new_folder
 from airledger.sinks.reports import write_csv_report, write_table
 from airledger.sources import feeds
@@ -30,6 +34,15 @@ def lcs_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_readings.hourly_by_location(feed_readings.valid(checked))
 
 
+def ingest_lcs_feed(spark: SparkSession, data_dir: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """Load the low-cost feed's new readings, and show each with the log row that it made due."""
+    workspace = sandbox(spark, data_dir, now)
+    added = ingest.ingest_low_cost(workspace, workspace.tables["feed_lines"]).drop("lat", "lon")
+    marked = records.place(added, workspace.sensors).join(workspace.log.read(), LOCATION_DAY)
+    days = marked.select(*SENSOR_INSTANT, *LOCATION_DAY, "modified_on")
+    return added.join(days, SENSOR_INSTANT, "left")
+
+
 def legacy_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and show each location's range of values in the legacy feed."""
     return _reported(feed_readings.legacy_location_stats(_legacy(spark, data_dir)))
@@ -41,7 +54,7 @@ def legacy_preview(spark: SparkSession, data_dir: str, rows: int = 100) -> DataF
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).for_parsing("feed_lines")
+    return Tables(spark, data_dir)["feed_lines"]
 
 
 def _legacy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries in ``older_feeds`` return, in DuckDB's SQL."""
 
-from airledger.plans.shared_sql import HOUR_END, VALUE_STATS
+from airledger.plans.shared_sql import HOUR_END, NOW, VALUE_STATS, ZONES
 
 NOT_BLANK = r"regexp_matches(line, '\S')"
 
@@ -130,6 +130,33 @@ FROM (
 WHERE location IS NOT NULL AND value IS NOT NULL GROUP BY ALL
 """
 
+INGEST_LCS_FEED = f"""
+WITH {ZONES},
+sources AS (
+    SELECT source_id, min(sensors_id) AS sensors_id
+    FROM sensors WHERE source_id <> '' GROUP BY ALL HAVING count(*) = 1
+),
+accepted AS (
+    SELECT sensors_id, to_timestamp(try_cast(f[3] AS BIGINT)) AS datetime,
+        last({finite_number("f[2]")} ORDER BY path, line_no) AS value, {NOW} AS added_on
+    FROM (SELECT *, string_split(line, ',') AS f FROM feed_lines WHERE starts_with(path, 'lcs/'))
+    JOIN sources ON source_id = f[1]
+    WHERE regexp_full_match(f[3], '[0-9]{{1,10}}') AND {finite_number("f[2]")} IS NOT NULL
+    GROUP BY 1, 2
+),
+places AS (
+    SELECT sensors_id, sensor_nodes_id, tz FROM sensors JOIN measurands USING (measurands_id)
+    JOIN sensor_systems USING (sensor_systems_id) JOIN zones USING (sensor_nodes_id)
+),
+added AS (
+    SELECT * EXCLUDE (tz), timezone(tz, datetime - INTERVAL 1 MICROSECOND)::DATE AS day
+    FROM accepted ANTI JOIN measurements USING (sensors_id, datetime)
+    LEFT JOIN places USING (sensors_id)
+)
+SELECT added.*, CASE WHEN day IS NOT NULL THEN greatest(modified_on, {NOW}) END AS modified_on
+FROM added LEFT JOIN export_logs USING (sensor_nodes_id, day)
+"""
+
 LEGACY_LOCATION_STATS = f"""
 WITH {LEGACY}
 SELECT location, min(value) AS min_value, max(value) AS max_value, count(value) AS count_value,

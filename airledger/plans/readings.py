@@ -12,6 +12,7 @@ from airledger.plans.sandbox import AS_OF, FOCUS_DAY
 from airledger.session import new_folder
 from airledger.sinks.reports import write_table
 from airledger.sources.tables import Tables
+from airledger.store import Store
 
 LAST_REFRESH = dt.datetime(2023, 11, 6, tzinfo=dt.UTC)
 
@@ -100,6 +101,6 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_utc_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up every UTC day of raw readings and read the dumps back."""
-    root = new_folder(spark, "dumps")
-    dumps.dump_readings(Tables(spark, data_dir)["measurements"], root)
-    return dumps.read_dumps(spark, root)
+    store = Store(new_folder(spark, "dumps"))
+    dumps.dump_readings(Tables(spark, data_dir)["measurements"], store)
+    return dumps.read_dumps(spark, store)

@@ -33,7 +33,8 @@ def audit_archive(
 
     The ``selection`` is an optional ``day``, ``node`` and ``limit``.
     """
-    return maintenance.audit(sandbox(spark, data_dir, now), **selection)
+    checked = maintenance.audit(sandbox(spark, data_dir, now), **selection)
+    return checked.drop("grants_found", "listed_public", "is_public")
 
 
 def audit_prefix_grants(

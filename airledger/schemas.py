@@ -3,6 +3,9 @@
 # The key of the export log and of every work list: a node and a date in the node's own zone.
 LOCATION_DAY = ["sensor_nodes_id", "day"]
 
+# What identifies a reading, unless a sensor repeats itself.
+SENSOR_INSTANT = ["sensors_id", "datetime"]
+
 # The key of an object listing.
 OBJECT = ["bucket", "key"]
 

@@ -1,10 +1,8 @@
 """Spark session defaults, and the shared folder that holds intermediate results."""
 
-import contextlib
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,15 +56,10 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextlib.contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)
+def runs_on_cluster(spark: SparkSession | None = None) -> bool:
+    """Whether a session, by default the active one, has executors beyond its own process."""
+    spark = spark or SparkSession.getActiveSession()
+    return spark is not None and spark.sparkContext.master.partition("[")[0] != "local"
 
 
 def cores(spark: SparkSession) -> int:
@@ -95,7 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
         if in_use is None or urlparse(named).path.rstrip("/") not in in_use:
             context.setCheckpointDir(named)
     elif in_use is None:
-        if context.master.partition("[")[0] != "local":
+        if runs_on_cluster(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="airledger-"))
     return context.getCheckpointDir()

@@ -2,14 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from airledger.folders import Folder, marked_writer
+from airledger.functions import times
+from airledger.operators import pruning
 from airledger.session import no_rows
 
 # Past this many change sets, the next update first folds them into one. Once they reach this
@@ -18,6 +20,7 @@ MAX_CHANGE_SETS = 16
 MAX_CHANGED_SHARE = 0.25
 
 _VERSION_NAME = re.compile(r"(\d{10})-(snapshot|folded|changes)-([\w.-]+)")
+_MONTH = "stored_month"
 
 
 class _Version(NamedTuple):
@@ -29,6 +32,11 @@ class _Version(NamedTuple):
     def name(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.label}"
 
+    @property
+    def path(self) -> str:
+        """Versions lie in folders of a hundred, so finding the newest lists only a few."""
+        return f"{self.name[:6]}/{self.name[6:8]}/{self.name}"
+
 
 class KeyedTable:
     """A snapshot folder, followed by folders that hold only the rows changed since.
@@ -37,8 +45,9 @@ class KeyedTable:
     only ever added, and count once they are complete, so a writer that stops leaves the table as
     it was and a DataFrame from ``read`` never changes. Key columns are never null.
 
-    Until its first write the table holds the rows of ``origin``, or none. Snapshots are sorted by
-    the key column ``time_key``, if given, so that a filter on it skips the older pages.
+    Until its first write the table holds the rows of ``origin``, or none. If the key column
+    ``time_key`` is given, snapshots are partitioned by its month and sorted by it, so that reading
+    some keys skips the files and pages of all other days.
 
     One job writes at a time. A write fails if another one has finished since the last ``read``.
     """
@@ -74,17 +83,24 @@ class KeyedTable:
         if not live:
             initial = no_rows(self.spark, self.schema) if self.origin is None else self.origin
             return _matching(initial, only).select(self.schema.names)
-        if len(live) == 1 or live[0].kind != "snapshot":
-            return self._kept(self._newest(live, only))
+        in_time, in_months = self._time_filters(only)
+        if live[0].kind != "snapshot":
+            return self._kept(self._newest(live, only, in_time))
         snapshot, *changes = live
-        untouched = self._newest([snapshot], only).join(self._scan(changes), self.keys, "left_anti")
-        return self._kept(untouched).union(self._kept(self._newest(changes, only)))
+        rows = _matching(self._scan([snapshot]).where(in_time & in_months), only)
+        if not changes:
+            return self._kept(rows)
+        untouched = rows.join(self._scan(changes).where(in_time), self.keys, "left_anti")
+        return self._kept(untouched).union(self._kept(self._newest(changes, only, in_time)))
+
+    def last_written(self) -> DataFrame | None:
+        """The rows of the latest write, or ``None`` before the first."""
+        live = self._live_versions()
+        return self._kept(self._scan(live[-1:])) if live else None
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        rows = rows.select(self.schema.names)
-        in_order = rows.sortWithinPartitions(self.time_key) if self.time_key else rows
-        return self._write(in_order, "snapshot", label)
+        return self._write(rows.select(self.schema.names), "snapshot", label)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
@@ -106,8 +122,8 @@ class KeyedTable:
 
     def labelled(self, label: str) -> DataFrame | None:
         """The rows that the update with this label stored, or ``None`` if it never finished."""
-        for version in self._versions():
-            if version.label == label and (self.folder / version.name).is_complete():
+        for version in _versions_in(self._label_folder(label)):
+            if (self.folder / version.path).is_complete():
                 return self._kept(self._scan([version]))
         return None
 
@@ -118,32 +134,56 @@ class KeyedTable:
             self.replace(self.origin)
         if len(live) <= MAX_CHANGE_SETS:
             return
-        oldest, *later = ((self.folder / version.name).size() for version in live)
+        oldest, *later = ((self.folder / version.path).size() for version in live)
         if live[0].kind == "snapshot" and sum(later) < MAX_CHANGED_SHARE * oldest:
-            self._write(self._newest(live[1:]), "folded")
+            self._write(self._newest(live[1:], None, F.lit(True)), "folded")
         else:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> DataFrame:
         self._unchanged_versions()
-        number = max((version.number for version in self._versions()), default=0) + 1
+        number = next((version.number for version in _versions_in(self.folder)), 0) + 1
         version = _Version(number, kind, label or uuid.uuid4().hex)
-        if not _VERSION_NAME.fullmatch(version.name):
-            raise ValueError(f"a label holds only letters, digits and '_.-', unlike {label!r}")
-        marked_writer(rows).parquet(f"{self.folder.uri}/{version.name}")
+        if label is not None:
+            (self._label_folder(label) / version.name).create()
+        partitions = [_MONTH] if self._is_partitioned(version) else []
+        if partitions:
+            dated = rows.withColumn(_MONTH, F.trunc(self._day(), "month"))
+            rows = dated.sortWithinPartitions(_MONTH, self.time_key)
+        marked_writer(rows).partitionBy(partitions).parquet(f"{self.folder.uri}/{version.path}")
         self._last_seen = [version]
         return self._kept(self._scan([version]))
 
-    def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        return [_Version(int(match[1]), match[2], match[3]) for match in matches]
+    def _label_folder(self, label: str) -> Folder:
+        """Where the versions that were begun with a label are noted."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label holds only letters, digits and '_.-', unlike {label!r}")
+        return self.folder / f"labels/{label}.versions"
+
+    def _is_partitioned(self, version: _Version) -> bool:
+        return version.kind == "snapshot" and self.time_key is not None
+
+    def _day(self) -> Column:
+        moment = F.col(self.time_key)
+        return moment if self._is_keyed_by_date() else times.utc_date(moment)
+
+    def _is_keyed_by_date(self) -> bool:
+        return self.schema[self.time_key].dataType == DateType()
+
+    def _time_filters(self, only: DataFrame | None) -> tuple[Column, Column]:
+        """Filters on the time key and on the month that let every row of ``only`` through."""
+        if only is None or self.time_key not in only.columns:
+            return F.lit(True), F.lit(True)
+        spans = pruning.day_spans(only, self._day())
+        within = pruning.on_days if self._is_keyed_by_date() else pruning.during
+        return within(F.col(self.time_key), spans), pruning.in_months(F.col(_MONTH), spans)
 
     def _live_versions(self) -> list[_Version]:
         """The last complete snapshot, if any, and the complete change sets that still matter."""
         live = []
-        for version in reversed(self._versions()):
+        for version in _versions_in(self.folder):
             is_folded_in = live and live[0].kind == "folded" and version.kind != "snapshot"
-            if not is_folded_in and (self.folder / version.name).is_complete():
+            if not is_folded_in and (self.folder / version.path).is_complete():
                 live.insert(0, version)
                 if version.kind == "snapshot":
                     break
@@ -156,12 +196,17 @@ class KeyedTable:
         return live
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema]).add("_removed", "boolean"))
-        return reader.parquet(*(f"{self.folder.uri}/{version.name}" for version in versions))
-
-    def _newest(self, versions: Sequence[_Version], only: DataFrame | None = None) -> DataFrame:
-        """Each key's row, or its removal, from the last of the versions that has it."""
-        rows = self._scan(versions)
+        schema = StructType([*self.schema]).add("_removed", "boolean")
+        if self._is_partitioned(versions[0]):
+            schema.add(_MONTH, "date")
+        paths = (f"{self.folder.uri}/{version.path}" for version in versions)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _newest(
+        self, versions: Sequence[_Version], only: DataFrame | None, in_time: Column
+    ) -> DataFrame:
+        """Each key's row, or its removal, from the last of the change sets that has it."""
+        rows = self._scan(versions).where(in_time)
         if len(versions) == 1:
             return _matching(rows, only)
         number = F.expr("bigint(left(substring_index(_metadata.file_path, '/', -2), 10))")
@@ -173,5 +218,14 @@ class KeyedTable:
         return rows.where("_removed IS NULL").select(self.schema.names)
 
 
+def _versions_in(folder: Folder) -> Iterator[_Version]:
+    """The versions below a folder, newest first. A subfolder is listed only when it is reached."""
+    for name in reversed(folder.names()):
+        if name.isdigit():
+            yield from _versions_in(folder / name)
+        elif match := _VERSION_NAME.fullmatch(name):
+            yield _Version(int(match[1]), match[2], match[3])
+
+
 def _matching(rows: DataFrame, only: DataFrame | None) -> DataFrame:
     return rows if only is None else rows.join(only, only.columns, "left_semi")

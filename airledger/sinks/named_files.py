@@ -1,5 +1,6 @@
 """Write exactly one file with a chosen name for each group of rows."""
 
+import functools
 import itertools
 import time
 import uuid
@@ -9,21 +10,21 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger.formats import FileFormat, file_format
-from airledger.functions.numbers import ceil_div
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import measured
 from airledger.session import checkpoint, rows_per_task, tasks_for
 from airledger.settings import Archive
 from airledger.store import INCOMING, Bucket
 from airledger.tasks import describe, map_rows, spread, to_batches
 
-# Parts are kept well below a task's load, so that it matters little if a task gets several.
-_PARTS_PER_TASK = 8
+# A group is cut into parts well below a task's load, so it matters little if a task gets several.
+GROUPS_PER_TASK = 8
 
 # Creating a file costs about as much as writing this many rows.
 _ROWS_PER_FILE = 100
@@ -38,99 +39,85 @@ def write_named_files(
     key_of: Callable[..., str],
     columns: Sequence[Column],
     order_by: Sequence[str] = (),
+    encoder: FileFormat | None = None,
 ) -> DataFrame:
     """Write each group's ``columns`` to the key ``key_of(extension, *group)``, right away.
 
     ``sizes`` has the columns that make a group, which must not be null, and a rough ``count`` of
     its rows. It only guides how the work is split: the rows are shuffled once and streamed to the
-    files, and a large group is sorted, formatted and compressed in parts by many tasks, which are
-    joined afterwards. No group has to fit in memory.
+    files, and a large group is cut into ranges of ``order_by``, which many tasks format and
+    compress. Their bytes are joined afterwards, so a file's rows are in that order at any size,
+    and no group has to fit in memory. The ``encoder`` is by default that of the archive's format.
 
     Older files of the same name are replaced and no other file is touched. Returns one receipt
     per group, with its ``key``, ``records``, ``msec`` and ``error``. A file that cannot be
     written gets an error and does not stop the others.
     """
-    spark = rows.sparkSession
+    spark, load = rows.sparkSession, rows_per_task(rows.sparkSession)
     sizes, group_by = checkpoint(sizes), sizes.drop("count").columns
-    work, largest = sizes.agg(F.sum(F.col("count") + _ROWS_PER_FILE), F.max("count")).first()
-    tasks = tasks_for(spark, work or 0, rows_per_task(spark))
-    part_rows = max(1, rows_per_task(spark) // _PARTS_PER_TASK)
-    has_large_groups = (largest or 0) > part_rows
-
-    if has_large_groups:
-        parted = _spread_large_groups(rows, sizes, part_rows, group_by, order_by)
-    else:
-        parted = rows.withColumn("part", F.lit(0))
-    group_columns = [F.col(name).alias(f"group_{name}") for name in (*group_by, "part")]
-    arranged = _arrange(parted, tasks, group_by, order_by).select(*group_columns, *columns)
-
-    writer = _Writer(
-        archive=archive,
-        encoder=file_format(archive.file_format),
-        key_of=key_of,
-        schema=to_arrow_schema(rows.select(*columns).schema.toNullable()),
-        parts_folder=f"{INCOMING}/{uuid.uuid4().hex}",
-    )
+    is_large = F.col("count") > load // GROUPS_PER_TASK
+    small_work, large_work = sizes.agg(
+        F.sum(F.when(~is_large, F.col("count") + _ROWS_PER_FILE)),
+        F.sum(F.when(is_large, F.col("count"))),
+    ).first()
+
+    schema = to_arrow_schema(rows.select(*columns).schema.toNullable())
+    writer = _Writer(archive, encoder or file_format(archive.file_format), key_of, schema)
     receipt = StructType([*rows.select(*group_by).schema, *StructType.fromDDL(_RECEIPT)])
-    written = _write_groups(arranged, writer, receipt)
-    finished = written.where(F.col("part_key").isNull()).drop("part_key")
-    return finished.union(_join_parts(written, writer, receipt)) if has_large_groups else finished
+    sent = [*(F.col(name).alias(f"group_{name}") for name in group_by), *columns]
+
+    def write_whole(some: DataFrame) -> DataFrame:
+        arranged = _arrange(some, tasks_for(spark, small_work or 0, load), group_by, order_by)
+        return _run(writer.write_files, arranged.select(sent), receipt)
+
+    if not large_work:
+        return write_whole(rows)
+    large = measured(sizes.where(is_large).select(group_by))
+    tasks = tasks_for(spark, large_work, load)
+    ranges = _in_ranges(rows.join(large, group_by, "semi"), tasks, [*group_by, *order_by])
+    joined = _write_in_parts(writer, ranges.select(sent), receipt)
+    return write_whole(rows.join(large, group_by, "anti")).union(joined)
 
 
 def _arrange(
-    parted: DataFrame, tasks: int, group_by: Sequence[str], order_by: Sequence[str]
+    rows: DataFrame, tasks: int, group_by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Give each task whole files or parts, in order, followed by one row of nulls.
+    """Give each task whole files, in order, followed by one row of nulls.
 
     When a task is killed, its Python worker just sees the input end. Without that closing row it
     would take its last file for complete, and could publish it over another attempt's good one.
     """
-    piece = [*group_by, "part"]
-    closing_rows = parted.sparkSession.range(tasks, numPartitions=1).toDF("task")
+    closing_rows = rows.sparkSession.range(tasks, numPartitions=1).toDF("task")
     return (
-        parted.withColumn("task", F.pmod(F.xxhash64(*piece), F.lit(tasks)))
+        rows.withColumn("task", F.pmod(F.xxhash64(*group_by), F.lit(tasks)))
         .unionByName(closing_rows, allowMissingColumns=True)
         .repartitionById(tasks, F.col("task").cast("int"))
-        .sortWithinPartitions(*map(F.asc_nulls_last, piece), *order_by)
+        .sortWithinPartitions(*map(F.asc_nulls_last, group_by), *order_by)
     )
 
 
-def _write_groups(arranged: DataFrame, writer: "_Writer", receipt: StructType) -> DataFrame:
-    """A receipt per file or part; that of a part also has its ``part_key``."""
-    schema = StructType([*receipt]).add("part_key", "string")
-    arrow_schema = to_arrow_schema(schema)
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return to_batches(writer.write_groups(batches), arrow_schema)
+def _in_ranges(rows: DataFrame, tasks: int, order: Sequence[str]) -> DataFrame:
+    """Sort the rows across tasks. Their input partition spreads even identical ones."""
+    # The ranges come from a sample, for which the rows would otherwise be computed once more.
+    kept = checkpoint(rows.withColumn("origin", F.spark_partition_id()))
+    return kept.repartitionByRange(tasks, *order, "origin").sortWithinPartitions(*order)
 
-    return checkpoint(arranged.mapInArrow(write, schema))
 
-
-def _join_parts(written: DataFrame, writer: "_Writer", receipt: StructType) -> DataFrame:
-    """Join each large group's parts into its file. Only their names are gathered here."""
-    part = ["part_key", "records", "msec", "error"]
-    files = written.where(F.col("part_key").isNotNull()).groupBy(written.drop(*part).columns)
-    part_lists = files.agg(F.sort_array(F.collect_list(F.struct(*part))).alias("parts"))
-    joined = checkpoint(map_rows(spread(part_lists, ["key"], 1), writer.join_parts, receipt))
-    writer.remove_parts()
+def _write_in_parts(writer: "_Writer", ranges: DataFrame, receipt: StructType) -> DataFrame:
+    """Let each task write its part of each group, then join them. Only names are gathered."""
+    drafts, part = uuid.uuid4().hex, ["part_key", "records", "msec", "error"]
+    write = functools.partial(writer.write_parts, f"{INCOMING}/{drafts}")
+    parts = _run(write, ranges, StructType([*receipt]).add("part_key", "string"))
+    listed = F.sort_array(F.collect_list(F.struct(*part))).alias("parts")
+    files = parts.groupBy(parts.drop(*part).columns).agg(listed)
+    joined = checkpoint(map_rows(spread(files, ["key"], 1), writer.join_parts, receipt))
+    writer.archive.open().discard_drafts(drafts)
     return joined
 
 
-def _spread_large_groups(
-    rows: DataFrame,
-    sizes: DataFrame,
-    part_rows: int,
-    group_by: Sequence[str],
-    order_by: Sequence[str],
-) -> DataFrame:
-    """Add ``part``: 0 in a group that one task writes whole, else a number from 1."""
-    large = sizes.where(F.col("count") > part_rows).select(
-        *group_by, ceil_div(F.col("count"), part_rows).alias("parts")
-    )
-    # The input partition spreads even identical rows, and is the same when a task runs again.
-    salt = F.xxhash64(F.spark_partition_id(), *order_by)
-    part = F.zeroifnull(F.pmod(salt, F.col("parts")) + 1)
-    return rows.join(broadcast_if_small(large), list(group_by), "left").withColumn("part", part)
+def _run(write: Callable, rows: DataFrame, receipt: StructType) -> DataFrame:
+    schema = to_arrow_schema(receipt)
+    return checkpoint(rows.mapInArrow(lambda batches: to_batches(write(batches), schema), receipt))
 
 
 @dataclass(frozen=True)
@@ -141,20 +128,18 @@ class _Writer:
     encoder: FileFormat
     key_of: Callable[..., str]
     schema: pa.Schema
-    parts_folder: str
 
-    def write_groups(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def write_files(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         bucket = self.archive.open()
-        for (*group, part), slices in itertools.groupby(self._slices(batches), itemgetter(0)):
-            started = time.monotonic()
-            key = self.key_of(self.encoder.extension, *group)
-            part_key = f"{self.parts_folder}/{key}.{part:06d}" if part else None
-            records, error = None, None
-            try:
-                records = self._write(bucket, key, part_key, (piece for _, piece in slices))
-            except OSError as failure:
-                error = describe(failure)
-            yield *group, key, records, _msec_since(started), error, part_key
+        for group, key, pieces in self._groups(_until_closing_row(batches)):
+            yield *group, key, *self._write(bucket, key, pieces, whole=True)
+
+    def write_parts(self, folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each attempt has its own names, so one that is cut short cannot spoil another's part."""
+        bucket, task = self.archive.open(), TaskContext.get()
+        for number, (group, key, pieces) in enumerate(self._groups(batches)):
+            part_key = f"{folder}/{task.partitionId():09d}-{task.taskAttemptId()}-{number}"
+            yield *group, key, *self._write(bucket, part_key, pieces, whole=False), part_key
 
     def join_parts(self, files: Iterable[tuple]) -> Iterator[tuple]:
         bucket = self.archive.open()
@@ -164,23 +149,21 @@ class _Writer:
             if error is None:
                 try:
                     with bucket.create(key, self.archive.public) as out:
-                        opened = (bucket.open(part["part_key"]) for part in parts)
-                        self.encoder.join(out, self.schema, opened)
+                        contents = (bucket.read(part["part_key"]) for part in parts)
+                        self.encoder.join(out, self.schema, contents)
                 except OSError as failure:
                     error = describe(failure)
             records = None if error else sum(part["records"] for part in parts)
             msec = sum(part["msec"] for part in parts) + _msec_since(started)
             yield *group, key, records, msec, error
 
-    def remove_parts(self) -> None:
-        """Remove the uniquely named folder that this very call made for its parts."""
-        bucket = self.archive.open()
-        if any(bucket.children(self.parts_folder)):
-            bucket.filesystem.delete_dir(bucket.path(self.parts_folder))
+    def _groups(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, str, Iterator]]:
+        for group, slices in itertools.groupby(self._slices(batches), itemgetter(0)):
+            yield group, self.key_of(self.encoder.extension, *group), map(itemgetter(1), slices)
 
     def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         """Cut each prepared batch where the group changes. A group may go on in the next one."""
-        for batch in filter(len, _until_closing_row(batches)):
+        for batch in filter(len, batches):
             width = batch.num_columns - len(self.schema)
             groups, content = batch.columns[:width], batch.columns[width:]
             prepared = self.encoder.prepare(pa.record_batch(content, schema=self.schema))
@@ -191,36 +174,28 @@ class _Writer:
             for label, start, end in zip(labels, starts, [*starts[1:], len(batch)]):
                 yield label, prepared.slice(start, end - start)
 
-    def _write(self, bucket: Bucket, key: str, part_key: str | None, pieces: Iterator) -> int:
-        """Write a whole file, or one part of it, and return the number of rows.
-
-        What lies within two batches is small enough to be sent in one piece.
-        """
-        whole = part_key is None
-        target, public = part_key or key, self.archive.public and whole
-        first_pieces = list(itertools.islice(pieces, 3))
-        records = 0
+    def _write(self, bucket: Bucket, key: str, pieces: Iterator, whole: bool) -> tuple:
+        """Write a whole file, or one part of it, and return its records, time and error."""
+        started, records, error = time.monotonic(), 0, None
 
         def counted():
             nonlocal records
-            for piece in itertools.chain(first_pieces, pieces):
+            for piece in pieces:
                 records += len(piece)
                 yield piece
 
-        if len(first_pieces) < 3:
-            content = pa.BufferOutputStream()
-            self.encoder.write(content, self.schema, counted(), whole)
-            bucket.put(target, content.getvalue(), public)
-        else:
-            with bucket.create(target, public) as out:
+        try:
+            with bucket.create(key, self.archive.public and whole) as out:
                 self.encoder.write(out, self.schema, counted(), whole)
-        return records
+        except OSError as failure:
+            records, error = None, describe(failure)
+        return records, _msec_since(started), error
 
 
 def _until_closing_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     closing_rows = 0
     for batch in batches:
-        closing_rows = batch["group_part"].null_count
+        closing_rows = batch[0].null_count
         yield batch.slice(0, len(batch) - closing_rows)
     if not closing_rows:
         raise EOFError("the task's input was cut short")
@@ -228,3 +203,11 @@ def _until_closing_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _msec_since(started: float) -> int:
     return int((time.monotonic() - started) * 1000)
+
+
+def require_all_written(receipts: DataFrame) -> DataFrame:
+    """Raise if any file failed. For callers that have no log to note failures in."""
+    failed = receipts.where(F.col("error").isNotNull()).agg(F.min(F.struct("key", "error")))
+    if first := failed.first()[0]:
+        raise OSError(f"could not write {first['key']}: {first['error']}")
+    return receipts

@@ -1,108 +1,109 @@
-"""Read the published files back as one table.
+"""Read the published files back as one table, with Spark's own file readers."""
 
-The archive is made of very many small files. Spark's readers would list them all in one process
-and then spend longer opening each than reading it, so here the executors both list and read them.
-To query the archive with SQL and partition pruning, register it through ``sources.catalog``.
-"""
-
-import io
-import itertools
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger import schemas
-from airledger.formats import file_format
+from airledger.folders import Folder
 from airledger.functions import keys
-from airledger.functions.numbers import MIB, floor_div
+from airledger.operators.ranking import running_sums
+from airledger.session import checkpoint, no_rows
 from airledger.settings import Archive
-from airledger.sources.listing import list_objects
-from airledger.tasks import map_rows, merge_small_batches, spread
 
-# A larger file is shared among several tasks, if its format allows that.
-BYTES_PER_SHARE = 64 * MIB
+# The folders that a file lies in.
+PARTITIONS = {"locationid": "bigint", "year": "int", "month": "int"}
 
+_LINE_END = "\r\n"
 
-def list_files(spark: SparkSession, archive: Archive, prefix: str | None = None) -> DataFrame:
-    """The listing of the data files below a key prefix, by default of all daily files."""
-    listed = list_objects(spark, archive.store, archive.bucket, prefix or archive.daily_prefix)
-    return listed.where(F.col("key").endswith(f".{archive.file_format}") & (F.col("size") > 0))
+# The published CSV dialect in the terms of Spark's reader.
+_PUBLISHED_CSV = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": _LINE_END,
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+    # The default of a million characters is allocated anew for each of the many small files.
+    "inputBufferSize": "16384",
+}
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+# No piece of a record that is cut inside quotes can look like this, with a quoted time in it.
+_WHOLE_RECORD = rf'\A-?\d++,-?\d++,{_QUOTED},"[-+0-9T:]++"(?:,(?:{_QUOTED}|[^",]++)){{5}}\z'
+
+
+def reader_settings(file_format: str) -> tuple[str, dict[str, str]]:
+    """The name and options of the Spark source that reads a published format."""
+    return ("parquet", {}) if file_format == "parquet" else ("csv", _PUBLISHED_CSV)
 
-def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
-    """Every record of the daily files, with its ``file_key``."""
-    return read_files(list_files(spark, archive), archive)
+
+def with_partitions(schema: str) -> str:
+    """A file's columns, followed by those of its folders."""
+    return ", ".join([schema, *(f"{name} {kind}" for name, kind in PARTITIONS.items())])
 
 
 def read_files(
-    files: DataFrame,
-    archive: Archive,
-    schema: str = schemas.RECORD,
-    bytes_per_share: int = BYTES_PER_SHARE,
+    spark: SparkSession, archive: Archive, prefix: str | None = None, schema: str = schemas.RECORD
 ) -> DataFrame:
-    """``file_key`` and some or all columns of the files in any listing of ``key`` and ``size``.
+    """``file_key``, the content and ``PARTITIONS`` of the files below a prefix, or the daily ones.
 
     CSV cannot tell empty text or NaN from null, so all three come back as null.
     """
-    decoder = file_format(archive.file_format)
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-
-    def read(work: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = archive.open()
-        for file in itertools.chain.from_iterable(batch.to_pylist() for batch in work):
-            key = pa.scalar(file["key"], pa.string())
-            with bucket.open(file["key"]) as source:
-                for batch in decoder.read(source, columns, file["share"], file["shares"]):
-                    yield batch.add_column(0, "file_key", pa.repeat(key, len(batch)))
-
-    shares = floor_div(F.col("size"), bytes_per_share) + 1 if decoder.splittable else F.lit(1)
-    share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
-    work = files.select("key", shares.alias("shares"), share)
-    return spread(work, ["key", "share"]).mapInArrow(
-        lambda batches: merge_small_batches(read(batches)), f"file_key string, {schema}"
-    )
+    source = reader_settings(archive.file_format)
+    return _scan(spark, archive, prefix, schema, *source).drop("block")
 
 
-def read_record_texts(spark: SparkSession, archive: Archive) -> DataFrame:
-    """``file_key`` and the exact text of each ``record`` of the plain CSV files, without CRLF."""
+def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
+    """Every record of the daily files, with its ``file_key``.
+
+    The ``location_id`` is that of the file's folder, so a filter on it opens no other file.
+    """
+    files = read_files(spark, archive)
+    return files.withColumn("location_id", F.col("locationid")).drop(*PARTITIONS)
 
-    def read(files: Iterator[tuple]) -> Iterator[tuple]:
-        bucket = archive.open()
-        for (key,) in files:
-            with io.BufferedReader(bucket.open(key)) as lines:
-                yield from ((key, text) for text in itertools.islice(_records(lines), 1, None))
 
-    files = spread(list_files(spark, archive).select("key"), ["key"])
-    return map_rows(files, read, "file_key string, record string")
+def read_record_texts(spark: SparkSession, archive: Archive) -> DataFrame:
+    """``file_key`` and the exact text of each ``record`` of the plain CSV files, without CRLF."""
+    header = ",".join(f'"{name}"' for name in StructType.fromDDL(schemas.RECORD).names)
+    lines = _scan(spark, archive, None, "record string", "text", {"lineSep": _LINE_END})
+    lines, is_whole = lines.where(F.col("record") != header), F.col("record").rlike(_WHOLE_RECORD)
+    place = F.struct("block", F.monotonically_increasing_id()).alias("place")
+    pieces = checkpoint(lines.where(~is_whole).select("file_key", place, "record"))
+    return lines.where(is_whole).select("file_key", "record").union(_rejoined(pieces))
 
 
 def count_published(spark: SparkSession, archive: Archive) -> DataFrame:
     """Per location-day, the ``files`` found in the archive and the ``file_records`` in them."""
-    decoder = file_format(archive.file_format)
-    one_column = pa.schema({"location_id": pa.int64()})
-
-    def count(files: Iterator[tuple]) -> Iterator[tuple]:
-        bucket = archive.open()
-        for (key,) in files:
-            with bucket.open(key) as source:
-                yield key, sum(map(len, decoder.read(source, one_column)))
-
-    files = spread(list_files(spark, archive).select("key"), ["key"])
-    counts = map_rows(files, count, "key string, records bigint")
-    return counts.groupBy(*keys.daily_key_parts(F.col("key"))).agg(
-        F.sum("records").alias("file_records"), F.count("*").alias("files")
+    counts = read_files(spark, archive).groupBy("file_key").count()
+    return counts.groupBy(*keys.daily_key_parts(F.col("file_key"))).agg(
+        F.sum("count").alias("file_records"), F.count("*").alias("files")
     )
 
 
-def _records(lines: Iterable[bytes]) -> Iterator[bytes]:
-    """Join lines until their quotes are balanced, as a quoted name may hold line breaks."""
-    record = b""
-    for line in lines:
-        record += line
-        if record.count(b'"') % 2 == 0:
-            yield record.removesuffix(b"\r\n")
-            record = b""
+def _scan(
+    spark: SparkSession,
+    archive: Archive,
+    prefix: str | None,
+    schema: str,
+    source: str,
+    options: dict[str, str],
+) -> DataFrame:
+    bucket = Folder(spark, archive.store.uri(archive.bucket))
+    folder = bucket / (prefix or archive.daily_prefix)
+    if not folder.exists():
+        return no_rows(spark, f"file_key string, {with_partitions(schema)}, block bigint")
+    reader = spark.read.options(**options, pathGlobFilter=f"*.{archive.file_format}")
+    rows = reader.load(folder.uri, source, with_partitions(schema))
+    block = F.col("_metadata.file_block_start").alias("block")
+    return rows.select(bucket.scanned_file().alias("file_key"), "*", block)
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Put together the records that hold a line end. One ends where its quotes are balanced."""
+    quotes, in_file = F.regexp_count("record", F.lit('"')), (["place"], ["file_key"])
+    counted = running_sums(pieces, {"quotes": quotes}, *in_file)
+    numbered = running_sums(counted, {"number": 1 - (F.col("quotes") - quotes) % 2}, *in_file)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "record")))["record"]
+    records = numbered.groupBy("file_key", "number").agg(F.array_join(in_order, _LINE_END))
+    return records.drop("number")

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import json_members as json
 from airledger.sinks.reports import write_table
-from airledger.sources.text_files import read_lines
-
-NOT_BLANK = r"line RLIKE r'(?U)\S'"
+from airledger.sources.text_files import NOT_BLANK, read_lines
 
 
 @dataclass(frozen=True)
@@ -125,13 +123,16 @@ def lines_of(lines: DataFrame, *feeds: Feed) -> DataFrame:
     return lines.where(" OR ".join(f"startswith(path, '{feed.folder}/')" for feed in feeds))
 
 
-def parse(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every non-blank line with ``path``, ``line``, ``readable`` and the feed's columns."""
-    rows = lines.select("path", "line").where(NOT_BLANK)
+def parse(lines: DataFrame, feed: Feed, *kept: str) -> DataFrame:
+    """Every non-blank line with ``path``, ``line``, ``readable`` and the feed's columns.
+
+    The columns named in ``kept`` are passed on too.
+    """
+    rows = lines.select("path", "line", *kept).where(NOT_BLANK)
     for step in feed.steps:
         rows = rows.selectExpr("*", *step)
     columns = (f"{value} AS `{name}`" for name, value in feed.columns.items())
-    return rows.selectExpr("path", "line", f"{feed.readable} AS readable", *columns)
+    return rows.selectExpr("path", "line", *kept, f"{feed.readable} AS readable", *columns)
 
 
 def records(lines: DataFrame, feed: Feed) -> DataFrame:

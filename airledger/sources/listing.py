@@ -55,14 +55,15 @@ def _walk(
     for (top,) in folders:
         waiting = collections.deque([top])
         while waiting and allowance > 0:
-            for key, info in bucket.children(waiting.popleft()):
+            for entry in bucket.children(waiting.popleft()):
                 allowance -= 1
-                if not key.startswith(prefix):
+                # A key that starts with a slash lies in a nameless folder, which is not followed.
+                if not (entry.key and entry.key.startswith(prefix)):
                     continue
-                if not info.is_file:
-                    waiting.append(key)
-                elif not _is_bookkeeping(info.base_name):
-                    yield key, info.size, info.mtime_ns // 1000, False
+                if entry.size is None:
+                    waiting.append(entry.key)
+                elif not _is_bookkeeping(posixpath.basename(entry.key)):
+                    yield *entry, False
         yield from ((folder, None, None, True) for folder in waiting)
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger import schemas
 from airledger.folders import Folder
-from airledger.functions.numbers import MIB
-from airledger.session import cores, tune
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -18,22 +16,13 @@ class Tables(Mapping[str, DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where a table is kept."""
         return f"{self.folder}/{name}.parquet"
 
-    def for_parsing(self, name: str) -> DataFrame:
-        """A table of text lines, spread over all cores if it is too small for the scan to do so.
-
-        Lines compress so well that a few megabytes, one task's share, take seconds to parse.
-        """
-        lines, tasks = self[name], cores(self.spark)
-        is_small = Folder(self.spark, self.path(name)).size() < tasks * 4 * MIB
-        return lines.repartition(tasks, *lines.drop("line").columns) if is_small else lines
-
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 

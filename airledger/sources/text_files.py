@@ -1,10 +1,18 @@
 """Read a tree of text files as lines that know their file."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.folders import Folder
 from airledger.session import no_rows
+from airledger.sources.listing import list_objects
+from airledger.store import Store
+
+logger = logging.getLogger(__name__)
+
+NOT_BLANK = r"line RLIKE r'(?U)\S'"
 
 
 def read_lines(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
@@ -16,5 +24,21 @@ def read_lines(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame
     folder = top / subfolder
     if not folder.exists():
         return no_rows(spark, "path string, line string")
+    report_hidden_files(folder)
     lines = spark.read.text(folder.uri, lineSep="\n", recursiveFileLookup=True)
     return lines.select(top.scanned_file().alias("path"), F.col("value").alias("line"))
+
+
+def report_hidden_files(folder: Folder) -> None:
+    """Warn of non-empty files that Spark skips because a name starts with ``_`` or a dot."""
+    parent, _, name = folder.absolute_uri().rpartition("/")
+    try:
+        store = Store(f"{parent}/")
+        store.bucket(name)
+    except (OSError, ValueError) as failure:
+        logger.warning("Cannot look for hidden files below %s: %s", folder.uri, failure)
+        return
+    hidden = list_objects(folder.spark, store, name).where("size > 0 AND key RLIKE '(^|/)[_.]'")
+    count, example = hidden.agg(F.count("*"), F.min("key")).first()
+    if count:
+        logger.warning("Skipping %d hidden files below %s, such as %s", count, folder.uri, example)

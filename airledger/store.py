@@ -1,11 +1,15 @@
 """Buckets of named objects, as tasks see them.
 
-Spark's own writers cannot choose a file's name or visibility, so the archive is written through
-PyArrow's file systems from inside tasks.
+Spark's own writers cannot choose a file's name or visibility, so the archive is written from inside
+tasks: to an object store through its own API, or to a folder. In both, an object is replaced whole
+or not at all, so a task can be lost or repeated.
 """
 
+import abc
 import contextlib
+import datetime as dt
 import functools
+import io
 import os
 import posixpath
 import shutil
@@ -13,36 +17,44 @@ import stat
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any, BinaryIO, NamedTuple
 from urllib.parse import urlparse
 
-import pyarrow as pa
 from pyarrow import fs as arrow_fs
 
+from airledger.functions.grants import EVERYONE_READS, OWNER_CONTROLS, Grant, lets_everyone_read
+from airledger.functions.numbers import MIB
+from airledger.session import runs_on_cluster
+
 # Unfinished files wait in folders of this name, away from all published keys.
 INCOMING = "_incoming"
 
-_COPY_BUFFER = 4 * 1024 * 1024
-_FOLDER_FILE_SYSTEMS = ("local", "hdfs")
+# The size of an upload's first parts. It doubles every thousand parts, of which S3 allows 10,000.
+UPLOAD_PART_BYTES = 8 * MIB
+
+_COPY_BUFFER = 4 * MIB
+_S3_SCHEMES = ("s3", "s3a")
+_EPOCH = dt.datetime.fromtimestamp(0, dt.UTC)
 
 
 @dataclass(frozen=True)
 class Store:
-    """Where buckets live: ``s3://`` itself, or a folder or URI with one subfolder per bucket.
+    """Where buckets live: ``s3://`` itself, or a ``file:`` or ``hdfs:`` folder of subfolders.
 
-    A public object has the ``public-read`` ACL in an object store and is world-readable on a
-    mounted file system. Pass ``filesystem`` to choose credentials or an endpoint; ``root`` is
-    then a path within it.
+    A plain path is a folder of this machine, so a cluster refuses it. For S3, ``connect`` returns
+    a client like that of boto3, and can thereby choose credentials or an endpoint.
     """
 
     root: str
-    filesystem: arrow_fs.FileSystem | None = None
+    connect: Callable[[], Any] | None = None
 
     def __post_init__(self):
-        if self.filesystem is None and not urlparse(self.root).scheme:
-            if not self.root:
-                raise ValueError("a store needs a folder or a URI")
-            # Executors have working directories of their own.
-            object.__setattr__(self, "root", f"file:{os.path.abspath(self.root)}")
+        if urlparse(self.root).scheme:
+            return
+        if not self.root or runs_on_cluster():
+            raise ValueError(f"{self.root!r} is not a URI that all executors can reach")
+        # Python workers have working directories of their own.
+        object.__setattr__(self, "root", f"file:{os.path.abspath(self.root)}")
 
     def uri(self, bucket: str, key: str = "") -> str:
         """An object or prefix as Spark's readers and writers name it."""
@@ -53,128 +65,299 @@ class Store:
         """Connect to a bucket. Raises ``ValueError`` for an unusable name or destination."""
         if not _is_plain_path(name) or "/" in name:
             raise ValueError(f"not a bucket name: {name!r}")
-        address = posixpath.join(self.root, name)
-        if self.filesystem is not None:
-            return Bucket(self.filesystem, address)
-        if address.startswith("file:"):
+        address, (scheme, _, rest) = posixpath.join(self.root, name), self.root.partition(":")
+        if scheme in _S3_SCHEMES:
+            real_bucket, _, prefix = posixpath.join(rest, name, "").lstrip("/").partition("/")
+            return S3Bucket((self.connect or _default_client)(), real_bucket, prefix)
+        if scheme == "file":
             path = address.removeprefix("file://").removeprefix("file:")
-            return Bucket(arrow_fs.LocalFileSystem(), path)
-        return Bucket(*arrow_fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1)))
+            return MountedBucket(arrow_fs.LocalFileSystem(), path)
+        if scheme == "hdfs":
+            return FolderBucket(*arrow_fs.FileSystem.from_uri(address))
+        raise ValueError(f"unsupported destination {self.root!r}")
 
     def buckets(self) -> Callable[[str], "Bucket"]:
         """Like ``bucket``, but the returned function connects only once to each."""
         return functools.cache(self.bucket)
 
 
-class Bucket:
-    """An open bucket. Objects appear whole or not at all, so a task can be lost or repeated."""
+class Entry(NamedTuple):
+    """An object with its size and modification time in microseconds, or a folder with neither."""
+
+    key: str
+    size: int | None = None
+    modified: int | None = None
+
+
+class Bucket(abc.ABC):
+    """An open bucket. Whatever the store refuses raises ``OSError``."""
+
+    @abc.abstractmethod
+    def exists(self, key: str) -> bool:
+        """Whether an object has this key."""
+
+    @abc.abstractmethod
+    def children(self, folder: str) -> Iterator[Entry]:
+        """The objects and folders directly inside a folder."""
+
+    @abc.abstractmethod
+    def read(self, key: str) -> bytes:
+        """The bytes of an object that fits in memory."""
+
+    @abc.abstractmethod
+    def create(self, key: str, public: bool) -> contextlib.AbstractContextManager[BinaryIO]:
+        """Stream an object of any size. It replaces an older one only once it is complete."""
+
+    @abc.abstractmethod
+    def copy_from(self, source: "Bucket", source_key: str, key: str, public: bool) -> None:
+        """Copy an object from a bucket of the same store."""
+
+    @abc.abstractmethod
+    def grants(self, key: str) -> list[Grant]:
+        """Who may do what with an object, as the store says now."""
+
+    @abc.abstractmethod
+    def grant_public_read(self, key: str) -> None:
+        """Let everyone read an object, without touching its content."""
+
+    @abc.abstractmethod
+    def discard_drafts(self, name: str) -> None:
+        """Remove the folder below ``INCOMING`` that the caller made under this unique name."""
+
+    def put(self, key: str, content: bytes, public: bool) -> None:
+        """Write an object that fits in memory."""
+        with self.create(key, public) as stream:
+            stream.write(content)
+
+    def is_public(self, key: str) -> bool:
+        """Whether the store lets everyone read an object."""
+        return lets_everyone_read(self.grants(key))
+
+
+class FolderBucket(Bucket):
+    """A folder in which a finished draft is renamed to its key. It knows no grants."""
 
     def __init__(self, filesystem: arrow_fs.FileSystem, folder: str):
-        self.filesystem = filesystem
-        self.folder = folder
+        self._filesystem = filesystem
+        self._folder = folder
         # Several scratch folders keep concurrent tasks from queueing for one folder's lock.
         self._scratch = posixpath.join(posixpath.dirname(folder), INCOMING, uuid.uuid4().hex[:2])
         self._known_folders: set[str] = set()
 
-    def path(self, key: str) -> str:
-        """The key's path. Keys come from data, so one that would leave the bucket is refused."""
-        if not _is_plain_path(key):
-            raise OSError(f"unusable key: {key!r}")
-        return f"{self.folder}/{key}"
-
     def exists(self, key: str) -> bool:
-        """Whether an object has this key."""
-        return _is_plain_path(key) and self.filesystem.get_file_info(self.path(key)).is_file
+        return _is_plain_path(key) and self._filesystem.get_file_info(self._path(key)).is_file
 
-    def children(self, prefix: str) -> Iterator[tuple[str, arrow_fs.FileInfo]]:
-        """The keys and details of the objects and folders directly inside a folder."""
-        folder = arrow_fs.FileSelector(posixpath.join(self.folder, prefix), allow_not_found=True)
-        for info in self.filesystem.get_file_info(folder):
-            yield posixpath.join(prefix, info.base_name), info
+    def children(self, folder: str) -> Iterator[Entry]:
+        inside = arrow_fs.FileSelector(posixpath.join(self._folder, folder), allow_not_found=True)
+        for info in self._filesystem.get_file_info(inside):
+            details = (info.size, info.mtime_ns // 1000) if info.is_file else ()
+            yield Entry(posixpath.join(folder, info.base_name), *details)
 
-    def open(self, key: str) -> pa.NativeFile:
-        """Read an object's bytes as they are stored."""
-        return self.filesystem.open_input_file(self.path(key))
+    def read(self, key: str) -> bytes:
+        with self._filesystem.open_input_file(self._path(key)) as content:
+            return content.read()
 
     @contextlib.contextmanager
-    def create(self, key: str, public: bool) -> Iterator[pa.NativeFile]:
-        """Stream an object of any size. It replaces an older one only once it is complete."""
-        target = self.path(key)
-        if self._has_folders:
-            draft = f"{self._scratch}/{uuid.uuid4().hex}"
-        else:
-            draft = self.path(f"{INCOMING}/{uuid.uuid4().hex}")
+    def create(self, key: str, public: bool) -> Iterator[BinaryIO]:
+        target, draft = self._path(key), f"{self._scratch}/{uuid.uuid4().hex}"
         self._make_folder_for(draft)
         try:
-            with self._open_output(draft, public=False) as stream:
+            with self._filesystem.open_output_stream(draft, compression=None) as stream:
                 yield stream
-            self._promote(draft, target, public)
+            self._set_visibility(draft, public)
+            self._make_folder_for(target)
+            self._filesystem.move(draft, target)
         except BaseException:
             with contextlib.suppress(OSError):
-                self.filesystem.delete_file(draft)
+                self._filesystem.delete_file(draft)
             raise
 
-    def put(self, key: str, content: bytes, public: bool) -> None:
-        """Write a small object. An object store takes it in one request."""
-        if self._has_folders:
-            writing = self.create(key, public)
-        else:
-            writing = self._open_output(self.path(key), public)
-        with writing as stream:
-            stream.write(content)
-
-    def copy_from(self, source: "Bucket", source_key: str, key: str, public: bool) -> None:
-        """Copy an object into this bucket."""
-        with source.open(source_key) as original:
-            if original.size() <= _COPY_BUFFER:
-                self.put(key, original.read(), public)
-                return
+    def copy_from(self, source: "FolderBucket", source_key: str, key: str, public: bool) -> None:
+        with self._filesystem.open_input_file(source._path(source_key)) as original:
             with self.create(key, public) as copy:
-                shutil.copyfileobj(original, copy, _COPY_BUFFER)
-
-    def make_public(self, key: str) -> bool:
-        """Let everyone read an object, and tell whether that took a change.
+                shutil.copyfileobj(original, copy, min(original.size() + 1, _COPY_BUFFER))
 
-        PyArrow cannot read an ACL, and sets one only by writing the object again.
-        """
-        if not self._is_mounted:
-            self.copy_from(self, key, key, public=True)
-            return True
-        mode = os.stat(self.path(key)).st_mode
-        if not mode & stat.S_IROTH:
-            os.chmod(self.path(key), mode | stat.S_IRGRP | stat.S_IROTH)
-        return not mode & stat.S_IROTH
+    def grants(self, key: str) -> list[Grant]:
+        raise OSError("this file system has no grants")
 
-    @property
-    def _is_mounted(self) -> bool:
-        return self.filesystem.type_name == "local"
+    def grant_public_read(self, key: str) -> None:
+        raise OSError("this file system has no grants")
 
-    @property
-    def _has_folders(self) -> bool:
-        return self.filesystem.type_name in _FOLDER_FILE_SYSTEMS
+    def discard_drafts(self, name: str) -> None:
+        with contextlib.suppress(FileNotFoundError):
+            self._filesystem.delete_dir(self._path(f"{INCOMING}/{name}"))
 
-    def _open_output(self, path: str, public: bool) -> pa.NativeFile:
-        acl = None if self._has_folders else {"ACL": "public-read" if public else "private"}
-        return self.filesystem.open_output_stream(path, compression=None, metadata=acl)
+    def _path(self, key: str) -> str:
+        """The key's path. Keys come from data, so one that would leave the bucket is refused."""
+        if not _is_plain_path(key):
+            raise OSError(f"unusable key: {key!r}")
+        return f"{self._folder}/{key}"
 
     def _make_folder_for(self, path: str) -> None:
-        folder = posixpath.dirname(path)
-        if self._has_folders and folder not in self._known_folders:
-            self.filesystem.create_dir(folder)
+        if (folder := posixpath.dirname(path)) not in self._known_folders:
+            self._filesystem.create_dir(folder)
             self._known_folders.add(folder)
 
-    def _promote(self, draft: str, target: str, public: bool) -> None:
-        if self._is_mounted:
-            os.chmod(draft, 0o644 if public else 0o600)
-        if self._has_folders:
-            self._make_folder_for(target)
-            self.filesystem.move(draft, target)
+    def _set_visibility(self, path: str, public: bool) -> None:
+        """A new file gets whatever permissions its file system gives it."""
+
+
+class MountedBucket(FolderBucket):
+    """A mounted folder, in which public means world-readable."""
+
+    def children(self, folder: str) -> Iterator[Entry]:
+        with contextlib.suppress(FileNotFoundError, NotADirectoryError):
+            entries = os.scandir(posixpath.join(self._folder, folder))
+            return (self._entry(folder, entry) for entry in entries)
+        return iter(())
+
+    def grants(self, key: str) -> list[Grant]:
+        if not self.exists(key):
+            raise FileNotFoundError(key)
+        is_world_readable = os.stat(self._path(key)).st_mode & stat.S_IROTH
+        return [OWNER_CONTROLS, EVERYONE_READS] if is_world_readable else [OWNER_CONTROLS]
+
+    def grant_public_read(self, key: str) -> None:
+        path = self._path(key)
+        os.chmod(path, os.stat(path).st_mode | stat.S_IRGRP | stat.S_IROTH)
+
+    def _set_visibility(self, path: str, public: bool) -> None:
+        os.chmod(path, 0o644 if public else 0o600)
+
+    @staticmethod
+    def _entry(folder: str, found: os.DirEntry) -> Entry:
+        key = posixpath.join(folder, found.name)
+        if not found.is_file():
+            return Entry(key)
+        return Entry(key, found.stat().st_size, found.stat().st_mtime_ns // 1000)
+
+
+class S3Bucket(Bucket):
+    """The keys below ``prefix`` in an S3 bucket. Copies and repairs happen inside the store."""
+
+    def __init__(self, client: Any, name: str, prefix: str):
+        self._client = client
+        self._name = name
+        self._prefix = prefix
+
+    def exists(self, key: str) -> bool:
+        try:
+            self._call("head_object", key)
+        except FileNotFoundError:
+            return False
+        return True
+
+    def children(self, folder: str) -> Iterator[Entry]:
+        return self._entries(folder, Delimiter="/")
+
+    def read(self, key: str) -> bytes:
+        return _refusals_as_os_errors(self._call("get_object", key)["Body"].read)
+
+    @contextlib.contextmanager
+    def create(self, key: str, public: bool) -> Iterator[BinaryIO]:
+        upload = _Upload(functools.partial(self._call, key=key), _canned_acl(public))
+        try:
+            yield upload
+            upload.complete()
+        except BaseException:
+            with contextlib.suppress(OSError):
+                upload.abort()
+            raise
+
+    def copy_from(self, source: "S3Bucket", source_key: str, key: str, public: bool) -> None:
+        original = {"Bucket": source._name, "Key": source._prefix + source_key}
+        self._call("copy", key, CopySource=original, ExtraArgs={"ACL": _canned_acl(public)})
+
+    def grants(self, key: str) -> list[Grant]:
+        return [
+            Grant(grant["Grantee"].get("Type"), grant["Grantee"].get("URI"), grant["Permission"])
+            for grant in self._call("get_object_acl", key)["Grants"]
+        ]
+
+    def grant_public_read(self, key: str) -> None:
+        self._call("put_object_acl", key, ACL=_canned_acl(public=True))
+
+    def discard_drafts(self, name: str) -> None:
+        for draft in self._entries(f"{INCOMING}/{name}"):
+            self._call("delete_object", draft.key)
+
+    def _call(self, method: str, key: str, **arguments: Any) -> Any:
+        arguments |= {"Bucket": self._name, "Key": self._prefix + key}
+        return _refusals_as_os_errors(getattr(self._client, method), **arguments)
+
+    def _entries(self, folder: str, **options: str) -> Iterator[Entry]:
+        """Page through the keys in a folder, leaving out the empty objects that mark folders."""
+        options |= {"Bucket": self._name, "Prefix": self._prefix + (folder and f"{folder}/")}
+        start = len(self._prefix)
+        while True:
+            page = _refusals_as_os_errors(self._client.list_objects_v2, **options)
+            yield from (Entry(each["Prefix"][start:-1]) for each in page.get("CommonPrefixes", []))
+            for each in page.get("Contents", []):
+                if each["Size"] or not each["Key"].endswith("/"):
+                    modified = (each["LastModified"] - _EPOCH) // dt.timedelta(microseconds=1)
+                    yield Entry(each["Key"][start:], each["Size"], modified)
+            if not page["IsTruncated"]:
+                return
+            options["ContinuationToken"] = page["NextContinuationToken"]
+
+
+class _Upload(io.RawIOBase):
+    """An upload in parts. Only ``complete`` publishes it; closing it does not."""
+
+    def __init__(self, call: Callable[..., Any], acl: str):
+        self._call, self._acl = call, acl
+        self._waiting, self._parts, self._id = bytearray(), [], None
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, data) -> int:
+        self._waiting += data
+        if len(self._waiting) >= UPLOAD_PART_BYTES << len(self._parts) // 1000:
+            self._send_part()
+        return len(data)
+
+    def complete(self) -> None:
+        if not self._parts:
+            self._call("put_object", Body=bytes(self._waiting), ACL=self._acl)
             return
-        # A move within an object store would drop the ACL.
-        with self.filesystem.open_input_file(draft) as finished:
-            with self._open_output(target, public) as stream:
-                shutil.copyfileobj(finished, stream, _COPY_BUFFER)
-        self.filesystem.delete_file(draft)
+        if self._waiting:
+            self._send_part()
+        parts = {"Parts": self._parts}
+        self._call("complete_multipart_upload", UploadId=self._id, MultipartUpload=parts)
+
+    def abort(self) -> None:
+        if self._id is not None:
+            self._call("abort_multipart_upload", UploadId=self._id)
+
+    def _send_part(self) -> None:
+        self._id = self._id or self._call("create_multipart_upload", ACL=self._acl)["UploadId"]
+        number, body = len(self._parts) + 1, bytes(self._waiting)
+        sent = self._call("upload_part", UploadId=self._id, PartNumber=number, Body=body)
+        self._parts.append({"PartNumber": number, "ETag": sent["ETag"]})
+        self._waiting.clear()
+
+
+def _default_client() -> Any:
+    try:
+        import boto3
+    except ImportError as missing:
+        raise ValueError("an s3:// store needs the package boto3") from missing
+    return boto3.client("s3")
+
+
+def _refusals_as_os_errors(request: Callable[..., Any], **arguments: Any) -> Any:
+    """Make a request. The client's own exceptions carry the store's error code, if there is one."""
+    try:
+        return request(**arguments)
+    except Exception as failure:
+        code = (getattr(failure, "response", None) or {}).get("Error", {}).get("Code")
+        kind = FileNotFoundError if code in ("404", "NoSuchKey") else OSError
+        raise kind(code or str(failure)) from failure
+
+
+def _canned_acl(public: bool) -> str:
+    return "public-read" if public else "private"
 
 
 def _is_plain_path(key: str) -> bool:

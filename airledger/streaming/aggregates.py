@@ -10,7 +10,7 @@ from airledger.jobs.hourly import hourly_table
 from airledger.operators import attempts, feed_readings, records, rollups, traffic
 from airledger.operators.joins import broadcast_if_small
 from airledger.schemas import LOCATION_DAY
-from airledger.session import checkpoint, setting
+from airledger.session import checkpoint
 from airledger.sinks.keyed_table import KeyedTable
 from airledger.sources import access_logs
 from airledger.streaming import batches
@@ -58,10 +58,9 @@ def access_traffic(lines: DataFrame, folder: str, interval: str | None = None) -
     must compute it to rebuild the state, and it yields the same totals.
     """
     totals = traffic.hourly_traffic(access_logs.parse_requests(lines))
-    table = KeyedTable(lines.sparkSession, folder, totals.schema, ["hour_start", "method"])
-    # Each state partition writes files in every batch, and their number is fixed at the start.
-    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", "2"):
-        return batches.start(totals, table, lambda changed, _: table.upsert(changed), interval)
+    keys = ["hour_start", "method"]
+    table = KeyedTable(lines.sparkSession, folder, totals.schema, keys, time_key="hour_start")
+    return batches.start(totals, table, lambda changed, _: table.upsert(changed), interval)
 
 
 def latest_realtime(lines: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -96,9 +95,9 @@ def attempt_status(reports: DataFrame, folder: str, interval: str | None = None)
     reports are kept by id, and the days that a batch touches are evaluated again from them.
     """
     spark = reports.sparkSession
-    table = KeyedTable(spark, folder, _DAY_STATUS, LOCATION_DAY)
-    report_key = [*LOCATION_DAY, "attempt_id"]
-    history = KeyedTable(spark, f"{folder}/reports", schemas.EXPORT_ATTEMPTS, report_key)
+    table = KeyedTable(spark, folder, _DAY_STATUS, LOCATION_DAY, time_key="day")
+    keys = [*LOCATION_DAY, "attempt_id"]
+    history = KeyedTable(spark, f"{folder}/reports", schemas.EXPORT_ATTEMPTS, keys, time_key="day")
 
     def apply(batch: DataFrame, label: str) -> None:
         arrived = history.upsert(batch.distinct(), label)

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the generated tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of generated tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

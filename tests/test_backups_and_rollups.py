@@ -3,9 +3,10 @@
 import pytest
 
 from airledger import schemas
-from airledger.folders import Folder
 from airledger.jobs import dumps, feed_loads, hourly
 from airledger.operators import inventory, rollups
+from airledger.session import ROWS_PER_TASK_SETTING
+from airledger.sinks import file_sets
 from airledger.sources.listing import list_objects
 from airledger.store import Store
 from tests.builders import day, frame, lines_of, reading, rows_of, utc
@@ -22,38 +23,45 @@ def readings(spark):
     return lambda rows: frame(spark, schemas.MEASUREMENTS, rows)
 
 
-def test_dumping_a_day_again_replaces_that_day_alone(spark, readings, tmp_path):
-    root = str(tmp_path / "backups/measurements")
-    assert dumps.dump_readings(readings(READINGS), root) == [
-        "measurements_v0_20231101000000_20231102000000",
-        "measurements_v0_20231102000000_20231103000000",
-    ]
+def test_dumping_a_day_again_replaces_that_day_alone(spark, readings, tmp_path, configure):
+    configure({ROWS_PER_TASK_SETTING: 8})
+    store = Store(str(tmp_path))
+    dumps.dump_readings(readings(READINGS), store, "backups")
     corrected = [reading(1, "2023-11-01 10:30", 9.0), reading(1, "2023-11-02 01:00", -1.0)]
-    dumps.dump_readings(readings(corrected), root, day("2023-11-01"))
-    assert rows_of(dumps.read_dumps(spark, root), "value") == [(3.0,), (9.0,)]
+    dumps.dump_readings(readings(corrected), store, "backups", day("2023-11-01"))
+    assert rows_of(dumps.read_dumps(spark, store, "backups"), "dump_name", "value") == [
+        ("measurements_v0_20231101000000_20231102000000", 9.0),
+        ("measurements_v0_20231102000000_20231103000000", 3.0),
+    ]
 
-    headers = {lines_of(path)[0] for path in tmp_path.rglob("part-*.csv.gz")}
-    assert headers == {"sensors_id,datetime,value,lat,lon,added_on"}
-    listing = list_objects(spark, Store(str(tmp_path)), "backups")
-    manifest = inventory.dump_manifest(listing, "backups").select("day").distinct()
-    assert rows_of(manifest) == [(day("2023-11-01"),), (day("2023-11-02"),)]
+    files = [lines_of(path) for path in tmp_path.rglob("*_v0_20231101*/*")]
+    assert sorted(map(len, files)) == [1, 2]
+    header = '"sensors_id","datetime","value","lat","lon","added_on"'
+    assert {lines[0] for lines in files} == {header}
+    manifest = inventory.dump_manifest(list_objects(spark, store, "backups"), "backups")
+    assert rows_of(manifest, "day") == [(day("2023-11-01"),), (day("2023-11-02"),)]
 
-    dumps.dump_readings(readings([]), root, day("2023-11-02"))
-    assert rows_of(dumps.read_dumps(spark, root), "value") == [(9.0,)]
+    dumps.dump_readings(readings([]), store, "backups", day("2023-11-02"))
+    assert rows_of(dumps.read_dumps(spark, store, "backups"), "value") == [(9.0,)]
 
 
-def test_a_dump_that_stops_leaves_the_older_backup_in_force(spark, readings, tmp_path, monkeypatch):
-    dumps.dump_readings(readings(READINGS), str(tmp_path))
-    rename = Folder.rename
+def test_a_growing_dump_that_stops_loses_nothing(spark, readings, tmp_path, monkeypatch, configure):
+    configure({ROWS_PER_TASK_SETTING: 80})
+    store, write = Store(str(tmp_path)), file_sets.write_named_files
+    taken = [reading(sensor, "2023-11-01 10:30") for sensor in range(40)]
+    dumps.dump_readings(readings(taken[:10]), store)
 
-    def rename_once_then_stop(folder, target):
-        rename(folder, target)
+    def write_once_then_stop(*arguments):
+        write(*arguments)
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(Folder, "rename", rename_once_then_stop)
-    with pytest.raises(KeyboardInterrupt):
-        dumps.dump_readings(readings(READINGS[:1]), str(tmp_path))
-    assert dumps.read_dumps(spark, str(tmp_path)).count() == 3
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(file_sets, "write_named_files", write_once_then_stop)
+        dumps.dump_readings(readings(taken), store)
+    everyone = [(sensor,) for sensor in range(40)]
+    assert set(rows_of(dumps.read_dumps(spark, store), "sensors_id")) >= set(everyone[:10])
+    dumps.dump_readings(readings(taken), store)
+    assert rows_of(dumps.read_dumps(spark, store), "sensors_id") == everyone
 
 
 def test_redoing_an_hour_replaces_that_hour_alone(spark, readings, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 
 from airledger import cli
 from airledger.jobs import dumps
+from airledger.store import Store
 from tests.builders import log_row, reading, small_network, stored_files
 
 
@@ -61,7 +62,7 @@ def test_one_location_day_can_be_exported_and_queried(spark, run, tmp_path):
 
 def test_a_dump_goes_to_the_backup_bucket(spark, run, tmp_path):
     assert run("event", event("dump", day="2023-11-03")) == '{"rows_taken": 1}'
-    assert dumps.read_dumps(spark, f"{tmp_path}/store/air-backups/measurements").count() == 1
+    assert dumps.read_dumps(spark, Store(f"{tmp_path}/store"), "air-backups").count() == 1
 
 
 def test_the_stream_command_catches_up_and_ends(run, tmp_path):
@@ -72,7 +73,10 @@ def test_the_stream_command_catches_up_and_ends(run, tmp_path):
 def test_queries_and_unusable_events_change_nothing(run, tmp_path):
     assert "|3    |0       |" in run("query", "export_progress")
     assert run("event", event("purge")) == '{"rows_taken": 0}'
-    for unusable in (event("dump"), event("export", node=1), event("move", nodes=1)):
+    assert "2023-11-03" in run("query", "pending_location_days")
+    assert "|2023-11-03|" not in run("query", "pending_location_days", "--now=2023-11-03T12:00Z")
+    ignored = event("export_all", node=1, limit=1), event("verify", day="2023-11-01")
+    for unusable in (event("dump"), event("export", node=1), event("move", nodes=1), *ignored):
         with pytest.raises(ValueError):
             run("event", unusable)
     assert [path.name for path in tmp_path.iterdir()] == ["tables"]

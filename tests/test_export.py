@@ -8,6 +8,7 @@ import pytest
 
 from airledger import schemas
 from airledger.jobs import export, publish
+from airledger.operators import attempts
 from tests.builders import (
     NOW,
     day,
@@ -95,11 +96,11 @@ def test_a_failed_day_is_logged_and_the_others_go_on(workspace, tmp_path):
 
 def test_a_stopped_run_keeps_its_claim_and_resumes(workspace, tmp_path, monkeypatch):
     def publish_then_stop(*arguments):
-        publish.publish_days(*arguments)
+        publish.write_days(*arguments)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(export, "publish_days", publish_then_stop)
+        patch.setattr(export, "write_days", publish_then_stop)
         export.export_pending(workspace, limit=2, run_id="night")
 
     restarted = replace(workspace)
@@ -153,3 +154,35 @@ def test_rewriting_one_month_leaves_the_others(spark, tmp_path):
     after = {name: path.stat().st_mtime_ns for name, path in stored_files(tmp_path).items()}
     assert len(after) == 3
     assert [name for name in after if after[name] != before[name]] == ["location-2-202310.parquet"]
+
+
+def test_each_run_stores_its_attempts_and_reports_leftover_files(workspace, tmp_path):
+    blocker = tmp_path / "store/air-archive" / MONTH_FOLDER / SECOND
+    blocker.mkdir(parents=True)
+    first = export.export_pending(workspace)
+    assert rows_of(first.leftovers) == [(1, day("2023-11-03"), "s3://air-archive/earlier")]
+    blocker.rmdir()
+    export.export_days(workspace, first.attempts.where(~attempts.succeeded()))
+
+    stored = workspace.attempts.read()
+    assert stored.dtypes == frame(workspace.spark, schemas.EXPORT_ATTEMPTS, []).dtypes
+    assert rows_of(stored, "run_id", "records") == [(1, -1), (1, 0), (1, 2), (2, 1)]
+    assert stored.select("attempt_id").distinct().count() == 4
+    assert stored.where("(records >= 0) <> (get_ms > 0 AND error_text IS NULL)").isEmpty()
+    summary = attempts.run_summary(stored)
+    assert rows_of(summary, "run_id", "attempted", "succeeded") == [(1, 3, 2), (2, 1, 1)]
+
+
+def test_a_day_that_fails_remains_outdated(spark, tmp_path):
+    log = [log_row(1, f"2023-11-0{number}", exported_on=NOW, version=0) for number in (1, 2, 3)]
+    workspace = workspace_in(spark, tmp_path, measurements=READINGS, export_logs=log)
+    (tmp_path / "store/air-archive" / MONTH_FOLDER / SECOND).mkdir(parents=True)
+    batches = export.drain_outdated(workspace, batch_size=2)
+    assert rows_of(batches, "batch", "remaining") == [(1, 2), (2, 1)]
+
+
+def test_only_the_reported_rows_of_the_log_are_written(spark, workspace):
+    report = (1, 1, 1, day("2023-11-02"), NOW, NOW, 5, 1, 1, 1)
+    changed = export.record_attempts(workspace, frame(spark, schemas.EXPORT_ATTEMPTS, [report]))
+    assert rows_of(changed, "day", "records") == [(day("2023-11-02"), 5)]
+    assert workspace.log.read().count() == 4

@@ -6,12 +6,13 @@ import random
 
 import pytest
 
-from airledger.jobs import publish
+from airledger.jobs import feed_loads, publish
 from airledger.plans.sandbox import new_catalog
 from airledger.sinks.reports import read_csv_report
 from airledger.sources import access_logs, feeds, old_archive
 from tests.awkward_rows import request_line
 from tests.builders import frame, reading, rows_of, workspace_in
+from tests.test_reports import assert_report_holds
 
 NOVEMBER = "csv.gz/country=xa/location=9000000001/year=2022/month=11/a.csv.gz"
 FEBRUARY = "csv.gz/country=xa/location=9000000001/year=2022/month=02/a.csv.gz"
@@ -94,6 +95,38 @@ def test_random_json_is_read_as_python_reads_it(spark):
     assert [line for line in lines if found.get(line) != expected(line)] == []
 
 
+def test_numbers_keep_their_text_and_names_may_be_escaped(spark):
+    numbers = ["10000000.0", "1.50", "12345678901234567890.5", "-0", "1E+2"]
+    lines = [(str(n), f'{{"\\u0055nit": {n}, "date": {{"ut\\u0043":{n}}}}}') for n in numbers]
+    parsed = feeds.records(frame(spark, "path string, line string", lines), feeds.REALTIME)
+    assert rows_of(parsed, "unit", "date.utc") == sorted(zip(numbers, numbers))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000], ids=["by line", "in one piece"])
+def test_a_blank_first_line_is_the_header(spark, root, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(old_archive, "WHOLE_FILE_BYTES", whole_file_bytes)
+    (root / FEBRUARY).write_bytes(gzip.compress(b"\nA,t\n \nB,t\n"))
+    catalog = new_catalog(spark)
+    catalog.register_older_tables(str(root), ["archive_flat", "archive_partitioned"])
+    direct = old_archive.read_flat(spark, str(root)), old_archive.read_partitioned(spark, str(root))
+    for table in (*direct, catalog.table("archive_flat"), catalog.table("archive_partitioned")):
+        assert rows_of(table, table.columns[0]) == [("A",), ("B",), ("Quay",)]
+    assert old_archive.read_partitioned(spark, str(root / "nothing")).isEmpty()
+
+
+def test_files_that_spark_skips_are_reported(spark, root, caplog):
+    (root / "lcs/_old").mkdir()
+    for name, text in {"_a.csv": "x,1,1", "_old/c.csv": "x,1,1", "_SUCCESS": ""}.items():
+        (root / "lcs" / name).write_text(text)
+    feeds.read_feed(spark, str(root), feeds.LOW_COST)
+    assert "Skipping 2 hidden files" in caplog.text and "_a.csv" in caplog.text
+
+
+def test_station_statistics_are_stored_as_csv(spark, root, tmp_path):
+    stats = feed_loads.report_station_stats(new_catalog(spark), str(root), 11, f"{tmp_path}/report")
+    assert_report_holds(tmp_path / "report", stats)
+
+
 def test_a_filter_on_the_month_opens_no_other_file(spark, root):
     (root / FEBRUARY).write_bytes(b"not gzip, so reading it would fail")
     catalog = new_catalog(spark)

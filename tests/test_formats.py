@@ -4,6 +4,8 @@ import csv
 import gzip
 
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,8 +30,14 @@ def encode(extension: str, batch: pa.RecordBatch, whole: bool = True) -> bytes:
 
 
 def decode(extension: str, content: bytes) -> list[dict]:
-    batches = file_format(extension).read(pa.BufferReader(content), SCHEMA)
-    return [row for batch in batches for row in batch.to_pylist()]
+    if extension == "parquet":
+        return pq.read_table(pa.BufferReader(content)).to_pylist()
+    plain = pa.BufferReader(gzip.decompress(content) if extension == "csv.gz" else content)
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
+    typing = arrow_csv.ConvertOptions(
+        column_types=SCHEMA, null_values=[""], strings_can_be_null=True
+    )
+    return arrow_csv.read_csv(plain, None, parsing, typing).to_pylist()
 
 
 def test_the_dialect_byte_for_byte():
@@ -55,15 +63,10 @@ def test_csv_is_what_pandas_writes_with_non_numeric_quoting(rows):
 @given(st.lists(st.tuples(ids, names.filter(lambda n: n != ""), st.floats(allow_nan=False))))
 def test_joined_parts_read_back_as_the_same_rows(extension, rows):
     batch = batch_of([(0, "NaN", None), *rows])
-    parts = [pa.BufferReader(encode(extension, batch, whole=False)) for _ in range(2)]
+    parts = [encode(extension, batch, whole=False)] * 20
     out = pa.BufferOutputStream()
     file_format(extension).join(out, SCHEMA, parts)
-    assert decode(extension, out.getvalue()) == batch.to_pylist() * 2
-
-
-def test_a_very_long_name_reads_back():
-    batch = batch_of([(1, "n" * 3_000_000, 1.0), (2, "short", 2.0)])
-    assert decode("csv.gz", encode("csv.gz", batch)) == batch.to_pylist()
+    assert decode(extension, out.getvalue()) == batch.to_pylist() * 20
 
 
 def test_writing_the_same_rows_again_gives_the_same_bytes():

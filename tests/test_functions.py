@@ -7,9 +7,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.functions import keys, metadata
+from airledger.functions import keys, metadata, times
 from airledger.functions.numbers import finite_number_sql, rounded_ratio
-from tests.builders import day, frame, rows_of
+from tests.builders import NOW, day, frame, rows_of
 
 
 def evaluate(spark, expression, texts: list) -> list:
@@ -76,4 +76,17 @@ def test_merging_keeps_other_members_with_their_types(spark):
 
 def test_merging_survives_a_repeated_name(spark):
     merged = metadata.merge("text", error=F.lit(True))
-    assert evaluate(spark, merged, ['{"n": 1, "n": 2}']) == ['{"n":2,"error":true}']
+    assert evaluate(spark, merged, ['{"n": 1, "n": 2}']) == ['{"n": 2,"error":true}']
+
+
+def test_merging_keeps_the_very_text_of_other_members(spark):
+    kept = '"keep":1,"o":{"a":1,"a":[2, "],}"]},"huge" : 1e400,"exact":1.50'
+    texts = [f'{{{kept}, "\\u0065rror": 1}}', " { } "]
+    merged = evaluate(spark, metadata.merge("text", error=F.lit(True)), texts)
+    assert merged == [f'{{{kept},"error":true}}', '{"error":true}']
+
+
+def test_a_zone_that_only_iana_names_is_usable(spark):
+    offset = times.utc_offset(times.instant(NOW), F.col("text"))
+    usable = F.when(times.is_iana_zone("text"), offset)
+    assert evaluate(spark, usable, ["ROC", "Asia/Taipei", "CTT"]) == [28_800, 28_800, None]

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.folders import Folder
 from airledger.sinks import keyed_table
 from airledger.sinks.keyed_table import KeyedTable
-from tests.builders import frame, rows_of
+from tests.builders import day, frame, rows_of
 
 SCHEMA = "id bigint, text string"
 
@@ -54,7 +55,7 @@ def test_folding_changes_keeps_rows_removals_and_labels(
         table.upsert(rows((3, str(number))))
     assert rows_of(table.upsert(rows((3, "replayed")), "first")) == [(3, "first")]
     assert rows_of(table.read()) == [(1, "a"), (3, "3")]
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == snapshots
+    assert len(list(tmp_path.rglob("*-snapshot-*"))) == snapshots
 
 
 def test_an_update_based_on_stale_rows_is_refused(spark, table, rows, tmp_path):
@@ -68,3 +69,24 @@ def test_an_update_based_on_stale_rows_is_refused(spark, table, rows, tmp_path):
 def test_a_label_cannot_name_another_folder(table, rows):
     with pytest.raises(ValueError, match="label"):
         table.upsert(rows((1, "x")), "../elsewhere")
+
+
+def test_an_update_does_not_list_the_history(table, rows, tmp_path, monkeypatch):
+    for number in range(1, 5001):
+        (tmp_path / keyed_table._Version(number, "changes", "old").path).mkdir(parents=True)
+    table.replace(rows((1, "a")))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda it: listed.extend(names(it)) or names(it))
+    table.upsert(rows((1, "b")), "new")
+    assert len(listed) < 300
+    assert rows_of(table.read()) == [(1, "b")]
+
+
+def test_reading_some_keys_opens_only_the_files_of_their_months(spark, tmp_path):
+    days = frame(spark, "day date", [(day(f"2023-{month}-15"),) for month in (10, 11, 12)])
+    table = KeyedTable(spark, str(tmp_path), days.schema, ["day"], time_key="day")
+    table.replace(days)
+    [november] = tmp_path.rglob("*=2023-11-01/*.parquet")
+    november.write_bytes(b"not Parquet, so reading it would fail")
+    wanted = days.where("month(day) <> 11")
+    assert rows_of(table.read(only=wanted)) == rows_of(wanted)

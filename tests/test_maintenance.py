@@ -1,5 +1,6 @@
 """Copies, migrations and audits, against real files."""
 
+import datetime as dt
 import json
 from dataclasses import replace
 
@@ -10,6 +11,7 @@ from airledger.functions import grants, keys
 from airledger.jobs import export, maintenance, objects
 from airledger.store import Store
 from tests.builders import NOW, day, frame, log_row, reading, rows_of, stored_files, workspace_in
+from tests.fake_s3 import FakeS3, Refused
 
 PLAN = "from_bucket string, from_key string, to_bucket string, to_key string"
 
@@ -23,7 +25,7 @@ def published(date: str, key: str, **columns) -> dict:
 
 
 def public_keys(workspace) -> list[str]:
-    listed = workspace.listing.read().where(grants.is_public(F.col("grants")))
+    listed = workspace.listing.where(grants.is_public(F.col("grants")))
     return [key for (key,) in rows_of(listed, "key")]
 
 
@@ -81,7 +83,7 @@ def test_migration_copies_first_and_then_points_the_log_at_the_copies(workspace,
     assert is_world_readable(copy) and copy.read_bytes() == files["listed.csv.gz"].read_bytes()
     new_key = keys.daily_key("csv.gz", 1, day("2023-11-01"))
     assert public_keys(workspace) == [new_key]
-    assert workspace.listing.read().count() == 2
+    assert workspace.listing.count() == 2
 
     moved, _, missing = workspace.log.read().orderBy("day").toArrow().to_pylist()
     assert (moved["key"], moved["checked_on"]) == (f"s3://air-archive/{new_key}", NOW)
@@ -111,6 +113,43 @@ def test_audit_repairs_private_files_and_flags_only_truly_missing_ones(workspace
     assert rows_of(again, "outcome") == [("missing",), ("ok",), ("ok",)]
 
 
+def test_an_audit_believes_the_store_and_not_the_listing(workspace, tmp_path):
+    maintenance.audit(workspace, limit=1)
+    stored_files(tmp_path)["listed.csv.gz"].chmod(0o600)
+    later = replace(workspace, now=NOW + dt.timedelta(hours=1))
+    found = maintenance.audit(later, node=1, limit=1)
+    assert rows_of(found, "outcome", "grants_found", "listed_public", "is_public") == [
+        ("repaired", 1, True, True)
+    ]
+    assert later.listing_changes.read().count() == 1
+
+    tables = {name: rows for name, rows in workspace.tables.items() if name != "object_listing"}
+    unlisted = maintenance.audit(replace(later, tables=tables), recheck=True)
+    assert rows_of(unlisted, "outcome") == [("missing",), ("ok",), ("repaired",)]
+
+
+def test_a_failed_repair_is_reported_and_does_not_stop_the_others(spark):
+    def connect():
+        client = FakeS3()
+        client.objects = {(name, "key"): (b"", "private") for name in ("locked", "open")}
+        put = client.put_object_acl
+
+        def put_unless_locked(**request):
+            if request["Bucket"] == "locked":
+                raise Refused("AccessDenied")
+            put(**request)
+
+        client.put_object_acl = put_unless_locked
+        return client
+
+    named = frame(spark, "bucket string, key string", [("locked", "key"), ("open", "key")])
+    receipts = objects.make_public(named, Store("s3://", connect))
+    assert rows_of(receipts, "bucket", "outcome", "error", "is_public") == [
+        ("locked", "failed", "AccessDenied", False),
+        ("open", "repaired", None, True),
+    ]
+
+
 def test_a_rehearsal_takes_a_day_and_a_limit_and_touches_no_object(workspace, tmp_path):
     rehearsal = replace(workspace, listing_only=True)
     assert rows_of(maintenance.audit(rehearsal, limit=1), "outcome") == [("repaired",)]
@@ -122,7 +161,7 @@ def test_a_rehearsal_takes_a_day_and_a_limit_and_touches_no_object(workspace, tm
 def test_grants_are_repaired_only_on_request(workspace, tmp_path):
     key = "records/csv.gz/country=xa/listed.csv.gz"
     assert maintenance.audit_grants(workspace, prefix="other/").isEmpty()
-    assert not workspace.listing.exists()
+    assert not workspace.listing_changes.exists()
     report = maintenance.audit_grants(workspace, key=key, repair=True)
     assert rows_of(report, "key", "position", "is_public") == [(key, 0, False)]
     assert is_world_readable(stored_files(tmp_path)["listed.csv.gz"])

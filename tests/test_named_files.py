@@ -8,10 +8,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airledger.formats import FORMATS
-from airledger.session import ROWS_PER_TASK_SETTING
+from airledger.session import ROWS_PER_TASK_SETTING, cores
 from airledger.settings import Archive
 from airledger.sinks.named_files import write_named_files
-from airledger.sources.archive import list_files, read_files
+from airledger.sources.archive import read_files
 from airledger.store import Store
 from tests.builders import lines_of, rows_of, stored_files
 
@@ -40,17 +40,25 @@ def test_a_hot_group_is_written_in_parts_but_ends_as_one_file(
     assert list(stored_files(tmp_path)) == [f"{group}.{extension}" for group in range(10)]
     assert rows_of(receipts, "g", "records") == rows_of(skewed.groupBy("g").count())
     key = F.format_string(f"groups/%d.{extension}", "g")
-    files = list_files(spark, archive, "groups/")
-    stored = read_files(files, archive, "n bigint", bytes_per_share=500)
+    stored = read_files(spark, archive, "groups/", "n bigint").select("file_key", "n")
     assert rows_of(stored) == rows_of(skewed.select(key.alias("key"), "n"))
 
 
+def test_a_file_has_the_same_content_however_its_writing_is_shared(skewed, tmp_path, configure):
+    contents = []
+    for rows_per_task in (300, 1_000_000):
+        configure({ROWS_PER_TASK_SETTING: rows_per_task})
+        write(skewed, tmp_path)
+        contents.append([lines_of(path) for path in stored_files(tmp_path).values()])
+    assert contents[0] == contents[1]
+
+
 def test_only_large_files_consist_of_several_gzip_members(skewed, tmp_path, configure):
     configure({ROWS_PER_TASK_SETTING: 1000})
     write(skewed, tmp_path)
     member_start = b"\x1f\x8b\x08\x00\x00\x00\x00\x00"
     members = [path.read_bytes().count(member_start) for path in stored_files(tmp_path).values()]
-    assert members[0] > 10
+    assert members[0] == 1 + cores(skewed.sparkSession)
     assert members[1:] == [1] * 9
 
 

@@ -129,6 +129,7 @@ def test_private_objects_are_listed_as_written(spark, data_dir, tmp_path):
     on_disk = [path.stat() for path in stored_files(tmp_path).values()]
     assert sorted((file.st_size,) for file in on_disk) == rows_of(result, "size")
     assert {file.st_mode & 0o777 for file in on_disk} == {0o600}
+    assert set(rows_of(result, "is_public")) == {(False,)}
 
 
 def test_preview_shows_rows_of_the_feed_no_more_often_than_they_occur(spark, data_dir):

@@ -2,18 +2,19 @@
 
 import itertools
 import random
+import re
 from fractions import Fraction
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from airledger import session
+from airledger import schemas, session
+from airledger.jobs import hourly
 from airledger.operators import ranking, records, sensors, traffic
 from airledger.operators.joins import BROADCAST_SETTING, broadcast_if_small
 from airledger.plans import access, export_log, older_feeds, readings, storage
-from airledger.sources.tables import Tables
-from tests.builders import day, frame, rows_of
+from tests.builders import day, frame, reading, rows_of, small_network, utc
 
 
 @pytest.fixture
@@ -49,14 +50,39 @@ def test_readings_are_not_shuffled_to_meet_their_sensors(spark, data_dir, plan_o
     assert "hashpartitioning(sensors_id" not in plan_of(readings.published_records(spark, data_dir))
 
 
-def test_an_export_scans_only_the_span_of_its_days(spark, data_dir, plan_of):
-    tables = Tables(spark, data_dir)
-    days = frame(spark, "sensor_nodes_id bigint, day date", [(1, day("2023-11-05"))])
-    exportable = sensors.exportable_sensors(tables)
-    placed = records.select_days(tables["measurements"], exportable, days).placed
-    plan = plan_of(placed.select("day"))
-    assert "GreaterThanOrEqual(datetime" in plan and "LessThanOrEqual(datetime" in plan
+@pytest.fixture
+def stored_readings(spark, tmp_path):
+    """Two sensors on two days five weeks apart, and on one between."""
+    dates = ["2023-10-01", "2023-10-20", "2023-11-05"]
+    rows = [reading(sensor, f"{date} 12:00") for sensor in (11, 21) for date in dates]
+    frame(spark, schemas.MEASUREMENTS, rows).write.parquet(str(tmp_path / "readings"))
+    return spark.read.parquet(str(tmp_path / "readings"))
+
+
+def assert_skips_the_days_between(plan: str, first_end: str, second_start: str) -> None:
+    [pushed] = re.findall(r"PushedFilters: (.*Or\(And\(GreaterThanOrEqual\(datetime.*)", plan)
+    assert f"LessThanOrEqual(datetime,{first_end}" in pushed
+    assert f"GreaterThanOrEqual(datetime,{second_start}" in pushed
+    assert "EqualTo(sensors_id,11)" in pushed
+
+
+def test_an_export_scans_only_its_days_and_sensors(spark, stored_readings, plan_of):
+    listed = [(1, day("2023-10-01"), 1), (1, day("2023-11-05"), 1)]
+    days = frame(spark, "sensor_nodes_id bigint, day date, count bigint", listed)
+    exportable = sensors.exportable_sensors(small_network(spark))
+    selection = records.select_days(stored_readings, exportable, days)
+    plan = plan_of(selection.placed.select("day"))
+    assert_skips_the_days_between(plan, "2023-10-02", "2023-11-04")
     assert "ReadSchema: struct<sensors_id:bigint,datetime:timestamp>" in plan
+    assert "FileScan" not in plan_of(selection.day_sizes)
+
+
+def test_a_refresh_scans_only_the_touched_days_and_sensors(stored_readings, plan_of):
+    is_late = F.expr("sensors_id = 11 AND day(datetime) <> 20")
+    added_on = F.when(is_late, utc("2023-12-01")).otherwise(F.col("added_on"))
+    arrived = stored_readings.withColumn("added_on", added_on)
+    plan = hourly.refresh(mock.Mock(upsert=plan_of), arrived, utc("2023-11-30"))
+    assert_skips_the_days_between(plan, "2023-10-02", "2023-11-05")
 
 
 def test_lines_are_parsed_once_however_they_are_filtered(spark, data_dir, plan_of):

@@ -1,73 +1,123 @@
 """Buckets on a mounted file system and in an object store."""
 
+import itertools
+from unittest import mock
+
 import pytest
-from pyarrow import fs as arrow_fs
 
+from airledger import store as store_module
+from airledger.formats import FORMATS
 from airledger.settings import Archive
 from airledger.sources.listing import list_objects
 from airledger.store import Store
 from tests.builders import rows_of, stored_files
+from tests.fake_s3 import FakeS3
+from tests.test_formats import SCHEMA, batch_of, encode
+
+LARGE = bytes(range(256)) * 20_000
 
 
-class FakeObjectStore:
-    """Keeps objects in a folder and, like a real store, takes an ACL with each upload."""
+@pytest.fixture
+def remote(monkeypatch):
+    monkeypatch.setattr(store_module, "UPLOAD_PART_BYTES", 100)
+    return FakeS3()
 
-    type_name = "s3"
 
-    def __init__(self):
-        self.local = arrow_fs.LocalFileSystem()
-        self.uploads = []
+@pytest.fixture
+def remote_bucket(remote):
+    return Store("s3://", lambda: remote).bucket("b")
 
-    def open_output_stream(self, path, compression, metadata):
-        folder, _, name = path.rpartition("/")
-        self.local.create_dir(folder)
-        self.uploads.append((name, metadata["ACL"]))
-        return self.local.open_output_stream(path, compression)
 
-    def __getattr__(self, name):
-        return getattr(self.local, name)
+@pytest.fixture(params=["mounted", "object store"])
+def bucket(request, tmp_path, remote_bucket):
+    mounted = Store(str(tmp_path / "store")).bucket("b")
+    return mounted if request.param == "mounted" else remote_bucket
 
 
-@pytest.fixture(params=[None, FakeObjectStore], ids=["mounted", "object store"])
-def bucket(request, tmp_path):
-    return Store(str(tmp_path / "store"), request.param and request.param()).bucket("b")
+def write_large(bucket) -> None:
+    with bucket.create("x", public=True) as out:
+        for start in range(0, len(LARGE), 2_000_000):
+            out.write(LARGE[start : start + 2_000_000])
+        out.write(b"end")
 
 
-def test_a_failed_write_leaves_the_older_object_and_nothing_else(bucket, tmp_path):
+def test_a_failed_write_leaves_the_older_object_and_nothing_else(bucket, remote, tmp_path):
     bucket.put("a/x.gz", b"old", public=True)
     with pytest.raises(RuntimeError), bucket.create("a/x.gz", public=True) as out:
-        out.write(b"half")
+        out.write(LARGE)
         raise RuntimeError
-    assert {name: path.read_bytes() for name, path in stored_files(tmp_path).items()} == {
-        "x.gz": b"old"
-    }
+    assert bucket.read("a/x.gz") == b"old"
+    assert len(stored_files(tmp_path)) + len(remote.objects) + len(remote.uploads) == 1
 
 
-def test_a_large_object_can_be_copied_onto_itself(bucket, tmp_path):
-    content = bytes(range(256)) * 20_000
-    bucket.put("x", content, public=False)
+@pytest.mark.parametrize(
+    ("change", "content"),
+    [
+        (write_large, LARGE + b"end"),
+        (lambda bucket: bucket.copy_from(bucket, "y", "x", public=True), b"other"),
+        (lambda bucket: bucket.grant_public_read("x"), LARGE),
+    ],
+    ids=["write", "copy", "repair"],
+)
+def test_a_refusal_at_any_request_leaves_the_object_whole(remote, remote_bucket, change, content):
+    before = {("b", "x"): (LARGE, "private"), ("b", "y"): (b"other", "private")}
+    remote.objects = dict(before)
+    for remote.fail_at in itertools.count(1):
+        remote.requests.clear()
+        try:
+            change(remote_bucket)
+            break
+        except OSError as refusal:
+            assert str(refusal) == "SlowDown" and remote.objects == before and not remote.uploads
+    assert remote.objects["b", "x"] == (content, "public-read")
+    assert "get_object" not in remote.requests
+
+
+def test_a_large_object_can_be_copied_onto_itself(bucket):
+    bucket.put("x", LARGE, public=False)
+    assert not bucket.is_public("x")
     bucket.copy_from(bucket, "x", "x", public=True)
-    assert [path.read_bytes() for path in stored_files(tmp_path).values()] == [content]
+    assert bucket.read("x") == LARGE and bucket.is_public("x")
+
+
+def test_folders_are_listed_and_only_own_drafts_are_discarded(bucket):
+    for key in ("a/b/c", "a/b/d", "a/e", "ab", "_incoming/mine/1", "_incoming/mine2/1"):
+        bucket.put(key, b"12", public=False)
+    bucket.discard_drafts("mine")
+    assert sorted(entry[:2] for entry in bucket.children("a")) == [("a/b", None), ("a/e", 2)]
+    assert [entry.key for entry in bucket.children("_incoming")] == ["_incoming/mine2"]
+    with pytest.raises(FileNotFoundError):
+        bucket.grants("a/b")
+
+
+@pytest.mark.parametrize("extension", FORMATS)
+def test_every_format_can_be_streamed_into_an_upload(remote_bucket, extension):
+    batch, encoder = batch_of([(n, f"name {n}", 0.5) for n in range(50)]), FORMATS[extension]
+    with remote_bucket.create("x", public=True) as out:
+        encoder.write(out, SCHEMA, [encoder.prepare(batch)], whole=True)
+    assert remote_bucket.read("x") == encode(extension, batch)
 
 
 @pytest.mark.parametrize("key", ["../outside", "/etc/x", "a//b", "a/./b", ""])
-def test_keys_cannot_leave_their_bucket(bucket, key):
+def test_keys_cannot_leave_their_folder(tmp_path, key):
+    bucket = Store(str(tmp_path)).bucket("b")
     assert not bucket.exists(key)
     with pytest.raises(OSError, match="unusable key"):
         bucket.put(key, b"", public=True)
 
 
-def test_an_object_store_gets_one_upload_with_the_acl(tmp_path):
-    remote = FakeObjectStore()
-    bucket = Store(str(tmp_path), remote).bucket("b")
-    bucket.put("open", b"1", public=True)
-    bucket.put("closed", b"1", public=False)
-    bucket.make_public("closed")
-    assert remote.uploads == [
-        ("open", "public-read"),
-        ("closed", "private"),
-        ("closed", "public-read"),
-    ]
+def test_an_object_store_gets_one_upload_with_the_acl(remote):
+    bucket = Store("s3://real/staging", lambda: remote).bucket("b")
+    bucket.put("a//../open", b"1", public=True)
+    assert remote.requests == ["put_object"]
+    assert remote.objects == {("real", "staging/b/a//../open"): (b"1", "public-read")}
+
+
+def test_a_cluster_refuses_a_destination_without_a_scheme():
+    with mock.patch.object(store_module, "runs_on_cluster", return_value=True):
+        assert Store("file:/mounted/everywhere").uri("b") == "file:/mounted/everywhere/b"
+        with pytest.raises(ValueError, match="all executors"):
+            Store("/data/buckets")
 
 
 def test_spark_reaches_real_buckets_through_s3a():
