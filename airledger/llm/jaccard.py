@@ -23,7 +23,7 @@ from airledger.llm.components import connected_components
 from airledger.llm.frames import stored
 from airledger.llm.minhash import Banding, word_ngrams
 from airledger.llm.texts import ids_and_texts, text_of, text_portions
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import broadcast_if_small, measured
 from airledger.tasks import to_batches
 
 # A text weighs at least as much as this many n-grams when blocks are sized.
@@ -124,8 +124,10 @@ def _members(texts: DataFrame) -> DataFrame:
     entries = texts.select("text_id", "size", F.posexplode("bands").alias("band", "bucket"))
     anchor = F.min("text_id").alias("anchor")
     buckets = entries.groupBy("bucket").agg(anchor, F.count("*").alias("n"))
+    # Once it is stored, this side is broadcast, or else the join can split a crowded bucket.
+    shared = measured(stored(buckets.where("n > 1").drop("n"), "buckets"))
     return (
-        entries.join(buckets.where("n > 1"), "bucket")
+        entries.join(shared, "bucket")
         .groupBy("anchor", "text_id", "size")
         .agg(F.expr("bit_or(shiftleft(1L, band))").alias("mask"))
     )
@@ -135,9 +137,10 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Deal each anchor's members into blocks, and repeat each for every tile of its block."""
     weight = F.sum(F.greatest("size", F.lit(_NGRAMS_PER_TEXT)))
     blocks = F.least(F.ceil(weight / (block_size * _NGRAMS_PER_TEXT)), F.count("*"))
-    sized = members.join(members.groupBy("anchor").agg(blocks.alias("blocks")), "anchor")
+    sizes = broadcast_if_small(members.groupBy("anchor").agg(blocks.alias("blocks")))
     return (
-        sized.withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")))
+        members.join(sizes, "anchor")
+        .withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("anchor", "low", "high", "block", "text_id", "mask")
