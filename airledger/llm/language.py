@@ -107,8 +107,8 @@ def fit(
         return pa.table({"lang": ngrams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
 
     built = typical.groupBy("lang").applyInArrow(build_filter, "lang string, bits binary")
-    filters = dict(built.collect())
-    return _side_by_side({lang: filters[lang] for lang in ranked["lang"].to_pylist()}, filter_bits)
+    empty = dict.fromkeys(ranked["lang"].to_pylist(), bytes(-(-filter_bits // 8)))
+    return _side_by_side(empty | dict(built.collect()), filter_bits)
 
 
 def _side_by_side(filters: dict[str, bytes], filter_bits: int) -> LanguageFilters:

@@ -62,6 +62,12 @@ def test_ties_go_to_the_larger_language_and_many_languages_fit(spark):
         language.fit(documents(spark, rows), max_languages=69)
 
 
+def test_a_language_without_typical_ngrams_is_never_chosen(spark):
+    words = [chr(0x4E00 + n) for n in range(9)]
+    rows = [(0, " ".join(words), "mixed"), *((1, word, word) for word in words)]
+    assert identify(spark, language.fit(documents(spark, rows)), words[:1]) == [(words[0], 1.0)]
+
+
 def test_nothing_is_identified_without_training_rows(spark):
     filters = language.fit(documents(spark, []))
     assert identify(spark, filters, ["word"]) == [("und", 0.0)]
