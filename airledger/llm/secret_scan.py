@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm import arrays
-from airledger.llm.frames import summed
+from airledger.llm.frames import stored, summed
 from airledger.llm.texts import map_texts, sample_texts, text_of, text_portions
 
 # The known forms: a value assigned to a telling name, a cloud access key id, and a long hexadecimal
@@ -64,7 +64,7 @@ _TRIGRAMS = (_EDGE + 1, _EDGE + 1, _EDGE)
 _BACKOFF_COUNT = 16
 # The share of probability that only the characters' classes decide, whatever was observed.
 _CLASS_SHARE = 0.05
-_SAMPLES_PER_TEXT = 40
+_SAMPLES_PER_KIND = 50_000
 
 
 class Span(NamedTuple):
@@ -153,20 +153,23 @@ def labelled_samples(docs: DataFrame, sample_size: int = 2000) -> DataFrame:
 
     Ordinary identifiers are put together from the texts' words and ``CODE_WORDS``, in the usual
     naming styles. Random strings are drawn in the encodings that keys are usually written in.
+    As many are made from a few texts as from many, and none from an empty table.
     """
+    texts = stored(sample_texts(docs, sample_size), "sample")
+    per_text = -(-_SAMPLES_PER_KIND // max(texts.count(), 1))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_portions(batches):
             pairs = []
             for key, text in zip(part["key"].to_pylist(), part["text"].to_pylist()):
                 dice, words = random.Random(key), re.findall(r"\b[A-Za-z][a-z]{0,39}\b", text)
-                for _ in range(_SAMPLES_PER_TEXT):
+                for _ in range(per_text):
                     source = dice.choice([words or CODE_WORDS, CODE_WORDS])
                     pairs += _identifier(dice, source), _random_string(dice)
             is_secret = np.arange(len(pairs)) % 2 == 1
             yield pa.record_batch({"text": pa.array(pairs, pa.string()), "is_secret": is_secret})
 
-    return sample_texts(docs, sample_size).mapInArrow(make, "text string, is_secret boolean")
+    return texts.mapInArrow(make, "text string, is_secret boolean")
 
 
 def _identifier(dice: random.Random, words: list[str]) -> str:
