@@ -78,8 +78,8 @@ def _plan(
 ) -> Iterator[tuple]:
     bucket = archive.open()
     for *group, count in groups:
-        names = (re.search(SHARE_PATTERN, old.key) for old in bucket.children(folder_of(*group)))
-        older = {int(name[1]) for name in names if name}
+        found = bucket.children(f"{folder_of(*group)}/")
+        older = {int(name[1]) for old in found if (name := re.search(SHARE_PATTERN, old.key))}
         needed = max(1, math.ceil(count / per_file), max(older, default=0) + 1)
         shares = 1 << (needed - 1).bit_length()
         for share in range(shares):

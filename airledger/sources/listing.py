@@ -33,7 +33,8 @@ def list_objects(
     ``binaryFile`` source is no alternative: it hides empty and underscore-named files, and
     gathers the whole listing in one process.
     """
-    folders = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(prefix)).alias("key"))
+    top = prefix[: prefix.rfind("/") + 1]
+    folders = spark.range(1, numPartitions=1).select(F.lit(top).alias("key"))
     found = []
     while True:
         walk = functools.partial(_walk, store, bucket, prefix, allowance)
@@ -57,8 +58,7 @@ def _walk(
         while waiting and allowance > 0:
             for entry in bucket.children(waiting.popleft()):
                 allowance -= 1
-                # A key that starts with a slash lies in a nameless folder, which is not followed.
-                if not (entry.key and entry.key.startswith(prefix)):
+                if not entry.key.startswith(prefix):
                     continue
                 if entry.size is None:
                     waiting.append(entry.key)

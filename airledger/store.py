@@ -82,7 +82,10 @@ class Store:
 
 
 class Entry(NamedTuple):
-    """An object with its size and modification time in microseconds, or a folder with neither."""
+    """An object with its size and modification time in microseconds, or a folder with neither.
+
+    A folder's key ends with a slash. That of the bucket itself is empty.
+    """
 
     key: str
     size: int | None = None
@@ -150,8 +153,8 @@ class FolderBucket(Bucket):
     def children(self, folder: str) -> Iterator[Entry]:
         inside = arrow_fs.FileSelector(posixpath.join(self._folder, folder), allow_not_found=True)
         for info in self._filesystem.get_file_info(inside):
-            details = (info.size, info.mtime_ns // 1000) if info.is_file else ()
-            yield Entry(posixpath.join(folder, info.base_name), *details)
+            key = folder + info.base_name
+            yield Entry(key, info.size, info.mtime_ns // 1000) if info.is_file else Entry(f"{key}/")
 
     def read(self, key: str) -> bytes:
         with self._filesystem.open_input_file(self._path(key)) as content:
@@ -226,10 +229,9 @@ class MountedBucket(FolderBucket):
 
     @staticmethod
     def _entry(folder: str, found: os.DirEntry) -> Entry:
-        key = posixpath.join(folder, found.name)
         if not found.is_file():
-            return Entry(key)
-        return Entry(key, found.stat().st_size, found.stat().st_mtime_ns // 1000)
+            return Entry(f"{folder}{found.name}/")
+        return Entry(folder + found.name, found.stat().st_size, found.stat().st_mtime_ns // 1000)
 
 
 class S3Bucket(Bucket):
@@ -278,7 +280,7 @@ class S3Bucket(Bucket):
         self._call("put_object_acl", key, ACL=_canned_acl(public=True))
 
     def discard_drafts(self, name: str) -> None:
-        for draft in self._entries(f"{INCOMING}/{name}"):
+        for draft in self._entries(f"{INCOMING}/{name}/"):
             self._call("delete_object", draft.key)
 
     def _call(self, method: str, key: str, **arguments: Any) -> Any:
@@ -287,11 +289,11 @@ class S3Bucket(Bucket):
 
     def _entries(self, folder: str, **options: str) -> Iterator[Entry]:
         """Page through the keys in a folder, leaving out the empty objects that mark folders."""
-        options |= {"Bucket": self._name, "Prefix": self._prefix + (folder and f"{folder}/")}
+        options |= {"Bucket": self._name, "Prefix": self._prefix + folder}
         start = len(self._prefix)
         while True:
             page = _refusals_as_os_errors(self._client.list_objects_v2, **options)
-            yield from (Entry(each["Prefix"][start:-1]) for each in page.get("CommonPrefixes", []))
+            yield from (Entry(each["Prefix"][start:]) for each in page.get("CommonPrefixes", []))
             for each in page.get("Contents", []):
                 if each["Size"] or not each["Key"].endswith("/"):
                     modified = (each["LastModified"] - _EPOCH) // dt.timedelta(microseconds=1)

@@ -84,8 +84,8 @@ def test_folders_are_listed_and_only_own_drafts_are_discarded(bucket):
     for key in ("a/b/c", "a/b/d", "a/e", "ab", "_incoming/mine/1", "_incoming/mine2/1"):
         bucket.put(key, b"12", public=False)
     bucket.discard_drafts("mine")
-    assert sorted(entry[:2] for entry in bucket.children("a")) == [("a/b", None), ("a/e", 2)]
-    assert [entry.key for entry in bucket.children("_incoming")] == ["_incoming/mine2"]
+    assert sorted(entry[:2] for entry in bucket.children("a/")) == [("a/b/", None), ("a/e", 2)]
+    assert [entry.key for entry in bucket.children("_incoming/")] == ["_incoming/mine2/"]
     with pytest.raises(FileNotFoundError):
         bucket.grants("a/b")
 
