@@ -44,6 +44,15 @@ def test_copies_and_paraphrases_are_found(spark, planted, settings):
     assert rows_of(leaks, "doc_id", "item_id") == expected
 
 
+def test_a_very_long_item_is_found_whole_or_by_a_reworded_part(spark):
+    writer = Writer(seed=16)
+    item = writer.words(20_000)
+    ending = [word if n % 8 else "reworded" for n, word in enumerate(item[-400:])]
+    docs = documents(spark, [(1, " ".join(item)), (2, " ".join(ending)), (3, writer.prose(2000))])
+    leaks = decontamination.find_leaks(docs, frame(spark, BENCHMARK, [(7, " ".join(item))]))
+    assert rows_of(leaks, "doc_id", "item_id") == [(1, 7), (2, 7)]
+
+
 def test_repeated_and_nameless_rows_are_flagged_and_dropped(spark):
     writer = Writer(seed=6)
     item, clean = writer.prose(30), writer.prose(30)
