@@ -54,6 +54,7 @@ class Forest:
         the query to the planes that were crossed to reach it.
         """
         trees, first_leaf = self.offsets.shape
+        # One product for all planes is faster than one each for those that are reached.
         margins = self.normals @ _unit(query).astype(np.float32) - self.offsets
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:

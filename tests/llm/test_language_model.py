@@ -52,10 +52,20 @@ def test_a_score_is_the_forward_probability_of_frequent_rare_and_unknown_words(s
     assert row[:3] == (None, 7, 6) and row[4] == pytest.approx(math.log10(belief.sum()))
 
 
-def test_counts_match_sql_and_states_beat_them_on_held_out_texts(spark, tmp_path):
+def in_four_languages() -> list[tuple]:
     writers = [Writer(name, 8) for name in SYLLABLES]
-    rows = [(n, writers[n % 4].prose(300)) for n in range(200)]
-    odd = [None, "", " \x0b\r", "É é A\x1ca", "x" * 100 + " ", writers[0].prose(100_000)]
+    return [(n, writers[n % 4].prose(300)) for n in range(200)]
+
+
+def test_the_states_beat_plain_counts_on_every_held_out_text(spark):
+    rows = in_four_languages()
+    scores = language_model.fit(documents(spark, rows[:160])).score(documents(spark, rows[160:]))
+    assert scores.where("base_score + 0.2 * n_tokens < score AND score < 0").count() == 40
+
+
+def test_counts_and_base_scores_match_sql(spark, tmp_path):
+    rows = in_four_languages()
+    odd = [None, "", " \x0b\r", "É é A\x1ca", "x" * 100 + " ", Writer().prose(100_000)]
     rows += [*enumerate(odd * 2, 200), rows[0]]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     scores = hidden_markov_scoring(spark, str(tmp_path))
@@ -66,7 +76,8 @@ def test_counts_match_sql_and_states_beat_them_on_held_out_texts(spark, tmp_path
     found = rows_of(scores)
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     assert [row[5] for row in found] == pytest.approx([row[5] for row in expected], rel=1e-9)
-    assert all(base < score < 0 for n, held_out, *_, base, score in found if held_out and n < 200)
+    assert all(-math.inf < score < 0 for *_, score in found)
+    assert sum(score - base for _, held_out, *_, base, score in found if held_out) > 0
 
 
 def test_without_training_rows_every_token_is_the_unknown_one(spark):
