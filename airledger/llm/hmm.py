@@ -4,8 +4,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from airledger.llm import arrays
-
 # Pseudo-counts per state: of transitions, and of emissions for each symbol there is.
 _TRANSITION_PRIOR, _EMISSION_PRIOR = 1.0, 0.25
 
