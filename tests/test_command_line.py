@@ -43,6 +43,8 @@ def test_without_an_event_a_batch_is_exported_and_the_log_is_kept(run, tmp_path)
     assert list(stored_files(tmp_path)) == ["location-1-20231101.csv", "location-1-20231102.csv"]
     assert run("event", event("check", limit=-1), "--format=csv") == '{"rows_taken": 2}'
     assert run("event", event("ping")) == '{"rows_taken": 3}'
+    assert run("event", event("runs")) == '{"rows_taken": 1}'
+    assert run("event", event("publish_locations")) == '{"rows_taken": 2}'
 
 
 def test_a_new_day_is_due_once_its_readings_are_noted(run, tmp_path):
