@@ -60,7 +60,7 @@ class Encoder:
         cuts = _word_bounds(data, text_bounds)
         words = arrays.to_binary(data, cuts).dictionary_encode()
         distinct, codes = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
-        starts, lengths = self._memory.spans(distinct, self._tokenize).take(codes, axis=0).T
+        starts, lengths = (it.take(codes) for it in self._memory.spans(distinct, self._tokenize))
         ids = self._memory.ids.take(arrays.ranges(starts, lengths))
         return ids, arrays.bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
@@ -76,27 +76,39 @@ class Encoder:
 
 
 class _Memory:
-    """The ``ids`` of recent words. A word's 128-bit hash picks its one slot, and identifies it."""
+    """The ``ids`` of recent words, in a table that grows with them up to a fixed size.
+
+    Half of a word's 128-bit hash picks its one slot, and the other half identifies it there.
+    """
 
     def __init__(self):
-        self.ids = np.empty(0, ID_TYPE)
-        self._hashes = np.zeros((_MEMORY_SLOTS, 2), np.int64)
-        self._spans = np.zeros((_MEMORY_SLOTS, 2), np.int32)
+        self._forget()
 
-    def spans(self, words: np.ndarray, tokenize: Callable) -> np.ndarray:
+    def spans(self, words: np.ndarray, tokenize: Callable) -> tuple[np.ndarray, np.ndarray]:
         """Each word's start and length in ``ids``, after tokenizing those that are not there."""
         if len(self.ids) > _REMEMBERED_IDS:
-            self.ids, self._hashes[:] = self.ids[:0], 0
+            self._forget()
+        while len(self._slots) < min(len(self.ids) + 4 * len(words), _MEMORY_SLOTS):
+            # Every word's slot is now in one half or the other, so both get a copy.
+            half = len(self._slots)
+            self._slots.resize(2 * half, refcheck=False)
+            self._slots[half:] = self._slots[:half]
         digests = b"".join(map(xxhash.xxh3_128_digest, words))
-        hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
-        slots = hashes[:, 0] & (_MEMORY_SLOTS - 1)
-        spans, differs = self._spans.take(slots, axis=0), self._hashes.take(slots, axis=0) != hashes
-        if len(new := np.flatnonzero(differs[:, 0] | differs[:, 1])):
-            ids, bounds = tokenize(words[new])
-            spans[new] = np.column_stack([len(self.ids) + bounds[:-1], np.diff(bounds)])
-            self.ids = np.concatenate([self.ids, ids])
-            self._hashes[slots[new]], self._spans[slots[new]] = hashes[new], spans[new]
-        return spans
+        places, hashes = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        places = places & (len(self._slots) - 1)
+
+        found = self._slots.take(places)
+        if len(new := np.flatnonzero(found["hash"] != hashes)):
+            (ids, bounds), held = tokenize(words[new]), len(self.ids)
+            found[new] = np.rec.fromarrays([hashes[new], held + bounds[:-1], np.diff(bounds)])
+            self._slots[places[new]] = found[new]
+            self.ids.resize(held + len(ids), refcheck=False)
+            self.ids[held:] = ids
+        return found["start"].copy(), found["length"].copy()
+
+    def _forget(self) -> None:
+        self.ids = np.empty(0, ID_TYPE)
+        self._slots = np.zeros(1, [("hash", "i8"), ("start", "i4"), ("length", "i4")])
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
