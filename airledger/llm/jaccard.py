@@ -3,9 +3,11 @@
 1. Equal texts are collapsed into the one with the least id, so copies cost nothing further.
 2. The texts are shuffled on their band hashes. Buckets with the same least member, their
    *anchor*, are merged, so that a text is sent for verification a few times and not once per band.
-3. An anchor's members are cut into blocks of bounded size. Each pair of blocks, a *tile*, is
+3. Each text is compared with one of its anchors. Those within half the allowed distance of it form
+   a *core*. By the triangle inequality all texts of a core are linked, so its pairs need no work.
+4. An anchor's members are cut into blocks of bounded size. Each pair of blocks, a *tile*, is
    verified on the full n-gram sets. A pair counts only under the first band that it shares.
-4. A tile reports link counts and a spanning forest, never its pairs, so the rows made for a large
+5. A tile reports link counts and a spanning forest, never its pairs, so the rows made for a large
    group of near copies do not grow with the number of its links.
 """
 
@@ -65,19 +67,25 @@ def similarity_classes(
     )
     texts = stored(texts, "distinct-texts")
 
-    members = stored(_members(texts), "candidates")
+    members = stored(_members(texts), "members")
     wanted = broadcast_if_small(members.select(F.col("text_id").alias("doc_id")).distinct())
     contents = rows.join(wanted, "doc_id", "semi").select(_digest("text"), "text").distinct()
-    tiles = _tiles(members, block_size).join(texts.join(contents, "digest"), "text_id")
-    verified = stored(_verify(tiles, n, threshold), "links")
-
-    roots = connected_components(verified.select("text_id", "root"))
-    links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
+    candidates = stored(texts.join(contents, "digest"), "candidates")
+    cores = stored(_cores(members, candidates, n, threshold), "cores")
+    tiles = _tiles(members.join(cores.drop("copies"), "text_id"), block_size)
+    verified = stored(_verify(tiles.join(candidates, "text_id"), n, threshold), "links")
+
+    edges = verified.select("text_id", "root").union(cores.select("text_id", "core"))
+    roots = connected_components(edges).withColumnRenamed("node", "text_id")
+    outside = verified.groupBy("text_id").agg(F.sum("links").alias("outside"))
+    core_sizes = broadcast_if_small(cores.groupBy("core").agg(F.sum("copies").alias("inside")))
+    links = F.coalesce("inside", "copies") - 1 + F.zeroifnull("outside")
     classes = (
         texts.where("size > 0")
-        .join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
-        .join(links, "text_id", "left")
-        .selectExpr("digest", "nvl(root, text_id) AS root", "copies - 1 + nvl(links, 0) AS links")
+        .join(cores.drop("copies").join(core_sizes, "core"), "text_id", "left")
+        .join(outside, "text_id", "left")
+        .join(roots, "text_id", "left")
+        .select("digest", F.coalesce("root", "text_id").alias("root"), links.alias("links"))
     )
     digests = signed.groupBy("doc_id").agg(F.min("digest").alias("digest"))
     return digests.join(classes, "digest", "left").selectExpr(
@@ -133,17 +141,48 @@ def _members(texts: DataFrame) -> DataFrame:
     )
 
 
+def _cores(members: DataFrame, candidates: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Each candidate's ``core``: its anchor in most bands if that is close, or else itself."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_portions(batches):
+            pairs = zip(_ngram_sets(part["text"], n), _ngram_sets(part["centre"], n))
+            is_close = [_similarity(*pair) > (1 + threshold) / 2 for pair in pairs]
+            core = pa.array(np.where(is_close, part["anchor"], part["text_id"]))
+            yield part.select(["text_id", "copies"]).append_column("core", core)
+
+    likeliest = F.min(F.struct(-F.bit_count("mask"), "anchor"))["anchor"].alias("anchor")
+    chosen = candidates.join(members.groupBy("text_id").agg(likeliest), "text_id")
+    centres = candidates.selectExpr("text_id AS anchor", "text AS centre")
+    paired = chosen.select("text_id", "copies", "text", "anchor").join(centres, "anchor")
+    return paired.mapInArrow(settle, "text_id long, copies long, core long")
+
+
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Deal each anchor's members into blocks, and repeat each for every tile of its block."""
-    weight = F.sum(F.greatest("size", F.lit(_NGRAMS_PER_TEXT)))
-    blocks = F.least(F.ceil(weight / (block_size * _NGRAMS_PER_TEXT)), F.count("*"))
-    sizes = broadcast_if_small(members.groupBy("anchor").agg(blocks.alias("blocks")))
+    """Deal each anchor's members into blocks, and repeat each for every tile of its block.
+
+    The anchor's largest core gets the last blocks to itself, and these never meet each other.
+    """
+    weight = F.greatest("size", F.lit(_NGRAMS_PER_TEXT)) / (block_size * _NGRAMS_PER_TEXT)
+    # Whole millionths of a block add up alike in any order.
+    load = F.sum(F.ceil(F.least(weight, F.lit(1)) * 1e6)).alias("load")
+    largest = F.max(F.struct("load", "core"))
+    loads = members.groupBy("anchor", "core").agg(load)
+    layouts = loads.groupBy("anchor").agg(
+        largest["core"].alias("main_core"),
+        F.ceil(largest["load"] / 1e6).alias("pure"),
+        F.ceil((F.sum("load") - largest["load"]) / 1e6).alias("mixed"),
+    )
+
+    in_main, luck = F.col("core") == F.col("main_core"), F.xxhash64("text_id")
+    pure, mixed = F.col("pure"), F.col("mixed")
+    block = F.when(in_main, mixed + F.pmod(luck, pure)).otherwise(F.pmod(luck, mixed))
+    partners = F.sequence(F.lit(0), F.when(in_main, mixed).otherwise(mixed + pure) - 1)
     return (
-        members.join(sizes, "anchor")
-        .withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(broadcast_if_small(layouts.where(mixed > 0)), "anchor")
+        .select("*", block.alias("block"), F.explode(partners).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("anchor", "low", "high", "block", "text_id", "mask")
+        .select("anchor", "low", "high", "block", "text_id", "core", "mask")
     )
 
 
@@ -155,6 +194,7 @@ class _Member(NamedTuple):
     high: int
     block: int
     text_id: int
+    core: int
     copies: int
     mask: int
     bands: np.ndarray
@@ -167,9 +207,8 @@ def _verify(tiles: DataFrame, n: int, threshold: float) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
         for part in text_portions(batches):
-            ngrams, bounds = word_ngrams(part["text"], n)
             columns = (part[name].to_numpy(zero_copy_only=False) for name in carried)
-            yield from map(_Member, *columns, map(_distinct, np.split(ngrams, bounds[1:-1])))
+            yield from map(_Member, *columns, _ngram_sets(part["text"], n))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = itertools.groupby(read(batches), lambda member: member[: len(tile)])
@@ -181,19 +220,26 @@ def _verify(tiles: DataFrame, n: int, threshold: float) -> DataFrame:
     return ordered.mapInArrow(verify, "text_id long, root long, links long")
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+def _ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    ngrams, bounds = word_ngrams(texts, n)
+    for ordered in map(np.sort, np.split(ngrams, bounds[1:-1])):
+        yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def _similarity(first: np.ndarray, second: np.ndarray) -> float:
+    shared = len(np.intersect1d(first, second, assume_unique=True))
+    return shared / (len(first) + len(second) - shared)
 
 
 def _link_tile(members: list[_Member], threshold: float) -> Iterator[tuple[int, int, int]]:
-    """Verify the pairs of one tile that no other tile answers for."""
+    """Verify the pairs of one tile that no other tile and no core answers for."""
     *scalars, sets = zip(*members)
-    _, low, high, block, ids, copies, mask, bands = map(np.array, scalars)
+    _, low, high, block, ids, core, copies, mask, bands = map(np.array, scalars)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
     agree = bands[left, None] == bands[None, right]
     linked = agree.any(axis=2) & (mask[left, None] >> agree.argmax(axis=2) & 1 == 1)
+    linked &= core[left, None] != core[None, right]
     if low[0] == high[0]:
         linked = np.triu(linked, 1)
     if linked.any():

@@ -66,6 +66,16 @@ def test_a_group_that_is_cut_into_tiles_keeps_every_link(spark, rows, configure)
     assert rows_of(found) == brute_force(rows, 0.7, 3)
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    sent, verify = [], jaccard._verify
+    monkeypatch.setattr(jaccard, "_verify", lambda *it: sent.append(it[0].count()) or verify(*it))
+    text = Writer().prose(200)
+    docs = documents(spark, [(number, f"{text} {number}") for number in range(3000)])
+    found = jaccard.similarity_classes(docs, block_size=16)
+    assert rows_of(found) == [(number, 0, 2999) for number in range(3000)]
+    assert sent == [0]
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = Writer().prose(100)
     odd = [(4, "alone"), (4, "alone"), (5, None), (None, "x")]
