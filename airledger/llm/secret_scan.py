@@ -169,7 +169,8 @@ def labelled_samples(docs: DataFrame, sample_size: int = 2000) -> DataFrame:
             is_secret = np.arange(len(pairs)) % 2 == 1
             yield pa.record_batch({"text": pa.array(pairs, pa.string()), "is_secret": is_secret})
 
-    return texts.mapInArrow(make, "text string, is_secret boolean")
+    # Making and counting them in one task would leave every core with a second Python worker.
+    return stored(texts.mapInArrow(make, "text string, is_secret boolean"), "secret-samples")
 
 
 def _identifier(dice: random.Random, words: list[str]) -> str:
