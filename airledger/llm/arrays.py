@@ -15,7 +15,8 @@ _STEP, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of lists with these lengths."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    bounds = np.concatenate([[0], lengths], dtype=np.int64, casting="unsafe")
+    return np.cumsum(bounds, out=bounds)
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
@@ -25,10 +26,14 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each pair, end to end."""
+    if not lengths.all():
+        starts, lengths = starts[lengths > 0], lengths[lengths > 0]
     bounds = bounds_of(lengths)
-    places = np.repeat(starts - bounds[:-1], lengths)
-    places += np.arange(bounds[-1])
-    return places
+    # Each number is one more than the last, but for a jump where a range begins.
+    steps = np.ones(bounds[-1], np.int64)
+    steps[bounds[1:-1]] = starts[1:] - starts[:-1] - lengths[:-1] + 1
+    steps[:1] = starts[:1]
+    return np.cumsum(steps, out=steps)
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:

@@ -83,7 +83,9 @@ def compress(ids: np.ndarray) -> Grammar:
         places, chosen, added = places[worthwhile], chosen[worthwhile], pairs[pays]
 
         sequence[places] = (len(lengths) + np.cumsum(pays) - 1)[chosen]
-        sequence = np.delete(sequence, places + 1)
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        sequence = sequence.compress(stays)
         rules = np.concatenate([rules, added])
         lengths = np.concatenate([lengths, lengths[added[:, 0]] + lengths[added[:, 1]]])
         if len(places) < MIN_GAIN * len(sequence):
@@ -93,32 +95,40 @@ def compress(ids: np.ndarray) -> Grammar:
 
 def _frequent_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """The frequent pairs by rising count, and per place its pair's rank there from 1, or 0."""
-    keys, places = _sorted_with_places(sequence[:-1] * np.int64(symbols) + sequence[1:], symbols**2)
-    bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-    counts = np.diff(bounds)
-    frequent = np.flatnonzero(counts >= MIN_USES)
+    keys = np.multiply(sequence[:-1], symbols, dtype=np.int64)
+    keys += sequence[1:]
+    places = _sort_noting_places(keys, symbols**2)
+    # A pair is frequent if it still stands a few places further down the order.
+    is_long = np.concatenate([[False], keys[MIN_USES - 1 :] == keys[: 1 - MIN_USES], [False]])
+    starts, ends = np.flatnonzero(is_long[1:] != is_long[:-1]).reshape(-1, 2).T
+    counts = ends - starts + MIN_USES - 1
     # Equally frequent pairs are ranked by a hash, so that a repeated passage shrinks everywhere.
-    luck = arrays.mix(frequent.astype(np.uint64), 1) >> np.uint64(32)
-    frequent = frequent[np.argsort(counts[frequent] << 32 | luck.astype(np.int64))]
-    starts, counts = bounds[frequent], counts[frequent]
+    luck = arrays.mix(starts.astype(np.uint64), 1) >> np.uint64(32)
+    order = np.argsort(counts << 32 | luck.astype(np.int64))
 
-    rank = np.zeros(len(keys), np.int32)
-    ranks = np.arange(1, len(frequent) + 1, dtype=np.int32)
-    rank[places[arrays.ranges(starts, counts)]] = np.repeat(ranks, counts)
-    return sequence[places[starts, None] + [0, 1]], rank
+    steps, ranks = np.zeros(len(keys) + 1, np.int32), np.arange(1, len(order) + 1, dtype=np.int32)
+    steps[starts[order]] = ranks
+    steps[(starts + counts)[order]] -= ranks
+    rank = np.empty(len(keys), np.int32)
+    rank[places] = np.cumsum(steps[:-1], dtype=np.int32)
+    return sequence[places[starts[order], None] + [0, 1]], rank
 
 
-def _sorted_with_places(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys below ``limit`` in order, and where each stood. ``keys`` is used up."""
+def _sort_noting_places(keys: np.ndarray, limit: int) -> np.ndarray:
+    """Sort keys below ``limit`` in place, and return where each of them stood."""
     place_bits = len(keys).bit_length()
     if limit.bit_length() + place_bits > 63:
         places = np.argsort(keys, kind="stable")
-        return keys[places], places
+        keys[:] = keys[places]
+        return places
     # Sorting plain numbers is several times faster, so the places ride along in the low bits.
+    places = np.arange(len(keys))
     keys <<= place_bits
-    keys |= np.arange(len(keys))
+    keys |= places
     keys.sort()
-    return keys >> place_bits, keys & ((1 << place_bits) - 1)
+    np.bitwise_and(keys, (1 << place_bits) - 1, out=places)
+    keys >>= place_bits
+    return places
 
 
 def _replaceable(rank: np.ndarray) -> np.ndarray:

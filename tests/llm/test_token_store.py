@@ -26,13 +26,20 @@ def test_any_range_of_a_stored_grammar_is_that_of_the_ids(repeats, start, stop):
 
 
 def test_a_repeated_passage_becomes_nested_rules():
-    ids = np.tile(np.random.default_rng(0).integers(1 << 24, size=500), 200)
+    ids = np.tile(np.random.default_rng(0).integers(200_000, size=500), 200)
     compressed = grammar.compress(ids)
     assert compressed.rules.size + len(compressed.sequence) < len(ids) / 50
     assert compressed.lengths.max() >= 500
     assert (compressed.decode() == ids).all()
 
 
+def test_keys_too_wide_to_carry_their_places_are_sorted_alike():
+    for limit in (10, 1 << 62):
+        keys = np.array([7, 2, 7, 0])
+        assert grammar._sort_noting_places(keys, limit).tolist() == [3, 1, 0, 2]
+        assert keys.tolist() == [0, 2, 7, 7]
+
+
 def test_documents_and_ranges_are_read_back_in_id_order(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     path, writer = tokenizer_file("byte_bpe_50k.json"), Writer("west")
