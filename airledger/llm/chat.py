@@ -8,6 +8,7 @@ a turn and every text can be restored.
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +48,10 @@ def expand(conversations: DataFrame, examples_per_task: int = 32) -> DataFrame:
     """Make an example of every assistant turn, with all turns before it as its context.
 
     The input has a row of ``conv_id``, ``turn``, ``role`` and ``text`` per turn. The result has
-    ``conv_id``, ``n_turns``, the formatted ``text``, and ``loss_start`` and ``loss_end``: the code
-    points of the last reply, the only trainable ones. The reply's end marker follows and ends the
-    text. A conversation that does not end in a reply also gives an example of all its turns, with
-    an empty loss span, so nothing is lost.
+    ``conv_id``, ``n_turns``, the formatted ``text``, ``is_whole`` if that has all turns, and
+    ``loss_start`` and ``loss_end``: the code points of the last reply, the only trainable ones. The
+    reply's end marker follows and ends the text. A conversation that does not end in a reply also
+    gives an example of all its turns, with an empty loss span, so nothing is lost.
 
     Null texts and roles are empty. Null turn numbers come last, ties go by role and then text, and
     repeated rows are repeated turns. Rows without an id form one conversation. No rows give none.
@@ -60,24 +61,29 @@ def expand(conversations: DataFrame, examples_per_task: int = 32) -> DataFrame:
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = conversations.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.count("*").alias("total")
+    )
 
     def ends_example(turn: Column, index: Column) -> Column:
-        return F.when((turn["role"] == ASSISTANT) | (index + 1 == F.size("turns")), index + 1)
+        return F.when((turn["role"] == ASSISTANT) | (index + 1 == F.col("total")), index + 1)
 
     formatted = whole.select(
         "conv_id",
         F.transform("turns", lambda turn: _format(turn["role"], turn["text"])).alias("turns"),
         F.array_compact(F.transform("turns", ends_example)).alias("ends"),
     )
-    firsts = F.sequence(F.lit(1), F.size("ends"), F.lit(examples_per_task))
-    shares = formatted.withColumn("first", F.explode(firsts)).repartition("conv_id", "first")
+    firsts = F.sequence(F.lit(1 + examples_per_task), F.size("ends"), F.lit(examples_per_task))
+    long = formatted.where(F.size("ends") > examples_per_task)
+    later_shares = long.withColumn("first", F.explode(firsts)).repartition("conv_id", "first")
+    shares = formatted.withColumn("first", F.lit(1)).union(later_shares)
     n_turns = F.explode(F.slice("ends", F.col("first"), F.lit(examples_per_task)))
     examples = shares.withColumn("n_turns", n_turns).select(
         "conv_id",
         F.col("n_turns").cast("long"),
         F.concat_ws("", F.lit(BEGIN), F.slice("turns", 1, F.col("n_turns"))).alias("text"),
         F.element_at("turns", F.col("n_turns")).alias("last"),
+        (F.col("n_turns") == F.size("turns")).alias("is_whole"),
     )
 
     opener, closer = MARKERS[ASSISTANT]
@@ -124,5 +130,5 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
 
-def _any_of(strings) -> str:
+def _any_of(strings: Iterable[str]) -> str:
     return "|".join(map(re.escape, strings))

@@ -110,21 +110,17 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest each one's turns and trainable text as read back."""
-    examples = chat.expand(conversations)
-    reply = F.struct("n_turns", chat.trainable_text().alias("text"))
-    merged = examples.groupBy("conv_id").agg(
-        chat.parse(F.max_by("text", "n_turns")).alias("turns"),
-        F.array_join(F.sort_array(F.collect_list(reply))["text"], "").alias("loss"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
+    turns = chat.parse(F.when(F.col("is_whole"), F.col("text")))
     lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
-    return merged.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+    read_back = {"digest": F.sha2(F.array_join(lines, ""), 256), "reply": chat.trainable_text()}
+    examples = chat.expand(conversations).withColumn("turns", turns).withColumns(read_back)
+    replies = F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"]
+    return examples.groupBy("conv_id").agg(
+        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+        F.max("digest").alias("turns_sha256"),
+        F.sum(F.length("reply")).alias("loss_chars"),
+        F.sha2(F.array_join(replies, ""), 256).alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
     )
 
 
