@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm import arrays
@@ -24,6 +24,9 @@ from airledger.llm.texts import ids_and_texts, text_portions
 from airledger.llm.tokens import shared_encoder
 from airledger.session import no_rows, rows_per_task
 
+# However many rows share a size, the order can be cut into at least this many even ranges.
+_FEWEST_RANGES = 1000
+
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Encode each text, append ``end_id``, and cut what exceeds ``capacity`` into full pieces.
@@ -107,8 +110,8 @@ class _Step:
     largest: int
     new_sequences: int
     slots_per_gap: int
-    # For the sizes that too many rows share for one task, the number of ranges to cut them into.
-    stripes: dict[int, int]
+    # For each size, the number of ranges that its rows are cut into.
+    stripes: list[int]
 
 
 def _plan_step(state: DataFrame, capacity: int) -> _Step | None:
@@ -130,9 +133,9 @@ def _plan_step(state: DataFrame, capacity: int) -> _Step | None:
     extra = np.clip(sizes // largest, 1, slots_per_gap) - 1
     rows = pieces + np.bincount(sizes - extra * largest, gaps, capacity + 1)
     rows[largest] += extra @ gaps
-    stripes = np.ceil(rows / rows_per_task(state.sparkSession)).astype(int).tolist()
-    crowded = {size: count for size, count in enumerate(stripes) if count > 1}
-    return _Step(smallest, largest, new_sequences, slots_per_gap, crowded)
+    per_range = min(1 + rows.sum() // _FEWEST_RANGES, rows_per_task(state.sparkSession))
+    stripes = (1 + rows // per_range).astype(int).tolist()
+    return _Step(smallest, largest, new_sequences, slots_per_gap, stripes)
 
 
 def _sequences_lacking(pieces: np.ndarray, gaps: np.ndarray) -> int:
@@ -171,12 +174,13 @@ def _slots(state: DataFrame, step: _Step) -> DataFrame:
 
 def _match(slots: DataFrame, step: _Step) -> DataFrame:
     """Give each piece the ``sequence_id`` of the slot that it takes, or null if none is left."""
-    rows = slots.withColumn("stripe", F.pmod(F.xxhash64("id", "slot"), _stripes(step)))
+    stripes = F.split(F.lit(",".join(map(str, step.stripes))), ",").cast("array<int>")
+    rows = slots.withColumn("stripe", F.pmod(F.xxhash64("id", "slot"), stripes[F.col("size")]))
     cell = ["size", "is_gap", "stripe"]
     order = [F.desc(name) for name in cell]
     change = F.when(F.col("is_gap"), 1).otherwise(-1)
 
-    # There are two cells per size and two more per task's worth of rows, few enough to broadcast.
+    # There are two cells per size and two more per range, few enough to broadcast.
     earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy(cell).agg(F.sum(change).alias("change"))
     carried = carried.select(*cell, F.zeroifnull(F.sum("change").over(earlier)).alias("carried"))
@@ -191,12 +195,6 @@ def _match(slots: DataFrame, step: _Step) -> DataFrame:
     return swept.withColumn("sequence_id", F.when(~F.col("is_gap"), previous))
 
 
-def _stripes(step: _Step) -> Column:
-    """Into how many ranges the rows of the row's size are cut."""
-    listed = F.create_map(*(F.lit(number) for pair in step.stripes.items() for number in pair))
-    return F.coalesce(F.try_element_at(listed.cast("map<int,int>"), F.col("size")), F.lit(1))
-
-
 def _fill(matched: DataFrame, capacity: int) -> DataFrame:
     """Append the matched pieces to their sequences, and take their sizes off the gaps."""
     # An unmatched piece is a group of its own, under a number that no sequence has.
