@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.frames import stored
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     """Computed apart, so that a join with it can be broadcast or can split a crowded node."""
-    return broadcast_if_small(edges.groupBy("node").agg(F.min("root").alias("least")))
+    return measured(stored(edges.groupBy("node").agg(F.min("root").alias("least")), "least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

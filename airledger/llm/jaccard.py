@@ -25,7 +25,7 @@ from airledger.llm.components import connected_components
 from airledger.llm.frames import stored
 from airledger.llm.minhash import Banding, word_ngrams
 from airledger.llm.texts import ids_and_texts, text_of, text_portions
-from airledger.operators.joins import broadcast_if_small, measured
+from airledger.operators.joins import measured
 from airledger.tasks import to_batches
 
 # A text weighs at least as much as this many n-grams when blocks are sized.
@@ -68,21 +68,22 @@ def similarity_classes(
     texts = stored(texts, "distinct-texts")
 
     members = stored(_members(texts), "members")
-    wanted = broadcast_if_small(members.select(F.col("text_id").alias("doc_id")).distinct())
-    contents = rows.join(wanted, "doc_id", "semi").select(_digest("text"), "text").distinct()
-    candidates = stored(texts.join(contents, "digest"), "candidates")
+    wanted = measured(members.select(F.col("text_id").alias("doc_id")))
+    contents = rows.join(wanted, "doc_id", "semi").select(_digest("text"), "text")
+    candidates = stored(texts.join(contents.dropDuplicates(["digest"]), "digest"), "candidates")
     cores = stored(_cores(members, candidates, n, threshold), "cores")
-    tiles = _tiles(members.join(cores.drop("copies"), "text_id"), block_size)
+    core_of = measured(cores.drop("copies"))
+    tiles = _tiles(members.join(core_of, "text_id"), block_size)
     verified = stored(_verify(tiles.join(candidates, "text_id"), n, threshold), "links")
 
     edges = verified.select("text_id", "root").union(cores.select("text_id", "core"))
     roots = connected_components(edges).withColumnRenamed("node", "text_id")
     outside = verified.groupBy("text_id").agg(F.sum("links").alias("outside"))
-    core_sizes = broadcast_if_small(cores.groupBy("core").agg(F.sum("copies").alias("inside")))
+    core_sizes = stored(cores.groupBy("core").agg(F.sum("copies").alias("inside")), "core-sizes")
     links = F.coalesce("inside", "copies") - 1 + F.zeroifnull("outside")
     classes = (
         texts.where("size > 0")
-        .join(cores.drop("copies").join(core_sizes, "core"), "text_id", "left")
+        .join(cores.drop("copies").join(measured(core_sizes), "core"), "text_id", "left")
         .join(outside, "text_id", "left")
         .join(roots, "text_id", "left")
         .select("digest", F.coalesce("root", "text_id").alias("root"), links.alias("links"))
@@ -179,7 +180,7 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     block = F.when(in_main, mixed + F.pmod(luck, pure)).otherwise(F.pmod(luck, mixed))
     partners = F.sequence(F.lit(0), F.when(in_main, mixed).otherwise(mixed + pure) - 1)
     return (
-        members.join(broadcast_if_small(layouts.where(mixed > 0)), "anchor")
+        members.join(measured(stored(layouts.where(mixed > 0), "layouts")), "anchor")
         .select("*", block.alias("block"), F.explode(partners).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("anchor", "low", "high", "block", "text_id", "core", "mask")
