@@ -36,7 +36,11 @@ def planted():
     return benchmark, list(enumerate(texts)), [(n, n) for n in (0, 1, 2, 3, 4, 5, 8, 9)]
 
 
-@pytest.mark.parametrize("settings", [{}, {"rank": 40, "block_bytes": 10_000}], ids=str)
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"rank": 40, "block_bytes": 10_000}, {"block_bytes": 5_000, "blocks_per_scan": 2}],
+    ids=["one block", "two blocks in one scan", "several scans"],
+)
 def test_copies_and_paraphrases_are_found(spark, planted, settings):
     benchmark, rows, expected = planted
     items = frame(spark, BENCHMARK, benchmark)
@@ -44,6 +48,13 @@ def test_copies_and_paraphrases_are_found(spark, planted, settings):
     assert rows_of(leaks, "doc_id", "item_id") == expected
 
 
+def test_several_blocks_of_items_share_one_scan(spark, planted, capsys):
+    benchmark, rows, _ = planted
+    items = frame(spark, BENCHMARK, benchmark)
+    decontamination.find_leaks(documents(spark, rows[:8]), items, block_bytes=10_000).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_a_very_long_item_is_found_whole_or_by_a_reworded_part(spark):
     writer = Writer(seed=16)
     item = writer.words(20_000)
