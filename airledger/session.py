@@ -26,6 +26,12 @@ def build_session(
         # Without this a long-running stream would keep every checkpoint that it ever made.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One export generates more classes than the 100 that Spark keeps, and each stream would
+        # get a class loader of its own. Either way the same code would be compiled over and over.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Stages are numbered as they finish, so the same code would come under different names.
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
     if master:
@@ -45,6 +51,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
         # The default INT96 timestamps have no statistics, so time filters would skip nothing.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Readings compress so well that a megabyte of them is too much to leave cores idle for.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
         # Split a hot join key even when the next step has to shuffle again because of it.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Do not sort the readings for a join whose other side fits in memory per partition.
