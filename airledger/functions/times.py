@@ -109,28 +109,17 @@ def day_end(day: Column, zone: Column, steady: Column | None = None) -> Column:
 
 def local_text(moment: Column, offset: Column) -> Column:
     """Local time at a ``utc_offset``, like ``2023-10-01T03:30:00+03:30``. Fractions are cut."""
-    seconds = F.unix_seconds(moment) + offset
-    clock, distance = F.pmod(seconds, F.lit(_DAY_SECONDS)), F.abs(offset)
-    # Looking the digits up is three times as fast as a date formatter.
-    numerals = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
-    colon = F.lit(":")
-
-    def digits(total: Column, unit: int) -> Column:
-        return numerals[(total / unit).cast("int") % 60]
-
-    return F.concat(
-        _epoch_date(seconds).cast("string"),
-        *(F.lit("T"), digits(clock, 3600), colon, digits(clock, 60), colon, digits(clock, 1)),
-        F.when(offset < 0, "-").otherwise("+"),
-        *(digits(distance, 3600), colon, digits(distance, 60)),
-    )
+    sign = F.when(offset < 0, "-").otherwise("+")
+    wall_clock = _date_and_time(F.unix_seconds(moment) + offset)
+    return F.concat(wall_clock, sign, _hours_and_minutes(F.abs(offset)))
 
 
 def utc_text(moment: Column) -> Column:
     """An instant to the microsecond, like ``2023-10-01T03:30:00.25+00:00``."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch).cast("string")
-    return F.concat(F.replace(wall_clock, F.lit(" "), F.lit("T")), F.lit("+00:00"))
+    micros = F.pmod(F.unix_micros(moment), F.lit(SECOND))
+    digits = F.rtrim(F.lpad(micros.cast("string"), 6, "0"), F.lit("0"))
+    fraction = F.when(micros > 0, F.concat(F.lit("."), digits)).otherwise("")
+    return F.concat(_date_and_time(F.unix_seconds(moment)), fraction, F.lit("+00:00"))
 
 
 def parse_zulu(text: Column) -> Column:
@@ -177,5 +166,20 @@ def _epoch_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / _DAY_SECONDS).cast("int"))
 
 
+def _date_and_time(seconds: Column) -> Column:
+    date, clock = _epoch_date(seconds).cast("string"), F.pmod(seconds, F.lit(_DAY_SECONDS))
+    return F.concat(date, F.lit("T"), _hours_and_minutes(clock), F.lit(":"), _two_digits(clock))
+
+
+def _hours_and_minutes(seconds: Column) -> Column:
+    return F.concat(_two_digits(seconds / 3600), F.lit(":"), _two_digits(seconds / 60))
+
+
+def _two_digits(count: Column) -> Column:
+    """A count modulo 60. Looking it up is three times as fast as a date formatter."""
+    numerals = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
+    return numerals[count.cast("int") % 60]
+
+
 def _parse_instant(text: Column, shape: str) -> Column:
     return F.when(text.rlike(shape), text.try_cast("timestamp"))

@@ -84,3 +84,16 @@ def test_only_exact_iana_names_are_usable(spark):
     names = ["UTC", "Asia/Tehran", "utc", "PST", "+01:00", "posix/UTC", "UTC,Zulu", "", None]
     zones = frame(spark, "tzid string", [(name,) for name in [*names, "localtime"]])
     assert rows_of(zones.where(times.is_iana_zone("tzid"))) == [("Asia/Tehran",), ("UTC",)]
+
+
+def test_instants_are_written_to_the_microsecond_without_trailing_zeros(spark):
+    texts = [
+        "0001-01-01T00:00:00+00:00",
+        "1969-12-31T23:59:59.999999+00:00",
+        "2023-10-01T03:30:00.00001+00:00",
+        "2023-10-01T03:30:10.25+00:00",
+        "9999-12-31T23:59:50+00:00",
+    ]
+    given = frame(spark, "text string", [(text,) for text in [None, *texts]])
+    written = given.withColumn("text", times.utc_text(F.col("text").cast("timestamp")))
+    assert rows_of(written) == rows_of(given)
