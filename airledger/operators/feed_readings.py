@@ -38,7 +38,7 @@ def check_all_readings(lines: DataFrame) -> DataFrame:
     The legacy feed cannot tell empty text from none, so here it is missing in every feed.
     """
     legacy = feeds.parse(feeds.lines_of(lines, feeds.LEGACY), feeds.LEGACY)
-    both = _json_candidates(lines).union(
+    both = _json_candidates(feeds.shared_out(lines, *JSON_FEEDS)).union(
         _candidates(legacy, feeds.LEGACY, F.col("utc"), F.expr(finite_number_sql("value")))
     )
     strict = {name: F.nullif(F.col(name), F.lit("")) for name in SERIES}

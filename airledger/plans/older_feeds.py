@@ -23,7 +23,7 @@ def feeds_to_common_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realtime_attribution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, locations and countries per source that the JSON feeds credit."""
-    lines = feeds.lines_of(_lines(spark, data_dir), *feed_readings.JSON_FEEDS)
+    lines = feeds.shared_out(_lines(spark, data_dir), *feed_readings.JSON_FEEDS)
     return feed_readings.attribution_counts(feeds.records(lines, feeds.REALTIME))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import json_members as json
+from airledger.session import tasks_for
 from airledger.sinks.reports import write_table
 from airledger.sources.text_files import NOT_BLANK, read_lines
 
@@ -123,6 +124,16 @@ def lines_of(lines: DataFrame, *feeds: Feed) -> DataFrame:
     return lines.where(" OR ".join(f"startswith(path, '{feed.folder}/')" for feed in feeds))
 
 
+def shared_out(lines: DataFrame, *feeds: Feed, lines_per_task: int = 500_000) -> DataFrame:
+    """Like ``lines_of``, with the lines dealt evenly to tasks.
+
+    Parsing a JSON line costs far more than moving it, and a scan cannot balance that work: it goes
+    by compressed bytes, and gives a whole gzip file or row group to one task.
+    """
+    wanted = lines_of(lines, *feeds)
+    return wanted.repartition(tasks_for(lines.sparkSession, wanted.count(), lines_per_task))
+
+
 def parse(lines: DataFrame, feed: Feed, *kept: str) -> DataFrame:
     """Every non-blank line with ``path``, ``line``, ``readable`` and the feed's columns.
 

@@ -14,6 +14,7 @@ from airledger.jobs import hourly
 from airledger.operators import ranking, records, sensors, traffic
 from airledger.operators.joins import BROADCAST_SETTING, broadcast_if_small
 from airledger.plans import access, export_log, older_feeds, readings, storage
+from airledger.sources import feeds
 from tests.builders import day, frame, reading, rows_of, small_network, utc
 
 
@@ -136,3 +137,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_the_lines_of_one_file_are_parsed_by_many_tasks(spark):
+    lines = frame(spark, "path string, line string", [("realtime/a", "{}")] * 80 + [("lcs/b", "")])
+    dealt = feeds.shared_out(lines, feeds.REALTIME, lines_per_task=10)
+    loads = [load for (load,) in rows_of(dealt.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(loads) == 8 and sum(loads) == 80 and max(loads) <= 12
