@@ -29,7 +29,7 @@ class Forest:
         width = math.ceil(len(points) / 2**depth)
         normals = np.zeros((trees, 2**depth, points.shape[1]), np.float32)
         offsets = np.zeros((trees, 2**depth), np.float32)
-        leaves = np.empty((trees, 2**depth, width), np.int32)
+        leaves = np.empty((trees, 2**depth, width), np.min_scalar_type(len(points)))
         for tree in range(trees):
             # A few rows stand twice, so that all nodes of a level are equally large.
             rows = np.resize(dice.permutation(len(points)), (1, leaves[tree].size))

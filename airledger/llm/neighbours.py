@@ -127,14 +127,18 @@ class _Shard:
         return _Shard(distinct, ids, arrays.bounds_of(np.bincount(rows)), forest)
 
     def to_bytes(self) -> bytes:
+        """Vectors are stored in single precision where that loses nothing."""
         content, forest = io.BytesIO(), self.forest
-        np.savez(content, self.vectors, self.ids, self.bounds, *vars(forest).values())
+        with np.errstate(over="ignore"):
+            narrow = self.vectors.astype(np.float32)
+        vectors = narrow if np.array_equal(narrow, self.vectors) else self.vectors
+        np.savez(content, vectors, self.ids, self.bounds, *vars(forest).values())
         return content.getvalue()
 
     @staticmethod
     def from_bytes(content: bytes) -> "_Shard":
         vectors, ids, bounds, *forest = np.load(io.BytesIO(content)).values()
-        return _Shard(vectors, ids, bounds, Forest(*forest))
+        return _Shard(vectors.astype(np.float64), ids, bounds, Forest(*forest))
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float

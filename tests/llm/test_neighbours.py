@@ -59,3 +59,15 @@ def test_nothing_is_found_without_candidates_or_queries(spark):
     one, none = table(spark, [(0, [1.0])]), table(spark, [])
     for indexed, queries in [(one, one), (one, none), (none, one)]:
         assert neighbours.search(neighbours.build_index(indexed), queries, 5).isEmpty()
+
+
+def test_the_index_is_narrowed_only_where_no_score_changes(spark):
+    single = np.random.default_rng(14).standard_normal((100, 64), np.float32).astype(float)
+    sizes = []
+    for matrix in (single, single + 1e-9, single * 1e60):
+        vectors = table(spark, list(enumerate(matrix.tolist())))
+        index = neighbours.build_index(vectors, trees=1)
+        [(_, _, match, score)] = rows_of(neighbours.search(index, vectors.where("vec_id = 0"), 1))
+        assert score == pytest.approx(matrix[0] @ matrix[match], rel=1e-14)
+        sizes.append(len(index.first()["content"]))
+    assert sizes[0] < 0.6 * min(sizes[1:])
