@@ -64,6 +64,53 @@ def test_a_very_long_item_is_found_whole_or_by_a_reworded_part(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [(1, 7), (2, 7)]
 
 
+def among_rare_words(writer: Writer, words: list[str]) -> str:
+    """Made up for the test: ``words`` between words of their own that outweigh them."""
+    before, after = ([f"x{writer.dice.getrandbits(40)}" for _ in range(50)] for _ in range(2))
+    return " ".join([*before[writer.dice.randint(0, 50) :], *words, *after])
+
+
+def test_shortest_runs_and_short_items_are_found_among_heavier_words(spark):
+    writer = Writer(seed=17)
+    items = [writer.words(size) for size in [59] * 20 + [1, 2, 3, 4, 5, 8] * 4]
+    copied = [it[n : n + 13] for n, it in enumerate(items[:20])] + items[20:]
+    texts = [among_rare_words(writer, words) for words in copied]
+    docs = documents(spark, list(enumerate(texts + [writer.prose(300) for _ in range(100)])))
+    benchmark = frame(spark, BENCHMARK, [(n, " ".join(it)) for n, it in enumerate(items)])
+    leaks = decontamination.find_leaks(docs, benchmark).where("doc_id = item_id")
+    expected = [(n, min(len(it), 13)) for n, it in enumerate(items)]
+    assert rows_of(leaks, "doc_id", "longest_run") == expected
+
+
+@pytest.mark.parametrize("settings", [{}, {"min_run": 4, "min_overlap_with_answer": 0.1}])
+def test_the_leaks_are_those_of_checking_every_passage(spark, settings):
+    writer, criteria = Writer(seed=18), decontamination.Criteria(**settings)
+    items = [writer.words(size) for size in [3, 5, 8, 14, 30, 60] * 3 + [300]]
+    answers = [f"answer {n}" * (n % 2) for n in range(len(items))]
+    texts = []
+    for kept in (0.4, 0.55, 0.7):
+        for item, answer in zip(items, answers):
+            reworded = [word if writer.dice.random() < kept else "other" for word in item]
+            texts.append(among_rare_words(writer, [*reworded, answer]))
+    docs = documents(spark, list(enumerate(texts)))
+    rows = [(n, " ".join(item), answers[n]) for n, item in enumerate(items)]
+
+    def hashes(text: str) -> np.ndarray:
+        return latent.plain_words(pa.array([text])).hashes()
+
+    rarity, expected = latent.Rarity.count(docs), {}
+    for item_id, *item in rows:
+        for part in decontamination._sections(rarity, item_id, *map(hashes, item)):
+            for doc_id, text in enumerate(map(hashes, texts)):
+                for place in range(0, len(text) - 16, 16):
+                    around = text[max(place - part.reach, 0) : place + 32 + part.reach]
+                    if match := decontamination._check(part, around, criteria):
+                        expected.setdefault((doc_id, item_id), []).append(match.overlap)
+    leaks = decontamination.find_leaks(docs, frame(spark, BENCHMARK, rows), criteria)
+    best = sorted((*pair, max(overlaps)) for pair, overlaps in expected.items())
+    assert rows_of(leaks, "doc_id", "item_id", "overlap") == best
+
+
 def test_repeated_and_nameless_rows_are_flagged_and_dropped(spark):
     writer = Writer(seed=6)
     item, clean = writer.prose(30), writer.prose(30)
