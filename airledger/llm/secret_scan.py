@@ -1,7 +1,8 @@
 """Find credentials in texts: by their known forms, and by how random they look.
 
 Two character Markov models are trained from labelled samples, one of random strings and one of
-ordinary identifiers. A long token that the first finds far more likely than the second is a secret.
+ordinary identifiers. A token, or a stretch of one, that the first finds far more likely than the
+second is a secret.
 """
 
 import base64
@@ -60,11 +61,14 @@ _CLASSES = np.repeat(np.arange(4), [26, 26, 10, 4])
 _EDGE = len(_ALPHABET)
 _CODES = np.array([_ALPHABET.find(chr(byte)) % (_EDGE + 1) for byte in range(256)])
 _TRIGRAMS = (_EDGE + 1, _EDGE + 1, _EDGE)
+_FIRST_SIGN = _ALPHABET.index("+")
 # How many observations a shorter context's estimate is worth in a longer one.
 _BACKOFF_COUNT = 16
 # The share of probability that only the characters' classes decide, whatever was observed.
 _CLASS_SHARE = 0.05
 _SAMPLES_PER_KIND = 50_000
+# A part of a token whose ratios add up to less is a word: twenty times more likely so than random.
+_WORD_RATIO = -3.0
 
 
 class Span(NamedTuple):
@@ -80,11 +84,13 @@ class SecretScanner:
     """``ratios[a, b, c]`` is the log-likelihood ratio, random to ordinary, of ``c`` after ``ab``.
 
     A token of at least ``min_length`` characters is random if their mean ratio reaches
-    ``min_ratio``.
+    ``min_ratio``. In any other token, so is each stretch of at least that length whose ratios add
+    up to ``min_length * min_ratio``, whatever surrounds it. A key's ends may look ordinary, so a
+    stretch is widened up to the nearest ordinary words that ``/``, ``_`` or ``-`` set apart.
     """
 
     ratios: np.ndarray
-    min_length: int = 20
+    min_length: int = 12
     min_ratio: float = 1.0
 
     def spans(self, column: Column | str = "text") -> Column:
@@ -115,17 +121,39 @@ class SecretScanner:
         found = [list(_known_spans(text)) for text in texts]
         pattern = re.compile(f"[{re.escape(_ALPHABET)}]{{{self.min_length},}}={{0,2}}")
         tokens = [(row, each) for row, text in enumerate(texts) for each in pattern.finditer(text)]
-        ratios = self.mean_ratios(pa.array([token[0] for _, token in tokens], pa.string()))
-        for (row, token), ratio in zip(tokens, ratios):
-            if ratio >= self.min_ratio:
-                found[row].append(Span(RANDOM, *token.span()))
+        owners, ratios = self._character_ratios([token[0] for _, token in tokens])
+        bounds = arrays.bounds_of(np.bincount(owners, minlength=len(tokens)))
+        at_most = np.bincount(owners, ratios.clip(0), len(tokens))
+        for number in np.flatnonzero(at_most >= self.min_length * self.min_ratio):
+            (row, token), own = tokens[number], ratios[bounds[number] : bounds[number + 1]]
+            for start, end in self._random_parts(token[0], own):
+                found[row].append(Span(RANDOM, token.start() + start, token.start() + end))
         return [list(_without_repeats(spans)) for spans in found]
 
-    def mean_ratios(self, tokens: pa.Array) -> np.ndarray:
-        """Each token's log-likelihood ratio per character. Above 0 it is more likely random."""
-        token, trigrams = _trigrams(tokens)
-        sums = np.bincount(token, self.ratios.ravel()[trigrams], len(tokens))
-        return sums / np.maximum(np.bincount(token, minlength=len(tokens)), 1)
+    def _character_ratios(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For each character, its token's number and its ratio. Above 0 it is more likely random.
+
+        A sign that follows no letter or digit never counts as random, or a row of dashes would.
+        """
+        owners, trigrams = _trigrams(pa.array(tokens, pa.string()))
+        table = self.ratios.astype(float)
+        signs = table[:, _FIRST_SIGN:, _FIRST_SIGN:]
+        np.minimum(signs, 0, out=signs)
+        return owners, table.ravel()[trigrams]
+
+    def _random_parts(self, token: str, ratios: np.ndarray) -> list[tuple[int, int]]:
+        """Where the secrets in one token start and end."""
+        if ratios.mean() >= self.min_ratio:
+            return [(0, len(token))]
+        inside = np.zeros(len(token), bool)
+        for start, end in _stretches(ratios, self.min_length, self.min_length * self.min_ratio):
+            inside[start:end] = True
+        # Two characters after a key are still judged in its context, so a stretch may run on.
+        parts = (slice(*part.span()) for part in re.finditer("[^/_-]{3,}", token))
+        words = [it for it in parts if ratios[it].sum() < _WORD_RATIO and inside[it].sum() <= 2]
+        starts = [0, *(word.stop + 1 for word in words)]
+        ends = [*(max(word.start - 1, 0) for word in words), len(token)]
+        return [(start, end) for start, end in zip(starts, ends) if inside[start:end].any()]
 
 
 def fit(samples: DataFrame, **settings: float) -> SecretScanner:
@@ -196,6 +224,27 @@ def _trigrams(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return token[known], np.ravel_multi_index((*context, codes[known]), _TRIGRAMS)
 
 
+def _stretches(ratios: np.ndarray, min_length: int, bar: float) -> Iterator[tuple[int, int]]:
+    """The start and end of the best stretches that have ``min_length`` and add up to ``bar``.
+
+    A stretch ends where its sum peaks, once what follows has lost more than ``bar`` again.
+    """
+    sums = [0.0, *np.cumsum(ratios).tolist()]
+    start, best, to_beat = 0, None, bar
+    for end in range(min_length, len(sums)):
+        latest = end - min_length
+        if latest > start and sums[latest] < sums[start]:
+            start = latest
+        if latest >= start and sums[end] - sums[start] >= to_beat:
+            best, to_beat = (start, end), sums[end] - sums[start]
+        elif best and sums[best[1]] - sums[end] > bar:
+            yield best
+            start = min(range(best[1], latest + 1), key=sums.__getitem__, default=best[1])
+            best, to_beat = None, bar
+    if best:
+        yield best
+
+
 def _probabilities(trigrams: np.ndarray) -> np.ndarray:
     """A second-order model, backed off to the first order and then to character classes."""
     bigrams = trigrams.sum(axis=0)

@@ -57,6 +57,34 @@ def test_held_out_random_strings_are_flagged_and_identifiers_are_not(scanner):
     assert not any(scanner.find(names))
 
 
+@pytest.mark.parametrize(
+    ("before", "lengths", "after"),
+    [
+        ("", range(12, 20), ""),
+        ("sk_live_", [20], ""),
+        ("com/services/notification/callback/", [32], "/message"),
+        ("servicesnotificationcallback", [32], "messagehandler"),
+    ],
+    ids=["short", "prefixed", "in a path", "between letters"],
+)
+def test_short_keys_and_keys_joined_to_words_are_covered(scanner, before, lengths, after):
+    dice, alphabet = random.Random(12), string.ascii_letters + string.digits
+    keys = ["".join(dice.choices(alphabet, k=dice.choice(lengths))) for _ in range(500)]
+    found = scanner.find([before + key + after for key in keys])
+    covered = [
+        any(start <= len(before) and end >= len(before + key) for _, start, end in spans)
+        for key, spans in zip(keys, found)
+    ]
+    assert sum(covered) >= 490
+
+
+def test_each_key_in_a_path_is_found_and_the_words_between_them_stay(scanner):
+    words = "services/notification/callback/settings"
+    text = f"🌫 {words}/{RANDOM}/{words}/{RANDOM[:14]}/{words}/{RANDOM}== {'-' * 15} __table_name__"
+    [spans] = scanner.find([text])
+    assert [text[start:end] for _, start, end in spans] == [RANDOM, RANDOM[:14], f"{RANDOM}=="]
+
+
 def test_overlapping_secrets_are_masked_once_and_all_else_stays(spark, scanner):
     long = Writer().prose(300_000)
     texts = [None, "", f"🌫 token: {HEX}.x {ACCESS}, {RANDOM}", f"{long} {HEX}"]
