@@ -75,9 +75,12 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Pack documents, giving each piece's place and a checksum instead of its ids."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER)
-    pieces = packing.cut_pieces(docs, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
-    return packing.pack(_with_checksum(pieces), SEQUENCE_TOKENS)
+    return packing.pack(_with_checksum(_pieces(docs)), SEQUENCE_TOKENS)
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The rows of ``packing_plan`` with their token ``ids``, as ``packing.assemble`` takes them."""
+    return packing.pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,5 +132,10 @@ def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return packing.cut_pieces(docs, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
