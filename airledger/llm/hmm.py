@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Pseudo-counts per state: of transitions, and of emissions for each symbol there is.
-_TRANSITION_PRIOR, _EMISSION_PRIOR = 1.0, 0.25
+_TRANSITION_PRIOR, EMISSION_PRIOR = 1.0, 0.25
 
 
 @dataclass(frozen=True)
@@ -26,12 +26,12 @@ class HiddenMarkovModel:
         return HiddenMarkovModel(np.full(states, 1 / states), transition, emission)
 
     @staticmethod
-    def from_counts(counts: np.ndarray, frequencies: np.ndarray) -> "HiddenMarkovModel":
-        """Re-estimate from ``expected_counts``, smoothing emissions towards ``frequencies``."""
+    def from_counts(counts: np.ndarray, prior: np.ndarray) -> "HiddenMarkovModel":
+        """Re-estimate from ``expected_counts``, adding each symbol's ``prior`` to its emissions."""
         states = counts.shape[1]
         moves = counts[: 1 + states] + _TRANSITION_PRIOR / states
         moves /= moves.sum(axis=1, keepdims=True)
-        emission = counts[1 + states :] + _EMISSION_PRIOR * len(frequencies) * frequencies[:, None]
+        emission = counts[1 + states :] + prior[:, None]
         return HiddenMarkovModel(moves[0], moves[1:], emission / emission.sum(axis=0))
 
     def counts_shape(self) -> tuple[int, int]:

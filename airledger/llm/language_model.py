@@ -1,18 +1,18 @@
 """Score texts with a hidden Markov language model that is trained on the corpus.
 
 A text's tokens are its words, split at ASCII white space and with A to Z in lower case, and then
-one end token. The hidden states emit the most frequent tokens as symbols of their own. All others
-share the symbol ``RARE``, whose probability they divide by their smoothed counts. The model is
-thus a proper distribution over the whole vocabulary and one unknown token.
+one end token. Each hidden state learns its own chance of emitting every token of the vocabulary,
+and is a proper distribution over those and one unknown token.
 
-The vocabulary grows with the corpus and stays a table. Only its bounded head is sent to the tasks,
-which also keeps the frequent words, the hot keys, out of the join that looks up the rest.
+The vocabulary grows with the corpus and stays a table, and so do its emissions. Only its bounded
+head is sent to all tasks, which also keeps the frequent words, the hot keys, out of the join that
+brings each lot of texts the rest of its tokens.
 """
 
 import functools
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm import arrays
-from airledger.llm.frames import stored, summed
-from airledger.llm.hmm import HiddenMarkovModel
+from airledger.llm.frames import stored
+from airledger.llm.hmm import EMISSION_PRIOR, HiddenMarkovModel
 from airledger.llm.texts import Words, ids_and_texts, text_of, text_portions
 
 # No word is a space, so it can stand for the end of a text.
 END = " "
+# The row of the head's emissions that holds the sum of those of all other tokens.
 RARE = 0
 
 # What is added to every token's count, the unknown one included.
@@ -36,31 +37,33 @@ _MIN_SYMBOL_COUNT = 5
 _SEGMENT_TOKENS = 256
 _TOKENS_AT_A_TIME = 1 << 17
 
+_LOT = "doc_ids array<long>, bounds binary, symbols binary, rest array<string>"
+
 
 @dataclass(frozen=True)
-class _Head:
-    """The most frequent ``tokens``, their ``counts``, and the ``frequencies`` of the symbols."""
+class _Tail:
+    """How a token outside the head gets its emissions from its counts, in all and per state."""
 
-    tokens: pa.Array
-    counts: np.ndarray
-    frequencies: np.ndarray
+    per_count: np.ndarray
+    per_emitted: np.ndarray
 
-    def look_up(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each entry of a vocabulary, its symbol, and its count or 0 outside the head."""
-        place = pc.index_in(tokens.vocabulary, self.tokens).fill_null(len(self.counts)).to_numpy()
-        symbols = np.where(place + 1 < len(self.frequencies), place + 1, RARE).astype(np.uint16)
-        return symbols, np.append(self.counts, 0)[place]
+    def emission(self, counts: np.ndarray, emitted: np.ndarray) -> np.ndarray:
+        return (counts[:, None] + _SMOOTHING) * self.per_count + emitted * self.per_emitted
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table of every training ``token`` and its ``count``, its totals, and the states."""
+    """The training totals, the most frequent tokens in ``head``, and the ``states`` that emit them.
+
+    ``rest`` has every other ``token``, its ``count``, and how often each state emitted it.
+    """
 
-    vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    head: _Head
+    head: pa.Table
     states: HiddenMarkovModel
+    rest: DataFrame
+    tail: _Tail
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -70,68 +73,60 @@ class LanguageModel:
         training. A null text is empty, and so only the end token. Rows are scored one by one,
         also if their ids are null or repeated.
         """
-        scan = functools.partial(_scan, self.head, self.states)
-        schema = "doc_id long, n_tokens long, head_score double, gain double, rest array<string>"
-        scanned = ids_and_texts(docs).mapInArrow(scan, schema)
-        scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "scores")
-
-        rest = (
-            scanned.select("row", F.explode("rest").alias("token"))
-            .join(self.vocabulary, "token", "left")
-            .groupBy("row")
-            .agg(
-                F.count_if(F.col("count").isNull()).alias("unknown"),
-                F.sum(F.log10(F.zeroifnull("count") + _SMOOTHING)).alias("rest_score"),
-            )
-        )
         total = self.train_tokens + _SMOOTHING * (self.distinct_tokens + 1)
-        counted = F.col("head_score") + F.zeroifnull("rest_score")
-        base = counted - F.col("n_tokens") * math.log10(total)
-        return scanned.join(rest, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.zeroifnull("unknown")).alias("n_known"),
-            base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
-        )
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        lots = _in_lots(ids_and_texts(docs), self.head)
+        return _map_lots(self, lots, functools.partial(_scores, total), schema)
 
 
 def fit(
-    docs: DataFrame,
-    states: int = 16,
-    iterations: int = 6,
-    symbols: int = 16_383,
-    head_size: int = 100_000,
+    docs: DataFrame, states: int = 16, iterations: int = 6, symbols: int = 16_383
 ) -> LanguageModel:
     """Count the tokens of all rows, and train ``states`` on them by Baum-Welch.
 
     Every iteration sums the expected counts of all tokens across the partitions. To bound memory,
-    training reads a long text as consecutive segments. At most ``symbols`` tokens get a symbol,
-    and at most ``head_size`` are sent to the tasks. Repeated rows count repeatedly. Without rows
-    the unknown token is the only one, and every score is 0.
+    training reads a long text as consecutive segments. At most ``symbols`` tokens are sent to all
+    tasks, and the others are joined. Repeated rows count repeatedly. Without rows the unknown
+    token is the only one, and every score is 0.
     """
-    if not symbols <= min(head_size, np.iinfo(np.uint16).max):
-        raise ValueError("symbols must fit both the head and 16 bits")
-    texts = docs.select(text_of().alias("text"))
+    texts = docs.select(F.lit(None).cast("long").alias("doc_id"), text_of().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token string, count long")
     vocabulary = stored(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     train_tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     frequent = vocabulary.where(F.col("count") >= _MIN_SYMBOL_COUNT)
     frequent = frequent.where(F.octet_length("token") <= _HEAD_TOKEN_BYTES)
-    top = frequent.orderBy(F.desc("count"), "token").limit(head_size).toArrow()
-    smoothed = top["count"].to_numpy()[:symbols] + _SMOOTHING
+    head = frequent.orderBy(F.desc("count"), "token").limit(symbols).toArrow()
+    smoothed = head["count"].to_numpy() + _SMOOTHING
     total = train_tokens + _SMOOTHING * (distinct + 1)
     frequencies = np.insert(smoothed, RARE, total - smoothed.sum()) / total
-    head = _Head(top["token"].combine_chunks(), top["count"].to_numpy(), frequencies)
 
-    segments = texts.mapInArrow(functools.partial(_segments, head), "symbols binary")
-    segments = stored(segments, "segments")
-    model = HiddenMarkovModel.guess(frequencies, states)
+    names, prior = _state_columns(states), EMISSION_PRIOR * (distinct + 1)
+    guess = HiddenMarkovModel.guess(frequencies, states)
+    rest = vocabulary.withColumns(dict.fromkeys(names, F.lit(0).cast("float")))
+    tail = _Tail(guess.emission[RARE] / (total - smoothed.sum()), np.zeros(states))
+    model = LanguageModel(train_tokens, distinct, head, guess, rest, tail)
+
+    lots = _in_lots(texts, head)
+    schema = ", ".join(["line long, token string, count long", *(f"{it} float" for it in names)])
+    sums = [F.sum(name).cast("float").alias(name) for name in names]
     for _ in range(iterations):
-        counts = summed(segments, functools.partial(_expectations, model), model.counts_shape())
-        model = HiddenMarkovModel.from_counts(counts, frequencies)
-    return LanguageModel(vocabulary, train_tokens, distinct, head, model)
+        expected = _map_lots(model, lots, _expectations, schema)
+        expected = stored(expected.groupBy("line", "token", "count").agg(*sums), "emissions")
+        found, counts = expected.where("line IS NOT NULL").toArrow(), np.zeros(guess.counts_shape())
+        counts[found["line"].to_numpy()] = np.column_stack([found[name] for name in names])
+        emitted = counts[1 + states :].sum(axis=0) + prior
+        model = replace(
+            model,
+            states=HiddenMarkovModel.from_counts(counts, prior * frequencies),
+            rest=expected.where("line IS NULL").drop("line"),
+            tail=_Tail(prior / total / emitted, 1 / emitted),
+        )
+    return model
+
+
+def _state_columns(states: int) -> list[str]:
+    return [f"state_{number}" for number in range(states)]
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -148,49 +143,93 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.vocabulary, "count": counts}).filter(counts > 0)
 
 
-def _segments(head: _Head, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_portions(batches):
-        tokens = _tokens(part["text"])
-        symbols = head.look_up(tokens)[0][tokens.codes]
-        place = np.arange(len(symbols)) - tokens.bounds[arrays.owners(tokens.bounds)]
-        bounds = np.append(np.flatnonzero(place % _SEGMENT_TOKENS == 0), len(symbols))
-        yield pa.record_batch({"symbols": arrays.to_binary(symbols, bounds)})
-
-
-def _expectations(model: HiddenMarkovModel, segments: pa.RecordBatch) -> np.ndarray:
-    lengths = pc.binary_length(segments["symbols"]).to_numpy() // 2
-    parts = (segments["symbols"][rows] for rows in arrays.portions(lengths, _TOKENS_AT_A_TIME))
-    return sum(model.expected_counts(*arrays.from_binary(part, np.uint16)) for part in parts)
-
-
-def _scan(
-    head: _Head, model: HiddenMarkovModel, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Score what the head allows, and list the ``rest`` of the tokens.
-
-    ``gain`` is how much more probable the states make the text's symbols than their frequencies.
-    """
-    for batch in batches:
-        parts, symbols = [], []
-        for part in text_portions([batch]):
-            tokens = _tokens(part["text"])
-            symbol, count = head.look_up(tokens)
-            symbols.append(symbol[tokens.codes])
-            rest = np.flatnonzero((count == 0)[tokens.codes])
-            weight = np.log10(count + _SMOOTHING) * (count > 0)
+def _in_lots(texts: DataFrame, head: pa.Table) -> DataFrame:
+    """One row per batch of texts, whose ``symbols`` number the head and then the lot's ``rest``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, first = head["token"].combine_chunks(), len(head) + 1
+        for batch in filter(len, batches):
+            symbols, rest, lengths = [], [], []
+            for part in text_portions([batch]):
+                tokens = _tokens(part["text"])
+                symbol = pc.index_in(tokens.vocabulary, frequent).fill_null(-1).to_numpy() + 1
+                others = np.flatnonzero(symbol == RARE)
+                symbol[others] = first + sum(map(len, rest)) + np.arange(len(others))
+                symbols.append(symbol[tokens.codes])
+                rest.append(tokens.vocabulary.take(others))
+                lengths.append(tokens.counts())
+            coded = pa.concat_arrays(rest).dictionary_encode()
+            merged = np.append(np.arange(first), first + coded.indices.to_numpy()).astype(np.int32)
             columns = {
-                "doc_id": part["doc_id"],
-                "n_tokens": tokens.counts(),
-                "head_score": tokens.sums(weight[tokens.codes]),
-                "gain": -tokens.sums(np.log10(head.frequencies)[symbols[-1]]),
-                "rest": pa.ListArray.from_arrays(
-                    np.searchsorted(rest, tokens.bounds), tokens.vocabulary.take(tokens.codes[rest])
-                ),
+                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                "bounds": [arrays.bounds_of(np.concatenate(lengths)).tobytes()],
+                "symbols": [merged[np.concatenate(symbols)].tobytes()],
+                "rest": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
             }
-            parts.append(pa.record_batch(columns))
-
-        # The recursion takes as many steps as the longest text has tokens, so all share one run.
-        scanned = pa.concat_batches(parts)
-        bounds = arrays.bounds_of(scanned["n_tokens"].to_numpy())
-        gain = pc.add(scanned["gain"], model.log10_likelihoods(np.concatenate(symbols), bounds))
-        yield scanned.set_column(scanned.schema.get_field_index("gain"), "gain", gain)
+            yield pa.record_batch(columns)
+
+    lots = texts.mapInArrow(encode, _LOT).withColumn("lot", F.monotonically_increasing_id())
+    return stored(lots, "lots")
+
+
+def _map_lots(model: LanguageModel, lots: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Call ``work`` with each lot, the states extended to all its symbols, and their counts."""
+    states, tail = model.states, model.tail
+    head_counts = np.insert(model.head["count"].to_numpy(), RARE, 0)
+
+    def extended(lot: pa.Table, known: pa.Table) -> pa.Table:
+        size, place = len(lot["rest"][0]), known["place"].to_numpy()
+        counts, emitted = np.zeros(size, np.int64), np.zeros((size, len(states.start)), "f4")
+        counts[place] = known["count"].to_numpy()
+        emitted[place] = np.column_stack([known[it] for it in _state_columns(len(states.start))])
+        emission = np.vstack([states.emission, tail.emission(counts, emitted)])
+        return work(lot, replace(states, emission=emission), np.append(head_counts, counts))
+
+    wanted = lots.select(F.col("lot").alias("owner"), F.posexplode("rest").alias("place", "token"))
+    known = wanted.join(model.rest, "token").drop("token")
+    return lots.groupBy("lot").cogroup(known.groupBy("owner")).applyInArrow(extended, schema)
+
+
+def _sequences(lot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    symbols, bounds = (lot[name][0].as_buffer() for name in ("symbols", "bounds"))
+    return np.frombuffer(symbols, np.int32), np.frombuffer(bounds, np.int64)
+
+
+def _expectations(lot: pa.Table, model: HiddenMarkovModel, counts: np.ndarray) -> pa.Table:
+    """The expected counts: by ``line`` for the moves and the head, by ``token`` for the rest."""
+    symbols, texts = _sequences(lot)
+    cuts = [np.arange(start, end, _SEGMENT_TOKENS) for start, end in zip(texts, texts[1:])]
+    bounds = np.concatenate([*cuts, texts[-1:]])
+    expected, moves = np.zeros(model.counts_shape(), "f4"), 1 + len(model.start)
+    for rows in arrays.portions(np.diff(bounds), _TOKENS_AT_A_TIME):
+        some = bounds[rows.start : rows.stop + 1]
+        coded = pa.array(symbols[some[0] : some[-1]]).dictionary_encode()
+        used = coded.dictionary.to_numpy()
+        narrow = replace(model, emission=model.emission[used])
+        lines = np.append(np.arange(moves), moves + used)
+        expected[lines] += narrow.expected_counts(coded.indices.to_numpy(), some - some[0])
+
+    rest = lot["rest"][0].values
+    first = len(expected) - len(rest)
+    expected[moves + RARE] = expected[first:].sum(axis=0, dtype=float)
+    line = np.arange(len(expected))
+    columns = {
+        "line": pa.array(line, mask=line >= first),
+        "token": pa.concat_arrays([pa.nulls(first, rest.type), rest]),
+        "count": np.pad(counts, (moves, 0)),
+    }
+    return pa.table(columns | dict(zip(_state_columns(len(model.start)), expected.T)))
+
+
+def _scores(total: float, lot: pa.Table, model: HiddenMarkovModel, counts: np.ndarray) -> pa.Table:
+    symbols, bounds = _sequences(lot)
+    weights = np.log10(counts + _SMOOTHING) - math.log10(total)
+    return pa.table(
+        {
+            "doc_id": lot["doc_ids"][0].values,
+            "n_tokens": np.diff(bounds),
+            "n_known": np.add.reduceat((counts > 0)[symbols], bounds[:-1], dtype=np.int64),
+            "base_score": np.add.reduceat(weights[symbols], bounds[:-1]),
+            "score": model.log10_likelihoods(symbols, bounds),
+        }
+    )

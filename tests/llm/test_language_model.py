@@ -38,11 +38,14 @@ def test_likelihoods_and_expected_counts_are_sums_over_all_paths():
 
 def test_a_score_is_the_forward_probability_of_frequent_rare_and_unknown_words(spark):
     training = documents(spark, [(n, "a b a B c" + " d" * (n == 0)) for n in range(6)])
-    model = language_model.fit(training, states=3, iterations=2, symbols=3, head_size=3)
-    # The symbols are a, b and the end. The rest share one in the ratio 6.5 : 1.5 : 0.5.
+    model = language_model.fit(training, states=3, iterations=2, symbols=3)
+    # The symbols are a, b and the end. c and d are in the table, and z is unknown.
     emission = dict(zip("ab ", model.states.emission[1:]))
-    for word, weight in {"c": 6.5, "d": 1.5, "z": 0.5}.items():
-        emission[word] = model.states.emission[language_model.RARE] * weight / 8.5
+    emitted = {token: np.array(by_state) for token, _, *by_state in rows_of(model.rest)}
+    for word, count in {"c": 6, "d": 1, "z": 0}.items():
+        by_state = emitted.get(word, np.zeros(3))
+        assert by_state.sum() == pytest.approx(count)
+        [emission[word]] = model.tail.emission(np.array([count]), by_state)
     assert sum(emission.values()) == pytest.approx(np.ones(3))
 
     belief = model.states.start
@@ -63,6 +66,14 @@ def test_the_states_beat_plain_counts_on_every_held_out_text(spark):
     assert scores.where("base_score + 0.2 * n_tokens < score AND score < 0").count() == 40
 
 
+def test_the_states_learn_which_tokens_beyond_the_head_go_together(spark):
+    rows = [(n, "a a a a a c " * 10 if n % 2 else "b b b b b d " * 10) for n in range(20)]
+    model = language_model.fit(documents(spark, rows), states=4, iterations=3, symbols=2)
+    scores = model.score(documents(spark, [(1, "a a a c a"), (2, "a a a d a")]))
+    (_, usual), (_, unusual) = rows_of(scores, "doc_id", "score")
+    assert usual > unusual + 1
+
+
 def test_counts_and_base_scores_match_sql(spark, tmp_path):
     rows = in_four_languages()
     odd = [None, "", " \x0b\r", "É é A\x1ca", "x" * 100 + " ", Writer().prose(100_000)]
