@@ -46,6 +46,20 @@ def test_known_forms_are_the_leftmost_matches_that_are_long_enough(scanner, text
     assert known == sorted(expected, key=lambda span: span[1])
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "passwd' = '", HEX]), max_size=30).map("".join))
+def test_with_names_a_span_is_the_whole_match(scanner, text):
+    expected = [
+        (kind, *match.span())
+        for kind, (pattern, length) in FORMS.items()
+        for match in re.finditer(pattern, text)
+        if len(match[1]) >= length
+    ]
+    [found] = scanner.find([text], with_names=True)
+    known = [span for span in found if span.kind != secret_scan.RANDOM]
+    assert known == sorted(expected, key=lambda span: span[1])
+
+
 def test_held_out_random_strings_are_flagged_and_identifiers_are_not(scanner):
     dice, writer = random.Random(11), Writer(seed=11)
     alphabets = string.ascii_letters + string.digits, string.ascii_lowercase + string.digits
@@ -101,7 +115,7 @@ def test_the_report_counts_and_lists_spans_in_code_points(spark, tmp_path):
     text = f'🌫 SECRET = "{HEX}" {RANDOM}'
     docs = documents(spark, [(1, text), (1, text), (2, None)])
     docs.write.parquet(f"{tmp_path}/a/documents.parquet")
-    known = "assign:12:28,hex:12:28"
+    known = "assign:2:28,hex:12:28"
     row = (1, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},random:30:54")
     clean = (2, 0, 0, 0, hashlib.sha256().hexdigest(), "")
     assert rows_of(queries.secret_spans(spark, f"{tmp_path}/a")) == [row, row, clean]
