@@ -1,6 +1,7 @@
 """Published files read back exactly, through scans that Spark can prune."""
 
 import itertools
+import random
 import re
 
 import pytest
@@ -56,3 +57,22 @@ def test_a_filter_on_the_location_opens_no_other_file_or_column(spark, tmp_path,
     assert rows_of(units) == [("b",)]
     units.explain()
     assert re.search("ReadSchema: struct<units:string(>|,_tmp_metadata)", capsys.readouterr().out)
+
+
+def test_many_small_files_give_their_exact_texts_without_a_file_scan(spark, tmp_path, configure):
+    stored = published(spark, tmp_path, "csv", NAMES)
+    expected = rows_of(archive.read_record_texts(spark, stored))
+    configure({"spark.airledger.maxScannedFiles": 1})
+    texts = archive.read_record_texts(spark, stored)
+    assert not texts.inputFiles() and rows_of(texts) == expected
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_only_the_large_files_are_scanned(spark, tmp_path, configure, file_format):
+    noise = random.Random(0).randbytes(3_000_000).hex()
+    stored = published(spark, tmp_path, file_format, ["a", noise, "c"])
+    configure({"spark.airledger.maxScannedFiles": 0})
+    records = archive.read_archive(spark, stored)
+    [scanned] = records.inputFiles()
+    assert "location-2-" in scanned
+    assert rows_of(records, "location_id", "units") == [(1, "a"), (1, "c"), (2, noise)]
