@@ -76,3 +76,10 @@ def test_only_the_large_files_are_scanned(spark, tmp_path, configure, file_forma
     [scanned] = records.inputFiles()
     assert "location-2-" in scanned
     assert rows_of(records, "location_id", "units") == [(1, "a"), (1, "c"), (2, noise)]
+
+
+def test_many_small_files_are_counted_without_a_file_scan(spark, tmp_path, configure):
+    configure({"spark.airledger.maxScannedFiles": 1})
+    counts = archive.count_published(spark, published(spark, tmp_path, "csv.gz", NAMES[:5]))
+    assert not counts.inputFiles()
+    assert rows_of(counts, "sensor_nodes_id", "file_records", "files") == [(1, 3, 1), (2, 2, 1)]
