@@ -195,3 +195,13 @@ def test_access_logs_take_their_name_from_the_file(spark, tmp_path):
         ("fetches2023-11-01-12-00-00-A B", "192.0.2.1", 200, 113)
     ]
     assert rows_of(access_logs.rejected_lines(lines), "line") == [(" torn",)]
+
+
+def test_a_table_of_small_files_gets_few_tasks_in_any_session(spark, tmp_path):
+    (tmp_path / "lcs").mkdir()
+    for number in range(400):
+        (tmp_path / f"lcs/{number}.csv").write_text("x,1,1\n")
+    catalog = new_catalog(spark.newSession())
+    catalog.register_feed("lcs_measurements", str(tmp_path))
+    tasks = rows_of(catalog.sql("SELECT spark_partition_id() FROM lcs_measurements_files"))
+    assert len(tasks) == 400 and len(set(tasks)) <= 5
