@@ -67,6 +67,20 @@ def test_many_small_files_give_their_exact_texts_without_a_file_scan(spark, tmp_
     assert not texts.inputFiles() and rows_of(texts) == expected
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_fetched_files_give_the_rows_of_a_scan(spark, tmp_path, configure, file_format):
+    stored = published(spark, tmp_path, file_format, [*NAMES, "", None, "n" * 100_000])
+    file = stored_files(tmp_path)[f"location-1-20231101.{file_format}"]
+    for skipped in (f"_{file.name}", f".{file.name}", f"{file.name}.tmp"):
+        file.with_name(skipped).write_bytes(file.read_bytes())
+    file.with_name(f"empty.{file_format}").touch()
+    scanned = archive.read_files(spark, stored)
+    configure({"spark.airledger.maxScannedFiles": 1})
+    fetched = archive.read_files(spark, stored)
+    assert not fetched.inputFiles()
+    assert fetched.dtypes == scanned.dtypes and rows_of(fetched) == rows_of(scanned)
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_only_the_large_files_are_scanned(spark, tmp_path, configure, file_format):
     noise = random.Random(0).randbytes(3_000_000).hex()
@@ -83,3 +97,11 @@ def test_many_small_files_are_counted_without_a_file_scan(spark, tmp_path, confi
     counts = archive.count_published(spark, published(spark, tmp_path, "csv.gz", NAMES[:5]))
     assert not counts.inputFiles()
     assert rows_of(counts, "sensor_nodes_id", "file_records", "files") == [(1, 3, 1), (2, 2, 1)]
+
+
+def test_a_filter_on_the_location_fetches_no_other_file(spark, tmp_path, configure):
+    configure({"spark.airledger.maxScannedFiles": 1})
+    stored = published(spark, tmp_path, "parquet", ["a", "b"])
+    stored_files(tmp_path)["location-1-20231101.parquet"].write_bytes(b"reading this would fail")
+    units = archive.read_archive(spark, stored).where("location_id = 2").select("units")
+    assert not units.inputFiles() and rows_of(units) == [("b",)]
