@@ -34,7 +34,8 @@ def list_objects(
     gathers the whole listing in one process.
     """
     top = prefix[: prefix.rfind("/") + 1]
-    folders = spark.range(1, numPartitions=1).select(F.lit(top).alias("key"))
+    # Spark would take the size of a one-row range for that of the listing, and broadcast it.
+    folders = spark.createDataFrame(spark.sparkContext.parallelize([(top,)], 1), "key string")
     found = []
     while True:
         walk = functools.partial(_walk, store, bucket, prefix, allowance)

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from dataclasses import replace
 from fractions import Fraction
 from unittest import mock
 
@@ -10,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger import schemas, session
-from airledger.jobs import hourly
+from airledger.jobs import hourly, ingest, maintenance, publish
 from airledger.operators import ranking, records, sensors, traffic
 from airledger.operators.joins import BROADCAST_SETTING, broadcast_if_small
 from airledger.plans import access, export_log, older_feeds, readings, storage
 from airledger.sources import feeds
-from tests.builders import day, frame, reading, rows_of, small_network, utc
+from airledger.sources.listing import list_objects
+from airledger.store import Store
+from tests.builders import day, frame, reading, rows_of, small_network, utc, workspace_in
 
 
 @pytest.fixture
@@ -144,3 +147,10 @@ def test_the_lines_of_one_file_are_parsed_by_many_tasks(spark):
     dealt = feeds.shared_out(lines, feeds.REALTIME, lines_per_task=10)
     loads = [load for (load,) in rows_of(dealt.groupBy(F.spark_partition_id()).count(), "count")]
     assert len(loads) == 8 and sum(loads) == 80 and max(loads) <= 12
+
+
+def test_a_listing_is_not_taken_for_a_small_table(spark, tmp_path, plan_of):
+    store = Store(str(tmp_path))
+    store.bucket("x").put("a/b", b"c", public=True)
+    listed = list_objects(spark, store, "x")
+    assert "Broadcast" not in plan_of(listed.join(listed.select("key"), "key"))
