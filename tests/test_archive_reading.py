@@ -99,6 +99,18 @@ def test_many_small_files_are_counted_without_a_file_scan(spark, tmp_path, confi
     assert rows_of(counts, "sensor_nodes_id", "file_records", "files") == [(1, 3, 1), (2, 2, 1)]
 
 
+def test_damaged_records_are_fetched_as_they_are_scanned(spark, tmp_path, configure):
+    stored = published(spark, tmp_path, "csv", ["a", "b"])
+    first, second = stored_files(tmp_path).values()
+    first.write_bytes(first.read_bytes().partition(b"\r\n")[0])
+    # Made up for the test: a blank line, a word for an id, and a torn last record.
+    second.write_bytes(second.read_bytes() + b'\r\n2,x,"a","b",1,2,"c","d",3\r\n2,5,"torn')
+    expected = rows_of(archive.read_files(spark, stored))
+    configure({"spark.airledger.maxScannedFiles": 1})
+    fetched = archive.read_files(spark, stored)
+    assert not fetched.inputFiles() and rows_of(fetched) == expected
+
+
 def test_a_filter_on_the_location_fetches_no_other_file(spark, tmp_path, configure):
     configure({"spark.airledger.maxScannedFiles": 1})
     stored = published(spark, tmp_path, "parquet", ["a", "b"])
