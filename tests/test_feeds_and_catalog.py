@@ -205,3 +205,12 @@ def test_a_table_of_small_files_gets_few_tasks_in_any_session(spark, tmp_path):
     catalog.register_feed("lcs_measurements", str(tmp_path))
     tasks = rows_of(catalog.sql("SELECT spark_partition_id() FROM lcs_measurements_files"))
     assert len(tasks) == 400 and len(set(tasks)) <= 5
+
+
+def test_an_old_archive_of_small_files_is_listed_for_one_scan(spark, root, capsys):
+    catalog = new_catalog(spark)
+    catalog.register_partitioned_archive(str(root))
+    table = catalog.table("archive_partitioned")
+    table.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert rows_of(table) == rows_of(old_archive.read_partitioned(spark, str(root)))
