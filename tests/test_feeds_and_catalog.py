@@ -214,3 +214,10 @@ def test_an_old_archive_of_small_files_is_listed_for_one_scan(spark, root, capsy
     table.explain()
     assert capsys.readouterr().out.count("FileScan") == 1
     assert rows_of(table) == rows_of(old_archive.read_partitioned(spark, str(root)))
+
+
+def test_row_counts_take_one_scan_per_table(spark, root, capsys):
+    catalog = new_catalog(spark)
+    catalog.register_older_tables(str(root))
+    catalog.row_counts().explain()
+    assert capsys.readouterr().out.count("FileScan") == 6
