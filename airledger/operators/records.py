@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from airledger.functions import offsets, times
 from airledger.operators import pruning
 from airledger.operators.columns import with_columns_once
-from airledger.operators.joins import broadcast_if_small, measured
-from airledger.schemas import LOCATION_DAY
+from airledger.operators.joins import join_lookup, measured
+from airledger.schemas import LOCATION_DAY, SENSOR_INSTANT
 from airledger.session import checkpoint
 
 # What it takes to place a sensor's readings, and what ``record_columns`` needs beyond that.
@@ -96,8 +96,8 @@ def select_days(
     else:
         placed = checkpoint(placed)
         sizes = placed.groupBy(LOCATION_DAY).count()
-    details = measured(lookup.drop(*_PLACEMENT[1:], "listed_days"))
-    return Selection(placed.join(details, "sensors_id"), sizes)
+    details = lookup.drop(*_PLACEMENT[1:], "listed_days")
+    return Selection(join_lookup(placed, details, *SENSOR_INSTANT), sizes)
 
 
 def _listed_readings(readings: DataFrame, lookup: DataFrame, days: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _listed_readings(readings: DataFrame, lookup: DataFrame, days: DataFrame) ->
     spans = pruning.day_spans(days, F.col("day"))
     in_time = pruning.during(F.col("datetime"), spans, WIDEST_OFFSET)
     scanned = readings.where(in_time & pruning.among("sensors_id", lookup))
-    placed = _place(scanned, measured(lookup.select(*_PLACEMENT, "listed_days")))
+    placed = _place(scanned, lookup.select(*_PLACEMENT, "listed_days"))
     return placed.where(f"listed_days[{_DAY_BLOCK}] & {_DAY_BIT} <> 0").drop("listed_days")
 
 
@@ -145,7 +145,7 @@ def _listed_days_per_node(days: DataFrame) -> DataFrame:
 
 
 def _lookup(sensors: DataFrame, details: Sequence[str]) -> DataFrame:
-    return broadcast_if_small(_lookup_columns(sensors, details))
+    return checkpoint(_lookup_columns(sensors, details))
 
 
 def _lookup_columns(sensors: DataFrame, details: Sequence[str]) -> DataFrame:
@@ -158,7 +158,7 @@ def _place(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     samples = offsets.sampled_offsets(zone).alias("samples")
     zones = lookup.select("zone_key", "tz").distinct().select("zone_key", samples)
     # There are about 600 IANA names, and each one's samples take 11 KiB.
-    joined = readings.join(lookup, "sensors_id").join(F.broadcast(zones), "zone_key")
+    joined = join_lookup(readings, lookup, *SENSOR_INSTANT).join(F.broadcast(zones), "zone_key")
     steady = offsets.steady_offset(F.col("samples"), moment)
     located = joined.withColumn("steady_offset", steady).drop("zone_key", "samples")
     return with_columns_once(located, day=times.local_day(moment, zone, F.col("steady_offset")))
@@ -173,7 +173,7 @@ def _rough_day_sizes(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     overlapped = F.explode(F.array(*(F.date_add("utc_day", shift) for shift in (-1, 0, 1))))
     return (
         per_sensor.count()
-        .join(lookup, "sensors_id")
+        .join(measured(lookup.select("sensors_id", "sensor_nodes_id")), "sensors_id")
         .withColumn("day", overlapped)
         .groupBy(LOCATION_DAY)
         .agg(F.ceil(F.sum("count") / 3).alias("count"))

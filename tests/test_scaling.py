@@ -154,3 +154,22 @@ def test_a_listing_is_not_taken_for_a_small_table(spark, tmp_path, plan_of):
     store.bucket("x").put("a/b", b"c", public=True)
     listed = list_objects(spark, store, "x")
     assert "Broadcast" not in plan_of(listed.join(listed.select("key"), "key"))
+
+
+@pytest.fixture
+def busy_sensor(spark, configure):
+    """2,000 readings of one sensor and one of another, with no room for a broadcast."""
+    configure({BROADCAST_SETTING: -1, session.ROWS_PER_TASK_SETTING: 250})
+    rows = [reading(11, f"2023-11-01 12:{n // 60:02d}:{n % 60:02d}", n) for n in range(2000)]
+    rows += [reading(21, "2023-11-01 12:00", 2000), reading(99, "2023-11-01 12:00")]
+    readings = frame(spark, schemas.MEASUREMENTS, rows).coalesce(1)
+    return readings, sensors.exportable_sensors(small_network(spark))
+
+
+def assert_shared_by_tasks(placed) -> None:
+    values, tasks = zip(*rows_of(placed.select("value", F.spark_partition_id())))
+    assert values == tuple(range(2001)) and max(map(tasks.count, set(tasks))) < 600
+
+
+def test_a_busy_sensor_is_published_by_many_tasks(busy_sensor):
+    assert_shared_by_tasks(records.published(*busy_sensor))
