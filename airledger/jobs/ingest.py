@@ -7,9 +7,9 @@ from airledger.functions import times
 from airledger.jobs import export
 from airledger.jobs.workspace import Workspace
 from airledger.operators import feed_readings, pruning
-from airledger.operators.joins import broadcast_if_small
+from airledger.operators.joins import broadcast_if_small, join_lookup
 from airledger.schemas import SENSOR_INSTANT
-from airledger.session import checkpoint
+from airledger.session import checkpoint, rows_per_task, tasks_for
 from airledger.sinks.keyed_table import KeyedTable
 
 
@@ -32,13 +32,10 @@ def ingest_low_cost(workspace: Workspace, lines: DataFrame) -> DataFrame:
     last_value = F.max(F.struct("place", "value"))["value"].alias("value")
     accepted = checked.where(F.col("reason").isNull()).groupBy(SENSOR_INSTANT).agg(last_value)
     accepted = checkpoint(accepted)
-    spans = pruning.day_spans(accepted, times.utc_date(F.col("datetime")))
-    near = pruning.during(F.col("datetime"), spans) & pruning.among("sensors_id", accepted)
-    known = workspace.readings.where(near).select(SENSOR_INSTANT).distinct()
 
     nowhere = F.lit(None).cast("double")
     stamps = {"lat": nowhere, "lon": nowhere, "added_on": times.instant(workspace.now)}
-    new = checkpoint(accepted.join(known, SENSOR_INSTANT, "anti").withColumns(stamps))
+    new = checkpoint(_not_stored(accepted, workspace.readings).withColumns(stamps))
     export.note_arrivals(workspace, new)
     return workspace.ingested.upsert(new)
 
@@ -50,6 +47,25 @@ def quarantine(workspace: Workspace) -> KeyedTable:
     return KeyedTable(workspace.spark, folder, schema, ["path", "line_no"])
 
 
+def _not_stored(accepted: DataFrame, readings: DataFrame) -> DataFrame:
+    """The accepted rows whose sensor and instant no reading has, in tasks of a bounded load."""
+    spark, known = accepted.sparkSession, checkpoint(_stored_nearby(accepted, readings))
+    tasks = tasks_for(spark, accepted.count() + known.count(), rows_per_task(spark))
+    accepted, known = (rows.repartition(tasks, *SENSOR_INSTANT) for rows in (accepted, known))
+    return accepted.join(known.hint("merge"), SENSOR_INSTANT, "anti")
+
+
+def _stored_nearby(accepted: DataFrame, readings: DataFrame) -> DataFrame:
+    """Sensor and instant of the readings between their sensor's first and last accepted one."""
+    moment = F.col("datetime")
+    periods = accepted.groupBy("sensors_id").agg(F.min(moment), F.max(moment))
+    periods = checkpoint(periods.toDF("sensors_id", "first", "last"))
+    spans = pruning.day_spans(accepted, times.utc_date(moment))
+    near = readings.where(pruning.during(moment, spans) & pruning.among("sensors_id", periods))
+    joined = join_lookup(near.select(SENSOR_INSTANT), periods, *SENSOR_INSTANT)
+    return joined.where(moment.between(F.col("first"), F.col("last"))).select(SENSOR_INSTANT)
+
+
 def _with_sensors(checked: DataFrame, workspace: Workspace) -> DataFrame:
     """Add each line's ``sensors_id``, and a ``reason`` where its location names none or several."""
     named = workspace.tables["sensors"].groupBy(F.col("source_id").alias("location"))

@@ -173,3 +173,11 @@ def assert_shared_by_tasks(placed) -> None:
 
 def test_a_busy_sensor_is_published_by_many_tasks(busy_sensor):
     assert_shared_by_tasks(records.published(*busy_sensor))
+
+
+def test_a_load_is_compared_only_with_the_readings_of_its_periods(spark, stored_readings):
+    rows = [(11, utc("2023-10-01 12:00")), (21, utc("2023-11-05 12:00"))]
+    new = (21, utc("2023-11-05 13:00"))
+    accepted = frame(spark, "sensors_id bigint, datetime timestamp", [*rows, new])
+    assert rows_of(ingest._stored_nearby(accepted, stored_readings)) == rows
+    assert rows_of(ingest._not_stored(accepted, stored_readings.union(stored_readings))) == [new]
