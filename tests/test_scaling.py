@@ -181,3 +181,27 @@ def test_a_load_is_compared_only_with_the_readings_of_its_periods(spark, stored_
     accepted = frame(spark, "sensors_id bigint, datetime timestamp", [*rows, new])
     assert rows_of(ingest._stored_nearby(accepted, stored_readings)) == rows
     assert rows_of(ingest._not_stored(accepted, stored_readings.union(stored_readings))) == [new]
+
+
+@pytest.fixture
+def joins_of(spark, tmp_path, monkeypatch, plan_of):
+    """Rehearse a maintenance job on one old file, and give the plans that it computes."""
+    key, plans = "records/csv.gz/country=xa/location-1-20231101.csv.gz", []
+    logged = {"sensor_nodes_id": 1, "day": day("2023-11-01"), "records": 1, "key": key}
+    workspace = workspace_in(
+        spark,
+        tmp_path,
+        export_logs=[logged | {"exported_on": utc("2023-11-02")}],
+        object_listing=[("air-archive", key, 6, utc("2023-11-02"))],
+    )
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return session.checkpoint(rows)
+
+    monkeypatch.setattr(maintenance, "checkpoint", noted)
+    return lambda job: plan_of(job(replace(workspace, listing_only=True))) + "".join(plans)
+
+
+def test_a_migration_never_broadcasts_the_listing(joins_of):
+    assert re.findall(r"(\w+Join) \[.*_key", joins_of(maintenance.migrate)) == ["SortMergeJoin"] * 2
