@@ -205,3 +205,8 @@ def joins_of(spark, tmp_path, monkeypatch, plan_of):
 
 def test_a_migration_never_broadcasts_the_listing(joins_of):
     assert re.findall(r"(\w+Join) \[.*_key", joins_of(maintenance.migrate)) == ["SortMergeJoin"] * 2
+
+
+def test_a_listed_migration_never_broadcasts_its_days(joins_of):
+    joins = re.findall(r"(\w+Join) \[.*day#", joins_of(maintenance.migrate_listed))
+    assert joins == ["SortMergeJoin"] * 2
