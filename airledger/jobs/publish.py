@@ -9,7 +9,7 @@ from airledger.functions import keys
 from airledger.operators import records
 from airledger.settings import Archive
 from airledger.sinks.named_files import write_named_files
-from airledger.sinks.reports import CSV_OPTIONS, read_csv_report, write_table
+from airledger.sinks.reports import csv_writer, read_csv_report, write_table
 
 LOCATION_MONTH = ["sensor_nodes_id", "year", "month"]
 
@@ -60,7 +60,7 @@ def measure_formats(published: DataFrame, folder: str) -> DataFrame:
     stored = {"parquet": write_table(published, f"{folder}/parquet")}
     for name, compression in {"csv": "none", "csv.gz": "gzip"}.items():
         path = f"{folder}/{name}"
-        stored["parquet"].write.options(**CSV_OPTIONS, compression=compression).csv(path)
+        csv_writer(stored["parquet"]).csv(path, compression=compression)
         stored[name] = read_csv_report(spark, path, published.schema)
 
     def measure(name: str) -> DataFrame:

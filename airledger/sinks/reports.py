@@ -2,9 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from airledger.session import rows_per_task
+
 logger = logging.getLogger(__name__)
 
 # Standard CSV: quotes are doubled rather than escaped, and spaces around a value are kept.
@@ -18,9 +20,14 @@ CSV_OPTIONS = {
 }
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of standard CSV in files of a bounded size, since one task reads a whole file."""
+    return rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_task(rows.sparkSession))
+
+
 def write_csv_report(rows: DataFrame, folder: str, quote_all: bool = False) -> str:
     """Write CSV files with a header into a new folder, and report and return its path."""
-    rows.write.options(**CSV_OPTIONS, quoteAll=quote_all).csv(folder)
+    csv_writer(rows).csv(folder, quoteAll=quote_all)
     logger.info("Wrote a report to %s", folder)
     return folder
 

@@ -156,6 +156,13 @@ def test_a_listing_is_not_taken_for_a_small_table(spark, tmp_path, plan_of):
     assert "Broadcast" not in plan_of(listed.join(listed.select("key"), "key"))
 
 
+def test_no_measured_csv_file_is_more_than_a_task_should_read(spark, tmp_path, configure):
+    configure({session.ROWS_PER_TASK_SETTING: 10})
+    published = spark.range(35, numPartitions=1).toDF("location_id")
+    sizes = rows_of(publish.measure_formats(published, str(tmp_path)), "format", "records", "files")
+    assert sizes == [("csv", 35, 4), ("csv.gz", 35, 4), ("parquet", 35, 1)]
+
+
 @pytest.fixture
 def busy_sensor(spark, configure):
     """2,000 readings of one sensor and one of another, with no room for a broadcast."""
