@@ -9,7 +9,7 @@ import pytest
 from airledger.formats import FORMATS
 from airledger.jobs import publish
 from airledger.sources import archive
-from tests.builders import reading, rows_of, stored_files, workspace_in
+from tests.builders import day, reading, rows_of, stored_files, workspace_in
 
 SIGNS = ['"', "\\", ",", "\r\n", "\r", "\n", " ", "é", "#"]
 NAMES = ["".join(signs) for signs in itertools.product(SIGNS, repeat=3)]
@@ -117,3 +117,29 @@ def test_a_filter_on_the_location_fetches_no_other_file(spark, tmp_path, configu
     stored_files(tmp_path)["location-1-20231101.parquet"].write_bytes(b"reading this would fail")
     units = archive.read_archive(spark, stored).where("location_id = 2").select("units")
     assert not units.inputFiles() and rows_of(units) == [("b",)]
+
+
+def test_a_rewritten_small_file_is_counted_with_its_new_rows(spark, tmp_path, configure):
+    configure({"spark.airledger.maxScannedFiles": 1})
+    for names, expected in ((NAMES[:2], [(1, 1), (2, 1)]), (NAMES[:3], [(1, 2), (2, 1)])):
+        counts = archive.count_published(spark, published(spark, tmp_path, "csv.gz", names))
+        assert not counts.inputFiles()
+        assert rows_of(counts, "sensor_nodes_id", "file_records") == expected
+
+
+def test_the_counts_of_many_files_are_not_broadcast_unmeasured(spark, tmp_path, configure, capsys):
+    configure({"spark.airledger.maxScannedFiles": 1})
+    counts = archive.count_published(spark, published(spark, tmp_path, "csv.gz", NAMES[:2]))
+    counts.select("sensor_nodes_id").join(counts, "sensor_nodes_id", "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_some_columns_of_many_monthly_files_are_fetched(spark, tmp_path, configure):
+    configure({"spark.airledger.maxScannedFiles": 1})
+    readings = [reading(11, "2023-10-31 12:00"), reading(21, "2023-11-01 12:00")]
+    workspace = workspace_in(spark, tmp_path, "parquet", measurements=readings)
+    publish.publish_months(workspace.readings, workspace.sensors, workspace.archive)
+    rows = archive.read_files(spark, workspace.archive, "monthly/", "day date, location_id bigint")
+    assert not rows.inputFiles()
+    found = rows_of(rows, "location_id", "day", "month")
+    assert found == [(1, day("2023-10-31"), 10), (2, day("2023-11-01"), 11)]
