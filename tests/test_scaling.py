@@ -214,6 +214,10 @@ def test_a_migration_never_broadcasts_the_listing(joins_of):
     assert re.findall(r"(\w+Join) \[.*_key", joins_of(maintenance.migrate)) == ["SortMergeJoin"] * 2
 
 
+def test_an_audit_never_broadcasts_the_listing(joins_of):
+    assert re.findall(r"(\w+Join) \[.*_key", joins_of(maintenance.audit)) == ["SortMergeJoin"]
+
+
 def test_a_listed_migration_never_broadcasts_its_days(joins_of):
     joins = re.findall(r"(\w+Join) \[.*day#", joins_of(maintenance.migrate_listed))
     assert joins == ["SortMergeJoin"] * 2
