@@ -182,6 +182,12 @@ def test_a_busy_sensor_is_published_by_many_tasks(busy_sensor):
     assert_shared_by_tasks(records.published(*busy_sensor))
 
 
+def test_a_busy_sensor_of_a_listed_day_is_selected_by_many_tasks(spark, busy_sensor):
+    listed = [(1, day("2023-11-01"), 2000), (2, day("2023-11-01"), 1)]
+    days = frame(spark, "sensor_nodes_id bigint, day date, count bigint", listed)
+    assert_shared_by_tasks(records.select_days(*busy_sensor, days).placed)
+
+
 def test_a_load_is_compared_only_with_the_readings_of_its_periods(spark, stored_readings):
     rows = [(11, utc("2023-10-01 12:00")), (21, utc("2023-11-05 12:00"))]
     new = (21, utc("2023-11-05 13:00"))
