@@ -199,12 +199,12 @@ def test_access_logs_take_their_name_from_the_file(spark, tmp_path):
 
 def test_a_table_of_small_files_gets_few_tasks_in_any_session(spark, tmp_path):
     (tmp_path / "lcs").mkdir()
-    for number in range(400):
+    for number in range(12_000):
         (tmp_path / f"lcs/{number}.csv").write_text("x,1,1\n")
     catalog = new_catalog(spark.newSession())
     catalog.register_feed("lcs_measurements", str(tmp_path))
     tasks = rows_of(catalog.sql("SELECT spark_partition_id() FROM lcs_measurements_files"))
-    assert len(tasks) == 400 and len(set(tasks)) <= 5
+    assert len(tasks) == 12_000 and len(set(tasks)) <= 150
 
 
 def test_an_old_archive_of_small_files_is_listed_for_one_scan(spark, root, capsys):
