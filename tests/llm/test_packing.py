@@ -5,6 +5,7 @@ import collections
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -77,3 +78,15 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
 def test_every_row_is_a_document(spark, rows):
     pieces = packing.cut_pieces(documents(spark, rows), tokenizer_file("word_bpe_49k.json"), 1, 8)
     assert rows_of(packing.pack(pieces, 8), "offset") == [(0,), (2,), (4,)][: len(rows)]
+
+
+def test_pieces_are_made_from_small_batches_of_text(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"length": [1], "bytes": [batch.nbytes]})
+
+    texts = spark.range(1000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+    packed = packing.pack(texts.mapInArrow(measure, "length long, bytes long"), 100)
+    sizes = [size for (size,) in rows_of(packed, "bytes")]
+    assert sum(sizes) >= 10_000_000 and max(sizes) < 1_100_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
