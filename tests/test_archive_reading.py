@@ -143,3 +143,22 @@ def test_some_columns_of_many_monthly_files_are_fetched(spark, tmp_path, configu
     assert not rows.inputFiles()
     found = rows_of(rows, "location_id", "day", "month")
     assert found == [(1, day("2023-10-31"), 10), (2, day("2023-11-01"), 11)]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_small_files_are_counted_without_a_row_per_record(
+    spark, tmp_path, configure, capsys, file_format
+):
+    stored = published(spark, tmp_path, file_format, NAMES[:41])
+    if file_format == "csv":
+        first, second = stored_files(tmp_path).values()
+        first.write_bytes(first.read_bytes().partition(b"\r\n")[0])
+        # Made up for the test: a blank line and a torn last record.
+        second.write_bytes(second.read_bytes() + b'\r\n2,5,"torn')
+    configure({"spark.airledger.maxScannedFiles": 1})
+    counts = archive.count_published(spark, stored)
+    expected = [(2, 21)] if file_format == "csv" else [(1, 21), (2, 20)]
+    assert rows_of(counts, "sensor_nodes_id", "file_records") == expected
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and plan.count("ArrowEvalPython") == 1
