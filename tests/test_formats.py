@@ -73,3 +73,12 @@ def test_writing_the_same_rows_again_gives_the_same_bytes():
     batch = batch_of([(1, "a", 0.0), (2, "b", -0.0)])
     assert encode("csv.gz", batch) == encode("csv.gz", batch)
     assert encode("csv", batch).endswith(b'1,"a",0.0\r\n2,"b",-0.0\r\n')
+
+
+@pytest.mark.parametrize(("rows", "has_dictionary"), [(24, False), (2000, True)])
+def test_only_long_parquet_files_get_dictionary_pages(rows, has_dictionary):
+    batch = batch_of([(1, "pm25", number / 4) for number in range(rows)])
+    content = encode("parquet", batch)
+    column = pq.ParquetFile(pa.BufferReader(content)).metadata.row_group(0).column(1)
+    assert column.has_dictionary_page == has_dictionary
+    assert decode("parquet", content) == batch.to_pylist()
