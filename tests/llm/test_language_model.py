@@ -2,6 +2,8 @@
 
 import itertools
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -11,6 +13,7 @@ from airledger.llm import language_model
 from airledger.llm.hmm import HiddenMarkovModel
 from airledger.llm.queries import hidden_markov_scoring
 from airledger.llm.queries_sql import UNIGRAM_SCORES
+from airledger.session import shared_folder
 from tests.builders import rows_of
 from tests.llm.corpus import SYLLABLES, Writer, documents
 
@@ -96,3 +99,25 @@ def test_without_training_rows_every_token_is_the_unknown_one(spark):
     assert model.score(documents(spark, [])).isEmpty()
     [row] = rows_of(model.score(documents(spark, [(1, "a b")])))
     assert row == pytest.approx((1, 3, 0, 0, 0))
+
+
+def test_training_leaves_only_its_last_emissions_on_disk(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    language_model.fit(documents(spark, [(1, "a b c"), (2, "c d")]), states=2, iterations=2)
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["emissions"]
+
+
+def test_waves_and_blocks_change_no_score(spark, configure, monkeypatch):
+    rows = in_four_languages()[:40]
+
+    def scores() -> np.ndarray:
+        model = language_model.fit(documents(spark, rows[:8]), states=3, iterations=2, symbols=5)
+        return np.array(rows_of(model.score(documents(spark, rows))))
+
+    at_once = scores()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    monkeypatch.setattr(language_model, "_LOT_BYTES", 1)
+    monkeypatch.setattr(language_model, "_REQUESTS_PER_BLOCK", 300)
+    monkeypatch.setattr(language_model, "cores", lambda _: 2)
+    assert scores() == pytest.approx(at_once, rel=1e-6)
