@@ -9,7 +9,7 @@ import pytest
 from airledger.formats import FORMATS
 from airledger.jobs import publish
 from airledger.sources import archive
-from tests.builders import day, reading, rows_of, stored_files, workspace_in
+from tests.builders import day, frame, reading, rows_of, stored_files, workspace_in
 
 SIGNS = ['"', "\\", ",", "\r\n", "\r", "\n", " ", "é", "#"]
 NAMES = ["".join(signs) for signs in itertools.product(SIGNS, repeat=3)]
@@ -162,3 +162,15 @@ def test_small_files_are_counted_without_a_row_per_record(
     counts.explain()
     plan = capsys.readouterr().out
     assert "Generate" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("scanned_files", [0, 10])
+def test_only_the_files_of_listed_days_are_counted(spark, tmp_path, configure, scanned_files):
+    configure({archive.SCANNED_FILES_SETTING: scanned_files})
+    files = published(spark, tmp_path, "csv.gz", ["a", "b", "c"])
+    if not scanned_files:
+        # This damage is made up for the test: fetching the file would fail.
+        stored_files(tmp_path)["location-2-20231101.csv.gz"].write_bytes(b"not gzip")
+    listed = [(1, day("2023-11-01"))] * 2 + [(2, day("2023-11-02"))]
+    days = frame(spark, "sensor_nodes_id bigint, day date", listed)
+    assert rows_of(archive.count_published(spark, files, days)) == [(1, day("2023-11-01"), 2, 1)]
