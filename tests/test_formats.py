@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
@@ -82,3 +83,12 @@ def test_only_long_parquet_files_get_dictionary_pages(rows, has_dictionary):
     column = pq.ParquetFile(pa.BufferReader(content)).metadata.row_group(0).column(1)
     assert column.has_dictionary_page == has_dictionary
     assert decode("parquet", content) == batch.to_pylist()
+
+
+def test_a_small_gzip_file_is_not_written_in_many_tiny_pieces():
+    zipped, out = FORMATS["csv.gz"], mock.Mock()
+    lines = zipped.prepare(batch_of([(1, "a", 0.5), (2, "b", 1.0)]))
+    zipped.write(out, SCHEMA, [lines[:1], lines[1:]], whole=True)
+    pieces = [call.args[0] for call in out.write.call_args_list]
+    assert len(pieces) <= 2
+    assert gzip.decompress(b"".join(pieces)) == b'"id","name","value"\r\n1,"a",0.5\r\n2,"b",1.0\r\n'
