@@ -7,6 +7,7 @@ import pytest
 
 from airledger import store as store_module
 from airledger.formats import FORMATS
+from airledger.jobs import objects
 from airledger.settings import Archive
 from airledger.sources.listing import list_objects
 from airledger.store import Store
@@ -142,3 +143,22 @@ def test_listing_finds_every_object_with_the_prefix(spark, tmp_path, prefix):
     listing = list_objects(spark, store, "b", prefix, allowance=1)
     expected = sorted(item for item in objects.items() if item[0].startswith(prefix))
     assert rows_of(listing.where("last_modified IS NOT NULL"), "key", "size") == expected
+
+
+def test_moving_an_object_that_exists_takes_one_request(remote):
+    bucket = Store("s3://", lambda: remote).bucket("x")
+    bucket.put("old", b"a", public=False)
+    assert objects._copy_one(bucket, "old", bucket, "new") == ("copied", None)
+    assert objects._copy_one(bucket, "old", bucket, "old") == ("same_path", None)
+    assert remote.requests == ["put_object", "copy", "put_object_acl"]
+    assert objects._copy_one(bucket, "gone", bucket, "new") == ("present", None)
+    remote.fail_at = len(remote.requests) + 1
+    with pytest.raises(OSError, match="SlowDown"):
+        objects._copy_one(bucket, "old", bucket, "new")
+
+
+def test_a_folder_is_no_source_of_a_move(tmp_path):
+    bucket = Store(str(tmp_path)).bucket("x")
+    bucket.put("a/b", b"c", public=False)
+    for target in ("a", "d"):
+        assert objects._copy_one(bucket, "a", bucket, target) == ("missing", "NoSuchKey")
