@@ -21,6 +21,7 @@ from airledger.session import checkpoint
 # What it takes to place a sensor's readings, and what ``record_columns`` needs beyond that.
 _PLACEMENT = ("sensors_id", "sensor_nodes_id", "tz", "zone_key")
 RECORD_DETAILS = ("location", "measurand", "units", "ismobile", "lat", "lon")
+_RECORD_INPUTS = ("offset", "location", "measurand", "units", "lat", "lon", "value")
 
 # No zone has ever been this far from UTC.
 WIDEST_OFFSET = 16 * times.HOUR
@@ -56,21 +57,29 @@ def day_bounds() -> tuple[Column, Column]:
     return times.day_start(*arguments), times.day_end(*arguments)
 
 
-def record_columns() -> list[Column]:
-    """The nine published columns of readings that were placed with ``RECORD_DETAILS``."""
+def _settled(placed: DataFrame) -> DataFrame:
+    """Give readings that were placed with ``RECORD_DETAILS`` their published position and offset.
+
+    The zone's name and the node's position then need not be shuffled and sorted with each reading.
+    """
 
     def position(axis: str) -> Column:
         # A mobile node's registered position says nothing about where a reading was taken.
-        return F.when(F.col("ismobile"), F.col(axis)).otherwise(F.col(f"node_{axis}")).alias(axis)
+        return F.when(F.col("ismobile"), F.col(axis)).otherwise(F.col(f"node_{axis}"))
 
     offset = times.utc_offset(F.col("datetime"), F.col("tz"), F.col("steady_offset"))
+    return placed.withColumns({"lat": position("lat"), "lon": position("lon"), "offset": offset})
+
+
+def record_columns() -> list[Column]:
+    """The nine published columns of the readings of a ``Selection``."""
     return [
         F.col("sensor_nodes_id").alias("location_id"),
         F.col("sensors_id"),
         F.col("location"),
-        times.local_text(F.col("datetime"), offset).alias("datetime"),
-        position("lat"),
-        position("lon"),
+        times.local_text(F.col("datetime"), F.col("offset")).alias("datetime"),
+        F.col("lat"),
+        F.col("lon"),
         F.col("measurand").alias("parameter"),
         F.col("units"),
         F.col("value"),
@@ -79,7 +88,7 @@ def record_columns() -> list[Column]:
 
 def published(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Every exportable reading's local ``day`` and nine published columns."""
-    return place(readings, sensors, RECORD_DETAILS).select("day", *record_columns())
+    return _settled(place(readings, sensors, RECORD_DETAILS)).select("day", *record_columns())
 
 
 def select_days(
@@ -101,11 +110,15 @@ def select_days(
         else:
             sizes = checkpoint(_rough_day_sizes(readings, lookup, _IS_LISTED))
 
+    def ready(some: DataFrame, their_sensors: DataFrame) -> DataFrame:
+        settled = _settled(placed(some, their_sensors))
+        return settled.select(*LOCATION_DAY, *SENSOR_INSTANT, *_RECORD_INPUTS)
+
     def of_nodes(nodes: DataFrame) -> DataFrame:
         theirs = checkpoint(lookup.join(nodes, "sensor_nodes_id", "semi"))
-        return placed(readings.where(pruning.among("sensors_id", theirs)), theirs)
+        return ready(readings.where(pruning.among("sensors_id", theirs)), theirs)
 
-    return Selection(placed(readings, lookup), sizes, of_nodes)
+    return Selection(ready(readings, lookup), sizes, of_nodes)
 
 
 def _near_days(readings: DataFrame, lookup: DataFrame, days: DataFrame) -> DataFrame:
@@ -134,7 +147,7 @@ def export_view(
     details = sorted({*RECORD_DETAILS, *extras})
     number = (day - dt.date(1970, 1, 1)).days
     in_time = pruning.during(F.col("datetime"), [(number, number)], WIDEST_OFFSET)
-    placed = place(readings.where(in_time), sensors, details)
+    placed = _settled(place(readings.where(in_time), sensors, details))
     return placed.where(F.col("day") == day).select(*record_columns(), *extras)
 
 

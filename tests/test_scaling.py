@@ -251,3 +251,15 @@ def test_a_large_file_has_no_other_nodes_readings_joined_again(
     receipts = job(*busy_sensor, workspace_in(spark, tmp_path).archive)
     assert rows_of(receipts, "sensor_nodes_id", "records") == [(1, 2000), (2, 1)]
     assert [call.args[0].count() for call in join.call_args_list] == [2002, 2000]
+
+
+def test_readings_are_sorted_into_files_without_their_nodes_zone_and_position(
+    spark, stored_readings
+):
+    exportable = sensors.exportable_sensors(small_network(spark))
+    selection = records.select_days(stored_readings, exportable)
+    nodes = frame(spark, "sensor_nodes_id bigint", [(2,)])
+    for placed in (selection.placed, selection.of_nodes(nodes)):
+        assert not {"tz", "ismobile", "node_lat", "node_lon", "added_on"} & set(placed.columns)
+        shown = rows_of(placed.select(records.record_columns()), "datetime", "lat", "lon")
+        assert shown[0] == ("2023-10-01T05:00:00-07:00", 34.0, -118.0)
