@@ -30,10 +30,15 @@ def publish_days(
 
 def write_days(selection: records.Selection, archive: Archive) -> DataFrame:
     """The second half of ``publish_days``, for readings that are already selected."""
-    placed, sizes, of_nodes = selection
-    columns = records.record_columns()
     return write_named_files(
-        placed, sizes, archive, keys.daily_key, columns, _FILE_ORDER, narrowed=of_nodes
+        selection.placed,
+        selection.day_sizes,
+        archive,
+        keys.daily_key,
+        records.record_columns(),
+        _FILE_ORDER,
+        narrowed=selection.of_nodes,
+        row_bytes=selection.record_bytes,
     )
 
 
@@ -48,7 +53,7 @@ def publish_months(
     if months is not None:
         first = F.make_date("year", "month", F.lit(1))
         days = months.withColumn("day", F.explode(F.sequence(first, F.last_day(first))))
-    placed, day_sizes, of_nodes = records.select_days(readings, sensors, days)
+    placed, day_sizes, of_nodes, record_bytes = records.select_days(readings, sensors, days)
     month = {"year": F.year("day"), "month": F.month("day")}
     return write_named_files(
         placed.withColumns(month),
@@ -58,6 +63,7 @@ def publish_months(
         [F.col("day"), *records.record_columns()],
         _FILE_ORDER,
         narrowed=lambda large: of_nodes(large).withColumns(month),
+        row_bytes=record_bytes,
     )
 
 

@@ -23,6 +23,9 @@ _PLACEMENT = ("sensors_id", "sensor_nodes_id", "tz", "zone_key")
 RECORD_DETAILS = ("location", "measurand", "units", "ismobile", "lat", "lon")
 _RECORD_INPUTS = ("offset", "location", "measurand", "units", "lat", "lon", "value")
 
+# Room for all of a record but its sensor's three texts.
+_FIXED_RECORD_BYTES = 128
+
 # No zone has ever been this far from UTC.
 WIDEST_OFFSET = 16 * times.HOUR
 
@@ -36,11 +39,13 @@ class Selection(NamedTuple):
     """Readings that are ready for ``record_columns``, and a rough ``count`` per location-day.
 
     ``of_nodes`` gives those of the nodes in a table, without joining the other nodes' readings.
+    No published record is longer than ``record_bytes``.
     """
 
     placed: DataFrame
     day_sizes: DataFrame
     of_nodes: Callable[[DataFrame], DataFrame]
+    record_bytes: int
 
 
 def place(readings: DataFrame, sensors: DataFrame, details: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +123,9 @@ def select_days(
         theirs = checkpoint(lookup.join(nodes, "sensor_nodes_id", "semi"))
         return ready(readings.where(pruning.among("sensors_id", theirs)), theirs)
 
-    return Selection(ready(readings, lookup), sizes, of_nodes)
+    texts = F.octet_length(F.concat_ws("", "location", "measurand", "units"))
+    longest = lookup.agg(F.zeroifnull(F.max(texts))).first()[0]
+    return Selection(ready(readings, lookup), sizes, of_nodes, _FIXED_RECORD_BYTES + longest)
 
 
 def _near_days(readings: DataFrame, lookup: DataFrame, days: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from airledger.formats import FileFormat, file_format
 from airledger.operators.joins import measured
-from airledger.session import checkpoint, rows_per_task, tasks_for
+from airledger.session import batches_by_rows, checkpoint, rows_per_task, tasks_for
 from airledger.settings import Archive
 from airledger.store import INCOMING, Bucket
 from airledger.tasks import describe, map_rows, spread, to_batches
@@ -41,6 +41,7 @@ def write_named_files(
     order_by: Sequence[str] = (),
     encoder: FileFormat | None = None,
     narrowed: Callable[[DataFrame], DataFrame] | None = None,
+    row_bytes: int | None = None,
 ) -> DataFrame:
     """Write each group's ``columns`` to the key ``key_of(extension, *group)``, right away.
 
@@ -51,7 +52,8 @@ def write_named_files(
     and no group has to fit in memory. The ``encoder`` is by default that of the archive's format.
 
     The large groups take a second pass over ``rows``, unless ``narrowed`` is a cheaper way to get
-    at least the rows of the groups that it is given.
+    at least the rows of the groups that it is given. Short rows are written faster if ``row_bytes``
+    says how long one can be at most.
 
     Older files of the same name are replaced and no other file is touched. Returns one receipt
     per group, with its ``key``, ``records``, ``msec`` and ``error``. A file that cannot be
@@ -72,7 +74,8 @@ def write_named_files(
 
     def write_whole(some: DataFrame) -> DataFrame:
         arranged = _arrange(some, tasks_for(spark, small_work or 0, load), group_by, order_by)
-        return _run(writer.write_files, arranged.select(sent), receipt)
+        with batches_by_rows(spark, row_bytes):
+            return _run(writer.write_files, arranged.select(sent), receipt)
 
     if not large_work:
         return write_whole(rows)
@@ -80,7 +83,7 @@ def write_named_files(
     tasks = tasks_for(spark, large_work, load)
     nearby = narrowed(large) if narrowed else rows
     ranges = _in_ranges(nearby.join(large, group_by, "semi"), tasks, [*group_by, *order_by])
-    joined = _write_in_parts(writer, ranges.select(sent), receipt)
+    joined = _write_in_parts(writer, ranges.select(sent), receipt, row_bytes)
     return write_whole(rows.join(large, group_by, "anti")).union(joined)
 
 
@@ -108,11 +111,14 @@ def _in_ranges(rows: DataFrame, tasks: int, order: Sequence[str]) -> DataFrame:
     return kept.repartitionByRange(tasks, *order, "origin").sortWithinPartitions(*order)
 
 
-def _write_in_parts(writer: "_Writer", ranges: DataFrame, receipt: StructType) -> DataFrame:
+def _write_in_parts(
+    writer: "_Writer", ranges: DataFrame, receipt: StructType, row_bytes: int | None
+) -> DataFrame:
     """Let each task write its part of each group, then join them. Only names are gathered."""
     drafts, part = uuid.uuid4().hex, ["part_key", "records", "msec", "error"]
     write = functools.partial(writer.write_parts, f"{INCOMING}/{drafts}")
-    parts = _run(write, ranges, StructType([*receipt]).add("part_key", "string"))
+    with batches_by_rows(ranges.sparkSession, row_bytes):
+        parts = _run(write, ranges, StructType([*receipt]).add("part_key", "string"))
     listed = F.sort_array(F.collect_list(F.struct(*part))).alias("parts")
     files = parts.groupBy(parts.drop(*part).columns).agg(listed)
     joined = checkpoint(map_rows(spread(files, ["key"], 1), writer.join_parts, receipt))

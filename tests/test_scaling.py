@@ -15,6 +15,7 @@ from airledger.jobs import hourly, ingest, maintenance, publish
 from airledger.operators import ranking, records, sensors, traffic
 from airledger.operators.joins import BROADCAST_SETTING, broadcast_if_small
 from airledger.plans import access, export_log, older_feeds, readings, storage
+from airledger.sinks import named_files
 from airledger.sources import feeds
 from airledger.sources.listing import list_objects
 from airledger.store import Store
@@ -263,3 +264,22 @@ def test_readings_are_sorted_into_files_without_their_nodes_zone_and_position(
         assert not {"tz", "ismobile", "node_lat", "node_lon", "added_on"} & set(placed.columns)
         shown = rows_of(placed.select(records.record_columns()), "datetime", "lat", "lon")
         assert shown[0] == ("2023-10-01T05:00:00-07:00", 34.0, -118.0)
+
+
+@pytest.mark.parametrize("job", [publish.publish_days, publish.publish_months])
+@pytest.mark.parametrize("length, limit", [(4, str(2**31 - 1)), (10_000, None)])
+def test_batches_are_weighed_only_if_their_texts_could_make_them_large(
+    spark, tmp_path, monkeypatch, job, length, limit
+):
+    setting, run, limits = "spark.sql.execution.arrow.maxBytesPerBatch", named_files._run, []
+
+    def noted(*arguments):
+        limits.append(spark.conf.get(setting, None))
+        return run(*arguments)
+
+    monkeypatch.setattr(named_files, "_run", noted)
+    rows = {"measurands": [(1, "p" * length)], "measurements": [reading(11, "2023-11-01 12:00")]}
+    workspace = workspace_in(spark, tmp_path, **rows)
+    receipts = job(workspace.readings, workspace.sensors, workspace.archive)
+    assert rows_of(receipts, "records") == [(1,)]
+    assert limits == [limit] and spark.conf.get(setting, None) is None
