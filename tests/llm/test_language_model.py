@@ -9,11 +9,11 @@ import duckdb
 import numpy as np
 import pytest
 
-from airledger.llm import language_model
-from airledger.llm.hmm import HiddenMarkovModel
+from airledger.llm import arrays, language_model
+from airledger.llm.hmm import Batch, HiddenMarkovModel
 from airledger.llm.queries import hidden_markov_scoring
 from airledger.llm.queries_sql import UNIGRAM_SCORES
-from airledger.session import shared_folder
+from airledger.session import cores, shared_folder
 from tests.builders import rows_of
 from tests.llm.corpus import SYLLABLES, Writer, documents
 
@@ -121,3 +121,54 @@ def test_waves_and_blocks_change_no_score(spark, configure, monkeypatch):
     monkeypatch.setattr(language_model, "_REQUESTS_PER_BLOCK", 300)
     monkeypatch.setattr(language_model, "cores", lambda _: 2)
     assert scores() == pytest.approx(at_once, rel=1e-6)
+
+
+def test_small_partitions_share_the_messages_about_their_tokens(spark):
+    texts = documents(spark, [(n, f"a b c only{n}") for n in range(60)]).repartition(30)
+    model = language_model.fit(texts, states=2, iterations=0, symbols=1)
+    assert model.blocks.selectExpr("explode(lots)").distinct().count() <= cores(spark)
+
+
+def test_training_passes_the_texts_to_python_once(spark, monkeypatch):
+    texts, passed = documents(spark, [(1, "a b c"), (2, "c d")]), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(texts).mapInArrow
+
+    def noted(batch):
+        passed.add(len(batch) if "text" in batch.schema.names else 0)
+        return batch
+
+    def counting(self, function, schema):
+        return map_in_arrow(self, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", counting)
+    model = language_model.fit(texts, states=2, iterations=1)
+    assert passed.value == 2
+    assert dict(rows_of(model.rest, "token", "count")) == {" ": 2, "a": 1, "b": 1, "c": 2, "d": 1}
+
+
+def test_unknown_tokens_are_scored_also_where_their_block_is_empty(spark, monkeypatch):
+    unknown = documents(spark, [(1, " ".join(f"new{n}" for n in range(200)) + " a")])
+
+    def scores() -> tuple:
+        model = language_model.fit(documents(spark, [(1, "a b")]), states=2, iterations=1)
+        return rows_of(model.score(unknown))[0]
+
+    in_one_block = scores()
+    monkeypatch.setattr(language_model, "_REQUESTS_PER_BLOCK", 0.1)
+    assert in_one_block[:3] == (1, 202, 2) and scores() == pytest.approx(in_one_block, rel=1e-12)
+
+
+def test_batches_add_up_and_may_hold_more_symbols_than_two_bytes_number():
+    model = HiddenMarkovModel.guess(np.full(70_000, 1 / 70_000), 3)
+    symbols = np.append(np.arange(70_000), np.arange(1_000) ** 2 % 97)
+    bounds = np.arange(0, len(symbols) + 1, 100)
+    counts = model.expected_in([Batch.of(symbols, bounds[:3]), Batch.of(symbols, bounds[2:])])
+    assert np.allclose(counts[4:].sum(axis=1), np.bincount(symbols), rtol=1e-4)
+    assert np.allclose(counts, model.expected_counts(symbols, bounds), rtol=1e-4)
+
+
+@pytest.mark.parametrize(("largest", "width"), [(0, 1), (255, 1), (256, 2), (2**31 - 1, 4)])
+def test_symbols_are_kept_in_as_few_bytes_as_they_need(largest, width):
+    values = np.array([0, largest, largest // 3], np.int32)
+    data = np.frombuffer(arrays.narrowed(values), np.uint8)
+    assert len(data) == 3 * width and arrays.widened(data, 3).tolist() == values.tolist()
